@@ -1,0 +1,238 @@
+"""Jobs that chain several change operators, each on the state that the one before it left."""
+
+from collections.abc import Callable, Mapping, Sequence
+from functools import partial
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from skyledger.functions.clock import flying_time
+from skyledger.functions.text import text_order
+from skyledger.operators.changes import (
+    cascades,
+    flying,
+    movements,
+    network,
+    registry,
+    removals,
+    ticketing,
+)
+from skyledger.operators.changes.verdicts import Change, applied, decide, labelled, outcomes
+from skyledger.operators.positions import (
+    AIRPLANE,
+    CREW_DELAY,
+    TURNAROUND,
+    departing_flights,
+    due_action,
+    located_flights,
+    with_airport_location,
+)
+from skyledger.operators.routes import pin_route_stops
+from skyledger.plans.edits import update_rows
+from skyledger.plans.joins import lookup, stack
+from skyledger.plans.parallel import in_parallel
+from skyledger.plans.staging import stage
+from skyledger.sources.database import Database
+
+Operator = Callable[[Database, DataFrame], Change]
+
+# A phase maps operations to their operators. No operator reads or writes a table that one before
+# it in the same phase writes, so those of a phase can run side by side.
+Phase = Mapping[str, Operator]
+
+SETUP_PHASES: tuple[Phase, ...] = (
+    {"add_airplane": registry.add_airplanes},
+    {"add_airport": registry.add_airports},
+    {"add_person": registry.add_persons, "add_update_leg": network.upsert_legs},
+    {"grant_pilot_license": registry.grant_pilot_licenses, "start_route": network.start_routes},
+    {"extend_route": network.extend_routes},
+)
+TRAFFIC_PHASES: tuple[Phase, ...] = (
+    {"offer_flight": registry.offer_flights},
+    {"purchase_ticket_and_seat": ticketing.purchase_tickets, "flight_landing": flying.land_flights},
+    {"passengers_disembark": movements.disembark_passengers},
+    {"assign_pilot": movements.assign_pilots},
+    {"passengers_board": movements.board_passengers, "flight_takeoff": flying.take_off_flights},
+    {"recycle_crew": movements.recycle_crews, "retire_flight": removals.retire_flights},
+    {"remove_passenger_role": removals.remove_passenger_roles},
+    {"remove_pilot_role": removals.remove_pilot_roles},
+)
+
+# The operations that make up each flight action.
+ACTION_STEPS = {
+    "land": ("flight_landing", "passengers_disembark"),
+    "depart": ("passengers_board", "flight_takeoff"),
+    "finish": ("recycle_crew", "retire_flight"),
+}
+
+
+def apply_request_batch(db: Database, requests: DataFrame) -> Change:
+    """Apply a log of mixed requests kind by kind, parents before the rows that depend on them.
+
+    So a ticket may name a flight that is offered anywhere in the same log. Requests for any
+    operation outside the phases are `skipped`.
+    """
+    return _apply_log(db, requests, TRAFFIC_PHASES)
+
+
+def apply_all_requests(db: Database, requests: DataFrame) -> Change:
+    """`apply_request_batch`, followed by the log's flight actions, airplane deletes and renames."""
+    maintenance = (
+        {"flight_action": apply_flight_actions},
+        {"delete_airplane": cascades.cascade_delete_airplanes},
+        *[{name: partial(cascades.cascade_rekey, operations=[name])} for name in cascades.RENAMES],
+    )
+    return _apply_log(db, requests, TRAFFIC_PHASES + maintenance)
+
+
+def apply_flight_actions(db: Database, requests: DataFrame) -> Change:
+    """Carry out the land, depart or finish action that each named flight is due for.
+
+    All landings come first, then all departures, then all finishes. A refused step of an action
+    does not stop its next one. `effects` has the stored rows that end up different.
+    """
+    db = pin_route_stops(db)
+    due = located_flights(db).withColumn("due", due_action())
+    verdicts = decide(
+        flying.flight_calls(requests, "flight_action", due, "due"),
+        rules={
+            "the flight cannot be located": "flight_id IS NOT NULL",
+            "the flight is not due for this action": "lower(action) = due",
+        },
+        claims=flying.ONE_PER_FLIGHT,
+    )
+    action_of = {step: action for action, steps in ACTION_STEPS.items() for step in steps}
+    steps = stack(
+        applied(verdicts).where(f"due = '{action}'").selectExpr("*", f"'{step}' AS operation")
+        for step, action in action_of.items()
+    )
+    phases = [{step: phase[step] for step in phase if step in action_of} for phase in TRAFFIC_PHASES]
+    tables = _run_phases(db, steps, phases).tables
+    return Change(tables, outcomes(verdicts), _net_changes(db, db.replace(**tables)))
+
+
+def fly_one_leg(db: Database) -> Change:
+    """Take every waiting flight through boarding, takeoff, landing and disembarking.
+
+    A flight that lacks pilots still boards, and is then delayed. Where two flights would move one
+    person, the first flight_id does. `effects` has one row per flight.
+    """
+    by_flight = text_order("flight_id")
+    flying_seconds = flying_time("next_leg_distance", "speed") + TURNAROUND
+    waiting = stage(
+        with_airport_location(db, departing_flights(db))
+        .withColumn("seconds", flying_seconds)
+        .selectExpr(
+            "flight_id",
+            "route_id",
+            "progress",
+            *AIRPLANE,
+            "airplane_location",
+            "airport_location",
+            "next_stop",
+            "next_leg_distance AS leg_distance",
+            "missing_crew = 0 AS flown",
+            "progress + int(flown) AS new_progress",
+            f"next_time + if(flown, seconds, {CREW_DELAY}) AS new_time",
+        )
+    )
+    boarded = movements.boarding_moves(db, waiting, by_flight)
+    departed = update_rows(
+        db.flights,
+        waiting.select("flight_id", "flown", "new_progress", "new_time"),
+        "flight_id",
+        progress="new_progress",
+        airplane_status="if(flown, 'in_flight', airplane_status)",
+        next_time=f"new_time - if(flown, {TURNAROUND}, 0)",
+    )
+    db = db.replace(persons=stage(movements.move_persons(db, boarded)), flights=departed)
+
+    flown = waiting.where("flown")
+    landed = flying.credit_landings(db, flown).tables
+    earning = (
+        db.persons.where("is_passenger AND miles IS NOT NULL")
+        .groupBy(F.col("location_id").alias("airplane_location"))
+        .agg(F.count("*").alias("earning"))
+    )
+    db = db.replace(**landed)
+
+    arrived = flown.selectExpr("flight_id", "airplane_location", "next_stop AS current_airport")
+    left = movements.disembarking_moves(db, with_airport_location(db, arrived), by_flight)
+    moved = (
+        stack([boarded.selectExpr("flight_id", "1 AS on"), left.selectExpr("flight_id", "1 AS off")])
+        .groupBy("flight_id")
+        .agg(F.count("on").alias("boarded"), F.count("off").alias("disembarked"))
+    )
+    effects = (
+        lookup(waiting, earning, "airplane_location")
+        .join(moved, "flight_id", "left")
+        .selectExpr(
+            "flight_id",
+            "if(flown, 'flown', 'delayed') AS outcome",
+            "new_progress AS progress",
+            "new_time AS next_time",
+            "coalesce(boarded, 0) AS boarded",
+            "coalesce(disembarked, 0) AS disembarked",
+            "if(flown, leg_distance * coalesce(earning, 0), 0) AS miles_credited",
+        )
+    )
+    return Change({**landed, "persons": movements.move_persons(db, left)}, effects=effects)
+
+
+def _apply_log(db: Database, requests: DataFrame, later_phases: tuple[Phase, ...]) -> Change:
+    """Run the setup phases and then `later_phases`, none of which may change legs or routes."""
+    setup = _run_phases(db, requests, SETUP_PHASES)
+    rest = _run_phases(pin_route_stops(db.replace(**setup.tables)), requests, later_phases)
+    handled = [operation for phase in SETUP_PHASES + later_phases for operation in phase]
+    skipped = (
+        requests.where(~F.col("operation").isin(handled))
+        .select("request_seq", "operation")
+        .distinct()
+        .selectExpr("*", "'skipped' AS status", "'this job has no such operation' AS reason")
+    )
+    return Change(setup.tables | rest.tables, stack([setup.outcomes, rest.outcomes, skipped]))
+
+
+def _run_phases(db: Database, requests: DataFrame, phases: Sequence[Phase]) -> Change:
+    """Run phases in turn. Changed tables are staged in between, which keeps every plan short."""
+    tables, results = {}, []
+    for phase in phases:
+        state = db.replace(**tables)
+        runs = [partial(_run_staged, operator, state, requests) for operator in phase.values()]
+        for operation, change in zip(phase, in_parallel(db.spark, runs)):
+            tables |= change.tables
+            statuses = change.outcomes.select("request_seq", "status", "reason")
+            results.append(labelled(statuses, operation))
+    return Change(tables, stack(results))
+
+
+def _run_staged(operator: Operator, db: Database, requests: DataFrame) -> Change:
+    change = operator(db, requests)
+    staged = in_parallel(db.spark, [partial(stage, rows) for rows in change.tables.values()])
+    return Change(dict(zip(change.tables, staged)), change.outcomes)
+
+
+def _net_changes(before: Database, after: Database) -> DataFrame:
+    """The flights, persons, pilots and tickets that were updated or deleted, with final values."""
+    watched = {
+        "flight": ("flights", "flight_id", ["progress", "airplane_status", "next_time"]),
+        "person": ("persons", "person_id", ["location_id", "miles"]),
+        "pilot": ("pilots", "person_id", ["experience", "flying_tail"]),
+        "ticket": ("tickets", "ticket_id", []),
+    }
+    changes = []
+    for entity, (table, key, columns) in watched.items():
+        row = f"struct({', '.join(['true AS present', *columns])})"
+        old = before.table(table).selectExpr(f"{key} AS id", f"{row} AS old")
+        new = after.table(table).selectExpr(f"{key} AS id", f"{row} AS new")
+        changes.append(
+            old.join(new, "id", "left")
+            .where("NOT old <=> new")
+            .selectExpr(
+                f"'{entity}' AS entity",
+                "id",
+                "if(new IS NULL, 'deleted', 'updated') AS effect",
+                *[f"new.{name}" for name in columns],
+            )
+        )
+    return stack(changes).withColumn("airplane_status", F.lower("airplane_status"))
