@@ -11,6 +11,9 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Recording the Python call site of every column expression costs more than short jobs do.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # These jobs run many small plans and add no jars, so generated code can be shared and kept.
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",

@@ -1,11 +1,11 @@
 """Reading arriving Parquet files as a stream."""
 
-import re
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from skyledger.sources.folders import Folder
 from skyledger.sources.schemas import SCHEMAS
 
 
@@ -27,8 +27,12 @@ class Feed:
         reader = self.spark.readStream.schema(SCHEMAS[self.table])
         if self.files_per_batch:
             reader = reader.option("maxFilesPerTrigger", self.files_per_batch)
-        # Spark takes a plain path for a folder, but lets a pattern match a file as well.
-        return reader.parquet(re.sub(r"([^/]+)/*$", r"{\1}", self.path))
+        source = Folder(self.spark, self.path)
+        if not source.is_file():
+            return reader.parquet(source.uri)
+        # Spark takes a plain path for a folder, but lets a pattern match a file.
+        parent, name = source.uri.rsplit("/", 1)
+        return reader.parquet(f"{parent}/{{{name}}}")
 
     def start(self, writer: DataStreamWriter, checkpoint: str) -> StreamingQuery:
         """Start a query on this feed's schedule."""

@@ -6,7 +6,7 @@ from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
-from pyspark.errors import StreamingQueryException
+from pyspark.errors import AnalysisException, StreamingQueryException
 
 from skyledger import Database, Store
 from skyledger.jobs import streams
@@ -183,3 +183,8 @@ def test_a_running_job_picks_up_new_files(spark, messy_dir, tmp_path, target):
         query.stop()
     assert 0 == sizes[0] < sizes[1] < sizes[2]
     assert_same_rows(rows_of(job.read("demand")), batch_answer(messy_dir, "stream_ticket_demand"))
+
+
+def test_a_missing_feed_is_an_error_rather_than_an_empty_result(spark, tmp_path):
+    with pytest.raises(AnalysisException, match="PATH_NOT_FOUND"):
+        streams.stream_ingest_requests(spark, str(tmp_path))
