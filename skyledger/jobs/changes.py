@@ -176,8 +176,11 @@ def fly_one_leg(spark: SparkSession, data_dir: str, target: str | None = None) -
 
 def delay_departures(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Delay the main hub's morning departures by half an hour; returns every flight's time."""
-    version = _publish(lambda db: flying.delay_departures(db, main_hub(db)), spark, data_dir, target)
-    return version.read("effects")
+
+    def delay_at_hub(db: Database) -> Change:
+        return flying.delay_departures(db, main_hub(db))
+
+    return _publish(delay_at_hub, spark, data_dir, target).read("effects")
 
 
 def purge_free_tickets(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:

@@ -23,11 +23,12 @@ def load_database(spark: SparkSession, data_dir: str, target: str | None = None)
 
 
 def restore_from_dump(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
-    """Load the baseline dump as the nine stored tables that other jobs read; returns their sizes."""
+    """Load the baseline dump as the nine tables that other jobs read; returns their sizes."""
     store = target_store(spark, data_dir, target)
     with scratch_space(spark):
         load = load_dump(baseline(read_table(spark, data_dir, "snapshot_rows")))
-        version = store.publish({**capture.stored_tables(load.tables), "quarantine": load.quarantine})
+        tables = capture.stored_tables(load.tables)
+        version = store.publish({**tables, "quarantine": load.quarantine})
     return row_counts({name: version.read(name) for name in STORED_TABLES})
 
 
@@ -54,7 +55,7 @@ def reset_to_baseline(spark: SparkSession, data_dir: str, target: str) -> DataFr
         after = version.read(name)
         figures += [
             before[name].selectExpr(f"'{name}' AS table_name", "count(*) AS rows_before"),
-            after.selectExpr(f"'{name}' AS table_name", "1 AS rows_after"),
+            after.selectExpr(f"'{name}' AS table_name", "count(*) AS rows_after"),
             differing_rows(after, original[name]).selectExpr(
                 f"'{name}' AS table_name", "abs(surplus) AS differing_rows"
             ),

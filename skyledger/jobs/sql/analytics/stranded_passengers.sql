@@ -1,7 +1,7 @@
 WITH travelling AS (
     SELECT t.*, f.*, p.location_id AS holder_location
     FROM tickets t JOIN located f ON flight_id = carrier JOIN persons p ON person_id = customer
-    WHERE NOT EXISTS (FROM airports a WHERE airport_id = deplane_at AND a.location_id = p.location_id)
+    WHERE NOT EXISTS (FROM airports WHERE airport_id = deplane_at AND location_id = p.location_id)
 ),
 collected AS (
     SELECT ticket_id
@@ -22,7 +22,8 @@ visits AS (
 FROM (
     SELECT ticket_id, carrier, customer, deplane_at,
            CASE WHEN ahead IS NULL THEN 'off_route'
-                WHEN NOT ahead AND deplane_at <> if(airborne, arrival, current_airport) THEN 'passed'
+                WHEN NOT ahead AND deplane_at <> if(airborne, arrival, current_airport)
+                    THEN 'passed'
                 WHEN ticket_id NOT IN (FROM collected) THEN 'not_collected' END AS problem
     FROM travelling LEFT JOIN visits USING (ticket_id)
 )

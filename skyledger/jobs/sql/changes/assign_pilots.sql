@@ -1,4 +1,6 @@
-WITH asked AS (SELECT request_seq, flight_id, person_id FROM calls WHERE operation = 'assign_pilot'),
+WITH asked AS (
+    SELECT request_seq, flight_id, person_id FROM calls WHERE operation = 'assign_pilot'
+),
 accepted AS (
     SELECT request_seq, 'applied' AS status, p.person_id, support_airline AS flying_airline,
            support_tail AS flying_tail, airplane_location AS location_id

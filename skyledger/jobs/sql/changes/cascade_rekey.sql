@@ -1,4 +1,6 @@
-WITH asked AS (FROM calls WHERE operation IN ('rename_flight', 'rename_airplane', 'rename_airport')),
+WITH asked AS (
+    FROM calls WHERE operation IN ('rename_flight', 'rename_airplane', 'rename_airport')
+),
 valid (request_seq, operation, scope, old_id, new_id, children_updated) AS (
     SELECT request_seq, operation, '', f.flight_id, new_id,
            (SELECT count(*) FROM tickets WHERE carrier = f.flight_id)
@@ -29,7 +31,8 @@ accepted AS (
     SELECT request_seq, 'applied' AS status, old_id, new_id, children_updated
     FROM valid
     QUALIFY request_seq = min(request_seq) OVER (PARTITION BY operation, scope, old_id)
-        AND request_seq = min(request_seq) OVER (PARTITION BY operation, lower(scope), lower(new_id))
+        AND request_seq
+          = min(request_seq) OVER (PARTITION BY operation, lower(scope), lower(new_id))
 )
 SELECT * REPLACE (coalesce(status, 'rejected') AS status)
 FROM (SELECT request_seq, operation FROM asked) LEFT JOIN accepted USING (request_seq)

@@ -1,7 +1,9 @@
 WITH landing AS (
     FROM located
     WHERE airborne
-      AND lower(flight_id) IN (SELECT lower(flight_id) FROM calls WHERE operation = 'flight_landing')
+      AND lower(flight_id) IN (
+          SELECT lower(flight_id) FROM calls WHERE operation = 'flight_landing'
+      )
 )
 SELECT 'flight' AS entity, flight_id AS id, 3600::BIGINT AS gain, next_time + 3600 AS new_value
 FROM landing

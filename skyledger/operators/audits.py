@@ -7,6 +7,7 @@ from skyledger.functions.text import folded_set, holds_ignoring_case, text_key,
 from skyledger.operators.routes import measured_paths
 from skyledger.plans.joins import lookup, stack
 from skyledger.plans.ordering import ordered_lists
+from skyledger.plans.staging import stage
 from skyledger.sources.database import Database
 from skyledger.sources.schemas import FOREIGN_KEYS
 
@@ -77,7 +78,7 @@ def seat_conflicts(db: Database) -> DataFrame:
         "carrier", F.explode(folded_set("seats")).alias("seat_number"), "ticket_id", "customer"
     )
     contested = holdings.groupBy(*seat).count().where("count > 1")
-    rivals = lookup(holdings, contested, seat, "left_semi")
+    rivals = stage(lookup(holdings, contested, seat, "left_semi"))
     customers = rivals.groupBy(*seat).agg(
         F.count("ticket_id").alias("num_tickets"),
         F.count_distinct("customer").alias("num_customers"),

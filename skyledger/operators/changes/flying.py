@@ -26,6 +26,7 @@ from skyledger.plans.staging import stage
 from skyledger.sources.database import Database
 
 ONE_PER_FLIGHT = {"an earlier request is for this flight": ["flight_id"]}
+TAKEOFF_PLAN = ("delayed", "takes_off", "new_progress", "new_time")
 
 
 def flight_calls(
@@ -45,7 +46,8 @@ def land_flights(db: Database, requests: DataFrame) -> Change:
     calls = flight_calls(
         requests, "flight_landing", airborne, *AIRPLANE, "airplane_location", "leg_distance"
     )
-    verdicts = decide(calls, {"the flight is not airborne": "flight_id IS NOT NULL"}, ONE_PER_FLIGHT)
+    rules = {"the flight is not airborne": "flight_id IS NOT NULL"}
+    verdicts = decide(calls, rules, ONE_PER_FLIGHT)
     landed = credit_landings(db, applied(verdicts))
     return Change(landed.tables, outcomes(verdicts), landed.effects)
 
@@ -87,9 +89,9 @@ def credit_landings(db: Database, landings: DataFrame) -> Change:
         "passenger": (lookup(db.persons, per_cabin, aboard, "inner"), "person_id", "miles"),
     }
     effects = stack(
-        rows.selectExpr(f"'{entity}' AS entity", f"{key} AS id", "gain", f"{old} + gain AS new_value")
-        for entity, (rows, key, old) in gains.items()
-    )
+        rows.selectExpr(f"'{entity}' AS entity", f"{key} AS id", "gain", f"{total} AS old_value")
+        for entity, (rows, key, total) in gains.items()
+    ).selectExpr("entity", "id", "gain", "old_value + gain AS new_value")
     return Change(tables, effects=effects)
 
 
@@ -99,34 +101,14 @@ def take_off_flights(db: Database, requests: DataFrame) -> Change:
     A flight that lacks pilots is `delayed` instead, even at the end of its route. Only the first
     request for a flight is considered.
     """
-    grounded = with_missing_crew(db, located_flights(db).where("grounded")).withColumn(
-        "duration", flying_time("next_leg_distance", "speed")
-    )
-    calls = flight_calls(
-        requests, "flight_takeoff", grounded, "progress", "next_time", "missing_crew", "duration"
-    )
+    grounded = plan_takeoffs(with_missing_crew(db, located_flights(db).where("grounded")))
     verdicts = decide(
-        calls,
+        flight_calls(requests, "flight_takeoff", grounded, *TAKEOFF_PLAN),
         rules={
             "the flight is not on the ground": "flight_id IS NOT NULL",
-            "the flight has no next leg": "missing_crew > 0 OR duration IS NOT NULL",
+            "the flight has no next leg": "delayed OR takes_off",
         },
         claims=ONE_PER_FLIGHT,
-    ).selectExpr(
-        "request_seq",
-        "reason",
-        "flight_id",
-        "reason IS NULL AND missing_crew > 0 AS delayed",
-        "if(reason IS NULL AND NOT delayed, progress + 1, progress) AS new_progress",
-        f"next_time + if(delayed, {CREW_DELAY}, duration) AS new_time",
-    )
-    flights = update_rows(
-        db.flights,
-        applied(verdicts),
-        "flight_id",
-        progress="new_progress",
-        airplane_status="if(delayed, airplane_status, 'in_flight')",
-        next_time="new_time",
     )
     shown = {"flight_id": "flight_id", "progress": "new_progress", "next_time": "new_time"}
     results = outcomes(verdicts, delayed="delayed", **shown).selectExpr(
@@ -135,7 +117,30 @@ def take_off_flights(db: Database, requests: DataFrame) -> Change:
         "if(delayed, 'the airplane lacks pilots', reason) AS reason",
         *shown,
     )
-    return Change({"flights": flights}, results)
+    return Change({"flights": send_off(db, applied(verdicts))}, results)
+
+
+def plan_takeoffs(flights: DataFrame) -> DataFrame:
+    """Add the `TAKEOFF_PLAN` columns to grounded flights that have their `missing_crew`."""
+    return flights.withColumn("duration", flying_time("next_leg_distance", "speed")).selectExpr(
+        "*",
+        "missing_crew > 0 AS delayed",
+        "NOT delayed AND duration IS NOT NULL AS takes_off",
+        "progress + int(takes_off) AS new_progress",
+        f"next_time + if(delayed, {CREW_DELAY}, duration) AS new_time",
+    )
+
+
+def send_off(db: Database, plans: DataFrame) -> DataFrame:
+    """`flights` after the planned takeoffs and delays."""
+    return update_rows(
+        db.flights,
+        plans.where("delayed OR takes_off").select("flight_id", *TAKEOFF_PLAN),
+        "flight_id",
+        progress="new_progress",
+        airplane_status="if(takes_off, 'in_flight', airplane_status)",
+        next_time="new_time",
+    )
 
 
 def delay_departures(

@@ -121,7 +121,9 @@ def add_persons(db: Database, requests: DataFrame) -> Change:
     calls = match(calls, db.pilots, "person_id", stored_pilot="person_id")
     calls = match(calls, db.pilots, "tax_id", stored_tax_id="tax_id")
     calls = match(calls, locations, "location_id", location="location_id")
-    calls = match(calls, db.airplanes, AIRPLANE, flying_airline="airline_id", flying_tail="tail_num")
+    calls = match(
+        calls, db.airplanes, AIRPLANE, flying_airline="airline_id", flying_tail="tail_num"
+    )
     verdicts = decide(
         calls,
         rules={
@@ -163,7 +165,9 @@ def grant_pilot_licenses(db: Database, requests: DataFrame) -> Change:
     calls = match(
         calls_of(requests, "grant_pilot_license"), pilots, "person_id", "held", pilot="person_id"
     ).selectExpr(
-        "* EXCEPT (held)", "array_contains(held, lower(license)) AS is_held", "size(held) AS num_held"
+        "* EXCEPT (held)",
+        "array_contains(held, lower(license)) AS is_held",
+        "size(held) AS num_held",
     )
     verdicts = decide(
         calls,

@@ -11,8 +11,9 @@ from skyledger.plans.joins import lookup
 from skyledger.plans.staging import stage
 from skyledger.sources.schemas import OPERATION_ARGUMENTS
 
-# The calls that compete for one key are first compared within this many groups.
-SALTS = 16_384
+# Rivals for one key are first compared in this many groups per shuffle partition: enough to
+# spread them evenly, and few enough that the groups' winners are a small task.
+SALTS_PER_PARTITION = 8
 
 
 @dataclass(frozen=True)
@@ -104,17 +105,17 @@ def first_come(checked: DataFrame, claims: Mapping[str, Sequence[str]]) -> DataF
     Rivals first meet in salted groups and only each group's earliest goes on to meet the others,
     so a key that most calls want still spreads over many tasks.
     """
+    salts = SALTS_PER_PARTITION * int(checked.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     calls, lost = checked, []
     for index, (reason, parts) in enumerate(claims.items()):
         key = ", ".join(parts)
         claiming = " AND ".join(["reason IS NULL", *[f"{part} IS NOT NULL" for part in parts]])
-        heat = f"PARTITION BY {key}, pmod(xxhash64(request_seq), {SALTS})"
+        heat = f"PARTITION BY {key}, pmod(xxhash64(request_seq), {salts})"
         final = f"PARTITION BY {key}, if(_leads{index}, NULL, request_seq)"
-        calls = calls.selectExpr(
-            "*", f"request_seq = min(if({claiming}, request_seq, NULL)) OVER ({heat}) AS _leads{index}"
-        ).selectExpr(
-            "*", f"_leads{index} AND request_seq = min(request_seq) OVER ({final}) AS _won{index}"
-        )
+        leads = f"request_seq = min(if({claiming}, request_seq, NULL)) OVER ({heat})"
+        wins = f"_leads{index} AND request_seq = min(request_seq) OVER ({final})"
+        calls = calls.selectExpr("*", f"{leads} AS _leads{index}")
+        calls = calls.selectExpr("*", f"{wins} AS _won{index}")
         lost.append(f"WHEN {claiming} AND NOT _won{index} THEN '{reason}'")
     kept = [name for name in checked.columns if name != "reason"]
     return calls.selectExpr(*kept, f"CASE {' '.join(lost)} ELSE reason END AS reason")
@@ -144,4 +145,5 @@ def outcomes(verdicts: DataFrame, **details: str) -> DataFrame:
 
 def labelled(results: DataFrame, operation: str) -> DataFrame:
     """Outcomes with the name of their operation, for a table that mixes several."""
-    return results.selectExpr("request_seq", f"'{operation}' AS operation", "* EXCEPT (request_seq)")
+    name = f"'{operation}' AS operation"
+    return results.selectExpr("request_seq", name, "* EXCEPT (request_seq)")

@@ -1,12 +1,12 @@
 """Jobs that chain several change operators, each on the state that the one before it left."""
 
+from collections import Counter
 from collections.abc import Callable, Mapping, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skyledger.functions.clock import flying_time
 from skyledger.functions.text import text_order
 from skyledger.operators.changes import (
     cascades,
@@ -20,15 +20,14 @@ from skyledger.operators.changes import (
 from skyledger.operators.changes.verdicts import Change, applied, decide, labelled, outcomes
 from skyledger.operators.positions import (
     AIRPLANE,
-    CREW_DELAY,
     TURNAROUND,
     departing_flights,
     due_action,
     located_flights,
     with_airport_location,
+    with_missing_crew,
 )
 from skyledger.operators.routes import pin_route_stops
-from skyledger.plans.edits import update_rows
 from skyledger.plans.joins import lookup, stack
 from skyledger.plans.parallel import in_parallel
 from skyledger.plans.staging import stage
@@ -58,12 +57,19 @@ TRAFFIC_PHASES: tuple[Phase, ...] = (
     {"remove_pilot_role": removals.remove_pilot_roles},
 )
 
-# The operations that make up each flight action.
-ACTION_STEPS = {
-    "land": ("flight_landing", "passengers_disembark"),
-    "depart": ("passengers_board", "flight_takeoff"),
-    "finish": ("recycle_crew", "retire_flight"),
-}
+# A table is staged once this many changes are piled on it, which keeps plans short.
+CHANGES_PER_STAGING = 3
+
+# What boarding, takeoff, landing and disembarking need to know about a flight.
+_AT_THE_GATE = (
+    "route_id",
+    "progress",
+    *AIRPLANE,
+    "airplane_location",
+    "current_airport",
+    "airport_location",
+    *flying.TAKEOFF_PLAN,
+)
 
 
 def apply_request_batch(db: Database, requests: DataFrame) -> Change:
@@ -91,24 +97,39 @@ def apply_flight_actions(db: Database, requests: DataFrame) -> Change:
     All landings come first, then all departures, then all finishes. A refused step of an action
     does not stop its next one. `effects` has the stored rows that end up different.
     """
-    db = pin_route_stops(db)
-    due = located_flights(db).withColumn("due", due_action())
+    before = db = pin_route_stops(db)
+    by_request = [F.col("request_seq")]
+    # A landing takes place at the airport that the flight is bound for.
+    flights = located_flights(db).withColumns(
+        {"due": due_action(), "current_airport": F.coalesce("current_airport", "arrival")}
+    )
+    flights = flying.plan_takeoffs(with_missing_crew(db, with_airport_location(db, flights)))
+    needed = ("due", "leg_distance", *_AT_THE_GATE)
     verdicts = decide(
-        flying.flight_calls(requests, "flight_action", due, "due"),
+        flying.flight_calls(requests, "flight_action", flights, *needed),
         rules={
             "the flight cannot be located": "flight_id IS NOT NULL",
             "the flight is not due for this action": "lower(action) = due",
         },
         claims=flying.ONE_PER_FLIGHT,
     )
-    action_of = {step: action for action, steps in ACTION_STEPS.items() for step in steps}
-    steps = stack(
-        applied(verdicts).where(f"due = '{action}'").selectExpr("*", f"'{step}' AS operation")
-        for step, action in action_of.items()
+    landing, departing, finishing = (
+        applied(verdicts).where(F.col("due") == action) for action in ("land", "depart", "finish")
+    )
+
+    # Crediting a landing moves nobody, so those who get off can be found in the state before it.
+    leavers = movements.disembarking_moves(db, landing, by_request)
+    db = db.replace(**flying.credit_landings(db, landing).tables)
+    db = db.replace(persons=stage(movements.move_persons(db, leavers)))
+
+    boarders = movements.boarding_moves(db, departing, by_request)
+    db = db.replace(
+        persons=stage(movements.move_persons(db, boarders)), flights=flying.send_off(db, departing)
     )
-    phases = [{step: phase[step] for step in phase if step in action_of} for phase in TRAFFIC_PHASES]
-    tables = _run_phases(db, steps, phases).tables
-    return Change(tables, outcomes(verdicts), _net_changes(db, db.replace(**tables)))
+
+    recycling = finishing.selectExpr("request_seq", "flight_id", "'recycle_crew' AS operation")
+    tables = movements.recycle_crews(db, recycling).tables | removals.without_flights(db, finishing)
+    return Change(tables, outcomes(verdicts), _net_changes(before, db.replace(**tables), finishing))
 
 
 def fly_one_leg(db: Database) -> Change:
@@ -118,65 +139,48 @@ def fly_one_leg(db: Database) -> Change:
     person, the first flight_id does. `effects` has one row per flight.
     """
     by_flight = text_order("flight_id")
-    flying_seconds = flying_time("next_leg_distance", "speed") + TURNAROUND
     waiting = stage(
-        with_airport_location(db, departing_flights(db))
-        .withColumn("seconds", flying_seconds)
-        .selectExpr(
-            "flight_id",
-            "route_id",
-            "progress",
-            *AIRPLANE,
-            "airplane_location",
-            "airport_location",
-            "next_stop",
-            "next_leg_distance AS leg_distance",
-            "missing_crew = 0 AS flown",
-            "progress + int(flown) AS new_progress",
-            f"next_time + if(flown, seconds, {CREW_DELAY}) AS new_time",
+        flying.plan_takeoffs(with_airport_location(db, departing_flights(db))).selectExpr(
+            "flight_id", "next_stop", "next_leg_distance AS leg_distance", *_AT_THE_GATE
         )
     )
-    boarded = movements.boarding_moves(db, waiting, by_flight)
-    departed = update_rows(
-        db.flights,
-        waiting.select("flight_id", "flown", "new_progress", "new_time"),
-        "flight_id",
-        progress="new_progress",
-        airplane_status="if(flown, 'in_flight', airplane_status)",
-        next_time=f"new_time - if(flown, {TURNAROUND}, 0)",
+    boarders = movements.boarding_moves(db, waiting, by_flight)
+    aloft = db.replace(
+        persons=stage(movements.move_persons(db, boarders)), flights=flying.send_off(db, waiting)
     )
-    db = db.replace(persons=stage(movements.move_persons(db, boarded)), flights=departed)
 
-    flown = waiting.where("flown")
-    landed = flying.credit_landings(db, flown).tables
+    flown = waiting.where("takes_off")
+    tables = flying.credit_landings(aloft, flown).tables
+    landed = aloft.replace(**tables)
+    arrived = flown.selectExpr("flight_id", "airplane_location", "next_stop AS current_airport")
+    leavers = movements.disembarking_moves(landed, with_airport_location(db, arrived), by_flight)
+    return Change(
+        {**tables, "persons": movements.move_persons(landed, leavers)},
+        effects=_leg_report(aloft, waiting, boarders, leavers),
+    )
+
+
+def _leg_report(
+    aloft: Database, flights: DataFrame, boarders: DataFrame, leavers: DataFrame
+) -> DataFrame:
     earning = (
-        db.persons.where("is_passenger AND miles IS NOT NULL")
+        aloft.persons.where("is_passenger AND miles IS NOT NULL")
         .groupBy(F.col("location_id").alias("airplane_location"))
         .agg(F.count("*").alias("earning"))
     )
-    db = db.replace(**landed)
-
-    arrived = flown.selectExpr("flight_id", "airplane_location", "next_stop AS current_airport")
-    left = movements.disembarking_moves(db, with_airport_location(db, arrived), by_flight)
-    moved = (
-        stack([boarded.selectExpr("flight_id", "1 AS on"), left.selectExpr("flight_id", "1 AS off")])
-        .groupBy("flight_id")
-        .agg(F.count("on").alias("boarded"), F.count("off").alias("disembarked"))
-    )
-    effects = (
-        lookup(waiting, earning, "airplane_location")
-        .join(moved, "flight_id", "left")
-        .selectExpr(
-            "flight_id",
-            "if(flown, 'flown', 'delayed') AS outcome",
-            "new_progress AS progress",
-            "new_time AS next_time",
-            "coalesce(boarded, 0) AS boarded",
-            "coalesce(disembarked, 0) AS disembarked",
-            "if(flown, leg_distance * coalesce(earning, 0), 0) AS miles_credited",
-        )
+    report = lookup(flights, earning, "airplane_location")
+    for name, moves in {"boarded": boarders, "disembarked": leavers}.items():
+        counts = moves.groupBy("flight_id").agg(F.count("*").alias(name))
+        report = report.join(counts, "flight_id", "left")
+    return report.fillna(0, ["earning", "boarded", "disembarked"]).selectExpr(
+        "flight_id",
+        "if(takes_off, 'flown', 'delayed') AS outcome",
+        "new_progress AS progress",
+        f"new_time + if(takes_off, {TURNAROUND}, 0) AS next_time",
+        "boarded",
+        "disembarked",
+        "if(takes_off, leg_distance * earning, 0) AS miles_credited",
     )
-    return Change({**landed, "persons": movements.move_persons(db, left)}, effects=effects)
 
 
 def _apply_log(db: Database, requests: DataFrame, later_phases: tuple[Phase, ...]) -> Change:
@@ -194,45 +198,41 @@ def _apply_log(db: Database, requests: DataFrame, later_phases: tuple[Phase, ...
 
 
 def _run_phases(db: Database, requests: DataFrame, phases: Sequence[Phase]) -> Change:
-    """Run phases in turn. Changed tables are staged in between, which keeps every plan short."""
-    tables, results = {}, []
+    """Run phases in turn, each on the tables that those before it left."""
+    tables, results, pending = {}, [], Counter()
     for phase in phases:
-        state = db.replace(**tables)
-        runs = [partial(_run_staged, operator, state, requests) for operator in phase.values()]
+        piled_up = [name for name, changes in pending.items() if changes >= CHANGES_PER_STAGING]
+        staged = in_parallel(db.spark, [partial(stage, tables[name]) for name in piled_up])
+        for name, rows in zip(piled_up, staged):
+            tables[name], pending[name] = rows, 0
+
+        runs = [partial(operator, db.replace(**tables), requests) for operator in phase.values()]
         for operation, change in zip(phase, in_parallel(db.spark, runs)):
             tables |= change.tables
+            pending.update(change.tables.keys())
             statuses = change.outcomes.select("request_seq", "status", "reason")
             results.append(labelled(statuses, operation))
     return Change(tables, stack(results))
 
 
-def _run_staged(operator: Operator, db: Database, requests: DataFrame) -> Change:
-    change = operator(db, requests)
-    staged = in_parallel(db.spark, [partial(stage, rows) for rows in change.tables.values()])
-    return Change(dict(zip(change.tables, staged)), change.outcomes)
-
-
-def _net_changes(before: Database, after: Database) -> DataFrame:
+def _net_changes(before: Database, after: Database, retired: DataFrame) -> DataFrame:
     """The flights, persons, pilots and tickets that were updated or deleted, with final values."""
     watched = {
         "flight": ("flights", "flight_id", ["progress", "airplane_status", "next_time"]),
         "person": ("persons", "person_id", ["location_id", "miles"]),
         "pilot": ("pilots", "person_id", ["experience", "flying_tail"]),
-        "ticket": ("tickets", "ticket_id", []),
     }
     changes = []
     for entity, (table, key, columns) in watched.items():
-        row = f"struct({', '.join(['true AS present', *columns])})"
+        row = f"struct({', '.join(columns)})"
         old = before.table(table).selectExpr(f"{key} AS id", f"{row} AS old")
         new = after.table(table).selectExpr(f"{key} AS id", f"{row} AS new")
-        changes.append(
-            old.join(new, "id", "left")
-            .where("NOT old <=> new")
-            .selectExpr(
-                f"'{entity}' AS entity",
-                "id",
-                "if(new IS NULL, 'deleted', 'updated') AS effect",
-                *[f"new.{name}" for name in columns],
-            )
-        )
+        effect = "if(new IS NULL, 'deleted', 'updated') AS effect"
+        changed = old.join(new, "id", "left").where("NOT old <=> new")
+        changes.append(changed.selectExpr(f"'{entity}' AS entity", "id", effect, "new.*"))
+    changes.append(
+        before.tickets.withColumnRenamed("carrier", "flight_id")
+        .join(retired, "flight_id", "left_semi")
+        .selectExpr("'ticket' AS entity", "ticket_id AS id", "'deleted' AS effect")
+    )
     return stack(changes).withColumn("airplane_status", F.lower("airplane_status"))

@@ -47,7 +47,7 @@ def shortest_distances(db: Database, num_hubs: int = 10) -> DataFrame:
 
 
 def earliest_arrivals(db: Database) -> DataFrame:
-    """How early a traveller at the main hub can land at each airport, changing flights as needed."""
+    """How early a traveller from the main hub can land at each airport, changing as needed."""
     onward = stage(
         flight_timetable(db)
         .where("NOT under_way")

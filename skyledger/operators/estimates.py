@@ -40,10 +40,10 @@ def approx_travellers_per_airport(db: Database) -> DataFrame:
 
 def approx_fare_quantiles(db: Database) -> DataFrame:
     """The estimated median, 90th and 99th percentile of each airline's fares."""
-    airlines = db.flights.selectExpr("flight_id AS carrier", "support_airline AS airline_id").dropna()
+    airlines = db.flights.selectExpr("flight_id AS carrier", "support_airline AS airline_id")
     return (
-        db.tickets.where("cost IS NOT NULL")
-        .join(airlines, "carrier")
+        db.tickets.join(airlines, "carrier")
+        .dropna(subset=["cost", "airline_id"])
         .groupBy("airline_id")
         .agg(
             F.count("*").alias("num_fares"),

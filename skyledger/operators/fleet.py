@@ -117,7 +117,8 @@ def airline_summary(db: Database) -> DataFrame:
     summary = db.airlines
     for part in parts:
         summary = summary.join(part, "airline_id", "left").fillna(0, part.columns[1:])
-    return summary.withColumn("mean_fare", rounded_ratio("fare_total", "num_fares")).drop("num_fares")
+    mean_fare = rounded_ratio("fare_total", "num_fares")
+    return summary.withColumn("mean_fare", mean_fare).drop("num_fares")
 
 
 def staff_short_airplanes(db: Database) -> DataFrame:
@@ -142,9 +143,8 @@ def staff_short_airplanes(db: Database) -> DataFrame:
 
     airports = db.airports.groupBy("location_id").agg(first_text("airport_id").alias("airport_id"))
     free = db.pilots.where("flying_airline IS NULL OR flying_tail IS NULL")
-    candidates = lookup(free.join(db.persons, "person_id"), airports, "location_id", "inner").select(
-        "airport_id", "person_id", "experience", "licenses"
-    )
+    present = lookup(free.join(db.persons, "person_id"), airports, "location_id", "inner")
+    candidates = present.select("airport_id", "person_id", "experience", "licenses")
     by_seniority = [F.desc_nulls_last("experience"), *text_order("person_id")]
     proposals = []
     for plane_type in MINIMUM_CREW:

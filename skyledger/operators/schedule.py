@@ -61,12 +61,11 @@ def flight_timetable(db: Database) -> DataFrame:
     legs = (
         lookup(flights, paths(db), "route_id", "inner")
         .where("sequence > progress - int(airborne)")
-        .withColumns(
-            {"under_way": F.expr("sequence = progress"), "duration": flying_time("distance", "speed")}
-        )
+        .withColumn("under_way", F.expr("sequence = progress"))
+        .withColumn("duration", flying_time("distance", "speed"))
     )
-    time_taken = F.expr(f"if(under_way, 0, duration) + {TURNAROUND}")
-    timed = running_totals(legs, "flight_id", "sequence", highest_sequence(db), {"spent": time_taken})
+    totals = {"spent": F.expr(f"if(under_way, 0, duration) + {TURNAROUND}")}
+    timed = running_totals(legs, "flight_id", "sequence", highest_sequence(db), totals)
     landing = f"next_time + spent - {TURNAROUND}"
     return timed.selectExpr(
         "flight_id",
@@ -146,7 +145,7 @@ def _departures_from(openings: DataFrame, departures: DataFrame, keys: list[str]
     """Describe the layover window that opens at each distinct `moment` of `openings`.
 
     * `in_window` counts the departures in it.
-    * `first` is the first second with any: its `moment`, and `sole_flight` if only one flight leaves.
+    * `first` is the first second with any: its `moment`, and `sole_flight` if just one leaves.
     * `handover` is the next second after that in which some other flight leaves.
 
     A window ends in the period after the one in which it opens, so departures are copied back by
@@ -174,7 +173,9 @@ def _departures_from(openings: DataFrame, departures: DataFrame, keys: list[str]
     backwards = Window.partitionBy(*keys, "period").orderBy(F.desc("moment"))
     later = backwards.rangeBetween(Window.unboundedPreceding, -1)
     too_late = backwards.rangeBetween(Window.unboundedPreceding, -width)
-    changes_hands = F.expr("if(legs > 0 AND NOT next.sole_flight <=> sole_flight, next.moment, NULL)")
+    changes_hands = F.expr(
+        "if(legs > 0 AND NOT next.sole_flight <=> sole_flight, next.moment, NULL)"
+    )
     return (
         seconds.withColumn("next", F.min("slot").over(later))
         .select(

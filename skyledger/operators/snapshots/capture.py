@@ -25,6 +25,8 @@ _SAME_SHAPE = {
 def normalized_tables(db: Database) -> dict[str, DataFrame]:
     """The stored tables in normal form: roles, lists and shared ids get tables of their own."""
     located = (db.airports, db.airplanes, db.persons)
+    licences = db.pilots.selectExpr("person_id", "explode(licenses) AS license")
+    seats = db.tickets.selectExpr("ticket_id", "explode(seats) AS seat_number")
     return {
         **{name: db.table(stored) for name, stored in _SAME_SHAPE.items()},
         "location": stack(table.select("location_id") for table in located).dropna().distinct(),
@@ -32,9 +34,9 @@ def normalized_tables(db: Database) -> dict[str, DataFrame]:
         "person": db.persons.drop("is_passenger", "miles"),
         "passenger": db.persons.where("is_passenger").select("person_id", "miles"),
         "pilot": db.pilots.drop("licenses"),
-        "pilot_licenses": db.pilots.selectExpr("person_id", "explode(licenses) AS license").dropna(),
+        "pilot_licenses": licences.dropna(),
         "ticket": db.tickets.drop("seats"),
-        "ticket_seats": db.tickets.selectExpr("ticket_id", "explode(seats) AS seat_number").dropna(),
+        "ticket_seats": seats.dropna(),
     }
 
 
@@ -43,7 +45,8 @@ def stored_tables(normalized: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
 
     def with_list(parent: str, child: str, name: str) -> DataFrame:
         key, element = normalized[child].columns
-        lists = normalized[child].groupBy(key).agg(F.sort_array(F.collect_list(element)).alias(name))
+        elements = F.sort_array(F.collect_list(element)).alias(name)
+        lists = normalized[child].groupBy(key).agg(elements)
         joined = normalized[parent].join(lists, key, "left")
         return joined.withColumn(name, F.coalesce(name, F.array()))
 

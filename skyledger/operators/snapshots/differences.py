@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from skyledger.functions.fingerprint import CELL_SEPARATOR, fingerprint, normalize
 from skyledger.operators.snapshots.cells import CAPTURE, baseline, both_sides, with_layout
 from skyledger.plans.joins import lookup
+from skyledger.sources.layouts import LAYOUTS
 from skyledger.sources.literals import literal_table
 
 # The statuses of a dataset, most serious first, each with the condition on any of its captures.
@@ -36,7 +37,7 @@ def tally(snapshots: DataFrame) -> DataFrame:
 
 
 def condense(tallied: DataFrame) -> DataFrame:
-    """Shrink a tally by merging the fingerprints that both sides have; all results stay the same."""
+    """Shrink a tally by merging the fingerprints that both sides have. No result changes."""
     one_sided = F.expr("if(expected_rows = 0 OR actual_rows = 0, fingerprint, NULL)")
     return tallied.groupBy(*CAPTURE, one_sided.alias("fingerprint")).agg(
         F.sum("expected_rows").alias("expected_rows"), F.sum("actual_rows").alias("actual_rows")
@@ -67,7 +68,9 @@ def with_passed(totals: DataFrame) -> DataFrame:
 def count_differences(counts: DataFrame) -> DataFrame:
     """The captures of `row_counts` or `capture_verdicts` whose sides differ in size; 0 is null."""
     return counts.where("expected_rows <> actual_rows").selectExpr(
-        *CAPTURE, "nullif(expected_rows, 0) AS expected_rows", "nullif(actual_rows, 0) AS actual_rows"
+        *CAPTURE,
+        "nullif(expected_rows, 0) AS expected_rows",
+        "nullif(actual_rows, 0) AS actual_rows",
     )
 
 
@@ -87,7 +90,7 @@ def classify_mismatches(verdicts: DataFrame) -> DataFrame:
 
 
 def dataset_status(verdicts: DataFrame) -> DataFrame:
-    """Every status with the datasets for which it is the most serious; null where there are none."""
+    """Every status with the datasets for which it is the most serious, or nulls if none."""
     branches = [f"WHEN {when} THEN {rank}" for rank, when in enumerate(DATASET_STATUSES.values())]
     affected = (
         verdicts.groupBy("dataset")
@@ -145,15 +148,15 @@ def changed_cells(snapshots: DataFrame) -> DataFrame:
 
     A key is only compared if each side has exactly one distinct row for it.
     """
+    # Spelled out cell by cell, because array functions that take a lambda are not compiled.
+    widest = max(len(layout.cells) for layout in LAYOUTS)
+    longest_key = max(len(layout.key) for layout in LAYOUTS)
+    padded = F.array(*[normalize(F.get("cells", position)) for position in range(widest)])
+    key_cells = [F.get("row", F.get("key_positions", index)) for index in range(longest_key)]
     rows = (
         with_layout(both_sides(snapshots))
-        .withColumn("row", F.transform("column_names", lambda _, at: normalize(F.get("cells", at))))
-        .selectExpr(
-            *CAPTURE,
-            "side",
-            "row",
-            f"array_join(transform(key_positions, at -> row[at]), '{CELL_SEPARATOR}') AS row_key",
-        )
+        .withColumn("row", F.slice(padded, 1, F.size("column_names")))
+        .select(*CAPTURE, "side", "row", F.concat_ws(CELL_SEPARATOR, *key_cells).alias("row_key"))
     )
     pairs = (
         rows.groupBy(*CAPTURE, "row_key")

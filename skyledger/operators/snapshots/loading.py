@@ -48,7 +48,8 @@ def load_dump(dump: DataFrame) -> Load:
     order = TopologicalSorter({layout.name: layout.parents.values() for layout in LAYOUTS})
     order.prepare()
     while ready := order.get_ready():
-        runs = [partial(_sort_out, distinct_rows, LAYOUTS_BY_NAME[name], sorted_out) for name in ready]
+        layouts = [LAYOUTS_BY_NAME[name] for name in ready]
+        runs = [partial(_sort_out, distinct_rows, layout, sorted_out) for layout in layouts]
         sorted_out |= zip(ready, in_parallel(spark, runs))
         order.done(*ready)
 
@@ -78,7 +79,8 @@ def _sort_out(dump: DataFrame, layout: Layout, parents: dict[str, DataFrame]) ->
     for columns in layout.unique_keys.values():
         key = f"{_key(layout, columns)} AS key"
         clashes = well_formed.selectExpr(key).groupBy("key").count().where("count > 1")
-        rows = _set_aside(lookup(rows.selectExpr("*", key), clashes, "key"), "count > 1", "conflicting")
+        rivals = lookup(rows.selectExpr("*", key), clashes, "key")
+        rows = _set_aside(rivals, "count > 1", "conflicting")
     for columns, name in layout.parents.items():
         parent = LAYOUTS_BY_NAME[name]
         loaded = parents[name].where("outcome = 'loaded'")
@@ -116,8 +118,8 @@ def _broken_rule(cell: Cell, position: int) -> str:
 
 
 def _typed(rows: DataFrame, layout: Layout) -> DataFrame:
-    columns = [_value(cell, position).alias(cell.name) for position, cell in enumerate(layout.cells)]
-    return rows.where("outcome = 'loaded'").select(*columns)
+    values = [_value(cell, position) for position, cell in enumerate(layout.cells)]
+    return rows.where("outcome = 'loaded'").select(*values).toDF(*layout.columns)
 
 
 def _value(cell: Cell, position: int) -> Column:
@@ -129,9 +131,9 @@ def _value(cell: Cell, position: int) -> Column:
 
 
 def _summary(rows: DataFrame) -> DataFrame:
-    names = literal_table(rows.sparkSession, [[name] for name in LAYOUTS_BY_NAME], "table_name string")
+    zeros = [(name, 0) for name in LAYOUTS_BY_NAME]
     return (
-        stack([rows, names.selectExpr("*", "0L AS copies")])
+        stack([rows, literal_table(rows.sparkSession, zeros, "table_name string, copies bigint")])
         .groupBy("table_name")
         .agg(
             F.sum("copies").alias("rows_read"),

@@ -65,7 +65,8 @@ def category_totals(pass_counts: DataFrame) -> DataFrame:
         .join(F.broadcast(categories), "score_tag")
         .groupBy("score_tag", "score_category")
         .agg(
-            F.sum("total_cases").alias("total_possible"), F.sum("passed_cases").alias("total_passed")
+            F.sum("total_cases").alias("total_possible"),
+            F.sum("passed_cases").alias("total_passed"),
         )
     )
 

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skyledger.functions.text import sorted_list, text_order
+from skyledger.functions.text import sorted_list
 from skyledger.operators.positions import located_flights
 from skyledger.operators.routes import last_arrivals, measured_paths, paths
 from skyledger.plans.joins import lookup
@@ -26,15 +26,21 @@ def passenger_manifest(db: Database) -> DataFrame:
     places = db.airports.selectExpr(
         "airport_id AS deplane_at", "concat(city, ', ', state) AS destination"
     )
-    lines = (
-        db.tickets.join(names, "customer", "left")
-        .join(places, "deplane_at", "left")
-        .select(
-            "carrier", "ticket_id", "full_name", "destination", sorted_list("seats").alias("seat_list")
-        )
+    tickets = db.tickets.join(names, "customer", "left").join(places, "deplane_at", "left")
+    # Sort keys are made columns; as expressions, every comparison would evaluate them again.
+    keys = ("carrier", "full_name", "ticket_id")
+    lines = tickets.selectExpr(
+        *keys, "destination", "seats", *[f"lower({key}) AS folded_{key}" for key in keys]
+    )
+    order = [F.asc_nulls_last(name) for key in keys for name in (f"folded_{key}", key)]
+    return numbered(lines, [], order, "line_number").select(
+        "line_number",
+        "carrier",
+        "ticket_id",
+        "full_name",
+        "destination",
+        sorted_list("seats").alias("seat_list"),
     )
-    order = [key.asc_nulls_last() for key in text_order("carrier", "full_name", "ticket_id")]
-    return numbered(lines, [], order, "line_number").select("line_number", *lines.columns)
 
 
 def stranded_passengers(db: Database) -> DataFrame:
@@ -89,7 +95,8 @@ def travel_demand(db: Database) -> DataFrame:
     origins = db.persons.join(db.airports, "location_id").selectExpr(
         "person_id AS customer", "airport_id AS origin"
     )
-    direct = db.legs.groupBy("departure", "arrival").min("distance")
+    shortest = db.legs.groupBy("departure", "arrival").min("distance")
+    direct = shortest.toDF("origin", "destination", "direct_distance")
     return (
         db.tickets.join(origins, "customer")
         .groupBy("origin", F.col("deplane_at").alias("destination"))
@@ -98,7 +105,7 @@ def travel_demand(db: Database) -> DataFrame:
             F.count_distinct("customer").alias("num_customers"),
             F.sum("cost").alias("fare_total"),
         )
-        .join(direct.toDF("origin", "destination", "direct_distance"), ["origin", "destination"], "left")
+        .join(direct, ["origin", "destination"], "left")
     )
 
 
@@ -141,7 +148,7 @@ def projected_miles(db: Database) -> DataFrame:
 
 
 def alternative_destinations(db: Database) -> DataFrame:
-    """For tickets to an airport that their flight never reaches: its first stop in the same city."""
+    """For tickets to an airport that their flight never reaches: its first stop in that city."""
     city = ["city_key", "state_key"]
     cities = db.airports.select("airport_id", F.lower("city"), F.lower("state"))
     booked = db.tickets.join(db.flights.withColumnRenamed("flight_id", "carrier"), "carrier")

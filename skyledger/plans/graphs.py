@@ -3,6 +3,7 @@
 from collections.abc import Callable
 from itertools import count
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -11,6 +12,8 @@ from skyledger.plans.staging import stage, stage_and_measure
 
 DAMPING = 0.85
 STEPS_PER_PASS = 8
+# Extrapolation usually saves half of the steps, but only plain steps are sure to converge.
+EXTRAPOLATED_PASSES = 6
 
 
 def cheapest_journeys(start: DataFrame, extend: Callable[[DataFrame], DataFrame]) -> DataFrame:
@@ -46,26 +49,50 @@ def page_rank(edges: DataFrame, tolerance: float = 1e-3) -> DataFrame:
     """
     totals = edges.groupBy("src").agg(F.sum("weight").alias("total"))
     nodes = edges.selectExpr("explode(array(src, dst)) AS src").distinct()
-    # A link without a share keeps each node in the result and carries its previous mass along.
+    # A link without a share keeps each node in the result and carries its earlier masses along.
     links = stage(
         lookup(edges, totals, "src")
         .selectExpr("src", "dst", f"{DAMPING}D * weight / total AS share")
         .union(nodes.selectExpr("src", "src AS dst", "NULL AS share"))
     )
-    masses = links.where("share IS NULL").selectExpr("src", f"{1 / (1 - DAMPING)}D AS mass")
-    next_mass = F.expr("1 + coalesce(sum(share * mass), 0) AS mass")
-    previous = F.expr("max(if(share IS NULL, mass, NULL)) AS previous")
-    while True:
-        for _ in range(STEPS_PER_PASS):
-            inflows = links.join(masses, "src").groupBy("dst")
-            masses = inflows.agg(next_mass, previous).withColumnRenamed("dst", "src")
+    changes = [f"(mass{step + 1} - mass{step})" for step in range(STEPS_PER_PASS)]
+    products = [f"sum({one} * {other})" for one in changes for other in changes]
+    settled = f"mass{STEPS_PER_PASS - 1}"
+    masses, guess = links.where("share IS NULL"), f"{1 / (1 - DAMPING)}D"
+    for passes in count(1):
         masses, measured = stage_and_measure(
-            masses,
-            low=F.expr("coalesce(min(mass - previous), 0)"),
-            high=F.expr("coalesce(max(mass - previous), 0)"),
-            total=F.sum("previous"),
+            _spread_mass(links, masses.selectExpr("src", f"{guess} AS mass0")),
+            low=F.expr(f"coalesce(min({changes[-1]}), 0)"),
+            high=F.expr(f"coalesce(max({changes[-1]}), 0)"),
+            total=F.sum(settled),
+            **{f"product{index}": F.expr(product) for index, product in enumerate(products)},
         )
         if measured["high"] - measured["low"] <= tolerance * (1 - measured["high"]):
-            return masses.select(
-                F.col("src").alias("node"), (F.col("previous") / measured["total"]).alias("score")
-            )
+            break
+        guess = f"mass{STEPS_PER_PASS}"
+        if passes <= EXTRAPOLATED_PASSES:
+            guess = _extrapolated([measured[f"product{index}"] for index in range(len(products))])
+    return masses.select("src", F.col(settled) / measured["total"]).toDF("node", "score")
+
+
+def _spread_mass(links: DataFrame, masses: DataFrame) -> DataFrame:
+    """Take one pass of steps from `mass0`, adding `mass1`, `mass2` and so on."""
+    for step in range(STEPS_PER_PASS):
+        kept = [f"max(if(share IS NULL, mass{n}, NULL)) AS mass{n}" for n in range(step + 1)]
+        inflow = f"1 + coalesce(sum(share * mass{step}), 0) AS mass{step + 1}"
+        # A shuffled join finds both sides already partitioned, leaving one shuffle per step.
+        masses = (
+            links.join(masses.hint("shuffle_hash"), "src")
+            .groupBy(F.col("dst").alias("src"))
+            .agg(*map(F.expr, [*kept, inflow]))
+        )
+    return masses
+
+
+def _extrapolated(products: list[float]) -> str:
+    """SQL for the blend of a pass's masses that would change least (reduced rank extrapolation)."""
+    gram = np.reshape(products, (STEPS_PER_PASS, STEPS_PER_PASS))
+    ridge = 1e-12 * np.trace(gram) * np.eye(STEPS_PER_PASS)
+    weights = np.linalg.solve(gram + ridge, np.ones(STEPS_PER_PASS))
+    shares = enumerate(weights / weights.sum(), start=1)
+    return " + ".join(f"{share}D * mass{step}" for step, share in shares)

@@ -134,7 +134,8 @@ class FlightStatus(LiveTables):
                 "flight_id",
                 "int(progress + takeoffs) AS progress",
                 "if(aloft + takeoffs > landings, 'in_flight', 'on_ground') AS airplane_status",
-                f"next_time + flying + {TURNAROUND} * landings + {CREW_DELAY} * delays AS next_time",
+                f"next_time + flying + {TURNAROUND} * landings + {CREW_DELAY} * delays"
+                " AS next_time",
                 "takeoffs",
                 "landings",
                 "delays",
@@ -147,13 +148,11 @@ def _combine(summaries: DataFrame, parent: Column) -> DataFrame:
     """Merge the summaries of each flight's blocks that have the same `parent` block."""
     in_order = Window.partitionBy("named", "parent").orderBy("block")
     before = in_order.rowsBetween(Window.unboundedPreceding, -1)
+    switched = F.lag("ends_with_takeoff").over(in_order) != F.col("starts_with_takeoff")
+    landed = F.max(F.expr("calls > takeoff_calls")).over(before)
     return (
         summaries.withColumn("parent", parent)
-        .select(
-            "*",
-            (F.lag("ends_with_takeoff").over(in_order) != F.col("starts_with_takeoff")).alias("seam"),
-            F.max(F.expr("calls > takeoff_calls")).over(before).alias("after_landing"),
-        )
+        .withColumns({"seam": switched, "after_landing": landed})
         .groupBy("named", "parent")
         .agg(
             F.expr("sum(calls) AS calls"),
@@ -201,7 +200,11 @@ class UnansweredTakeoffs(LiveTables):
             landings.withColumn("touched", F.lit(True))
             .unionByName(self.read("landing_days"), allowMissingColumns=True)
             .groupBy(*flight_day)
-            .agg(F.min("first").alias("first"), F.max("last").alias("last"), F.expr("any(touched) AS touched"))
+            .agg(
+                F.min("first").alias("first"),
+                F.max("last").alias("last"),
+                F.bool_or("touched").alias("touched"),
+            )
         )
         takeoffs = batch.where("operation = 'flight_takeoff'").drop("operation")
         unanswered = self.read("open_takeoffs").union(takeoffs).distinct()

@@ -45,7 +45,8 @@ class LegDistances(LiveTables):
         )
 
     def initial(self) -> dict[str, DataFrame]:
-        return {"legs": self.db.legs.selectExpr("*", "bigint(NULL) AS last_seq", "0L AS num_corrections")}
+        uncorrected = ("bigint(NULL) AS last_seq", "0L AS num_corrections")
+        return {"legs": self.db.legs.selectExpr("*", *uncorrected)}
 
     def update(self, batch: DataFrame) -> Update:
         legs = self.db.legs.selectExpr("* EXCEPT (distance)", *_ENDS)

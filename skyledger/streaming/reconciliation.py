@@ -21,7 +21,7 @@ _ROW = [*CAPTURE, "fingerprint"]
 class RunningReconciliation(LiveTables):
     """Keeps `verdicts`: per capture, its row counts, missing and extra rows, and whether it passes.
 
-    Every expected row starts out as missing. The stream remembers which fingerprints it has seen,
+    Every expected row starts out as missing. `seen` remembers the fingerprints that have arrived,
     and each first sighting either strikes off a missing row or counts as an extra one.
     """
 
@@ -32,27 +32,31 @@ class RunningReconciliation(LiveTables):
         self.expected = snapshots.where("side = 'expected'")
 
     def stream(self) -> DataFrame:
-        rows = fingerprinted(self.feed.rows().where("side = 'actual'")).select(*_ROW)
-        # Every row appears without its fingerprint, to be counted; first sightings also with it.
-        return stack([rows.dropDuplicates(), rows.select(*CAPTURE)])
+        return fingerprinted(self.feed.rows().where("side = 'actual'")).select(*_ROW)
 
     def initial(self) -> dict[str, DataFrame]:
         expected = stage(tally(self.expected))
-        return {"expected": expected.select(*_ROW), "verdicts": capture_verdicts(expected)}
+        rows = expected.select(*_ROW)
+        return {"expected": rows, "seen": rows.limit(0), "verdicts": capture_verdicts(expected)}
 
     def update(self, batch: DataFrame) -> Update:
-        arrivals = batch.where("fingerprint IS NULL").selectExpr(*CAPTURE, "1 AS actual_rows")
-        sightings = (
-            batch.where("fingerprint IS NOT NULL")
-            .join(self.read("expected").selectExpr("*", "true AS known"), _ROW, "left")
-            .selectExpr(*CAPTURE, "if(known, -1, 0) AS missing", "if(known, 0, 1) AS extra")
+        arrivals = stage(batch.groupBy(*CAPTURE).agg(F.count("*").alias("actual_rows")))
+        expected, seen, verdicts = (
+            self.read(table).join(arrivals, CAPTURE, "left_semi")
+            for table in ("expected", "seen", "verdicts")
+        )
+        sightings = stage(
+            batch.distinct()
+            .join(seen, _ROW, "left_anti")
+            .join(expected.selectExpr("*", "true AS known"), _ROW, "left")
+        )
+        findings = sightings.selectExpr(
+            *CAPTURE, "if(known, -1, 0) AS missing", "if(known, 0, 1) AS extra"
         )
-        touched = batch.select(*CAPTURE).distinct()
-        before = self.read("verdicts").join(touched, CAPTURE, "left_semi")
         figures = ("expected_rows", "actual_rows", "missing", "extra")
         totals = (
-            stack([before, arrivals, sightings])
+            stack([verdicts, arrivals, findings])
             .groupBy(*CAPTURE)
             .agg(*[F.zeroifnull(F.sum(name)).alias(name) for name in figures])
         )
-        return Update(merge={"verdicts": with_passed(totals)})
+        return Update(merge={"seen": sightings.select(*_ROW), "verdicts": with_passed(totals)})

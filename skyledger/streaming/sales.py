@@ -80,4 +80,5 @@ class SeatClaims(LiveTables):
 
 def _purchases(feed: Feed, *required: str) -> DataFrame:
     purchases = feed.rows().where("operation = 'purchase_ticket_and_seat'").dropna(subset=required)
-    return first_deliveries(purchases.select("request_seq", "ticket_id", "person_id", "cost", *required))
+    needed = ("request_seq", "ticket_id", "person_id", "cost", *required)
+    return first_deliveries(purchases.select(*needed))

@@ -10,6 +10,7 @@ from datetime import UTC, datetime, timedelta
 from skyledger.sources.layouts import LAYOUTS
 from skyledger.sources.schemas import OPERATION_ARGUMENTS
 
+FIRST_DAY = datetime(1969, 12, 30, tzinfo=UTC)
 TOO_LONG = "x" * 201
 AIRLINES = ["Aero", "blue", "Éclair"]
 AIRPORTS = ["AAA", "bbb", "CCC", "Ddd", "E_E", "FFF", "ggg", "HHH", "III", "JJJ"]
@@ -67,13 +68,16 @@ class _Maker:
         self.gates = {code: f"gate{min(index, 7)}" for index, code in enumerate(AIRPORTS)}
         self.gates |= {"FFF": None, "Ddd": "gate1"}
         cities = ["Ash", "ASH", "Ash ", "Åby", "åby"]
+        names, states = ["Field, East", "Field", "", None], ["xx", "XX", "yy"]
         self.airports = [
-            (code, pick(["Field, East", "Field", "", None]), pick(cities), pick(["xx", "XX", "yy"]), gate)
+            (code, pick(names), pick(cities), pick(states), gate)
             for code, gate in self.gates.items()
         ]
         served = [*AIRPORTS[:2], *AIRPORTS[:7], "???"]
         distances = [1, 25, 90, 90, 300, 700, 1200, 0, -50]
-        self.legs = [(leg, pick(distances), pick(served), pick(served)) for leg in self.ids("l", 45)]
+        self.legs = [
+            (leg, pick(distances), pick(served), pick(served)) for leg in self.ids("l", 45)
+        ]
         self.routes, rows = {}, set()
         for route in self.ids("r", 25):
             self.routes[route] = stops = [pick(self.legs)]
@@ -98,7 +102,8 @@ class _Maker:
         statuses = ["on_ground"] * 8 + ["in_flight"] * 4 + ["ON_GROUND", "In_Flight", "lost", None]
         for flight in self.ids("f", 110):
             route, airplane = pick(list(self.routes)), pick(self.airplanes)
-            progress = maybe(self.rng.randint(0, len(self.routes[route])), 0.08, pick([None, -1, 9]))
+            on_route = self.rng.randint(0, len(self.routes[route]))
+            progress = maybe(on_route, 0.08, pick([None, -1, 9]))
             time = maybe(1800 * self.rng.randint(10, 26), 0.15, pick([None, -3661, 400_000]))
             tail = maybe(airplane[1], 0.06, pick([None, "gone"]))
             route = maybe(route, 0.05, pick(["a_Express_1", "b_shuttle_", "xexpress_1"]))
@@ -122,7 +127,8 @@ class _Maker:
                 self.persons.append((person, *names, place, self.rng.random() < 0.7, miles))
             if number % 2 == 0:
                 airline, tail = maybe(flight[2:4], 0.45, (None, None))
-                experience, licences = maybe(pick([0, 3, 3, 8])), maybe(self.some(TYPES), 0.3, TYPES)
+                experience = maybe(pick([0, 3, 3, 8]))
+                licences = maybe(self.some(TYPES), 0.3, TYPES)
                 self.pilots.append(
                     (person, f"tax{number}", experience, maybe(airline, 0.05), tail, licences)
                 )
@@ -134,18 +140,19 @@ class _Maker:
                 self.tickets.append((ticket, cost, carrier, person, goal, self.some(SEATS)))
 
     def requests(self, count: int) -> list[dict]:
-        frequent = ["flight_takeoff", "flight_landing", "extend_route", "assign_pilot", "flight_action"]
+        frequent = "flight_takeoff flight_landing extend_route assign_pilot flight_action".split()
         operations = [*OPERATION_ARGUMENTS, *frequent * 2, "purchase_ticket_and_seat", "Add_Person"]
         rows = []
         for number in range(count):
             operation = self.pick(operations)
             arguments = self.arguments(operation)
-            moment = datetime(1969, 12, 30, tzinfo=UTC) + timedelta(hours=6 * self.rng.randrange(16))
+            moment = FIRST_DAY + timedelta(hours=6 * self.rng.randrange(16))
+            taken = OPERATION_ARGUMENTS.get(operation, [])
             row = {
                 "request_seq": (number - 300) ** 3 * 4001,
                 "requested_at": self.maybe(moment + timedelta(microseconds=self.pick([0, 0, 1]))),
                 "operation": operation,
-                **{name: self.typed(arguments[name]) for name in OPERATION_ARGUMENTS.get(operation, [])},
+                **{name: self.typed(arguments[name]) for name in taken},
             }
             rows += [row] * self.pick([1, 1, 1, 2])
         self.rng.shuffle(rows)
@@ -218,11 +225,13 @@ class _Maker:
                 kept = self.pick([1, 1, 1, 0.9, 0])
                 for _ in range(self.pick([12, 25]) if step == 0 else 8):
                     cells = self.cells(layout)
-                    restyled = [cell and self.maybe(cell, 0.1, f" {cell.upper()}") for cell in cells]
+                    restyled = [c and self.maybe(c, 0.1, f" {c.upper()}") for c in cells]
                     actual = self.maybe(restyled, 0.03, [*cells[:-1], "changed"])
                     copies = self.pick([1, 1, 1, 3])
-                    rows += [(step, layout.dataset, "expected", cells)] * copies * (step != 22)
-                    rows += [(step, layout.dataset, "actual", actual)] * copies * (self.rng.random() < kept)
+                    if step != 22:
+                        rows += [(step, layout.dataset, "expected", cells)] * copies
+                    if self.rng.random() < kept:
+                        rows += [(step, layout.dataset, "actual", actual)] * copies
         self.rng.shuffle(rows)
         return rows
 

@@ -2,6 +2,7 @@
 
 from fractions import Fraction
 from math import floor
+from operator import attrgetter
 from re import fullmatch
 from types import SimpleNamespace as Row
 
@@ -76,7 +77,9 @@ class Table:
     def where(self, **values):
         if None in values.values():
             return []
-        return [row for row in self.rows.values() if values.items() <= vars(row).items()]
+        columns = attrgetter(*values)
+        wanted = columns(Row(**values))
+        return [row for row in self.rows.values() if columns(row) == wanted]
 
     def add(self, **values):
         key = tuple(fold(values[column]) for column in self.key)
@@ -164,7 +167,8 @@ class Model:
 
     def located_calls(self, calls, condition):
         """The calls whose flight is located and meets `condition`, each with its position `at`."""
-        placed = [Row(**vars(c) | {"at": self.locate(self.flights.named(c.flight_id))}) for c in calls]
+        positions = [self.locate(self.flights.named(call.flight_id)) for call in calls]
+        placed = [Row(**vars(call) | {"at": at}) for call, at in zip(calls, positions)]
         return [call for call in placed if call.at and condition(call.at)]
 
     def first_per_flight(self, calls, condition):
@@ -219,7 +223,8 @@ class Model:
         ]
         winners = first_come(valid, lambda c: fold(c.airport_id), lambda c: fold(c.location_id))
         for c in winners:
-            self.airports.add(**{name: getattr(c, name) for name in OPERATION_ARGUMENTS["add_airport"]})
+            row = {name: getattr(c, name) for name in OPERATION_ARGUMENTS["add_airport"]}
+            self.airports.add(**row)
         return winners
 
     def add_person(self, calls):
@@ -233,7 +238,10 @@ class Model:
                 fits(c.tax_id, 50)
                 and fold(c.tax_id) not in tax_ids
                 and not self.pilots.named(c.person_id)
-                and (None in (c.airline_id, c.tail_num) or self.airplanes.named(c.airline_id, c.tail_num))
+                and (
+                    None in (c.airline_id, c.tail_num)
+                    or self.airplanes.named(c.airline_id, c.tail_num)
+                )
             )
 
         valid = [
@@ -271,8 +279,9 @@ class Model:
         granted = []
         for c in calls:
             pilot = self.pilots.named(c.person_id)
-            if pilot and fits(c.license, 100) and fold(c.license) not in map(fold, pilot.licenses or []):
-                pilot.licenses = [*(pilot.licenses or []), c.license]
+            held = (pilot and pilot.licenses) or []
+            if pilot and fits(c.license, 100) and fold(c.license) not in map(fold, held):
+                pilot.licenses = [*held, c.license]
                 granted.append(c)
         return granted
 
@@ -341,21 +350,25 @@ class Model:
                 if not lowest <= c.progress <= max(self.path(route)):
                     continue
                 seconds = 3600 * int(clock[1]) + 60 * int(clock[2]) + int(clock[3])
-                values = airplane.airline_id, airplane.tail_num, c.progress, c.airplane_status, seconds
+                values = (*self.airplanes.key_of(airplane), c.progress, c.airplane_status, seconds)
                 state = dict(zip(state, values))
             self.flights.add(flight_id=c.flight_id, route_id=route, **state)
             offered.append(c)
         return offered
 
     def purchase_ticket_and_seat(self, calls):
-        sold = {(t.carrier, fold(seat)) for t in self.tickets for seat in t.seats or []}
+        def sold(flight):
+            tickets = self.tickets.where(carrier=flight.flight_id)
+            return {fold(seat) for ticket in tickets for seat in ticket.seats or []}
+
         valid = [
             c
             for c in calls
-            if fits(c.ticket_id, 50) and fits(c.seat_number, 50) and not self.tickets.named(c.ticket_id)
+            if fits(c.ticket_id, 50) and not self.tickets.named(c.ticket_id)
+            if fits(c.seat_number, 50)
             if self.persons.named(c.person_id) and self.airports.named(c.airport_id)
             if (flight := self.flights.named(c.flight_id))
-            if (flight.flight_id, fold(c.seat_number)) not in sold
+            if fold(c.seat_number) not in sold(flight)
         ]
         winners = first_come(
             valid, lambda c: fold(c.ticket_id), lambda c: (fold(c.flight_id), fold(c.seat_number))

@@ -82,7 +82,9 @@ def assert_same_rows(actual: Iterable[dict], expected: Iterable[dict]) -> None:
 def assert_same_state(version: Version, model) -> None:
     """All nine published tables equal those of an in-memory model."""
     for name in STORED_TABLES:
-        assert_same_rows(published_rows(version, name), model.rows(name))
+        published, expected = published_rows(version, name), model.rows(name)
+        if published != expected:
+            assert_same_rows(published, expected)
 
 
 def text_order(text: str) -> tuple[str, str]:

@@ -21,7 +21,9 @@ def sparse_dir(tmp_path_factory):
         "legs": [(f"l{n}", miles, one, other) for n, (one, other, miles) in enumerate(hops)],
         "route_paths": [(f"r{n}", f"l{n}", 1) for n in range(len(hops))],
         "airplanes": [("A", "t", 1, 200)],
-        "flights": [(f"f{n}", f"r{n}", "A", "t", 0, "on_ground", 3600 * n) for n in range(len(hops))],
+        "flights": [
+            (f"f{n}", f"r{n}", "A", "t", 0, "on_ground", 3600 * n) for n in range(len(hops))
+        ],
     }
     return write_folder(tmp_path_factory.mktemp("sparse"), tables)
 
@@ -73,12 +75,13 @@ def test_earliest_arrivals_equal_a_search_over_all_journeys(spark, data_dir):
             landings[arrival].append((lands_at, legs))
         reached = {b for b in unused if any(a[1] == b[0] and b[2] >= a[3] + 1800 for a in reached)}
         legs += 1
-    expected = [(airport, *min(times)) for airport, times in landings.items() if airport not in hubs]
+    expected = [(stop, *min(times)) for stop, times in landings.items() if stop not in hubs]
     assert tuples_of(analytics.earliest_arrivals(spark, data_dir)) == sorted(expected)
 
 
 def test_airport_rank_is_within_a_thousandth_of_the_exact_solution(spark, data_dir):
-    hops = query(data_dir, "SELECT departure, arrival FROM route_path JOIN flights USING (route_id)")
+    statement = "SELECT departure, arrival FROM route_path JOIN flights USING (route_id)"
+    hops = query(data_dir, statement)
     airports = sorted({airport for hop in hops for airport in hop})
     result = tuples_of(analytics.airport_rank(spark, data_dir))
     arrivals = Counter(arrival for _, arrival in hops)

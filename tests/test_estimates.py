@@ -27,7 +27,8 @@ def data_dir(request):
 
 
 def query(data_dir, statement):
-    return sorted(tuple(row.values()) for row in run_sql(data_dir, with_terms(statement)).to_pylist())
+    rows = run_sql(data_dir, with_terms(statement)).to_pylist()
+    return sorted(tuple(row.values()) for row in rows)
 
 
 def test_traveller_counts_are_within_five_percent(spark, data_dir):
@@ -76,7 +77,10 @@ def test_snapshot_overlap_is_near_the_exact_similarity(spark, data_dir):
 def test_snapshot_overlap_of_captures_larger_than_a_sketch(spark):
     def capture(step, side, start):
         return spark.range(start, start + 150_000, numPartitions=3 + step).selectExpr(
-            f"{step}L AS step_id", "11 AS dataset", f"'{side}' AS side", "array(string(id)) AS cells"
+            f"{step}L AS step_id",
+            "11 AS dataset",
+            f"'{side}' AS side",
+            "array(string(id)) AS cells",
         )
 
     rows = capture(0, "expected", 0).union(capture(1, "actual", 0))
@@ -125,7 +129,8 @@ def test_segments_are_tight_and_stable(spark, data_dir):
         data_dir,
         """SELECT person_id, count(ticket_id), count(DISTINCT deplane_at),
                   coalesce(sum(cost) FILTER (cost > 0), 0)::BIGINT, greatest(miles, 0)
-           FROM persons LEFT JOIN tickets ON customer = person_id WHERE is_passenger GROUP BY ALL""",
+           FROM persons LEFT JOIN tickets ON customer = person_id
+           WHERE is_passenger GROUP BY ALL""",
     )
     result = tuples_of(analytics.traveller_segments(spark, data_dir))
     assert [row[:4] for row in result] == [row[:4] for row in exact]

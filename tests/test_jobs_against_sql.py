@@ -4,29 +4,26 @@ import pytest
 
 from skyledger.cli import all_jobs
 from skyledger.jobs.sql import equivalent_sql, stated_jobs
+from tests.support.ahead import started_ahead
 from tests.support.tables import assert_same_rows, run_sql
 
 
-def compare_with_sql(spark, name, data_dir) -> int:
-    actual = all_jobs()[name](spark, data_dir).toArrow()
-    expected = run_sql(data_dir, equivalent_sql(name))
+@pytest.fixture(scope="module", params=["sample_dir", "messy_dir", "empty_dir"])
+def results(request, spark):
+    """A data folder and the result of each job on it."""
+    data_dir, session = request.getfixturevalue(request.param), spark.newSession()
+    if request.param == "messy_dir":
+        # Keep the small tables in many partitions, so that groups are cut as on a cluster.
+        session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    with started_ahead(request, lambda job: all_jobs()[job](session, data_dir).toArrow()) as runs:
+        yield data_dir, runs
+
+
+@pytest.mark.parametrize("job", stated_jobs())
+def test_job_equals_its_statement(results, empty_dir, job):
+    data_dir, runs = results
+    actual, expected = runs[job].result(), run_sql(data_dir, equivalent_sql(job))
     columns = [(field.name, field.type.id) for field in actual.schema if field.name != "reason"]
     assert columns == [(field.name, field.type.id) for field in expected.schema]
     assert_same_rows(actual.to_pylist(), expected.to_pylist())
-    return actual.num_rows
-
-
-@pytest.mark.parametrize("name", stated_jobs())
-def test_sample_tables(spark, sample_dir, name):
-    assert compare_with_sql(spark, name, sample_dir) > 0
-
-
-@pytest.mark.usefixtures("many_partitions")
-@pytest.mark.parametrize("name", stated_jobs())
-def test_messy_tables(spark, messy_dir, name):
-    assert compare_with_sql(spark, name, messy_dir) > 0
-
-
-@pytest.mark.parametrize("name", stated_jobs())
-def test_empty_tables(spark, empty_dir, name):
-    compare_with_sql(spark, name, empty_dir)
+    assert actual.num_rows > 0 or data_dir == empty_dir

@@ -32,7 +32,7 @@ def db(spark, folder):
 
 def call(operator, db, operation, *arguments):
     """Apply one batch of calls; returns the new state and the status of each call."""
-    rows = [{"request_seq": n, "operation": operation, **given} for n, given in enumerate(arguments)]
+    rows = [dict(given, request_seq=n, operation=operation) for n, given in enumerate(arguments)]
     change = operator(db, db.spark.createDataFrame(arrow_table("requests", rows)))
     after = db.replace(**{name: stage(table) for name, table in change.tables.items()})
     return after, [status for _, status in tuples_of(change.outcomes, "request_seq", "status")]

@@ -2,6 +2,7 @@
 
 import random
 from collections import Counter
+from functools import partial
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -96,10 +97,9 @@ def test_live_totals(spark, messy_dir, tmp_path, target, monkeypatch, name, job_
 def test_running_reconciliation(spark, messy_dir, tmp_path, target, monkeypatch, after_publishing):
     inbox = Inbox(spark, tmp_path, messy_dir, "snapshot_rows")
     expected = read_table(spark, messy_dir, "snapshot_rows")
-    job = run_with_restarts(
-        inbox, lambda: RunningReconciliation(expected, inbox.feed, target), monkeypatch, after_publishing
-    )
-    assert_same_rows(rows_of(job.read("verdicts")), batch_answer(messy_dir, "stream_reconciliation"))
+    make_job = partial(RunningReconciliation, expected, inbox.feed, target)
+    verdicts = run_with_restarts(inbox, make_job, monkeypatch, after_publishing).read("verdicts")
+    assert_same_rows(rows_of(verdicts), batch_answer(messy_dir, "stream_reconciliation"))
 
 
 def test_unanswered_takeoffs_with_compaction(spark, messy_dir, tmp_path, target, monkeypatch):
@@ -125,8 +125,8 @@ def test_archive_stores_each_request_once_by_utc_day(spark, messy_dir, tmp_path,
 
 def flight_states_one_by_one(data_dir):
     model, operations = Model(data_dir), ["flight_takeoff", "flight_landing"]
-    calls = [c for c in distinct_calls(read_rows(data_dir, "requests")) if c.operation in operations]
-    calls = model.located_calls(calls, bool)
+    calls = distinct_calls(read_rows(data_dir, "requests"))
+    calls = model.located_calls([call for call in calls if call.operation in operations], bool)
     statuses = model.apply_one_by_one(calls, operations)
     tally = Counter((c.at.flight.flight_id, c.operation, statuses[c.request_seq]) for c in calls)
     return [
@@ -147,7 +147,8 @@ def flight_states_one_by_one(data_dir):
 def test_flight_status_equals_one_call_at_a_time(spark, data_dir):
     result = rows_of(streams.stream_flight_status(spark, data_dir))
     assert_same_rows(result, flight_states_one_by_one(data_dir))
-    assert all(any(row[count] > 1 for row in result) for count in ("takeoffs", "landings", "delays"))
+    for count in ("takeoffs", "landings", "delays"):
+        assert max(row[count] for row in result) > 1
 
 
 def test_flight_status_with_late_calls(spark, messy_dir, tmp_path, target, monkeypatch):
