@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from skyledger.jobs.targets import target_store
 from skyledger.operators.changes import (
+    actions,
     cascades,
     flying,
     movements,
@@ -21,7 +22,7 @@ from skyledger.operators.changes import (
     ticketing,
     workflows,
 )
-from skyledger.operators.changes.verdicts import Change
+from skyledger.operators.changes.verdicts import Change, Operator
 from skyledger.operators.connectivity import main_hub
 from skyledger.plans.staging import scratch_space
 from skyledger.sources.database import Database, read_table, table_paths
@@ -155,7 +156,7 @@ def apply_flight_actions(
     spark: SparkSession, data_dir: str, target: str | None = None
 ) -> DataFrame:
     """Land, depart or finish the requested flights; returns the rows that end up different."""
-    return _apply(workflows.apply_flight_actions, spark, data_dir, target).read("effects")
+    return _apply(actions.apply_flight_actions, spark, data_dir, target).read("effects")
 
 
 def apply_request_batch(
@@ -169,9 +170,14 @@ def apply_request_batch(
     return _apply(operator, spark, data_dir, target, requests_dir).read("outcomes")
 
 
+def advance_due_flights(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Land, depart or finish every flight as it is due; returns the rows that end up different."""
+    return _publish(actions.advance_due_flights, spark, data_dir, target).read("effects")
+
+
 def fly_one_leg(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Board, fly, land and disembark every waiting flight; returns one row per flight."""
-    return _publish(workflows.fly_one_leg, spark, data_dir, target).read("effects")
+    return _publish(actions.fly_one_leg, spark, data_dir, target).read("effects")
 
 
 def delay_departures(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
@@ -189,7 +195,7 @@ def purge_free_tickets(spark: SparkSession, data_dir: str, target: str | None =
 
 
 def _apply(
-    operator: workflows.Operator,
+    operator: Operator,
     spark: SparkSession,
     data_dir: str,
     target: str | None,
@@ -213,7 +219,7 @@ def _publish(
         )
 
 
-def _writing_all_tables(operator: workflows.Operator) -> workflows.Operator:
+def _writing_all_tables(operator: Operator) -> Operator:
     def run(db: Database, requests: DataFrame) -> Change:
         change = operator(db, requests)
         after = db.replace(**change.tables)

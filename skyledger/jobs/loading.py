@@ -32,6 +32,14 @@ def restore_from_dump(spark: SparkSession, data_dir: str, target: str | None = N
     return row_counts({name: version.read(name) for name in STORED_TABLES})
 
 
+def export_dump(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Publish and return the database as a baseline text dump, to audit, load or compare with."""
+    store = target_store(spark, data_dir, target)
+    dump = capture.dump_database(Database.open(spark, data_dir))
+    rows = dump.selectExpr("0L AS step_id", "dataset", "'expected' AS side", "cells")
+    return store.publish({"snapshot_rows": rows}).read("snapshot_rows")
+
+
 def capture_fingerprints(
     spark: SparkSession, data_dir: str, target: str | None = None
 ) -> DataFrame:

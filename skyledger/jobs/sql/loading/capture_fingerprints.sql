@@ -1,31 +1,3 @@
-WITH dumped (dataset, cells) AS (
-    SELECT 10, [airline_id, revenue::TEXT] FROM airlines
-    UNION ALL SELECT 11, [location_id] FROM (
-        SELECT location_id FROM airports
-        UNION SELECT location_id FROM airplanes
-        UNION SELECT location_id FROM persons
-    ) WHERE location_id IS NOT NULL
-    UNION ALL SELECT 12, [airline_id, tail_num, seat_capacity::TEXT, speed::TEXT, location_id,
-                          plane_type, skids::INT::TEXT, propellers::TEXT, jet_engines::TEXT]
-        FROM airplanes
-    UNION ALL SELECT 13, [airport_id, airport_name, city, state, location_id] FROM airports
-    UNION ALL SELECT 14, [person_id, first_name, last_name, location_id] FROM persons
-    UNION ALL SELECT 15, [person_id, tax_id, experience::TEXT, flying_airline, flying_tail]
-        FROM pilots
-    UNION ALL SELECT 16, [person_id, held] FROM pilots, unnest(licenses) t(held)
-        WHERE held IS NOT NULL
-    UNION ALL SELECT 17, [person_id, miles::TEXT] FROM persons WHERE is_passenger
-    UNION ALL SELECT 18, [leg_id, distance::TEXT, departure, arrival] FROM legs
-    UNION ALL SELECT 19, [route_id]
-        FROM (SELECT route_id FROM route_paths UNION SELECT route_id FROM flights)
-    UNION ALL SELECT 20, [route_id, leg_id, sequence::TEXT] FROM route_paths
-    UNION ALL SELECT 21, [flight_id, route_id, support_airline, support_tail, progress::TEXT,
-                          airplane_status, shown]
-        FROM flights LEFT JOIN clock ON seconds = next_time
-    UNION ALL SELECT 22, [ticket_id, cost::TEXT, carrier, customer, deplane_at] FROM tickets
-    UNION ALL SELECT 23, [ticket_id, seat] FROM tickets, unnest(seats) t(seat)
-        WHERE seat IS NOT NULL
-)
 SELECT dataset,
        lower(replace(array_to_string([coalesce(cells[i], '') FOR i IN range(1, 16)], '#'), ' ', ''))
            AS fingerprint

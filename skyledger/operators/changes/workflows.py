@@ -1,14 +1,14 @@
-"""Jobs that chain several change operators, each on the state that the one before it left."""
+"""Applying a whole log of mixed requests, one kind after another."""
 
 from collections import Counter
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skyledger.functions.text import text_order
 from skyledger.operators.changes import (
+    actions,
     cascades,
     flying,
     movements,
@@ -17,24 +17,13 @@ from skyledger.operators.changes import (
     removals,
     ticketing,
 )
-from skyledger.operators.changes.verdicts import Change, applied, decide, labelled, outcomes
-from skyledger.operators.positions import (
-    AIRPLANE,
-    TURNAROUND,
-    departing_flights,
-    due_action,
-    located_flights,
-    with_airport_location,
-    with_missing_crew,
-)
+from skyledger.operators.changes.verdicts import Change, Operator, labelled
 from skyledger.operators.routes import pin_route_stops
-from skyledger.plans.joins import lookup, stack
+from skyledger.plans.joins import stack
 from skyledger.plans.parallel import in_parallel
 from skyledger.plans.staging import stage
 from skyledger.sources.database import Database
 
-Operator = Callable[[Database, DataFrame], Change]
-
 # A phase maps operations to their operators. No operator reads or writes a table that one before
 # it in the same phase writes, so those of a phase can run side by side.
 Phase = Mapping[str, Operator]
@@ -60,17 +49,6 @@ TRAFFIC_PHASES: tuple[Phase, ...] = (
 # A table is staged once this many changes are piled on it, which keeps plans short.
 CHANGES_PER_STAGING = 3
 
-# What boarding, takeoff, landing and disembarking need to know about a flight.
-_AT_THE_GATE = (
-    "route_id",
-    "progress",
-    *AIRPLANE,
-    "airplane_location",
-    "current_airport",
-    "airport_location",
-    *flying.TAKEOFF_PLAN,
-)
-
 
 def apply_request_batch(db: Database, requests: DataFrame) -> Change:
     """Apply a log of mixed requests kind by kind, parents before the rows that depend on them.
@@ -84,105 +62,13 @@ def apply_request_batch(db: Database, requests: DataFrame) -> Change:
 def apply_all_requests(db: Database, requests: DataFrame) -> Change:
     """`apply_request_batch`, followed by the log's flight actions, airplane deletes and renames."""
     maintenance = (
-        {"flight_action": apply_flight_actions},
+        {"flight_action": actions.apply_flight_actions},
         {"delete_airplane": cascades.cascade_delete_airplanes},
         *[{name: partial(cascades.cascade_rekey, operations=[name])} for name in cascades.RENAMES],
     )
     return _apply_log(db, requests, TRAFFIC_PHASES + maintenance)
 
 
-def apply_flight_actions(db: Database, requests: DataFrame) -> Change:
-    """Carry out the land, depart or finish action that each named flight is due for.
-
-    All landings come first, then all departures, then all finishes. A refused step of an action
-    does not stop its next one. `effects` has the stored rows that end up different.
-    """
-    before = db = pin_route_stops(db)
-    by_request = [F.col("request_seq")]
-    # A landing takes place at the airport that the flight is bound for.
-    flights = located_flights(db).withColumns(
-        {"due": due_action(), "current_airport": F.coalesce("current_airport", "arrival")}
-    )
-    flights = flying.plan_takeoffs(with_missing_crew(db, with_airport_location(db, flights)))
-    needed = ("due", "leg_distance", *_AT_THE_GATE)
-    verdicts = decide(
-        flying.flight_calls(requests, "flight_action", flights, *needed),
-        rules={
-            "the flight cannot be located": "flight_id IS NOT NULL",
-            "the flight is not due for this action": "lower(action) = due",
-        },
-        claims=flying.ONE_PER_FLIGHT,
-    )
-    landing, departing, finishing = (
-        applied(verdicts).where(F.col("due") == action) for action in ("land", "depart", "finish")
-    )
-
-    # Crediting a landing moves nobody, so those who get off can be found in the state before it.
-    leavers = movements.disembarking_moves(db, landing, by_request)
-    db = db.replace(**flying.credit_landings(db, landing).tables)
-    db = db.replace(persons=stage(movements.move_persons(db, leavers)))
-
-    boarders = movements.boarding_moves(db, departing, by_request)
-    db = db.replace(
-        persons=stage(movements.move_persons(db, boarders)), flights=flying.send_off(db, departing)
-    )
-
-    recycling = finishing.selectExpr("request_seq", "flight_id", "'recycle_crew' AS operation")
-    tables = movements.recycle_crews(db, recycling).tables | removals.without_flights(db, finishing)
-    return Change(tables, outcomes(verdicts), _net_changes(before, db.replace(**tables), finishing))
-
-
-def fly_one_leg(db: Database) -> Change:
-    """Take every waiting flight through boarding, takeoff, landing and disembarking.
-
-    A flight that lacks pilots still boards, and is then delayed. Where two flights would move one
-    person, the first flight_id does. `effects` has one row per flight.
-    """
-    by_flight = text_order("flight_id")
-    waiting = stage(
-        flying.plan_takeoffs(with_airport_location(db, departing_flights(db))).selectExpr(
-            "flight_id", "next_stop", "next_leg_distance AS leg_distance", *_AT_THE_GATE
-        )
-    )
-    boarders = movements.boarding_moves(db, waiting, by_flight)
-    aloft = db.replace(
-        persons=stage(movements.move_persons(db, boarders)), flights=flying.send_off(db, waiting)
-    )
-
-    flown = waiting.where("takes_off")
-    tables = flying.credit_landings(aloft, flown).tables
-    landed = aloft.replace(**tables)
-    arrived = flown.selectExpr("flight_id", "airplane_location", "next_stop AS current_airport")
-    leavers = movements.disembarking_moves(landed, with_airport_location(db, arrived), by_flight)
-    return Change(
-        {**tables, "persons": movements.move_persons(landed, leavers)},
-        effects=_leg_report(aloft, waiting, boarders, leavers),
-    )
-
-
-def _leg_report(
-    aloft: Database, flights: DataFrame, boarders: DataFrame, leavers: DataFrame
-) -> DataFrame:
-    earning = (
-        aloft.persons.where("is_passenger AND miles IS NOT NULL")
-        .groupBy(F.col("location_id").alias("airplane_location"))
-        .agg(F.count("*").alias("earning"))
-    )
-    report = lookup(flights, earning, "airplane_location")
-    for name, moves in {"boarded": boarders, "disembarked": leavers}.items():
-        counts = moves.groupBy("flight_id").agg(F.count("*").alias(name))
-        report = report.join(counts, "flight_id", "left")
-    return report.fillna(0, ["earning", "boarded", "disembarked"]).selectExpr(
-        "flight_id",
-        "if(takes_off, 'flown', 'delayed') AS outcome",
-        "new_progress AS progress",
-        f"new_time + if(takes_off, {TURNAROUND}, 0) AS next_time",
-        "boarded",
-        "disembarked",
-        "if(takes_off, leg_distance * earning, 0) AS miles_credited",
-    )
-
-
 def _apply_log(db: Database, requests: DataFrame, later_phases: tuple[Phase, ...]) -> Change:
     """Run the setup phases and then `later_phases`, none of which may change legs or routes."""
     setup = _run_phases(db, requests, SETUP_PHASES)
@@ -213,26 +99,3 @@ def _run_phases(db: Database, requests: DataFrame, phases: Sequence[Phase]) -> C
             statuses = change.outcomes.select("request_seq", "status", "reason")
             results.append(labelled(statuses, operation))
     return Change(tables, stack(results))
-
-
-def _net_changes(before: Database, after: Database, retired: DataFrame) -> DataFrame:
-    """The flights, persons, pilots and tickets that were updated or deleted, with final values."""
-    watched = {
-        "flight": ("flights", "flight_id", ["progress", "airplane_status", "next_time"]),
-        "person": ("persons", "person_id", ["location_id", "miles"]),
-        "pilot": ("pilots", "person_id", ["experience", "flying_tail"]),
-    }
-    changes = []
-    for entity, (table, key, columns) in watched.items():
-        row = f"struct({', '.join(columns)})"
-        old = before.table(table).selectExpr(f"{key} AS id", f"{row} AS old")
-        new = after.table(table).selectExpr(f"{key} AS id", f"{row} AS new")
-        effect = "if(new IS NULL, 'deleted', 'updated') AS effect"
-        changed = old.join(new, "id", "left").where("NOT old <=> new")
-        changes.append(changed.selectExpr(f"'{entity}' AS entity", "id", effect, "new.*"))
-    changes.append(
-        before.tickets.withColumnRenamed("carrier", "flight_id")
-        .join(retired, "flight_id", "left_semi")
-        .selectExpr("'ticket' AS entity", "ticket_id AS id", "'deleted' AS effect")
-    )
-    return stack(changes).withColumn("airplane_status", F.lower("airplane_status"))

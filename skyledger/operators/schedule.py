@@ -1,6 +1,6 @@
 """What happens next: due actions, departure boards and the projected timetable."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from skyledger.functions.arithmetic import floor_div
@@ -18,12 +18,14 @@ MIN_LAYOVER = 30 * MINUTE
 MAX_LAYOVER = 3 * HOUR
 
 
-def next_flight_actions(db: Database, k: int = 50) -> DataFrame:
-    """The `k` most urgent flights and the action that each is due for.
+def by_urgency() -> list[Column]:
+    """Sort keys for located flights: earliest time, then landings first, then flight_id."""
+    return [F.asc("next_time"), F.desc("airborne"), *text_order("flight_id")]
 
-    The earliest time comes first, then landings before takeoffs, then the first flight_id.
-    """
-    order = ["next_time", F.desc("airborne"), *text_order("flight_id")]
+
+def next_flight_actions(db: Database, k: int = 50) -> DataFrame:
+    """The `k` most urgent flights and the action that each is due for."""
+    order = by_urgency()
     most_urgent = located_flights(db).where("next_time IS NOT NULL").orderBy(*order).limit(k)
     return most_urgent.select(
         F.row_number().over(Window.orderBy(*order)).alias("urgency"),

@@ -6,6 +6,7 @@ from skyledger import Database
 from skyledger.jobs import changes
 from skyledger.operators import reports, schedule
 from skyledger.operators.changes import (
+    actions,
     cascades,
     flying,
     movements,
@@ -13,7 +14,6 @@ from skyledger.operators.changes import (
     registry,
     removals,
     ticketing,
-    workflows,
 )
 from skyledger.plans.staging import stage
 from tests.support.airline import HOUR, TABLES
@@ -85,8 +85,17 @@ def test_a_shorter_action_list_is_the_start_of_a_longer_one(db):
     assert tuples_of(schedule.next_flight_actions(db, k=1)) == everything[:1]
 
 
+def test_advancing_by_one_event_moves_only_the_most_urgent_flight(db):
+    effects = actions.advance_due_flights(db, k=1).effects
+    assert tuples_of(effects, "id", "airplane_status", "next_time", "location_id") == [
+        ("K_1", "in_flight", 12 * HOUR, None),
+        ("p29", None, None, "cabin_1"),
+        ("p8", None, None, "cabin_1"),
+    ]
+
+
 def test_one_leg_from_boarding_to_disembarking(db):
-    in_one_job = db.replace(**workflows.fly_one_leg(db).tables)
+    in_one_job = db.replace(**actions.fly_one_leg(db).tables)
     flight = {"flight_id": "k_1"}
     db, _ = call(movements.board_passengers, db, "passengers_board", flight)
     db, _ = call(flying.take_off_flights, db, "flight_takeoff", flight)
