@@ -106,9 +106,8 @@ def airline_networks(db: Database) -> DataFrame:
 def linked_flight_groups(db: Database) -> DataFrame:
     """Flights grouped by chains of shared customers and airplanes: how far a disruption spreads."""
     flights = db.flights.selectExpr("flight_id", "flight_id AS node")
-    bookings = db.tickets.selectExpr("carrier AS flight_id", "customer").join(
-        db.flights, "flight_id", "left_semi"
-    )
+    booked = db.tickets.selectExpr("carrier AS flight_id", "customer").distinct()
+    bookings = booked.join(db.flights, "flight_id", "left_semi")
     links = _stars(bookings, ["customer"]).union(
         _stars(db.flights, ["support_airline", "support_tail"])
     )

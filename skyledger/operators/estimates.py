@@ -56,16 +56,18 @@ def approx_fare_quantiles(db: Database) -> DataFrame:
 def approx_busiest_markets(db: Database, one_in: int = 1000) -> DataFrame:
     """The origin and destination pairs that carry at least one in `one_in` tickets.
 
-    Partial counts shrink to at most one row per airport pair before the shuffle, which is as
-    cheap as a frequency sketch would be, so the figures happen to be exact.
+    Tickets are counted per flight before the join and per airport pair after it. That shuffles
+    less than joining them for a frequency sketch would, so the figures happen to be exact.
     """
     origins = lookup(db.flights, path_ends(db), "route_id", "inner").selectExpr(
         "flight_id AS carrier", "origin"
     )
     counted = (
-        db.tickets.join(origins, "carrier")
-        .groupBy("origin", F.col("deplane_at").alias("destination"))
-        .agg(F.count("*").alias("approx_tickets"))
+        db.tickets.groupBy("carrier", F.col("deplane_at").alias("destination"))
+        .count()
+        .join(origins, "carrier")
+        .groupBy("origin", "destination")
+        .agg(F.sum("count").alias("approx_tickets"))
     )
     markets, measured = stage_and_measure(counted, total=F.sum("approx_tickets"))
     return markets.where(F.col("approx_tickets") * one_in >= F.lit(measured["total"]))

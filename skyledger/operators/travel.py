@@ -97,13 +97,16 @@ def travel_demand(db: Database) -> DataFrame:
     )
     shortest = db.legs.groupBy("departure", "arrival").min("distance")
     direct = shortest.toDF("origin", "destination", "direct_distance")
+    journeys = db.tickets.groupBy("customer", F.col("deplane_at").alias("destination")).agg(
+        F.count("*").alias("tickets"), F.sum("cost").alias("fares")
+    )
     return (
-        db.tickets.join(origins, "customer")
-        .groupBy("origin", F.col("deplane_at").alias("destination"))
+        journeys.join(origins, "customer")
+        .groupBy("origin", "destination")
         .agg(
-            F.count("*").alias("num_tickets"),
-            F.count_distinct("customer").alias("num_customers"),
-            F.sum("cost").alias("fare_total"),
+            F.sum("tickets").alias("num_tickets"),
+            F.count("*").alias("num_customers"),
+            F.sum("fares").alias("fare_total"),
         )
         .join(direct, ["origin", "destination"], "left")
     )
