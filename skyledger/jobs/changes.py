@@ -24,6 +24,7 @@ from skyledger.operators.changes import (
 )
 from skyledger.operators.changes.verdicts import Change, Operator
 from skyledger.operators.connectivity import main_hub
+from skyledger.operators.replay.rebuild import replay_requests
 from skyledger.plans.staging import scratch_space
 from skyledger.sources.database import Database, read_table, table_paths
 from skyledger.sources.schemas import STORED_TABLES
@@ -170,6 +171,16 @@ def apply_request_batch(
     return _apply(operator, spark, data_dir, target, requests_dir).read("outcomes")
 
 
+def replay_requests_in_order(
+    spark: SparkSession, data_dir: str, target: str | None = None, requests_dir: str | None = None
+) -> DataFrame:
+    """Rebuild all nine tables as if every call were made one at a time; returns each outcome.
+
+    The log is the `requests` table of `requests_dir`, by default the data folder.
+    """
+    return _apply(replay_requests, spark, data_dir, target, requests_dir).read("outcomes")
+
+
 def advance_due_flights(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Land, depart or finish every flight as it is due; returns the rows that end up different."""
     return _publish(actions.advance_due_flights, spark, data_dir, target).read("effects")

@@ -127,4 +127,6 @@ def reconcile(snapshots: DataFrame, cases: DataFrame) -> dict[str, DataFrame]:
 
 
 def _covering(rows: DataFrame, cases: DataFrame) -> DataFrame:
-    return join_ranges(rows, "step_id", cases, "base_step_id", "number_of_steps")
+    last_step = f"coalesce(try_add(base_step_id, number_of_steps - 1), {2**63 - 1})"
+    ranges = cases.where("number_of_steps > 0")
+    return join_ranges(rows, "step_id", ranges, "base_step_id", last_step)

@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 
 from skyledger.functions.columns import Names, as_names
 
-# A range is filed under the smallest of these cell widths, in bits, that is at least as long.
-_RANGE_LEVELS = (0, 4, 8, 12, 16, 20, 24, 28, 32)
+# The cell widths, in bits, of the grids in which ranges are filed.
+_RANGE_LEVELS = (0, 7, 14, 21, 28, 35, 42, 49, 56, 63)
 
 
 def lookup(rows: DataFrame, table: DataFrame, on: Names, how: str = "left") -> DataFrame:
@@ -27,34 +27,34 @@ def lookup(rows: DataFrame, table: DataFrame, on: Names, how: str = "left") -> D
 
 
 def join_ranges(
-    points: DataFrame, point: str, ranges: DataFrame, start: str, length: str
+    points: DataFrame, point: str, ranges: DataFrame, first: str, last: str, on: Names = ()
 ) -> DataFrame:
-    """Pair each row of `points` with every range of `length` integers from `start` that holds it.
+    """Pair each integer `point` with every range from `first` to `last` that holds it.
 
-    Lengths are 32-bit. Each range is filed in the one or two grid cells of about its own size
-    that it touches and each point probes one cell per size, which turns the comparison of all
-    pairs into an equi-join, however many ranges there are and however long.
+    The bounds are SQL expressions and both included; the sides must also agree in the columns `on`.
+    Each range is filed in the finest grid in which it touches at most two cells, and each point
+    probes one cell per grid. That turns the comparison of all pairs into an equi-join, however
+    many ranges there are and however long.
     """
-    levels = f"array({', '.join(map(str, _RANGE_LEVELS))})"
+    low, high = "shiftright(_first, {})", "shiftright(_last, {})"
+    fits = [
+        f"WHEN try_subtract({high.format(bits)}, {low.format(bits)}) <= 1 THEN {bits}"
+        for bits in _RANGE_LEVELS
+    ]
+    cells = f"sequence({low.format('_level')}, {high.format('_level')})"
     filed = (
-        ranges.where(f"{start} IS NOT NULL AND {length} > 0")
-        .selectExpr(
-            "*",
-            f"array_min(filter({levels}, bits -> shiftleft(1L, bits) >= {length})) AS _level",
-            f"coalesce(try_add({start}, {length} - 1), {2**63 - 1}) AS _end",
-        )
-        .selectExpr(
-            "*",
-            f"explode(sequence(shiftright({start}, _level), shiftright(_end, _level))) AS _cell",
-        )
+        ranges.selectExpr("*", f"bigint({first}) AS _first", f"bigint({last}) AS _last")
+        .where("_first <= _last")
+        .selectExpr("*", f"CASE {' '.join(fits)} END AS _level")
+        .selectExpr("*", f"explode({cells}) AS _cell")
     )
-    probes = points.selectExpr("*", f"explode({levels}) AS _level").selectExpr(
-        "*", f"shiftright({point}, _level) AS _cell"
+    probes = points.selectExpr("*", f"explode(array{_RANGE_LEVELS}) AS _level").selectExpr(
+        "*", f"shiftright(bigint({point}), _level) AS _cell"
     )
     return (
-        probes.join(filed, ["_level", "_cell"])
-        .where(F.col(point).between(F.col(start), F.col("_end")))
-        .drop("_level", "_cell", "_end")
+        probes.join(filed, [*as_names(on), "_level", "_cell"])
+        .where(f"{point} BETWEEN _first AND _last")
+        .drop("_level", "_cell", "_first", "_last")
     )
 
 

@@ -10,7 +10,7 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from skyledger.functions.arithmetic import floor_div
+from skyledger.functions.arithmetic import truncating_div
 from skyledger.functions.columns import ColumnOrName, Names, as_column, as_names
 from skyledger.functions.text import LIST_SEPARATOR
 from skyledger.plans.staging import checkpoint
@@ -95,7 +95,7 @@ def _joined(entries: Column, field: str) -> Column:
 
 def running_totals(
     rows: DataFrame,
-    group: str,
+    group: Names,
     position: str,
     highest_position: int,
     totals: Mapping[str, ColumnOrName],
@@ -103,7 +103,7 @@ def running_totals(
 ) -> DataFrame:
     """Add the sums of `totals` over each row and those before it in its group.
 
-    Positions are positive integers, unique in a group, so `highest_position` bounds its size.
+    Positions are integers, unique in a group; counted from 1, `highest_position` bounds its size.
     Groups that may be too long for one window are summed block by block.
     """
 
@@ -111,20 +111,22 @@ def running_totals(
         so_far = Window.partitionBy(*keys).orderBy(position)
         return source.withColumns({name: F.sum(part).over(so_far) for name, part in totals.items()})
 
+    group = as_names(group)
     if highest_position <= rows_per_window:
-        return summed(rows, group)
+        return summed(rows, *group)
 
-    blocks = rows.withColumn("_block", floor_div(position, rows_per_window))
-    earlier = Window.partitionBy(group).orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    blocks = rows.withColumn("_block", truncating_div(position, rows_per_window))
+    in_order = Window.partitionBy(*group).orderBy("_block")
+    earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
     carry = F.struct(*[F.zeroifnull(F.sum(name).over(earlier)).alias(name) for name in totals])
     carries = (
-        blocks.groupBy(group, "_block")
+        blocks.groupBy(*group, "_block")
         .agg(*[F.sum(part).alias(name) for name, part in totals.items()])
-        .select(group, "_block", carry.alias("_carry"))
+        .select(*group, "_block", carry.alias("_carry"))
     )
     return (
-        summed(blocks, group, "_block")
-        .join(carries, [group, "_block"])
+        summed(blocks, *group, "_block")
+        .join(carries, [*group, "_block"])
         .withColumns({name: F.col(name) + F.col("_carry")[name] for name in totals})
         .drop("_block", "_carry")
     )
