@@ -14,6 +14,7 @@ FIRST_DAY = datetime(1969, 12, 30, tzinfo=UTC)
 TOO_LONG = "x" * 201
 AIRLINES = ["Aero", "blue", "Éclair"]
 AIRPORTS = ["AAA", "bbb", "CCC", "Ddd", "E_E", "FFF", "ggg", "HHH", "III", "JJJ"]
+SHARED_LOCATIONS = ["cabin0", "cabin1", "gate2", "Gate2"]
 TYPES = ["jet", "JET", "prop", "Prop", "rotor", None]
 SEATS = ["1A", "1a", "2B", "3c", "4D", "10A", "1A ", "", None]
 CELL_VALUES = {
@@ -73,26 +74,27 @@ class _Maker:
             (code, pick(names), pick(cities), pick(states), gate)
             for code, gate in self.gates.items()
         ]
-        served = [*AIRPORTS[:2], *AIRPORTS[:7], "???"]
+        served = [*AIRPORTS[:2], *AIRPORTS[:7] * 2, "???", "ccc"]
         distances = [1, 25, 90, 90, 300, 700, 1200, 0, -50]
         self.legs = [
             (leg, pick(distances), pick(served), pick(served)) for leg in self.ids("l", 45)
         ]
         self.routes, rows = {}, set()
-        for route in self.ids("r", 25):
+        for route in [*self.ids("r", 23), "twin", "Twin"]:
             self.routes[route] = stops = [pick(self.legs)]
             for _ in range(pick([0, 1, 1, 2, 3, 6])):
                 onward = [leg for leg in self.legs if leg[2] == stops[-1][3]]
                 stops.append(pick(maybe(onward) or self.legs))
             for sequence, leg in enumerate(stops, 1):
-                rows.add((route, maybe(leg[0], 0.04, "lost"), maybe(sequence, 0.06, sequence + 1)))
+                lost = pick(["lost", "z3", "z4", "z5"])
+                rows.add((route, maybe(leg[0], 0.06, lost), maybe(sequence, 0.06, sequence + 1)))
         self.route_paths = [*sorted(rows), ("hollow", "lost", 1)]
 
     def make_flights(self):
         pick, maybe = self.pick, self.maybe
         self.airplanes = []
         for number, tail in enumerate(self.ids("n", 25) * 3):
-            cabin = maybe(maybe(f"cabin{number}", 0.25, pick(["cabin0", "cabin1", "gate2"])))
+            cabin = maybe(maybe(f"cabin{number}", 0.25, pick(SHARED_LOCATIONS)))
             engines = [pick([True, False, None]), maybe(2, 0.5), maybe(4, 0.5)]
             speed = pick([160, 350, 400, 800])
             self.airplanes.append(
@@ -105,7 +107,7 @@ class _Maker:
             on_route = self.rng.randint(0, len(self.routes[route]))
             progress = maybe(on_route, 0.08, pick([None, -1, 9]))
             time = maybe(1800 * self.rng.randint(10, 26), 0.15, pick([None, -3661, 400_000]))
-            tail = maybe(airplane[1], 0.06, pick([None, "gone"]))
+            tail = maybe(airplane[1], 0.06, pick([None, "z1", airplane[1].swapcase()]))
             route = maybe(route, 0.05, pick(["a_Express_1", "b_shuttle_", "xexpress_1"]))
             self.flights.append(
                 (flight, route, maybe(airplane[0], 0.03), tail, progress, pick(statuses), time)
@@ -116,7 +118,7 @@ class _Maker:
         cabins = {airplane[:2]: airplane[4] for airplane in self.airplanes}
         self.persons, self.pilots, self.tickets, self.flight_of = [], [], [], {}
         for number, person in enumerate(self.ids("p", 400)):
-            self.flight_of[person] = flight = pick(self.flights[: 50 if number % 2 else 95])
+            self.flight_of[person.lower()] = flight = pick(self.flights[: 50 if number % 2 else 95])
             legs = self.routes.get(flight[1], self.legs[:2])
             stops = [legs[0][2], *[leg[3] for leg in legs]]
             nearest = maybe(stops[(flight[4] or 0) % len(stops)], 0.3, pick(stops))
@@ -129,11 +131,13 @@ class _Maker:
                 airline, tail = maybe(flight[2:4], 0.45, (None, None))
                 experience = maybe(pick([0, 3, 3, 8]))
                 licences = maybe(self.some(TYPES), 0.3, TYPES)
+                holder = maybe(person, 0.05, person.swapcase())
                 self.pilots.append(
-                    (person, f"tax{number}", experience, maybe(airline, 0.05), tail, licences)
+                    (holder, f"tax{number}", experience, maybe(airline, 0.05), tail, licences)
                 )
+            near_misses = [flight[0].swapcase(), "z2"]
             for _ in range(pick([0, 1, 1, 1, 3])):
-                carrier = maybe(flight[0], 0.2, maybe(pick(self.flights)[0], 0.2, "gone"))
+                carrier = maybe(flight[0], 0.2, pick([pick(self.flights)[0], *near_misses]))
                 goal = maybe(pick(stops), 0.2, pick(AIRPORTS))
                 cost = pick([None, 0, -5, 1, 99, 250, 2**31 - 1])
                 ticket = f"{pick('tT')}{len(self.tickets)}"
@@ -170,7 +174,8 @@ class _Maker:
         unassigned = operation in ("offer_flight", "add_person") and self.rng.random() < 0.2
         place = pick([airplane[4], *self.gates.values()])
         stored_id = pick([pick(self.flights)[0], pick(self.airplanes)[1], pick(AIRPORTS)])
-        flight = self.flight_of[person] if operation == "assign_pilot" else pick(self.flights)
+        nearby = self.flight_of[person.lower()]
+        flight = nearby if operation == "assign_pilot" else pick(self.flights)
         route = pick([*self.routes, "hollow", "b_shuttle_"])
         ends = {self.routes.get(route, self.legs)[-1][3], pick(AIRPORTS)}
         onward = [leg for leg in self.legs if leg[2] in ends] or self.legs
