@@ -39,6 +39,7 @@ def serve_in_order(claims: DataFrame, stretch: int = CLAIMS_PER_STRETCH) -> Data
             claims, _ = _unblocked(claims, served[-1])
             continue
         if waiting:
+            # What is still contested fits into one stretch, so it need not be split into chains.
             served.append(_serve_chains(claims.withColumn("chain", F.lit(""))))
         return stack(served).select("turn")
 

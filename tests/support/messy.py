@@ -102,8 +102,8 @@ class _Maker:
             )
         self.flights = []
         statuses = ["on_ground"] * 8 + ["in_flight"] * 4 + ["ON_GROUND", "In_Flight", "lost", None]
-        for flight in self.ids("f", 110):
-            route, airplane = pick(list(self.routes)), pick(self.airplanes)
+        for flight in self.ids("f", 95):
+            route, airplane = pick(list(self.routes)), pick(self.airplanes[:65])
             on_route = self.rng.randint(0, len(self.routes[route]))
             progress = maybe(on_route, 0.08, pick([None, -1, 9]))
             time = maybe(1800 * self.rng.randint(10, 26), 0.15, pick([None, -3661, 400_000]))
@@ -112,6 +112,12 @@ class _Maker:
             self.flights.append(
                 (flight, route, maybe(airplane[0], 0.03), tail, progress, pick(statuses), time)
             )
+        # Flights at the end of their routes, on airplanes that no travellers are put on.
+        for flight in self.ids("e", 14):
+            route, airplane = pick(list(self.routes)), pick(self.airplanes[65:])
+            self.flights.insert(
+                60, (flight, route, *airplane[:2], len(self.routes[route]), "on_ground", 30_000)
+            )
 
     def make_people(self):
         pick, maybe = self.pick, self.maybe
