@@ -7,5 +7,6 @@ so the earliest wrong decision is put right in each pass, and the only histories
 themselves are the true ones.
 
 The number of passes is that of the longest chain of calls that each change what the next one
-sees, such as a flight's takeoffs and landings. It does not grow with the number of flights.
+sees, such as a flight's takeoffs and landings. It does not grow with the number of flights, but a
+log that deletes and creates one id hundreds of times needs hundreds of passes.
 """

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.plans.joins import lookup
-from skyledger.plans.staging import stage, stage_and_measure
+from skyledger.plans.staging import discard, stage, stage_and_measure
 
 DAMPING = 0.85
 STEPS_PER_PASS = 8
@@ -33,7 +33,9 @@ def cheapest_journeys(start: DataFrame, extend: Callable[[DataFrame], DataFrame]
             .agg(F.expr("min(struct(cost, num_legs)) AS least"))
             .selectExpr(*state, "least.*")
         )
+        superseded = best
         best, measured = stage_and_measure(merged, improved=F.expr(f"count_if(num_legs = {legs})"))
+        discard(superseded)
         if not measured["improved"]:
             break
     return best.where("num_legs > 0")

@@ -8,6 +8,7 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -15,6 +16,7 @@ from pyspark.sql import functions as F
 from skyledger.sources.folders import Folder
 
 _scratch: ContextVar[str | None] = ContextVar("scratch", default=None)
+_staged_at: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -58,7 +60,15 @@ def stage(rows: DataFrame, partition_by: str | None = None) -> DataFrame:
     scratch = _scratch.get()
     path = f"{scratch}/{uuid.uuid4().hex}" if scratch else new_folder(spark, "staged")
     rows.write.parquet(path, partitionBy=partition_by)
-    return spark.read.schema(rows.schema).parquet(path)
+    staged = spark.read.schema(rows.schema).parquet(path)
+    _staged_at[staged] = path
+    return staged
+
+
+def discard(rows: DataFrame) -> None:
+    """Drop a table that `stage` returned, once nothing reads it. Any other is left alone."""
+    if rows in _staged_at:
+        Folder(rows.sparkSession, _staged_at.pop(rows)).remove()
 
 
 def stage_and_measure(rows: DataFrame, **measures: Column) -> tuple[DataFrame, dict]:

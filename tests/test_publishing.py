@@ -10,7 +10,7 @@ from skyledger.cli import all_jobs, main
 from skyledger.jobs import analytics, changes, reconciliation, reports
 from skyledger.jobs.sql import equivalent_sql
 from skyledger.operators.reports import REPORTS, drop_views
-from skyledger.plans.staging import scratch_space, shared_folder, stage
+from skyledger.plans.staging import discard, scratch_space, shared_folder, stage
 from skyledger.sources.folders import Folder
 from tests.support.tables import (
     assert_same_rows,
@@ -70,6 +70,15 @@ def test_scratch_space_drops_only_its_own_tables(spark):
     assert outer.count() == 2
 
 
+def test_only_staged_tables_can_be_discarded(spark):
+    staged = stage(spark.range(2))
+    folder = Path(staged.inputFiles()[0].removeprefix("file:")).parent
+    discard(spark.read.parquet(str(folder)))
+    assert staged.count() == 2
+    discard(staged)
+    assert not folder.exists()
+
+
 def test_a_cluster_must_name_a_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):
