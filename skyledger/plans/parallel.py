@@ -10,7 +10,7 @@ from pyspark.sql import SparkSession
 
 T = TypeVar("T")
 
-MAX_CONCURRENT_ACTIONS = 8
+MAX_CONCURRENT_ACTIONS = 12
 
 
 def in_parallel(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> list[T]:
