@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from skyledger.jobs.targets import target_store
 from skyledger.operators.changes import (
     actions,
+    batches,
     cascades,
     flying,
     movements,
@@ -20,7 +21,6 @@ from skyledger.operators.changes import (
     registry,
     removals,
     ticketing,
-    workflows,
 )
 from skyledger.operators.changes.verdicts import Change, Operator
 from skyledger.operators.connectivity import main_hub
@@ -167,7 +167,7 @@ def apply_request_batch(
 
     The log is the `requests` table of `requests_dir`, by default the data folder.
     """
-    operator = _writing_all_tables(workflows.apply_request_batch)
+    operator = _writing_all_tables(batches.apply_request_batch)
     return _apply(operator, spark, data_dir, target, requests_dir).read("outcomes")
 
 

@@ -56,22 +56,20 @@ def reset_to_baseline(spark: SparkSession, data_dir: str, target: str) -> DataFr
     before and after, and the rows by which it still differs from the baseline, all read back.
     """
     store = target_store(spark, data_dir, target)
-    original, before = _as_written(spark, data_dir), _as_written(spark, target)
+    sources, working = table_paths(spark, data_dir), table_paths(spark, target)
+    original = {name: spark.read.parquet(*sources[name]) for name in STORED_TABLES}
     version = store.publish(original)
+
     figures = []
     for name in STORED_TABLES:
-        after = version.read(name)
+        label, after = f"'{name}' AS table_name", version.read(name)
+        was_there = all(Folder(spark, path).exists() for path in working[name])
+        before = Database.at(spark, working).table(name) if was_there else after.limit(0)
+        differences = differing_rows(after, original[name])
         figures += [
-            before[name].selectExpr(f"'{name}' AS table_name", "count(*) AS rows_before"),
-            after.selectExpr(f"'{name}' AS table_name", "count(*) AS rows_after"),
-            differing_rows(after, original[name]).selectExpr(
-                f"'{name}' AS table_name", "abs(surplus) AS differing_rows"
-            ),
+            before.selectExpr(label, "count(*) AS rows_before"),
+            after.selectExpr(label, "count(*) AS rows_after"),
+            differences.selectExpr(label, "abs(surplus) AS differing_rows"),
         ]
     counted = stack(figures).fillna(0)
     return counted.groupBy("table_name").sum().toDF(*counted.columns)
-
-
-def _as_written(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
-    paths = table_paths(spark, data_dir)
-    return {name: spark.read.parquet(*paths[name]) for name in STORED_TABLES}

@@ -21,6 +21,10 @@ class Folder:
         """Whether `other` is this folder or lies below it."""
         return f"{other.uri}/".startswith(f"{self.uri.rstrip('/')}/")
 
+    def exists(self) -> bool:
+        """Whether anything is there."""
+        return self._file_system.exists(self._path)
+
     def is_file(self) -> bool:
         """Whether a single file stands where the folder would be."""
         return self._file_system.isFile(self._path)

@@ -122,10 +122,10 @@ def test_reset_restores_rows_and_schemas_and_can_be_repeated(spark, sample_dir,
         legs=db.legs.union(db.legs),
         pilots=db.pilots.withColumn("licenses", F.reverse("licenses")),
     )
-    store.publish({name: damaged.table(name) for name in STORED_TABLES})
+    store.publish({name: damaged.table(name) for name in STORED_TABLES if name != "airlines"})
     sizes = {name: len(read_rows(sample_dir, name)) for name in sorted(STORED_TABLES)}
 
-    for before in (sizes | {"tickets": 3, "legs": 2 * sizes["legs"]}, sizes):
+    for before in (sizes | {"airlines": 0, "tickets": 3, "legs": 2 * sizes["legs"]}, sizes):
         result = tuples_of(loading.reset_to_baseline(spark, sample_dir, target))
         assert result == [(name, before[name], size, 0) for name, size in sizes.items()]
     version = store.current()
