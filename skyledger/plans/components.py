@@ -1,11 +1,11 @@
 """Connected components by repeated contraction.
 
 Each level range-partitions the edges into tasks of bounded size. A task merges the nodes that its
-own edges connect into clusters, and clusters that share a node become the next level's edges.
-Clusters are named after their member with the lowest hash, so the graph shrinks by a constant
-factor per level in expectation however long its chains are (Łącki, Mirrokni and Włodarczyk,
-"Connected Components at Scale via Local Contractions", 2018). The edges of a hot node are split
-over tasks like any others.
+own edges connect into clusters, and clusters that share a node become the next level's edges, until
+none is left. Clusters are named after their member with the lowest hash, so the graph shrinks by a
+constant factor per level in expectation however long its chains are (Łącki, Mirrokni and
+Włodarczyk, "Connected Components at Scale via Local Contractions", 2018). The edges of a hot node
+are split over tasks like any others.
 """
 
 import math
@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.plans.joins import lookup
-from skyledger.plans.staging import stage, stage_and_count
+from skyledger.plans.staging import discard, stage, stage_and_count
 from skyledger.plans.tasks import ship_with_tasks
 
 ship_with_tasks(__name__)
@@ -26,32 +26,47 @@ EDGES_PER_TASK = 250_000
 
 
 def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK) -> DataFrame:
-    """Label the ends of undirected `src`-`dst` edges between strings.
+    """Label the ends of undirected `src`-`dst` edges between strings or integers.
 
-    Returns each `node` that has an edge to another, with one member of its `component`.
+    Returns a staged table of each `node` that has an edge to another, with one member of its
+    `component`.
     """
+    kind = edges.schema["src"].dataType.simpleString()
     levels = []
-    while True:
+    edges, size = stage_and_count(_oriented(edges, 0))
+    while size or not levels:
         level = len(levels)
-        edges, size = stage_and_count(_oriented(edges, level))
-        tasks = max(math.ceil(size / edges_per_task), 1)
         clusters = stage(
-            edges.repartitionByRange(tasks, "src", "dst")
+            edges.repartitionByRange(max(math.ceil(size / edges_per_task), 1), "src", "dst")
             .selectExpr("*", *[f"{_rank(end, level)} AS {end}_rank" for end in ("src", "dst")])
-            .mapInArrow(_merge_locally, "node string, component string")
+            .mapInArrow(_merge_locally, f"node {kind}, component {kind}")
         )
-        if tasks == 1:
-            break
-        lowest = F.expr(f"min_by(component, {_rank('component', level)}) AS parent")
-        parents = stage(clusters.groupBy("node").agg(lowest))
-        levels.append(parents)
-        edges = lookup(clusters, parents, "node").selectExpr("component AS src", "parent AS dst")
-
+        discard(edges)
+        lowest = F.expr(f"min_by(component, {_rank('component', level)}) AS component")
+        levels.append(stage(clusters.groupBy("node").agg(lowest)))
+        overlaps = lookup(clusters.toDF("node", "src"), levels[-1].toDF("node", "dst"), "node")
+        edges, size = stage_and_count(_oriented(overlaps, level + 1))
+        discard(clusters)
+    discard(edges)
+
+    labels = levels.pop()
     for parents in reversed(levels):
-        clusters = lookup(parents, clusters.toDF("parent", "component"), "parent").selectExpr(
-            "node", "coalesce(component, parent) AS component"
+        coarser = labels
+        labels = stage(
+            lookup(parents.toDF("node", "parent"), coarser.toDF("parent", "root"), "parent")
+            .selectExpr("node", "coalesce(root, parent) AS component")
         )
-    return clusters
+        discard(parents, coarser)
+    return labels
+
+
+def merge_roots(root: np.ndarray, src: np.ndarray, dst: np.ndarray) -> np.ndarray:
+    """Add edges to a forest in which `root` holds the lowest index that each index reaches."""
+    while (root[src] != root[dst]).any():
+        np.minimum.at(root, np.maximum(root[src], root[dst]), np.minimum(root[src], root[dst]))
+        while (root[root] != root).any():
+            root = root[root]
+    return root
 
 
 def _rank(node: str, level: int) -> str:
@@ -80,11 +95,6 @@ def _merge_locally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
     ranks[codes] = np.concatenate([edges["src_rank"].to_numpy(), edges["dst_rank"].to_numpy()])
     by_rank = np.argsort(ranks)
     src, dst = np.argsort(by_rank)[codes].reshape(2, -1)
-
-    root = np.arange(len(by_rank))
-    while (root[src] != root[dst]).any():
-        np.minimum.at(root, np.maximum(root[src], root[dst]), np.minimum(root[src], root[dst]))
-        while (root[root] != root).any():
-            root = root[root]
+    root = merge_roots(np.arange(len(by_rank)), src, dst)
     nodes = ends.dictionary.take(by_rank)
     yield pa.record_batch({"node": nodes, "component": nodes.take(root)})

@@ -65,10 +65,11 @@ def stage(rows: DataFrame, partition_by: str | None = None) -> DataFrame:
     return staged
 
 
-def discard(rows: DataFrame) -> None:
-    """Drop a table that `stage` returned, once nothing reads it. Any other is left alone."""
-    if rows in _staged_at:
-        Folder(rows.sparkSession, _staged_at.pop(rows)).remove()
+def discard(*tables: DataFrame) -> None:
+    """Drop tables that `stage` returned, once nothing reads them. Any other is left alone."""
+    for rows in tables:
+        if rows in _staged_at:
+            Folder(rows.sparkSession, _staged_at.pop(rows)).remove()
 
 
 def stage_and_measure(rows: DataFrame, **measures: Column) -> tuple[DataFrame, dict]:
