@@ -73,7 +73,7 @@ def repeated_spans(
     """The `document` key, `start` and `end` of repeated word ranges, which may overlap."""
     if min_words < 1:
         raise ValueError("min_words must be positive")
-    occurrences = _shared_passages(documents, min_words, crowd)
+    occurrences = shared_passages(documents, min_words, crowd)
     wanted = (
         occurrences.groupBy("anchor", "content", "is_split")
         .agg(
@@ -106,7 +106,7 @@ def repeated_spans(
     )
 
 
-def _shared_passages(documents: DataFrame, min_words: int, crowd: int) -> DataFrame:
+def shared_passages(documents: DataFrame, min_words: int, crowd: int) -> DataFrame:
     """Where the passages are whose anchor is in several documents or was split."""
     texts = keyed_texts(documents.where("doc_id IS NOT NULL"))
 
