@@ -8,14 +8,10 @@ from pyspark.sql import functions as F
 
 from skyledger.functions.columns import Names, as_names
 from skyledger.plans.joins import lookup
-from skyledger.plans.staging import stage
+from skyledger.plans.staging import discard, stage
 from skyledger.sources.database import Database
 from skyledger.sources.schemas import OPERATION_ARGUMENTS
 
-# Rivals for one key are first compared in this many groups per shuffle partition: enough to
-# spread them evenly, and few enough that the groups' winners are a small task.
-SALTS_PER_PARTITION = 8
-
 
 @dataclass(frozen=True)
 class Change:
@@ -98,38 +94,46 @@ def check(calls: DataFrame, rules: Mapping[str, str]) -> DataFrame:
 
     `rules` maps each reason to the SQL condition that must be true; null breaks the rule.
     """
+    return calls.selectExpr("*", f"{first_broken(rules)} AS reason")
+
+
+def first_broken(rules: Mapping[str, str]) -> str:
+    """SQL for the reason of the first rule that is broken, or null."""
     branches = [f"WHEN ({holds}) IS NOT TRUE THEN '{reason}'" for reason, holds in rules.items()]
-    return calls.selectExpr("*", f"CASE {' '.join(branches)} END AS reason")
+    return f"CASE {' '.join(branches)} END"
 
 
 def first_come(checked: DataFrame, claims: Mapping[str, Sequence[str]]) -> DataFrame:
     """Reject each valid call that shares a claimed key with an earlier valid one, applied or not.
 
     `claims` maps a reason to the SQL expressions of a key; a key with a null part claims nothing.
-    Rivals first meet in salted groups and only each group's earliest goes on to meet the others,
-    so a key that most calls want still spreads over many tasks.
+    Each key's earliest call is found by an aggregation, which shrinks a popular key before the
+    shuffle, and is joined back on the unique `request_seq`. The verdicts are staged, since every
+    changed table builds on them.
     """
-    salts = SALTS_PER_PARTITION * int(checked.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    calls, lost = checked, []
+    calls = checked = stage(checked)
+    lost = []
     for index, (reason, parts) in enumerate(claims.items()):
-        key = ", ".join(parts)
         claiming = " AND ".join(["reason IS NULL", *[f"{part} IS NOT NULL" for part in parts]])
-        heat = f"PARTITION BY {key}, pmod(xxhash64(request_seq), {salts})"
-        final = f"PARTITION BY {key}, if(_leads{index}, NULL, request_seq)"
-        leads = f"request_seq = min(if({claiming}, request_seq, NULL)) OVER ({heat})"
-        wins = f"_leads{index} AND request_seq = min(request_seq) OVER ({final})"
-        calls = calls.selectExpr("*", f"{leads} AS _leads{index}")
-        calls = calls.selectExpr("*", f"{wins} AS _won{index}")
-        lost.append(f"WHEN {claiming} AND NOT _won{index} THEN '{reason}'")
+        earliest = (
+            checked.where(claiming)
+            .groupBy(*[F.expr(f"{part} AS _part{at}") for at, part in enumerate(parts)])
+            .agg(F.expr("min(request_seq) AS request_seq"))
+            .selectExpr("request_seq", f"true AS _won{index}")
+        )
+        calls = calls.join(earliest, "request_seq", "left")
+        lost.append(f"WHEN {claiming} AND _won{index} IS NULL THEN '{reason}'")
     kept = [name for name in checked.columns if name != "reason"]
-    return calls.selectExpr(*kept, f"CASE {' '.join(lost)} ELSE reason END AS reason")
+    verdicts = stage(calls.selectExpr(*kept, f"CASE {' '.join(lost)} ELSE reason END AS reason"))
+    discard(checked)
+    return verdicts
 
 
 def decide(
     calls: DataFrame, rules: Mapping[str, str], claims: Mapping[str, Sequence[str]]
 ) -> DataFrame:
-    """`check`, then `first_come`. The verdicts are staged: every changed table builds on them."""
-    return stage(first_come(check(calls, rules), claims))
+    """`check`, then `first_come`."""
+    return first_come(check(calls, rules), claims)
 
 
 def applied(verdicts: DataFrame) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from skyledger.functions.text import first_text, text_order
 from skyledger.operators.routes import paths
 from skyledger.operators.schedule import MIN_LAYOVER, flight_timetable
-from skyledger.plans.components import connected_components
+from skyledger.plans.components import EDGES_PER_TASK, connected_components
 from skyledger.plans.graphs import cheapest_journeys, page_rank
 from skyledger.plans.joins import lookup
 from skyledger.plans.staging import stage
@@ -82,7 +82,7 @@ def airport_rank(db: Database) -> DataFrame:
     )
 
 
-def airline_networks(db: Database) -> DataFrame:
+def airline_networks(db: Database, edges_per_task: int = EDGES_PER_TASK) -> DataFrame:
     """Each airline's airports, divided into the networks that its own flights connect."""
     flown = db.flights.selectExpr("support_airline AS airline_id", "route_id").dropna().distinct()
     legs = stage(
@@ -98,12 +98,13 @@ def airline_networks(db: Database) -> DataFrame:
     airports = legs.selectExpr(
         "airline_id", "stack(2, departure, src, arrival, dst) AS (airport_id, node)"
     ).distinct()
-    return _grouped(airports, "airport_id", legs.select("src", "dst")).selectExpr(
+    labels = connected_components(legs.select("src", "dst"), edges_per_task)
+    return _grouped(airports, "airport_id", labels).selectExpr(
         "airline_id", "airport_id", "first_member AS network_id", "size AS network_size"
     )
 
 
-def linked_flight_groups(db: Database) -> DataFrame:
+def linked_flight_groups(db: Database, edges_per_task: int = EDGES_PER_TASK) -> DataFrame:
     """Flights grouped by chains of shared customers and airplanes: how far a disruption spreads."""
     flights = db.flights.selectExpr("flight_id", "flight_id AS node")
     booked = db.tickets.selectExpr("carrier AS flight_id", "customer").distinct()
@@ -111,7 +112,7 @@ def linked_flight_groups(db: Database) -> DataFrame:
     links = _stars(bookings, ["customer"]).union(
         _stars(db.flights, ["support_airline", "support_tail"])
     )
-    return _grouped(flights, "flight_id", links).selectExpr(
+    return _grouped(flights, "flight_id", connected_components(links, edges_per_task)).selectExpr(
         "flight_id", "first_member AS group_id", "size AS group_size"
     )
 
@@ -122,9 +123,9 @@ def _stars(flights: DataFrame, shared: list[str]) -> DataFrame:
     return lookup(flights, centres, shared, "inner").selectExpr("flight_id AS src", "dst")
 
 
-def _grouped(members: DataFrame, name: str, links: DataFrame) -> DataFrame:
+def _grouped(members: DataFrame, name: str, labels: DataFrame) -> DataFrame:
     """Add to each `node` the `size` of its component and the `first_member` by `name`."""
-    labelled = members.join(connected_components(links), "node", "left").withColumn(
+    labelled = members.join(labels, "node", "left").withColumn(
         "component", F.coalesce("component", "node")
     )
     groups = labelled.groupBy("component").agg(

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from skyledger.functions.clock import HOUR, MINUTE
 from skyledger.functions.text import text_order
-from skyledger.operators.routes import path_ends, route_stops
+from skyledger.operators.routes import last_stops, route_stops
 from skyledger.plans.joins import lookup
 from skyledger.plans.ordering import first_rows
 from skyledger.sources.database import Database
@@ -102,7 +102,7 @@ def flight_positions(db: Database) -> DataFrame:
     """Every flight that has an airplane, with its phase and, if located, its place on the route."""
     flights = lookup(
         _placed(db, "left").drop("last_sequence"),
-        path_ends(db).select("route_id", "last_sequence"),
+        last_stops(db).select("route_id", "last_sequence"),
         "route_id",
     )
     phase = F.expr(

@@ -56,46 +56,44 @@ def last_arrivals(db: Database) -> DataFrame:
     )
 
 
-def highest_sequence(db: Database) -> int:
-    """A bound on the number of legs in any one path."""
-    return db.route_paths.agg(F.max("sequence")).first()[0] or 0
-
-
 def measured_paths(db: Database) -> DataFrame:
     """`paths` with `legs_so_far` and `miles_so_far` from the start, each leg included."""
     totals = {"legs_so_far": F.lit(1), "miles_so_far": "distance"}
-    return running_totals(paths(db), "route_id", "sequence", highest_sequence(db), totals)
+    return running_totals(paths(db), "route_id", "sequence", totals)
 
 
 def route_stops(db: Database) -> DataFrame:
     """Per route and `progress` that has a current leg: that leg, the next one and the path's end.
 
     Progress counts legs started, so the current leg is number max(progress, 1) and the next leg
-    is number progress + 1. Each row is offered to both, and one aggregation settles the two.
+    is number progress + 1.
     """
     pinned = db.derived("route_stops")
     if pinned is not None:
         return pinned
-    stops = (
-        route_legs(db)
-        .selectExpr("*", "explode(array(sequence, sequence - 1)) AS progress")
-        .groupBy("route_id", "progress")
+    stops = _stops(db).selectExpr(
+        "route_id",
+        "progress",
+        "this_leg.departure",
+        "this_leg.arrival",
+        "this_leg.distance AS leg_distance",
+        "next_leg.arrival AS next_stop",
+        "next_leg.distance AS next_leg_distance",
+    )
+    return lookup(stops, last_stops(db), "route_id")
+
+
+def last_stops(db: Database) -> DataFrame:
+    """`path_ends` without the origin. In a plan with `route_stops` it reuses their shuffle."""
+    return (
+        _stops(db)
+        .where("next_leg IS NULL")
+        .groupBy("route_id")
         .agg(
-            F.expr(f"min({_LEG}) FILTER (WHERE sequence = greatest(progress, 1)) AS this_leg"),
-            F.expr(f"min({_LEG}) FILTER (WHERE sequence > progress) AS next_leg"),
-        )
-        .where("this_leg IS NOT NULL")
-        .selectExpr(
-            "route_id",
-            "progress",
-            "this_leg.departure",
-            "this_leg.arrival",
-            "this_leg.distance AS leg_distance",
-            "next_leg.arrival AS next_stop",
-            "next_leg.distance AS next_leg_distance",
+            F.expr("max(progress) AS last_sequence"),
+            F.expr("max_by(this_leg.arrival, progress) AS final_stop"),
         )
     )
-    return lookup(stops, path_ends(db).drop("origin"), "route_id")
 
 
 def pin_route_stops(db: Database) -> Database:
@@ -103,3 +101,18 @@ def pin_route_stops(db: Database) -> Database:
     if db.derived("route_stops") is not None:
         return db
     return db.replace(route_stops=stage(route_stops(db)))
+
+
+def _stops(db: Database) -> DataFrame:
+    """Each row is offered as the current and as the next leg, and one aggregation settles both."""
+    return (
+        route_legs(db)
+        .selectExpr("*", "explode(array(sequence, sequence - 1)) AS progress")
+        .where("route_id IS NOT NULL AND progress IS NOT NULL")
+        .groupBy("route_id", "progress")
+        .agg(
+            F.expr(f"min({_LEG}) FILTER (WHERE sequence = greatest(progress, 1)) AS this_leg"),
+            F.expr(f"min({_LEG}) FILTER (WHERE sequence > progress) AS next_leg"),
+        )
+        .where("this_leg IS NOT NULL")
+    )

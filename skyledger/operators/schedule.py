@@ -7,7 +7,7 @@ from skyledger.functions.arithmetic import floor_div
 from skyledger.functions.clock import HOUR, MINUTE, clock_text, flying_time
 from skyledger.functions.text import text_order
 from skyledger.operators.positions import TURNAROUND, due_action, located_flights
-from skyledger.operators.routes import highest_sequence, paths
+from skyledger.operators.routes import paths
 from skyledger.plans.joins import lookup, stack
 from skyledger.plans.ordering import first_rows, running_totals
 from skyledger.plans.staging import stage
@@ -67,7 +67,7 @@ def flight_timetable(db: Database) -> DataFrame:
         .withColumn("duration", flying_time("distance", "speed"))
     )
     totals = {"spent": F.expr(f"if(under_way, 0, duration) + {TURNAROUND}")}
-    timed = running_totals(legs, "flight_id", "sequence", highest_sequence(db), totals)
+    timed = running_totals(legs, "flight_id", "sequence", totals)
     landing = f"next_time + spent - {TURNAROUND}"
     return timed.selectExpr(
         "flight_id",

@@ -11,7 +11,7 @@ from skyledger.functions.arithmetic import rounded_ratio, truncating_div
 from skyledger.functions.text import text_order
 from skyledger.operators.snapshots import differences
 from skyledger.operators.snapshots.cells import CAPTURE, with_layout
-from skyledger.plans.joins import join_ranges, stack
+from skyledger.plans.joins import join_ranges, lookup, stack
 from skyledger.plans.staging import stage
 from skyledger.sources.literals import literal_table
 
@@ -94,8 +94,9 @@ def weighted_scores(pass_counts: DataFrame, cases: DataFrame) -> DataFrame:
 
 def traceable_differences(contents: DataFrame, cases: DataFrame) -> DataFrame:
     """`content_differences` under their table's name, once per covering row of `cases`, sorted."""
+    covered = _covering(contents.select("step_id").distinct(), cases)
     return (
-        _covering(with_layout(contents), cases)
+        lookup(with_layout(contents), covered, "step_id", "inner")
         .selectExpr(*CASE, "step_id", "table_name", "category AS error_category", "fingerprint")
         .orderBy(*text_order("case_label"), "step_id", *text_order("fingerprint"))
     )

@@ -62,6 +62,7 @@ def page_rank(edges: DataFrame, tolerance: float = 1e-3) -> DataFrame:
     settled = f"mass{STEPS_PER_PASS - 1}"
     masses, guess = links.where("share IS NULL"), f"{1 / (1 - DAMPING)}D"
     for passes in count(1):
+        superseded = masses
         masses, measured = stage_and_measure(
             _spread_mass(links, masses.selectExpr("src", f"{guess} AS mass0")),
             low=F.expr(f"coalesce(min({changes[-1]}), 0)"),
@@ -69,6 +70,7 @@ def page_rank(edges: DataFrame, tolerance: float = 1e-3) -> DataFrame:
             total=F.sum(settled),
             **{f"product{index}": F.expr(product) for index, product in enumerate(products)},
         )
+        discard(superseded)
         if measured["high"] - measured["low"] <= tolerance * (1 - measured["high"]):
             break
         guess = f"mass{STEPS_PER_PASS}"

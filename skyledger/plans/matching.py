@@ -2,11 +2,13 @@
 
 Whether a claim is served can hang on a chain of earlier ones of any length. Two kinds of pass
 alternate. The first serves every claim that is the earliest on both of its keys; it is a plain
-aggregation, and clears most claims and any crowd around a popular key. The second splits what is
-left into independent chains and lets one task go through a bounded opening stretch of each.
+aggregation, and clears most claims and any crowd around a popular key. What it leaves is split
+once into independent chains, and the second goes through a bounded opening stretch of each.
 """
 
 from collections.abc import Iterator
+from functools import partial
+from itertools import cycle
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -15,7 +17,7 @@ from pyspark.sql import functions as F
 from skyledger.plans.components import connected_components
 from skyledger.plans.joins import lookup, stack
 from skyledger.plans.ordering import numbered
-from skyledger.plans.staging import stage, stage_and_count
+from skyledger.plans.staging import discard, stage, stage_and_count
 from skyledger.plans.tasks import ship_with_tasks
 
 ship_with_tasks(__name__)
@@ -30,18 +32,22 @@ def serve_in_order(claims: DataFrame, stretch: int = CLAIMS_PER_STRETCH) -> Data
 
     `claims` has a unique `turn` and two non-null strings, `left_key` and `right_key`.
     """
-    served = []
-    while True:
-        served.append(stage(_earliest_on_both_keys(claims)))
+    served = [stage(_earliest_on_both_keys(claims))]
+    contested, _ = _unblocked(claims, served[-1])
+    linked = contested.selectExpr("*", "'<' || left_key AS src", "'>' || right_key AS dst")
+    chains = connected_components(linked.select("src", "dst"), stretch)
+    claims, waiting = stage_and_count(
+        lookup(linked, chains.toDF("src", "chain"), "src").select("chain", *_CLAIM)
+    )
+    discard(contested, chains)
+
+    passes = cycle([partial(_serve_opening_stretches, stretch=stretch), _earliest_on_both_keys])
+    while waiting:
+        served.append(stage(next(passes)(claims)))
+        superseded = claims
         claims, waiting = _unblocked(claims, served[-1])
-        if waiting > stretch:
-            served.append(_serve_chains(_opening_stretches(claims, stretch)))
-            claims, _ = _unblocked(claims, served[-1])
-            continue
-        if waiting:
-            # What is still contested fits into one stretch, so it need not be split into chains.
-            served.append(_serve_chains(claims.withColumn("chain", F.lit(""))))
-        return stack(served).select("turn")
+        discard(superseded)
+    return stack(served).select("turn")
 
 
 def _earliest_on_both_keys(claims: DataFrame) -> DataFrame:
@@ -54,19 +60,11 @@ def _unblocked(claims: DataFrame, served: DataFrame) -> tuple[DataFrame, int]:
     return stage_and_count(rest)
 
 
-def _opening_stretches(claims: DataFrame, stretch: int) -> DataFrame:
-    """The earliest claims of each chain. No claim outside them can affect their fate."""
-    linked = claims.selectExpr("*", "concat('<', left_key) AS src", "concat('>', right_key) AS dst")
-    chains = connected_components(linked.select("src", "dst"), stretch).toDF("src", "chain")
-    queued = numbered(lookup(linked, chains, "src"), "chain", ["turn"], "place")
-    return queued.where(F.col("place") <= stretch)
-
-
-def _serve_chains(claims: DataFrame) -> DataFrame:
-    queues = claims.select("chain", *_CLAIM).repartition("chain")
-    return stage(
-        queues.sortWithinPartitions("chain", "turn").mapInArrow(_serve, queues.schema).drop("chain")
-    )
+def _serve_opening_stretches(claims: DataFrame, stretch: int) -> DataFrame:
+    """Settle the earliest claims of each chain. No claim outside them can affect their fate."""
+    queued = numbered(claims, "chain", ["turn"], "place").where(F.col("place") <= stretch)
+    queues = queued.select("chain", *_CLAIM).repartition("chain")
+    return queues.sortWithinPartitions("chain", "turn").mapInArrow(_serve, queues.schema)
 
 
 def _serve(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -44,8 +44,8 @@ def numbered(rows: DataFrame, group: Names, order: Sequence[ColumnOrName], name:
     if not group:
         # One row per partition, whatever the data; broadcasting it keeps the rows sorted.
         shifts = F.broadcast(shifts)
-    return sliced.join(shifts, [*group, SLICE]).selectExpr(
-        *rows.columns, f"_row + _shift AS {name}"
+    return sliced.join(shifts, [*group, SLICE]).select(
+        *rows.columns, F.expr("_row + _shift").alias(name)
     )
 
 
@@ -97,36 +97,55 @@ def running_totals(
     rows: DataFrame,
     group: Names,
     position: str,
-    highest_position: int,
     totals: Mapping[str, ColumnOrName],
     rows_per_window: int = ROWS_PER_WINDOW,
 ) -> DataFrame:
-    """Add the sums of `totals` over each row and those before it in its group.
+    """Add the sums of non-null `totals` over each row and those before it in its group.
 
-    Positions are integers, unique in a group; counted from 1, `highest_position` bounds its size.
-    Groups that may be too long for one window are summed block by block.
+    Positions are integers, unique in a group. Each block of `rows_per_window` positions is summed
+    on its own, and then gets the total of the blocks before it.
     """
 
-    def summed(source: DataFrame, *keys: str) -> DataFrame:
-        so_far = Window.partitionBy(*keys).orderBy(position)
-        return source.withColumns({name: F.sum(part).over(so_far) for name, part in totals.items()})
+    def add(own: Column, carried: Column) -> Column:
+        return own + F.zeroifnull(carried)
+
+    return _running(rows, as_names(group), position, totals, F.sum, add, rows_per_window)
+
+
+def running_maxima(
+    rows: DataFrame,
+    group: Names,
+    position: str,
+    maxima: Mapping[str, ColumnOrName],
+    rows_per_window: int = ROWS_PER_WINDOW,
+) -> DataFrame:
+    """Like `running_totals`, for the greatest values so far."""
+    return _running(rows, as_names(group), position, maxima, F.max, F.greatest, rows_per_window)
 
-    group = as_names(group)
-    if highest_position <= rows_per_window:
-        return summed(rows, *group)
 
+def _running(
+    rows: DataFrame,
+    group: list[str],
+    position: str,
+    values: Mapping[str, ColumnOrName],
+    aggregate: Callable[[ColumnOrName], Column],
+    combine: Callable[[Column, Column], Column],
+    rows_per_window: int,
+) -> DataFrame:
     blocks = rows.withColumn("_block", truncating_div(position, rows_per_window))
-    in_order = Window.partitionBy(*group).orderBy("_block")
-    earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
-    carry = F.struct(*[F.zeroifnull(F.sum(name).over(earlier)).alias(name) for name in totals])
+    in_block = Window.partitionBy(*group, "_block").orderBy(position)
+    in_group = Window.partitionBy(*group).orderBy("_block")
+    earlier = in_group.rowsBetween(Window.unboundedPreceding, -1)
+    carry = F.struct(*[aggregate(name).over(earlier).alias(name) for name in values])
     carries = (
         blocks.groupBy(*group, "_block")
-        .agg(*[F.sum(part).alias(name) for name, part in totals.items()])
-        .select(*group, "_block", carry.alias("_carry"))
+        .agg(*[aggregate(value).alias(name) for name, value in values.items()])
+        .select(*group, "_block", F.when(F.count("*").over(earlier) > 0, carry).alias("_carry"))
+        .where("_carry IS NOT NULL")
     )
     return (
-        summed(blocks, *group, "_block")
-        .join(carries, [*group, "_block"])
-        .withColumns({name: F.col(name) + F.col("_carry")[name] for name in totals})
+        blocks.withColumns({name: aggregate(part).over(in_block) for name, part in values.items()})
+        .join(carries, [*group, "_block"], "left")
+        .withColumns({name: combine(F.col(name), F.col("_carry")[name]) for name in values})
         .drop("_block", "_carry")
     )

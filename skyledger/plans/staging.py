@@ -72,11 +72,13 @@ def discard(*tables: DataFrame) -> None:
             Folder(rows.sparkSession, _staged_at.pop(rows)).remove()
 
 
-def stage_and_measure(rows: DataFrame, **measures: Column) -> tuple[DataFrame, dict]:
+def stage_and_measure(
+    rows: DataFrame, partition_by: str | None = None, **measures: Column
+) -> tuple[DataFrame, dict]:
     """Like `stage`, and also take whole-table aggregates in the same pass."""
     observation = Observation()
     named = [measure.alias(name) for name, measure in measures.items()]
-    return stage(rows.observe(observation, *named)), observation.get
+    return stage(rows.observe(observation, *named), partition_by), observation.get
 
 
 def stage_and_count(rows: DataFrame) -> tuple[DataFrame, int]:

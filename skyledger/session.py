@@ -14,6 +14,8 @@ RECOMMENDED_SETTINGS = {
     # These jobs run many small plans and add no jars, so generated code can be shared and kept.
     "spark.sql.artifact.isolation.enabled": "false",
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # Checkpoints are removed from the shared folder once no DataFrame refers to them.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Streams remember every request number, which is too much to keep on the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"

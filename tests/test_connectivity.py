@@ -6,8 +6,10 @@ from collections import Counter, defaultdict
 import numpy as np
 import pytest
 
+from skyledger import Database
 from skyledger.jobs import analytics
 from skyledger.jobs.sql import with_terms
+from skyledger.operators import connectivity
 from tests.support.graphs import components
 from tests.support.tables import read_rows, run_sql, text_order, tuples_of, write_folder
 
@@ -111,6 +113,9 @@ def test_airline_networks_equal_a_flood_fill(spark, data_dir):
         first = min((airport for _, airport in members), key=text_order)
         expected += [(*member, first, len(members)) for member in members]
     assert tuples_of(analytics.airline_networks(spark, data_dir)) == sorted(expected)
+    few_edges = len(expected) // 4 + 1
+    in_several_tasks = connectivity.airline_networks(Database.open(spark, data_dir), few_edges)
+    assert tuples_of(in_several_tasks) == sorted(expected)
 
 
 def test_linked_flight_groups_equal_a_flood_fill(spark, data_dir):
@@ -125,3 +130,6 @@ def test_linked_flight_groups_equal_a_flood_fill(spark, data_dir):
         members = sorted(nodes & flights.keys(), key=text_order)
         expected += [(member, members[0], len(members)) for member in members]
     assert tuples_of(analytics.linked_flight_groups(spark, data_dir)) == sorted(expected)
+    few_edges = len(expected) // 4 + 1
+    in_several_tasks = connectivity.linked_flight_groups(Database.open(spark, data_dir), few_edges)
+    assert tuples_of(in_several_tasks) == sorted(expected)

@@ -3,10 +3,14 @@
 import pytest
 from pyspark.sql import functions as F
 
+from skyledger import Database
 from skyledger.cli import all_jobs
 from skyledger.operators.changes.verdicts import first_come
+from skyledger.operators.routes import route_stops
+from skyledger.operators.schedule import connection_counts
 from skyledger.plans.joins import lookup
 from skyledger.plans.ordering import numbered
+from skyledger.plans.walks import steps_taken
 
 ROWS = 120_000
 
@@ -52,7 +56,8 @@ def test_lookup_splits_a_hot_key_that_a_plain_join_does_not(skewed):
 def test_calls_for_one_key_are_settled_in_many_tasks(skewed):
     calls = skewed.selectExpr("id AS request_seq", "key", "string(NULL) AS reason")
     verdicts = first_come(calls, {"taken": ["key"]})
-    assert largest_share(verdicts) < 0.15
+    per_writing_task = verdicts.groupBy(F.input_file_name()).count()
+    assert per_writing_task.agg(F.max("count")).first()[0] < 0.15 * ROWS
     assert verdicts.where("key = 0 AND reason IS NULL").collect() == [(0, 0, None)]
 
 
@@ -60,11 +65,26 @@ def test_a_hot_group_is_numbered_in_many_tasks(skewed):
     assert largest_share(numbered(skewed, "key", ["id"], "place")) < 0.2
 
 
+def test_a_long_walk_is_folded_in_many_tasks_inside_the_jvm(skewed, plan_of):
+    places = ("'a' AS start", "'a' AS origin", "'a' AS target")
+    taken = steps_taken(skewed.selectExpr("key AS walker", "id AS turn", *places))
+    assert not any(node in plan_of(taken) for node in ("Python", "Arrow"))
+    assert largest_share(taken.where("walker = 0")) < 0.6
+    assert taken.agg(F.max("step")).first()[0] == ROWS // 3
+
+
+def test_the_end_of_a_path_reuses_the_shuffle_of_its_stops(spark, sample_dir, plan_of):
+    stops = route_stops(Database.open(spark, sample_dir))
+    stops.collect()
+    assert "ReusedExchange" in plan_of(stops)
+
+
 @pytest.mark.parametrize(
     "job", ["traceable_differences", "stranded_passengers", "connection_counts", "snapshot_changes"]
 )
 def test_range_conditions_never_compare_all_pairs(spark, sample_dir, plan_of, job):
-    plan = plan_of(all_jobs()[job](spark, sample_dir))
+    unpublished = {"connection_counts": lambda *folder: connection_counts(Database.open(*folder))}
+    plan = plan_of((all_jobs() | unpublished)[job](spark, sample_dir))
     assert not any(node in plan for node in ("CartesianProduct", "NestedLoopJoin", "Python"))
 
 
