@@ -8,6 +8,6 @@ themselves are the true ones.
 
 The number of passes is that of the longest chain of calls that each change what the next one
 sees, such as a licence, an assignment and a takeoff. The chains that are long by nature, a route's
-extensions and a flight's takeoffs and landings, are settled in one pass each. But a log that
-deletes and creates one id hundreds of times needs hundreds of passes.
+extensions, a flight's takeoffs and landings and a pilot's licences, are settled in one pass each.
+But a log that deletes and creates one id hundreds of times needs hundreds of passes.
 """
