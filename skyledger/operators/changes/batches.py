@@ -3,6 +3,7 @@
 from collections import Counter
 from collections.abc import Mapping, Sequence
 from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -21,7 +22,7 @@ from skyledger.operators.changes.verdicts import Change, Operator, labelled
 from skyledger.operators.routes import pin_route_stops
 from skyledger.plans.joins import stack
 from skyledger.plans.parallel import in_parallel
-from skyledger.plans.staging import stage
+from skyledger.plans.staging import stage, stage_and_measure
 from skyledger.sources.database import Database
 
 # A phase maps operations to their operators. No operator reads or writes a table that one before
@@ -70,20 +71,41 @@ def apply_all_requests(db: Database, requests: DataFrame) -> Change:
 
 
 def _apply_log(db: Database, requests: DataFrame, later_phases: tuple[Phase, ...]) -> Change:
-    """Run the setup phases and then `later_phases`, none of which may change legs or routes."""
-    setup = _run_phases(db, requests, SETUP_PHASES)
-    rest = _run_phases(pin_route_stops(db.replace(**setup.tables)), requests, later_phases)
+    """Run the setup phases and then `later_phases`, none of which may change legs or routes.
+
+    The log is read once and filed by operation, so each operator scans only its own requests and
+    those without any do not run.
+    """
     handled = [operation for phase in SETUP_PHASES + later_phases for operation in phase]
+    shelf = F.when(F.col("operation").isin(handled), F.col("operation")).otherwise("other")
+    log, counts = stage_and_measure(
+        requests.withColumn("shelf", shelf),
+        partition_by="shelf",
+        **{operation: F.expr(f"count_if(shelf = '{operation}')") for operation in handled},
+    )
+    setup = _run_phases(db, log, _called_for(SETUP_PHASES, counts))
+    db, later_phases = db.replace(**setup.tables), _called_for(later_phases, counts)
+    rest = _run_phases(pin_route_stops(db) if len(later_phases) > 1 else db, log, later_phases)
     skipped = (
-        requests.where(~F.col("operation").isin(handled))
+        log.where("shelf = 'other'")
         .select("request_seq", "operation")
         .distinct()
         .selectExpr("*", "'skipped' AS status", "'this job has no such operation' AS reason")
     )
-    return Change(setup.tables | rest.tables, stack([setup.outcomes, rest.outcomes, skipped]))
+    return Change(setup.tables | rest.tables, stack([skipped, *setup.outcomes, *rest.outcomes]))
+
+
+def _called_for(phases: Sequence[Phase], counts: Mapping[str, int]) -> list[Phase]:
+    wanted = ({name: run for name, run in phase.items() if counts[name]} for phase in phases)
+    return [phase for phase in wanted if phase]
 
 
-def _run_phases(db: Database, requests: DataFrame, phases: Sequence[Phase]) -> Change:
+class _Progress(NamedTuple):
+    tables: dict[str, DataFrame]
+    outcomes: list[DataFrame]
+
+
+def _run_phases(db: Database, log: DataFrame, phases: Sequence[Phase]) -> _Progress:
     """Run phases in turn, each on the tables that those before it left."""
     tables, results, pending = {}, [], Counter()
     for phase in phases:
@@ -92,10 +114,18 @@ def _run_phases(db: Database, requests: DataFrame, phases: Sequence[Phase]) -> C
         for name, rows in zip(piled_up, staged):
             tables[name], pending[name] = rows, 0
 
-        runs = [partial(operator, db.replace(**tables), requests) for operator in phase.values()]
-        for operation, change in zip(phase, in_parallel(db.spark, runs)):
+        state = db.replace(**tables)
+        runs = [partial(_run, operator, state, log, name) for name, operator in phase.items()]
+        for change in in_parallel(db.spark, runs):
             tables |= change.tables
             pending.update(change.tables.keys())
-            statuses = change.outcomes.select("request_seq", "status", "reason")
-            results.append(labelled(statuses, operation))
-    return Change(tables, stack(results))
+            results.append(change.outcomes)
+    return _Progress(tables, results)
+
+
+def _run(operator: Operator, db: Database, log: DataFrame, operation: str) -> Change:
+    """One operation's change. If it rejects every request, it touches no table."""
+    change = operator(db, log.where(F.col("shelf") == operation))
+    statuses = change.outcomes.select("request_seq", "status", "reason")
+    is_void = statuses.where("status <> 'rejected'").isEmpty()
+    return Change({} if is_void else change.tables, labelled(statuses, operation))

@@ -41,6 +41,12 @@ class Version:
             reader = reader.schema(self.schemas[table])
         return reader.parquet(*self.paths[table])
 
+    def split_at(self, table: str, number: int) -> tuple[list[str], list[str]]:
+        """The parts of a table that this store wrote before version `number`, and those since."""
+        parts = self.paths[table]
+        older = [path for path in parts if int(path.split("/")[-2][1:].split("-")[0]) < number]
+        return older, parts[len(older) :]
+
 
 class Store:
     """A target folder holding numbered versions of a set of tables."""

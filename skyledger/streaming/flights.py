@@ -1,7 +1,5 @@
 """Following flights through live takeoff and landing calls."""
 
-from functools import cached_property
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -14,7 +12,8 @@ from skyledger.operators.positions import (
     with_missing_crew,
 )
 from skyledger.operators.routes import measured_paths
-from skyledger.plans.joins import lookup
+from skyledger.plans.joins import lookup, stack
+from skyledger.plans.staging import stage
 from skyledger.sources.database import Database
 from skyledger.sources.literals import literal_table
 from skyledger.streaming.feeds import Feed
@@ -38,9 +37,11 @@ class FlightStatus(LiveTables):
     summary: how often the calls switch between takeoff and landing, and a few counts. Summaries of
     consecutive blocks of calls combine into one. So the stream keeps a bounded state per flight and
     block, `blocks` holds their summaries, and a batch recombines those of the flights it touches.
+    Where the `flights` start from, and the `legs` of their paths, are worked out once.
     """
 
     keys = {"states": ["flight_id"], "blocks": ["named", "block"]}
+    subject = ["named"]
 
     def __init__(self, db: Database, feed: Feed, target: str):
         super().__init__(feed, target)
@@ -73,31 +74,12 @@ class FlightStatus(LiveTables):
             "flight_id string, progress int, airplane_status string, next_time bigint, "
             "takeoffs bigint, landings bigint, delays bigint, rejected bigint"
         )
-        return {
-            "blocks": literal_table(self.spark, [], _SUMMARY),
-            "states": literal_table(self.spark, [], columns),
-        }
-
-    def update(self, batch: DataFrame) -> Update:
-        unchanged = (
-            self.read("blocks")
-            .join(batch.select("named").distinct(), "named", "left_semi")
-            .join(batch, ["named", "block"], "left_anti")
-        )
-        summaries = batch.unionByName(unchanged)
-        for _ in range(2 * BLOCK_BITS, 64, BLOCK_BITS):
-            summaries = _combine(summaries, F.shiftright("block", BLOCK_BITS))
-        states = self._states_after(_combine(summaries, F.lit(0)))
-        return Update(merge={"blocks": batch, "states": states})
-
-    @cached_property
-    def _legs(self) -> DataFrame:
-        """Path legs; those of one `run` follow each other without a skipped number."""
-        return measured_paths(self.db).selectExpr(
-            "route_id", "sequence", "distance", "sequence - legs_so_far AS run"
+        # The legs of one `run` follow each other without a skipped number.
+        legs = stage(
+            measured_paths(self.db).selectExpr(
+                "route_id", "sequence", "distance", "sequence - legs_so_far AS run"
+            )
         )
-
-    def _states_after(self, summaries: DataFrame) -> DataFrame:
         flights = with_missing_crew(self.db, located_flights(self.db)).selectExpr(
             "lower(flight_id) AS named",
             "flight_id",
@@ -109,17 +91,32 @@ class FlightStatus(LiveTables):
             "int(airborne) AS aloft",
             "missing_crew > 0 AS short",
         )
+        return {
+            "legs": legs,
+            "flights": lookup(flights, legs, ["route_id", "sequence"]).drop("sequence", "distance"),
+            "blocks": literal_table(self.spark, [], _SUMMARY),
+            "states": literal_table(self.spark, [], columns),
+        }
+
+    def update(self, batch: DataFrame) -> Update:
+        flights, blocks = self.concerning(batch, "flights", "blocks")
+        unchanged = blocks.join(batch, ["named", "block"], "left_anti")
+        summaries = batch.unionByName(unchanged)
+        for _ in range(2 * BLOCK_BITS, 64, BLOCK_BITS):
+            summaries = _combine(summaries, F.shiftright("block", BLOCK_BITS))
+        states = self._states_after(flights.join(_combine(summaries, F.lit(0)), "named"))
+        return Update(merge={"blocks": batch, "states": states})
+
+    def _states_after(self, summaries: DataFrame) -> DataFrame:
         # Repeating a call achieves nothing. The others alternate, starting with the one now due.
-        called = lookup(
-            flights.join(summaries, "named"), self._legs.drop("distance"), ["route_id", "sequence"]
-        ).selectExpr(
-            "* EXCEPT (sequence)",
+        called = summaries.selectExpr(
+            "*",
             "switches + int(int(starts_with_takeoff) <> aloft) AS turns",
             "if(short, 0, (turns + 1 - aloft) div 2) AS wanted",
         )
         flown = F.expr("sequence - progress BETWEEN 1 AND wanted")
         return (
-            lookup(called, self._legs, ["route_id", "run"])
+            lookup(called, self.read("legs"), ["route_id", "run"], "inner")
             .groupBy(*called.columns)
             .agg(
                 F.count_if(flown).alias("takeoffs"),
@@ -174,7 +171,8 @@ class UnansweredTakeoffs(LiveTables):
     those two times per flight and day, which redeliveries cannot change.
     """
 
-    keys = {"landing_days": ["flight_id", "day"]}
+    keys = {"landing_days": ["flight_id", "day"], "open_takeoffs": ["request_seq"]}
+    subject = ["flight_id"]
 
     def stream(self) -> DataFrame:
         return (
@@ -191,6 +189,7 @@ class UnansweredTakeoffs(LiveTables):
         return {name: literal_table(self.spark, [], schema) for name, schema in schemas.items()}
 
     def update(self, batch: DataFrame) -> Update:
+        known_days, open_takeoffs = self.concerning(batch, "landing_days", "open_takeoffs")
         moment = F.unix_micros("requested_at")
         day, flight_day = floor_div(moment, _DAY_MICROS), ["flight_id", "day"]
         landings = batch.where("operation = 'flight_landing'").select(
@@ -198,7 +197,7 @@ class UnansweredTakeoffs(LiveTables):
         )
         landing_days = (
             landings.withColumn("touched", F.lit(True))
-            .unionByName(self.read("landing_days"), allowMissingColumns=True)
+            .unionByName(known_days, allowMissingColumns=True)
             .groupBy(*flight_day)
             .agg(
                 F.min("first").alias("first"),
@@ -207,16 +206,20 @@ class UnansweredTakeoffs(LiveTables):
             )
         )
         takeoffs = batch.where("operation = 'flight_takeoff'").drop("operation")
-        unanswered = self.read("open_takeoffs").union(takeoffs).distinct()
+        calls = takeoffs.distinct().join(open_takeoffs, "request_seq", "left_anti")
+        calls = stack([calls, open_takeoffs.withColumn("was_open", F.lit(True))])
+        calls = calls.withColumn("_gone", F.lit(False))
         for days_on, answers in enumerate(
             [F.col("last") > moment, F.col("first") <= moment + _DAY_MICROS]
         ):
-            unanswered = (
-                lookup(unanswered.withColumn("day", day + days_on), landing_days, flight_day)
-                .where(~F.coalesce(answers, F.lit(False)))
-                .select(*takeoffs.columns)
+            calls = (
+                lookup(calls.withColumn("day", day + days_on), landing_days, flight_day)
+                .withColumn("_gone", F.col("_gone") | answers.eqNullSafe(True))
+                .select(*calls.columns)
             )
         return Update(
-            replace={"open_takeoffs": unanswered},
-            merge={"landing_days": landing_days.where("touched").drop("touched")},
+            merge={
+                "open_takeoffs": calls.where("_gone = (was_open IS TRUE)").drop("was_open"),
+                "landing_days": landing_days.where("touched").drop("touched"),
+            }
         )

@@ -26,6 +26,7 @@ class RunningReconciliation(LiveTables):
     """
 
     keys = {"verdicts": CAPTURE}
+    subject = CAPTURE
 
     def __init__(self, snapshots: DataFrame, feed: Feed, target: str):
         super().__init__(feed, target)
@@ -40,11 +41,8 @@ class RunningReconciliation(LiveTables):
         return {"expected": rows, "seen": rows.limit(0), "verdicts": capture_verdicts(expected)}
 
     def update(self, batch: DataFrame) -> Update:
-        arrivals = stage(batch.groupBy(*CAPTURE).agg(F.count("*").alias("actual_rows")))
-        expected, seen, verdicts = (
-            self.read(table).join(arrivals, CAPTURE, "left_semi")
-            for table in ("expected", "seen", "verdicts")
-        )
+        arrivals = batch.groupBy(*CAPTURE).agg(F.count("*").alias("actual_rows"))
+        expected, seen, verdicts = self.concerning(batch, "expected", "seen", "verdicts")
         sightings = stage(
             batch.distinct()
             .join(seen, _ROW, "left_anti")

@@ -43,9 +43,13 @@ class TicketDemand(LiveTables):
 
 
 class SeatClaims(LiveTables):
-    """Keeps `seat_map`: the earliest request for each unsold seat, and how many there were."""
+    """Keeps `seat_map`: the earliest request for each unsold seat, and how many there were.
+
+    The stored `flights` and their `sold` seats are filed once, under the name that calls use.
+    """
 
     keys = {"seat_map": ["flight_id", "seat_number"]}
+    subject = ["named"]
 
     def __init__(self, db: Database, feed: Feed, target: str):
         super().__init__(feed, target)
@@ -66,13 +70,18 @@ class SeatClaims(LiveTables):
             "flight_id string, seat_number string, request_seq bigint, ticket_id string, "
             "person_id string, num_claims bigint"
         )
-        return {"seat_map": literal_table(self.spark, [], columns)}
+        named = "lower(carrier) AS named"
+        return {
+            "flights": self.db.flights.selectExpr("flight_id AS carrier", named),
+            "sold": sold_seats(self.db).distinct().selectExpr("*", named),
+            "seat_map": literal_table(self.spark, [], columns),
+        }
 
     def update(self, batch: DataFrame) -> Update:
-        flights = self.db.flights.selectExpr("lower(flight_id) AS named", "flight_id AS carrier")
+        flights, sold = self.concerning(batch, "flights", "sold")
         claims = (
             batch.join(flights, "named")
-            .join(sold_seats(self.db).distinct(), ["carrier", "seat"], "left_anti")
+            .join(sold, ["carrier", "seat"], "left_anti")
             .selectExpr("carrier AS flight_id", "seat AS seat_number", "earliest.*", "num_claims")
         )
         return Update(merge={"seat_map": claims})

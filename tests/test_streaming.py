@@ -20,6 +20,7 @@ from skyledger.streaming.legs import LegDistances
 from skyledger.streaming.reconciliation import RunningReconciliation
 from skyledger.streaming.requests import LiveDatabase, RequestArchive
 from skyledger.streaming.sales import SeatClaims, TicketDemand
+from tests.support.airline import TABLES
 from tests.support.model import FULL_ORDER, Model, distinct_calls
 from tests.support.tables import (
     arrow_table,
@@ -28,6 +29,8 @@ from tests.support.tables import (
     read_rows,
     rows_of,
     run_sql,
+    tuples_of,
+    write_folder,
 )
 
 
@@ -103,7 +106,7 @@ def test_running_reconciliation(spark, messy_dir, tmp_path, target, monkeypatch,
 
 
 def test_unanswered_takeoffs_with_compaction(spark, messy_dir, tmp_path, target, monkeypatch):
-    monkeypatch.setattr(live, "MAX_PARTS", 2)
+    monkeypatch.setattr(live, "PARTS_PER_MERGE", 2)
     inbox = Inbox(spark, tmp_path, messy_dir, parts=5)
     job = run_with_restarts(inbox, lambda: UnansweredTakeoffs(inbox.feed, target), monkeypatch)
     expected = batch_answer(messy_dir, "stream_unanswered_takeoffs")
@@ -170,6 +173,46 @@ def test_live_database_applies_each_request_once(spark, messy_dir, tmp_path, tar
     assert_same_state(job.store.current(), model)
 
 
+def deliver(folder, number, *calls):
+    folder.mkdir(exist_ok=True)
+    rows = [dict(call, request_seq=100 * number + at) for at, call in enumerate(calls)]
+    pq.write_table(arrow_table("requests", rows), folder / f"{number}.parquet")
+    return str(folder)
+
+
+def test_a_batch_rewrites_only_the_tables_that_it_changes(spark, tmp_path, target):
+    db = Database.open(spark, write_folder(tmp_path / "airline", TABLES))
+    granted = {"operation": "grant_pilot_license", "person_id": "p1", "license": "prop"}
+    rejected = {"operation": "flight_landing", "flight_id": "K_1"}
+    feed = Feed(spark, deliver(tmp_path / "inbox", 1, granted, rejected))
+    version = LiveDatabase(db, feed, target).run().store.current()
+    written = {name for name in version.paths if version.split_at(name, version.number)[1]}
+    assert written == {"pilots", "outcomes"}
+
+
+def test_stored_tables_are_read_only_before_the_first_batch(spark, tmp_path):
+    db = Database.open(spark, write_folder(tmp_path / "airline", TABLES))
+    claim = {"operation": "purchase_ticket_and_seat", "flight_id": "k_1"}
+    landing = {"operation": "flight_landing", "flight_id": "k_2"}
+    later_calls = [claim | {"seat_number": "1a"}, claim | {"seat_number": "9Z"}, landing]
+    for number, (state, calls) in enumerate([(db, []), (None, later_calls)]):
+        feed = Feed(spark, deliver(tmp_path / "inbox", number, *calls))
+        seats = SeatClaims(state, feed, str(tmp_path / "seats")).run().read("seat_map")
+        states = FlightStatus(state, feed, str(tmp_path / "states")).run().read("states")
+    assert tuples_of(seats, "flight_id", "seat_number") == [("K_1", "9z")]
+    assert tuples_of(states, "flight_id", "airplane_status") == [("K_2", "on_ground")]
+
+
+def test_a_batch_asks_the_files_only_for_its_own_subjects(spark, messy_dir, tmp_path, capsys):
+    feed = Inbox(spark, tmp_path, messy_dir, "snapshot_rows").feed
+    snapshots = read_table(spark, messy_dir, "snapshot_rows")
+    job = RunningReconciliation(snapshots, feed, str(tmp_path / "target")).run()
+    (rows,) = job.concerning(spark.sql("SELECT 0L AS step_id, 14 AS dataset"), "expected")
+    rows.explain("formatted")
+    assert "EqualTo(_bucket" in capsys.readouterr().out
+    assert rows.count() == job.read("expected").where("step_id = 0 AND dataset = 14").count() > 0
+
+
 def test_a_running_job_picks_up_new_files(spark, messy_dir, tmp_path, target):
     inbox = Inbox(spark, tmp_path, messy_dir, parts=2)
     feed = Feed(spark, inbox.feed.path, interval="100 milliseconds")
