@@ -1,31 +1,44 @@
-"""The command line: one subcommand per job, with its folders as options."""
+"""The command line: one subcommand per job, with its parameters as options."""
 
 import argparse
 import inspect
 import logging
 from collections.abc import Callable, Sequence
+from types import ModuleType
+from typing import get_args, get_origin
 
 from pyspark.sql import DataFrame
 
-from skyledger.jobs import analytics, audits, changes, loading, reconciliation, reports, streams
+from skyledger.jobs import (
+    analytics,
+    audits,
+    changes,
+    loading,
+    reconciliation,
+    reports,
+    scenarios,
+    streams,
+)
 from skyledger.session import build_session
 
-JOB_MODULES = (loading, changes, reports, analytics, audits, reconciliation, streams)
+JOB_MODULES = (loading, changes, scenarios, reports, analytics, audits, reconciliation, streams)
 
 
-def all_jobs() -> dict[str, Callable[..., DataFrame]]:
+def all_jobs(modules: Sequence[ModuleType] = JOB_MODULES) -> dict[str, Callable[..., DataFrame]]:
     """Every public function of the job modules, by name."""
     return {
         name: job
-        for module in JOB_MODULES
+        for module in modules
         for name, job in vars(module).items()
         if inspect.isfunction(job) and job.__module__ == module.__name__ and name[0] != "_"
     }
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
+def main(
+    arguments: Sequence[str] | None = None, modules: Sequence[ModuleType] = JOB_MODULES
+) -> None:
     """Run one job, then show the start of its result or save all of it."""
-    options = vars(_parser().parse_args(arguments))
+    options = vars(_parser(modules).parse_args(arguments))
     job, save = options.pop("job"), options.pop("save")
     logging.basicConfig(format="%(message)s")
     logging.getLogger("skyledger").setLevel(logging.INFO)
@@ -36,19 +49,29 @@ def main(arguments: Sequence[str] | None = None) -> None:
         result.show(truncate=60)
 
 
-def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="skyledger", description="Airline operations on Spark.")
+def _parser(modules: Sequence[ModuleType]) -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(prog="skyledger", description="Run one job on Spark.")
     commands = parser.add_subparsers(metavar="JOB", required=True)
-    for name, job in all_jobs().items():
+    for name, job in all_jobs(modules).items():
         description = inspect.getdoc(job)
         summary = description.splitlines()[0]
         command = commands.add_parser(name, help=summary, description=description)
         command.set_defaults(job=job)
         for parameter in list(inspect.signature(job).parameters.values())[1:]:
-            command.add_argument(
-                f"--{parameter.name.replace('_', '-')}",
-                metavar="FOLDER",
-                required=parameter.default is parameter.empty,
-            )
+            _add_option(command, parameter)
         command.add_argument("--save", metavar="FOLDER", help="write the result to a new folder")
     return parser
+
+
+def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter) -> None:
+    """An option of the parameter's type: the first of a union, or the element of a sequence."""
+    kind, *_ = get_args(parameter.annotation) or [parameter.annotation]
+    has_default = parameter.default not in (parameter.empty, None)
+    command.add_argument(
+        f"--{parameter.name.replace('_', '-')}",
+        type=getattr(kind, "parse", kind),
+        nargs="+" if get_origin(parameter.annotation) is Sequence else None,
+        required=parameter.default is parameter.empty,
+        default=parameter.default,
+        help="default: %(default)s" if has_default else None,
+    )

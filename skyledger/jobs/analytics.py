@@ -1,20 +1,26 @@
-"""Jobs that look ahead and across: schedules, fleet use, travellers and the network."""
+"""Jobs that look ahead and across: schedules, fleet use, travellers and the network.
+
+Those that need intermediate tables publish their result in a `target` and drop the rest.
+"""
+
+from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from skyledger.jobs.targets import target_store
+from skyledger.jobs.targets import published
 from skyledger.operators import connectivity, estimates, fleet, models, schedule, travel
 from skyledger.sources.database import Database
 
 
-def next_flight_actions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Name the 50 most urgent flights and the action that each is due for."""
-    return schedule.next_flight_actions(Database.open(spark, data_dir))
+def next_flight_actions(spark: SparkSession, data_dir: str, k: int = 50) -> DataFrame:
+    """Name the `k` most urgent flights and the action that each is due for."""
+    return schedule.next_flight_actions(Database.open(spark, data_dir), k)
 
 
-def departure_boards(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show the next ten departures at every airport."""
-    return schedule.departure_boards(Database.open(spark, data_dir))
+def departure_boards(spark: SparkSession, data_dir: str, lines: int = 10) -> DataFrame:
+    """Show the next departures at every airport, at most `lines` each."""
+    return schedule.departure_boards(Database.open(spark, data_dir), lines)
 
 
 def flight_timetable(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -27,14 +33,23 @@ def airport_peak_occupancy(spark: SparkSession, data_dir: str) -> DataFrame:
     return schedule.airport_peak_occupancy(Database.open(spark, data_dir))
 
 
-def connection_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+def connection_counts(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Count the onward flights that each projected landing connects to."""
-    return schedule.connection_counts(Database.open(spark, data_dir))
+    return published(spark, data_dir, target, "connection_counts", schedule.connection_counts)
 
 
-def search_flights(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the daytime express and shuttle flights that suitable jets and props fly."""
-    return fleet.search_flights(Database.open(spark, data_dir))
+def search_flights(
+    spark: SparkSession,
+    data_dir: str,
+    route_patterns: Sequence[str] = fleet.EXPRESS_AND_SHUTTLE,
+    earliest: int = fleet.DAYTIME[0],
+    latest: int = fleet.DAYTIME[1],
+    plane_types: Sequence[str] = fleet.CREWED_TYPES,
+    min_speed: int = fleet.FAST,
+) -> DataFrame:
+    """Find flights by route pattern, time and airplane; by default daytime express and shuttles."""
+    db = Database.open(spark, data_dir)
+    return fleet.search_flights(db, route_patterns, earliest, latest, plane_types, min_speed)
 
 
 def idle_airplanes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -61,10 +76,7 @@ def export_passenger_manifest(
     spark: SparkSession, data_dir: str, target: str | None = None
 ) -> DataFrame:
     """Publish all tickets as one numbered manifest whose files are in line order; returns it."""
-    store = target_store(spark, data_dir, target)
-    manifest = travel.passenger_manifest(Database.open(spark, data_dir))
-    store.publish({"manifest": manifest})
-    return manifest
+    return published(spark, data_dir, target, "manifest", travel.passenger_manifest)
 
 
 def stranded_passengers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -77,9 +89,9 @@ def travel_demand(spark: SparkSession, data_dir: str) -> DataFrame:
     return travel.travel_demand(Database.open(spark, data_dir))
 
 
-def projected_miles(spark: SparkSession, data_dir: str) -> DataFrame:
+def projected_miles(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Project the miles that each passenger aboard will have on leaving the flight."""
-    return travel.projected_miles(Database.open(spark, data_dir))
+    return published(spark, data_dir, target, "projected_miles", travel.projected_miles)
 
 
 def alternative_destinations(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -87,29 +99,35 @@ def alternative_destinations(spark: SparkSession, data_dir: str) -> DataFrame:
     return travel.alternative_destinations(Database.open(spark, data_dir))
 
 
-def shortest_distances(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the shortest flown distance from each of the ten main hubs to every airport."""
-    return connectivity.shortest_distances(Database.open(spark, data_dir))
+def shortest_distances(
+    spark: SparkSession, data_dir: str, target: str | None = None, num_hubs: int = 10
+) -> DataFrame:
+    """Find the shortest flown distance from each of the main hubs to every airport."""
+    operator = partial(connectivity.shortest_distances, num_hubs=num_hubs)
+    return published(spark, data_dir, target, "shortest_distances", operator)
 
 
-def earliest_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
+def earliest_arrivals(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Find how early a traveller at the main hub can reach each airport."""
-    return connectivity.earliest_arrivals(Database.open(spark, data_dir))
+    return published(spark, data_dir, target, "earliest_arrivals", connectivity.earliest_arrivals)
 
 
-def airline_networks(spark: SparkSession, data_dir: str) -> DataFrame:
+def airline_networks(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Divide each airline's airports into the networks that its own flights connect."""
-    return connectivity.airline_networks(Database.open(spark, data_dir))
+    return published(spark, data_dir, target, "airline_networks", connectivity.airline_networks)
 
 
-def airport_rank(spark: SparkSession, data_dir: str) -> DataFrame:
+def airport_rank(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Score how central each airport is, by PageRank over all flights."""
-    return connectivity.airport_rank(Database.open(spark, data_dir))
+    return published(spark, data_dir, target, "airport_rank", connectivity.airport_rank)
 
 
-def linked_flight_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+def linked_flight_groups(
+    spark: SparkSession, data_dir: str, target: str | None = None
+) -> DataFrame:
     """Group the flights that shared customers or airplanes tie together."""
-    return connectivity.linked_flight_groups(Database.open(spark, data_dir))
+    operator = connectivity.linked_flight_groups
+    return published(spark, data_dir, target, "linked_flight_groups", operator)
 
 
 def approx_travellers_per_airport(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -122,16 +140,22 @@ def approx_fare_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return estimates.approx_fare_quantiles(Database.open(spark, data_dir))
 
 
-def approx_busiest_markets(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the origins and destinations that carry a thousandth of all tickets or more."""
-    return estimates.approx_busiest_markets(Database.open(spark, data_dir))
+def approx_busiest_markets(
+    spark: SparkSession, data_dir: str, target: str | None = None, one_in: int = 1000
+) -> DataFrame:
+    """Find the origins and destinations that carry at least one in `one_in` of all tickets."""
+    operator = partial(estimates.approx_busiest_markets, one_in=one_in)
+    return published(spark, data_dir, target, "approx_busiest_markets", operator)
 
 
-def estimate_fares(spark: SparkSession, data_dir: str) -> DataFrame:
+def estimate_fares(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Learn fares from paid tickets and value those that have no cost."""
-    return models.estimate_fares(Database.open(spark, data_dir))
+    return published(spark, data_dir, target, "estimate_fares", models.estimate_fares)
 
 
-def traveller_segments(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Cluster passengers into six segments by bookings, spending and miles."""
-    return models.traveller_segments(Database.open(spark, data_dir))
+def traveller_segments(
+    spark: SparkSession, data_dir: str, target: str | None = None, num_segments: int = 6
+) -> DataFrame:
+    """Cluster passengers into segments by bookings, spending and miles."""
+    operator = partial(models.traveller_segments, num_segments=num_segments)
+    return published(spark, data_dir, target, "traveller_segments", operator)

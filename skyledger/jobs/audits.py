@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from skyledger.jobs.targets import published
 from skyledger.operators import audits
 from skyledger.operators.snapshots import constraints
 from skyledger.sources.database import Database, read_table
@@ -22,9 +23,9 @@ def leg_symmetry_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.leg_symmetry_audit(Database.open(spark, data_dir))
 
 
-def seat_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+def seat_conflicts(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Find the seats that were sold more than once on one flight."""
-    return audits.seat_conflicts(Database.open(spark, data_dir))
+    return published(spark, data_dir, target, "seat_conflicts", audits.seat_conflicts)
 
 
 def crew_audit(spark: SparkSession, data_dir: str) -> DataFrame:

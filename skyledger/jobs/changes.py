@@ -1,20 +1,25 @@
 """Jobs that change the database.
 
 Each publishes the tables that it changes together with its `outcomes` and `effects`. The other
-stored tables are linked in, so the target is a whole database and can be the next job's data
-folder. The input stays as it was: after a stop, run the job again and nothing is applied twice.
+stored tables and the requests are linked in, so the target can be the next job's data folder. The
+input stays as it was: after a stop, run the job again and nothing is applied twice.
+
+Requests are the `requests` table of `requests_dir`, by default that of the data folder.
 """
 
 from collections.abc import Callable
 from dataclasses import replace
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from skyledger.functions.clock import DAY
 from skyledger.jobs.targets import target_store
 from skyledger.operators.changes import (
     actions,
     batches,
     cascades,
+    day,
     flying,
     movements,
     network,
@@ -31,159 +36,208 @@ from skyledger.sources.schemas import STORED_TABLES
 from skyledger.sources.store import Version
 
 
-def add_airplanes(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+def add_airplanes(
+    spark: SparkSession, data_dir: str, target: str | None = None, requests_dir: str | None = None
+) -> DataFrame:
     """Validate and register new airplanes; returns the outcome of each request."""
-    return _apply(registry.add_airplanes, spark, data_dir, target).read("outcomes")
+    return _apply(registry.add_airplanes, spark, data_dir, target, requests_dir)
 
 
-def add_airports(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+def add_airports(
+    spark: SparkSession, data_dir: str, target: str | None = None, requests_dir: str | None = None
+) -> DataFrame:
     """Validate and register new airports; returns the outcome of each request."""
-    return _apply(registry.add_airports, spark, data_dir, target).read("outcomes")
+    return _apply(registry.add_airports, spark, data_dir, target, requests_dir)
 
 
-def add_persons(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+def add_persons(
+    spark: SparkSession, data_dir: str, target: str | None = None, requests_dir: str | None = None
+) -> DataFrame:
     """Register new people with their pilot and passenger roles; returns each request's outcome."""
-    return _apply(registry.add_persons, spark, data_dir, target).read("outcomes")
+    return _apply(registry.add_persons, spark, data_dir, target, requests_dir)
 
 
 def grant_pilot_licenses(
-    spark: SparkSession, data_dir: str, target: str | None = None
+    spark: SparkSession, data_dir: str, target: str | None = None, requests_dir: str | None = None
 ) -> DataFrame:
     """Give pilots licences that they lack; returns the outcome of each request."""
-    return _apply(registry.grant_pilot_licenses, spark, data_dir, target).read("outcomes")
+    return _apply(registry.grant_pilot_licenses, spark, data_dir, target, requests_dir)
 
 
-def offer_flights(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+def offer_flights(
+    spark: SparkSession, data_dir: str, target: str | None = None, requests_dir: str | None = None
+) -> DataFrame:
     """Add flights on known routes, with or without an airplane; returns each request's outcome."""
-    return _apply(registry.offer_flights, spark, data_dir, target).read("outcomes")
+    return _apply(registry.offer_flights, spark, data_dir, target, requests_dir)
 
 
-def purchase_tickets(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+def purchase_tickets(
+    spark: SparkSession, data_dir: str, target: str | None = None, requests_dir: str | None = None
+) -> DataFrame:
     """Sell tickets without selling any seat twice; returns the outcome of each request."""
-    return _apply(ticketing.purchase_tickets, spark, data_dir, target).read("outcomes")
+    return _apply(ticketing.purchase_tickets, spark, data_dir, target, requests_dir)
 
 
 def purchase_tickets_in_order(
-    spark: SparkSession, data_dir: str, target: str | None = None
+    spark: SparkSession, data_dir: str, target: str | None = None, requests_dir: str | None = None
 ) -> DataFrame:
     """Sell tickets as if the calls were made one at a time; returns each request's outcome."""
-    return _apply(ticketing.purchase_tickets_in_order, spark, data_dir, target).read("outcomes")
+    return _apply(ticketing.purchase_tickets_in_order, spark, data_dir, target, requests_dir)
 
 
-def upsert_legs(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+def upsert_legs(
+    spark: SparkSession, data_dir: str, target: str | None = None, requests_dir: str | None = None
+) -> DataFrame:
     """Update or insert legs, equally long in both directions; returns every leg afterwards."""
-    return _apply(network.upsert_legs, spark, data_dir, target).read("effects")
+    return _apply(network.upsert_legs, spark, data_dir, target, requests_dir, "effects")
 
 
-def start_routes(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+def start_routes(
+    spark: SparkSession, data_dir: str, target: str | None = None, requests_dir: str | None = None
+) -> DataFrame:
     """Create routes, each with its first leg; returns the outcome of each request."""
-    return _apply(network.start_routes, spark, data_dir, target).read("outcomes")
+    return _apply(network.start_routes, spark, data_dir, target, requests_dir)
 
 
-def extend_routes(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+def extend_routes(
+    spark: SparkSession, data_dir: str, target: str | None = None, requests_dir: str | None = None
+) -> DataFrame:
     """Append legs that join up to the ends of routes; returns the outcome of each request."""
-    return _apply(network.extend_routes, spark, data_dir, target).read("outcomes")
+    return _apply(network.extend_routes, spark, data_dir, target, requests_dir)
 
 
 def build_routes_in_order(
-    spark: SparkSession, data_dir: str, target: str | None = None
+    spark: SparkSession, data_dir: str, target: str | None = None, requests_dir: str | None = None
 ) -> DataFrame:
     """Start and extend routes in the order of the calls; returns the outcome of each request."""
-    return _apply(network.build_routes_in_order, spark, data_dir, target).read("outcomes")
+    return _apply(network.build_routes_in_order, spark, data_dir, target, requests_dir)
 
 
-def land_flights(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+def land_flights(
+    spark: SparkSession, data_dir: str, target: str | None = None, requests_dir: str | None = None
+) -> DataFrame:
     """Land airborne flights; returns the time, experience and miles that were added."""
-    return _apply(flying.land_flights, spark, data_dir, target).read("effects")
+    return _apply(flying.land_flights, spark, data_dir, target, requests_dir, "effects")
 
 
-def take_off_flights(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+def take_off_flights(
+    spark: SparkSession, data_dir: str, target: str | None = None, requests_dir: str | None = None
+) -> DataFrame:
     """Send flights onto their next leg or delay them for pilots; returns each outcome."""
-    return _apply(flying.take_off_flights, spark, data_dir, target).read("outcomes")
+    return _apply(flying.take_off_flights, spark, data_dir, target, requests_dir)
 
 
-def board_passengers(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+def board_passengers(
+    spark: SparkSession, data_dir: str, target: str | None = None, requests_dir: str | None = None
+) -> DataFrame:
     """Move waiting ticket holders aboard their flights; returns the people moved."""
-    return _apply(movements.board_passengers, spark, data_dir, target).read("effects")
+    return _apply(movements.board_passengers, spark, data_dir, target, requests_dir, "effects")
 
 
 def disembark_passengers(
-    spark: SparkSession, data_dir: str, target: str | None = None
+    spark: SparkSession, data_dir: str, target: str | None = None, requests_dir: str | None = None
 ) -> DataFrame:
     """Move people off their flights at their destination; returns the people moved."""
-    return _apply(movements.disembark_passengers, spark, data_dir, target).read("effects")
+    return _apply(movements.disembark_passengers, spark, data_dir, target, requests_dir, "effects")
 
 
-def assign_pilots(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+def assign_pilots(
+    spark: SparkSession, data_dir: str, target: str | None = None, requests_dir: str | None = None
+) -> DataFrame:
     """Add free, licensed pilots to the crews of grounded flights; returns each outcome."""
-    return _apply(movements.assign_pilots, spark, data_dir, target).read("outcomes")
+    return _apply(movements.assign_pilots, spark, data_dir, target, requests_dir)
 
 
-def recycle_crews(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+def recycle_crews(
+    spark: SparkSession, data_dir: str, target: str | None = None, requests_dir: str | None = None
+) -> DataFrame:
     """Release the crews of ended, emptied flights; returns the pilots released."""
-    return _apply(movements.recycle_crews, spark, data_dir, target).read("effects")
+    return _apply(movements.recycle_crews, spark, data_dir, target, requests_dir, "effects")
 
 
-def retire_flights(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+def retire_flights(
+    spark: SparkSession, data_dir: str, target: str | None = None, requests_dir: str | None = None
+) -> DataFrame:
     """Delete flights at either end of their routes, with their tickets; returns each outcome."""
-    return _apply(removals.retire_flights, spark, data_dir, target).read("outcomes")
+    return _apply(removals.retire_flights, spark, data_dir, target, requests_dir)
 
 
 def remove_passenger_roles(
-    spark: SparkSession, data_dir: str, target: str | None = None
+    spark: SparkSession, data_dir: str, target: str | None = None, requests_dir: str | None = None
 ) -> DataFrame:
     """Remove the passenger role, and people left without a role; returns each outcome."""
-    return _apply(removals.remove_passenger_roles, spark, data_dir, target).read("outcomes")
+    return _apply(removals.remove_passenger_roles, spark, data_dir, target, requests_dir)
 
 
-def remove_pilot_roles(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+def remove_pilot_roles(
+    spark: SparkSession, data_dir: str, target: str | None = None, requests_dir: str | None = None
+) -> DataFrame:
     """Remove the pilot role, and people left without a role; returns each outcome."""
-    return _apply(removals.remove_pilot_roles, spark, data_dir, target).read("outcomes")
+    return _apply(removals.remove_pilot_roles, spark, data_dir, target, requests_dir)
 
 
 def cascade_delete_airplanes(
-    spark: SparkSession, data_dir: str, target: str | None = None
+    spark: SparkSession, data_dir: str, target: str | None = None, requests_dir: str | None = None
 ) -> DataFrame:
     """Delete uncrewed airplanes with their flights and tickets; returns each outcome."""
-    return _apply(cascades.cascade_delete_airplanes, spark, data_dir, target).read("outcomes")
+    return _apply(cascades.cascade_delete_airplanes, spark, data_dir, target, requests_dir)
 
 
-def cascade_rekey(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+def cascade_rekey(
+    spark: SparkSession, data_dir: str, target: str | None = None, requests_dir: str | None = None
+) -> DataFrame:
     """Rename flights, airplanes and airports wherever they are named; returns each outcome."""
-    return _apply(cascades.cascade_rekey, spark, data_dir, target).read("outcomes")
+    return _apply(cascades.cascade_rekey, spark, data_dir, target, requests_dir)
 
 
 def apply_flight_actions(
-    spark: SparkSession, data_dir: str, target: str | None = None
+    spark: SparkSession, data_dir: str, target: str | None = None, requests_dir: str | None = None
 ) -> DataFrame:
     """Land, depart or finish the requested flights; returns the rows that end up different."""
-    return _apply(actions.apply_flight_actions, spark, data_dir, target).read("effects")
+    return _apply(actions.apply_flight_actions, spark, data_dir, target, requests_dir, "effects")
 
 
 def apply_request_batch(
     spark: SparkSession, data_dir: str, target: str | None = None, requests_dir: str | None = None
 ) -> DataFrame:
-    """Apply a mixed log kind by kind and write all nine tables; returns each request's outcome.
-
-    The log is the `requests` table of `requests_dir`, by default the data folder.
-    """
+    """Apply a mixed log kind by kind and write all nine tables; returns each request's outcome."""
     operator = _writing_all_tables(batches.apply_request_batch)
-    return _apply(operator, spark, data_dir, target, requests_dir).read("outcomes")
+    return _apply(operator, spark, data_dir, target, requests_dir)
 
 
 def replay_requests_in_order(
     spark: SparkSession, data_dir: str, target: str | None = None, requests_dir: str | None = None
 ) -> DataFrame:
-    """Rebuild all nine tables as if every call were made one at a time; returns each outcome.
+    """Rebuild all nine tables as if every call were made one at a time; returns each outcome."""
+    return _apply(replay_requests, spark, data_dir, target, requests_dir)
+
 
-    The log is the `requests` table of `requests_dir`, by default the data folder.
+def rekey_routes_and_tickets(
+    spark: SparkSession, data_dir: str, renames: str | DataFrame, target: str | None = None
+) -> DataFrame:
+    """Rename routes and tickets; returns the outcome of each rename.
+
+    `renames` is a table of `entity`, `old_id` and `new_id`, or the path of one in Parquet.
     """
-    return _apply(replay_requests, spark, data_dir, target, requests_dir).read("outcomes")
+    table = spark.read.parquet(renames) if isinstance(renames, str) else renames
+    operator = partial(cascades.rekey_routes_and_tickets, renames=table)
+    return _publish(operator, spark, data_dir, target).read("outcomes")
+
+
+def advance_due_flights(
+    spark: SparkSession, data_dir: str, target: str | None = None, k: int | None = None
+) -> DataFrame:
+    """Take the due action of all flights, or of the `k` most urgent; returns the changed rows."""
+    operator = partial(actions.advance_due_flights, k=k)
+    return _publish(operator, spark, data_dir, target).read("effects")
 
 
-def advance_due_flights(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
-    """Land, depart or finish every flight as it is due; returns the rows that end up different."""
-    return _publish(actions.advance_due_flights, spark, data_dir, target).read("effects")
+def simulate_day(
+    spark: SparkSession, data_dir: str, target: str | None = None, until: int = DAY
+) -> DataFrame:
+    """Take every landing, departure and finish before second `until`; returns the changed rows."""
+    operator = partial(day.advance_until, until=until)
+    return _publish(operator, spark, data_dir, target).read("effects")
 
 
 def fly_one_leg(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
@@ -191,13 +245,24 @@ def fly_one_leg(spark: SparkSession, data_dir: str, target: str | None = None) -
     return _publish(actions.fly_one_leg, spark, data_dir, target).read("effects")
 
 
-def delay_departures(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
-    """Delay the main hub's morning departures by half an hour; returns every flight's time."""
+def delay_departures(
+    spark: SparkSession,
+    data_dir: str,
+    target: str | None = None,
+    airport_id: str | None = None,
+    earliest: int = flying.MORNING[0],
+    latest: int = flying.MORNING[1],
+    delay: int = flying.GROUND_DELAY,
+) -> DataFrame:
+    """Delay an airport's departures in a span of seconds; returns every flight's time.
+
+    By default the main hub's morning departures wait half an hour.
+    """
 
-    def delay_at_hub(db: Database) -> Change:
-        return flying.delay_departures(db, main_hub(db))
+    def hold(db: Database) -> Change:
+        return flying.delay_departures(db, airport_id or main_hub(db), earliest, latest, delay)
 
-    return _publish(delay_at_hub, spark, data_dir, target).read("effects")
+    return _publish(hold, spark, data_dir, target).read("effects")
 
 
 def purge_free_tickets(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
@@ -210,23 +275,30 @@ def _apply(
     spark: SparkSession,
     data_dir: str,
     target: str | None,
-    requests_dir: str | None = None,
-) -> Version:
-    requests = read_table(spark, requests_dir or data_dir, "requests")
-    return _publish(lambda db: operator(db, requests), spark, data_dir, target)
+    requests_dir: str | None,
+    result: str = "outcomes",
+) -> DataFrame:
+    change_of = partial(operator, requests=read_table(spark, requests_dir or data_dir, "requests"))
+    return _publish(change_of, spark, data_dir, target, requests_dir).read(result)
 
 
 def _publish(
-    change_of: Callable[[Database], Change], spark: SparkSession, data_dir: str, target: str | None
+    change_of: Callable[[Database], Change],
+    spark: SparkSession,
+    data_dir: str,
+    target: str | None,
+    requests_dir: str | None = None,
 ) -> Version:
     store = target_store(spark, data_dir, target)
     inputs = table_paths(spark, data_dir)
+    if requests_dir:
+        inputs["requests"] = table_paths(spark, requests_dir)["requests"]
     with scratch_space(spark):
         change = change_of(Database.at(spark, inputs))
         reports = {"outcomes": change.outcomes, "effects": change.effects}
         return store.publish(
             change.tables | {name: rows for name, rows in reports.items() if rows is not None},
-            link={name: inputs[name] for name in STORED_TABLES},
+            link={name: inputs[name] for name in [*STORED_TABLES, "requests"]},
         )
 
 

@@ -1,8 +1,11 @@
 """Jobs that move whole databases: loading dumps, capturing states and restoring baselines."""
 
+from collections.abc import Sequence
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
-from skyledger.jobs.targets import row_counts, target_store
+from skyledger.jobs.targets import published, row_counts, target_store
 from skyledger.operators.audits import differing_rows
 from skyledger.operators.snapshots import capture
 from skyledger.operators.snapshots.cells import baseline
@@ -24,30 +27,43 @@ def load_database(spark: SparkSession, data_dir: str, target: str | None = None)
 
 
 def restore_from_dump(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
-    """Load the baseline dump as the nine tables that other jobs read; returns their sizes."""
+    """Load the baseline dump as the nine tables that other jobs read; returns their sizes.
+
+    Every row is restored or listed in the `quarantine`. Sound rows for which the nine tables have
+    no place, such as a route without legs, are there as `unstorable`.
+    """
     store = target_store(spark, data_dir, target)
     with scratch_space(spark):
         load = load_dump(baseline(read_table(spark, data_dir, "snapshot_rows")))
+        unstorable = capture.unstorable_rows(load.tables).selectExpr(
+            "*", "'unstorable' AS outcome", "1L AS copies"
+        )
         tables = capture.stored_tables(load.tables)
-        version = store.publish({**tables, "quarantine": load.quarantine})
+        version = store.publish({**tables, "quarantine": load.quarantine.unionByName(unstorable)})
     return row_counts({name: version.read(name) for name in STORED_TABLES})
 
 
-def export_dump(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
-    """Publish and return the database as a baseline text dump, to audit, load or compare with."""
-    store = target_store(spark, data_dir, target)
-    dump = capture.dump_database(Database.open(spark, data_dir))
-    rows = dump.selectExpr("0L AS step_id", "dataset", "'expected' AS side", "cells")
-    return store.publish({"snapshot_rows": rows}).read("snapshot_rows")
+def export_dump(
+    spark: SparkSession,
+    data_dir: str,
+    target: str | None = None,
+    step: int = 0,
+    side: str = "expected",
+    datasets: Sequence[int] = capture.TABLE_DATASETS,
+) -> DataFrame:
+    """Publish and return the database as a text dump, to audit, load or compare with.
+
+    By default it is a baseline of the 14 tables. Datasets 30 to 35 are the six reports.
+    """
+    dump = partial(capture.snapshot, step=step, side=side, datasets=datasets)
+    return published(spark, data_dir, target, "snapshot_rows", dump)
 
 
 def capture_fingerprints(
     spark: SparkSession, data_dir: str, target: str | None = None
 ) -> DataFrame:
     """Publish and return every row of the database as a fingerprint, to compare with a copy."""
-    store = target_store(spark, data_dir, target)
-    fingerprints = capture.capture_fingerprints(Database.open(spark, data_dir))
-    return store.publish({"capture": fingerprints}).read("capture")
+    return published(spark, data_dir, target, "capture", capture.capture_fingerprints)
 
 
 def reset_to_baseline(spark: SparkSession, data_dir: str, target: str) -> DataFrame:

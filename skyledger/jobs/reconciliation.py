@@ -1,11 +1,18 @@
 """Jobs that compare the actual side of snapshots with the expected side."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from skyledger.jobs.targets import target_store
-from skyledger.operators.snapshots import differences, scoring
-from skyledger.plans.staging import scratch_space
-from skyledger.sources.database import read_table
+from skyledger.operators.routes import pin_route_stops
+from skyledger.operators.snapshots import capture, differences, scoring
+from skyledger.plans.joins import stack
+from skyledger.plans.parallel import in_parallel
+from skyledger.plans.staging import scratch_space, stage
+from skyledger.sources.database import Database, read_table
+from skyledger.sources.literals import literal_table
 
 
 def reconcile_snapshots(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
@@ -16,6 +23,39 @@ def reconcile_snapshots(spark: SparkSession, data_dir: str, target: str | None =
         return store.publish(results).read("score_summary")
 
 
+def compare_databases(
+    spark: SparkSession,
+    expected_dir: str,
+    actual_dir: str,
+    target: str | None = None,
+    step: int = 0,
+) -> DataFrame:
+    """Compare the 14 tables and six reports of two databases; returns the rows that only one has.
+
+    Both sides are published as the `snapshot_rows` of `step`, so the other jobs of this module can
+    run on the target. It also gets the `count_differences` and `content_differences`.
+    """
+    store = target_store(spark, [expected_dir, actual_dir], target)
+    names = literal_table(spark, capture.DATASET_NAMES.items(), "dataset int, table_name string")
+
+    def captured(side: str, data_dir: str) -> DataFrame:
+        db = pin_route_stops(Database.open(spark, data_dir))
+        return stage(capture.snapshot(db, step, side, capture.DATASET_NAMES))
+
+    with scratch_space(spark):
+        sides = {"expected": expected_dir, "actual": actual_dir}
+        snapshots = stack(in_parallel(spark, [partial(captured, *side) for side in sides.items()]))
+        contents = differences.content_differences(differences.tally(snapshots))
+        tables = {
+            "snapshot_rows": snapshots,
+            "count_differences": differences.count_differences(differences.row_counts(snapshots)),
+            "content_differences": contents.join(F.broadcast(names), "dataset").select(
+                "dataset", "table_name", "fingerprint", "category"
+            ),
+        }
+        return store.publish(tables).read("content_differences")
+
+
 def count_differences(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Publish and return the captures whose two sides differ in their number of rows."""
     found = differences.count_differences(differences.row_counts(_snapshots(spark, data_dir)))

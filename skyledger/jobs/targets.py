@@ -1,27 +1,43 @@
 """Choosing the folder that a job publishes to, and counting what it holds."""
 
 import logging
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
+from skyledger.functions.columns import Names, as_names
 from skyledger.plans.joins import stack
-from skyledger.plans.staging import new_folder
+from skyledger.plans.staging import new_folder, scratch_space
+from skyledger.sources.database import Database
 from skyledger.sources.folders import Folder
 from skyledger.sources.store import Store
 
 log = logging.getLogger(__name__)
 
 
-def target_store(spark: SparkSession, data_dir: str, target: str | None) -> Store:
-    """The store at `target`, or in a new shared folder. It must lie outside the data folder."""
+def target_store(spark: SparkSession, data_dirs: Names, target: str | None) -> Store:
+    """The store at `target`, or in a new shared folder. It must lie outside the data folders."""
     store = Store(spark, target or new_folder(spark, "output"))
-    if Folder(spark, data_dir).contains(Folder(spark, store.location)):
-        raise ValueError(f"the target {store.location} would write into the input {data_dir}")
+    for data_dir in as_names(data_dirs):
+        if Folder(spark, data_dir).contains(Folder(spark, store.location)):
+            raise ValueError(f"the target {store.location} would write into the input {data_dir}")
     log.info("publishing to %s", store.location)
     return store
 
 
+def published(
+    spark: SparkSession,
+    data_dir: str,
+    target: str | None,
+    name: str,
+    operator: Callable[[Database], DataFrame],
+) -> DataFrame:
+    """Publish an operator's result as table `name` and read it back. Nothing else is left."""
+    store = target_store(spark, data_dir, target)
+    with scratch_space(spark):
+        return store.publish({name: operator(Database.open(spark, data_dir))}).read(name)
+
+
 def row_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
     """The `table_name` and `row_count` of each table, empty ones included."""
     return stack(

@@ -27,6 +27,8 @@ from skyledger.sources.database import Database
 
 ONE_PER_FLIGHT = {"an earlier request is for this flight": ["flight_id"]}
 TAKEOFF_PLAN = ("delayed", "takes_off", "new_progress", "new_time")
+MORNING = (7 * HOUR, 12 * HOUR)
+GROUND_DELAY = 30 * MINUTE
 
 
 def flight_calls(
@@ -146,9 +148,9 @@ def send_off(db: Database, plans: DataFrame) -> DataFrame:
 def delay_departures(
     db: Database,
     airport_id: str | None,
-    earliest: int = 7 * HOUR,
-    latest: int = 12 * HOUR,
-    delay: int = 30 * MINUTE,
+    earliest: int = MORNING[0],
+    latest: int = MORNING[1],
+    delay: int = GROUND_DELAY,
 ) -> Change:
     """Hold back the flights waiting at an airport that are due from `earliest` to `latest`.
 

@@ -22,14 +22,19 @@ from skyledger.plans.joins import lookup, stack
 from skyledger.plans.ordering import numbered
 from skyledger.sources.database import Database
 
+EXPRESS_AND_SHUTTLE = (r"%\_express\_%", r"%\_shuttle\_%")
+DAYTIME = (6 * HOUR, 18 * HOUR)
+CREWED_TYPES = tuple(MINIMUM_CREW)
+FAST = 400
+
 
 def search_flights(
     db: Database,
-    route_patterns: Sequence[str] = (r"%\_express\_%", r"%\_shuttle\_%"),
-    earliest: int = 6 * HOUR,
-    latest: int = 18 * HOUR,
-    plane_types: Sequence[str] = ("jet", "prop"),
-    min_speed: int = 400,
+    route_patterns: Sequence[str] = EXPRESS_AND_SHUTTLE,
+    earliest: int = DAYTIME[0],
+    latest: int = DAYTIME[1],
+    plane_types: Sequence[str] = CREWED_TYPES,
+    min_speed: int = FAST,
 ) -> DataFrame:
     """Flights by route name, time and airplane type; patterns are for LIKE and ignore case.
 

@@ -1,15 +1,20 @@
 """Converting between the nine stored tables and the 14 normalized tables of a dump."""
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.functions.clock import clock_text
 from skyledger.functions.fingerprint import fingerprint
-from skyledger.plans.joins import stack
+from skyledger.operators.reports import REPORTS
+from skyledger.plans.joins import lookup, stack
 from skyledger.sources.database import Database
-from skyledger.sources.layouts import LAYOUTS, Cell
+from skyledger.sources.layouts import LAYOUTS, LAYOUTS_BY_NAME, Cell
+
+# The dataset codes of a dump: the 14 tables, then the six reports from 30 on.
+TABLE_DATASETS = tuple(layout.dataset for layout in LAYOUTS)
+DATASET_NAMES = {layout.dataset: layout.name for layout in LAYOUTS} | dict(enumerate(REPORTS, 30))
 
 # Normalized tables that are stored just as they are.
 _SAME_SHAPE = {
@@ -41,7 +46,12 @@ def normalized_tables(db: Database) -> dict[str, DataFrame]:
 
 
 def stored_tables(normalized: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
-    """The reverse of `normalized_tables`. Licences and seats come back sorted."""
+    """The reverse of `normalized_tables`, for tables whose references hold ignoring case.
+
+    Stored ids match exactly, so each reference takes its parent's spelling. Licences and seats come
+    back sorted. See `unstorable_rows` for what is left out.
+    """
+    normalized = _in_parents_spelling(normalized)
 
     def with_list(parent: str, child: str, name: str) -> DataFrame:
         key, element = normalized[child].columns
@@ -60,15 +70,41 @@ def stored_tables(normalized: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
     }
 
 
-def dump_database(db: Database) -> DataFrame:
-    """Every row of the database as a `dataset` code and text `cells`. Nothing is validated."""
+def unstorable_rows(normalized: Mapping[str, DataFrame]) -> DataFrame:
+    """The `table_name` and `cells` of the rows for which the stored tables have no place: locations
+    that nothing uses, and routes without a leg. The flights of such a route keep its id.
+    """
+    users = {"location": ("airport", "airplane", "person"), "route": ("route_path",)}
+    unused = []
+    for name, children in users.items():
+        (key,) = LAYOUTS_BY_NAME[name].key
+        used = stack(normalized[child].select(F.lower(key).alias("used")) for child in children)
+        rows = normalized[name].join(used.distinct(), F.lower(key) == F.col("used"), "left_anti")
+        unused.append(rows.selectExpr(f"'{name}' AS table_name", f"array({key}) AS cells"))
+    return stack(unused)
+
+
+def dump_database(db: Database, datasets: Iterable[int] = TABLE_DATASETS) -> DataFrame:
+    """Every row of some datasets as a `dataset` code and text `cells`. Nothing is validated."""
     tables = normalized_tables(db)
-    return stack(
-        tables[layout.name].select(
-            F.lit(layout.dataset).alias("dataset"),
-            F.array(*map(_as_text, layout.cells)).alias("cells"),
-        )
-        for layout in LAYOUTS
+
+    def dump(dataset: int) -> DataFrame:
+        name = DATASET_NAMES[dataset]
+        rows = REPORTS[name](db) if name in REPORTS else tables[name]
+        cells = map(Cell, rows.columns) if name in REPORTS else LAYOUTS_BY_NAME[name].cells
+        return rows.select(F.lit(dataset), F.array(*map(_as_text, cells))).toDF("dataset", "cells")
+
+    return stack(map(dump, datasets))
+
+
+def snapshot(
+    db: Database, step: int, side: str, datasets: Iterable[int] = TABLE_DATASETS
+) -> DataFrame:
+    """`dump_database` in the form of `snapshot_rows`."""
+    if side not in ("expected", "actual"):
+        raise ValueError("the side of a snapshot is expected or actual")
+    return dump_database(db, datasets).select(
+        F.lit(step).cast("bigint").alias("step_id"), "dataset", F.lit(side).alias("side"), "cells"
     )
 
 
@@ -77,6 +113,24 @@ def capture_fingerprints(db: Database) -> DataFrame:
     return dump_database(db).select("dataset", fingerprint("cells").alias("fingerprint"))
 
 
+def _in_parents_spelling(normalized: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
+    """Layouts list parents first, so a key that is itself a reference is settled before its use."""
+    tables = dict(normalized)
+    for layout in LAYOUTS:
+        for columns, parent in layout.parents.items():
+            key = LAYOUTS_BY_NAME[parent].key
+            spellings = tables[parent].select(_folded(key), F.array(*key).alias("spelling"))
+            rows = lookup(tables[layout.name].select("*", _folded(columns)), spellings, "folded")
+            tables[layout.name] = rows.withColumns(
+                {name: F.coalesce(F.get("spelling", at), name) for at, name in enumerate(columns)}
+            ).select(*layout.columns)
+    return tables
+
+
+def _folded(columns: Iterable[str]) -> Column:
+    return F.array(*map(F.lower, columns)).alias("folded")
+
+
 def _as_text(cell: Cell) -> Column:
     if cell.kind == "time":
         return clock_text(cell.name)

@@ -107,15 +107,17 @@ def dataset_status(verdicts: DataFrame) -> DataFrame:
     return statuses.join(affected, "rank", "left").drop("rank")
 
 
-def snapshot_changes(snapshots: DataFrame) -> DataFrame:
+def snapshot_changes(snapshots: DataFrame, captures: DataFrame | None = None) -> DataFrame:
     """The distinct rows that each actual capture has `added` to or `removed` from the baseline.
 
     The baseline of a dataset is repeated for each of its captures. That is no more work than the
-    input and the result together, as every such row is either found again or reported.
+    input and the result together, as every such row is either found again or reported. Naming
+    the `captures` lets one without any rows count as well.
     """
     actual = fingerprinted(snapshots.where("side = 'actual'"))
     original = fingerprinted(baseline(snapshots)).drop("step_id").distinct()
-    repeated = lookup(original, actual.select(*CAPTURE).distinct(), "dataset", "inner")
+    captures = actual.select(*CAPTURE).distinct() if captures is None else captures
+    repeated = lookup(original, captures, "dataset", "inner")
     tallied = _count_sides(actual.unionByName(repeated), [*CAPTURE, "fingerprint"])
     return content_differences(tallied).replace(
         {"missing": "removed", "extra": "added"}, subset=["category"]

@@ -1,6 +1,7 @@
 """The change operators in plain Python, row by row, to compare the Spark versions with."""
 
 from fractions import Fraction
+from heapq import heappop, heappush
 from math import floor
 from operator import attrgetter
 from re import fullmatch
@@ -519,6 +520,25 @@ class Model:
                 step([c for c in winners if fold(c.action) == action])
         return winners
 
+    def take_events_before(self, until):
+        """Give the most urgent flight its due action, again and again."""
+        queue = []
+
+        def enqueue(flight):
+            at = self.locate(flight)
+            if at and flight.next_time is not None and flight.next_time < until:
+                heappush(queue, (flight.next_time, at.grounded, *text_order(flight.flight_id)))
+
+        for flight in self.flights:
+            enqueue(flight)
+        while queue:
+            call = {"request_seq": 0, "flight_id": heappop(queue)[-1]}
+            before = dict(vars(self.flights.exact(call["flight_id"])))
+            self.flight_action([Row(**call, action=each) for each in ("land", "depart", "finish")])
+            flight = self.flights.exact(call["flight_id"])
+            if flight and vars(flight) != before:
+                enqueue(flight)
+
     def delete_airplane(self, calls):
         deleted = []
         for c in calls:

@@ -59,6 +59,14 @@ def tuples_of(result: DataFrame, *columns: str) -> list[tuple]:
     return sorted(rows, key=lambda row: [(value is not None, value) for value in row])
 
 
+def unpadded(result: DataFrame) -> list[tuple]:
+    """`tuples_of`, with fingerprints shown without their empty last cells."""
+    return [
+        tuple(value.rstrip("#") if isinstance(value, str) else value for value in row)
+        for row in tuples_of(result)
+    ]
+
+
 def run_sql(data_dir: str, statement: str) -> pa.Table:
     """Run DuckDB SQL over the tables of a data folder."""
     with duckdb.connect() as connection:

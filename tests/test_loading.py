@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from skyledger import Database, Store
 from skyledger.jobs import audits, loading
 from skyledger.operators.audits import differing_rows
+from skyledger.operators.snapshots.capture import normalized_tables
 from skyledger.operators.snapshots.loading import OUTCOMES
 from skyledger.sources.layouts import LAYOUTS
 from skyledger.sources.literals import literal_table
@@ -115,6 +116,50 @@ def test_a_dumped_database_is_restored_unchanged(spark, tmp_path, target):
     assert audits.dangling_keys(spark, target).isEmpty()
 
 
+def test_references_in_another_case_find_their_parents(spark, tmp_path, target):
+    dump = {
+        11: [["hall"], ["attic"]],
+        13: [["ASH", None, "Ashby", "NX", "HALL"]],
+        14: [["p1", "Ida", None, "Hall"]],
+        15: [["P1", "x1", "3"]],
+        16: [["P1", "jet"]],
+        17: [["P1", "500"]],
+        19: [["legless"]],
+        21: [["f1", "LEGLESS"]],
+        22: [["t1", "5", "F1", "P1", "ash"]],
+        23: [["T1", "1a"]],
+    }
+    rows = [(0, dataset, "expected", cells) for dataset, table in dump.items() for cells in table]
+    folder = write_folder(tmp_path / "dump", {"snapshot_rows": rows})
+    loading.restore_from_dump(spark, folder, target)
+    db = Database.open(spark, target)
+    assert tuples_of(db.persons) == [("p1", "Ida", None, "hall", True, 500)]
+    assert tuples_of(db.pilots) == [("p1", "x1", 3, None, None, ["jet"])]
+    assert tuples_of(db.tickets) == [("t1", 5, "f1", "p1", "ASH", ["1a"])]
+    assert tuples_of(db.flights, "flight_id", "route_id") == [("f1", "legless")]
+    assert tuples_of(Store(spark, target).current().read("quarantine")) == [
+        ("location", ["attic"], "unstorable", 1),
+        ("route", ["legless"], "unstorable", 1),
+    ]
+
+
+def test_every_loaded_row_is_restored_or_reported(spark, messy_dir, target):
+    def folded(values):
+        return tuple(value.lower() if isinstance(value, str) else value for value in values)
+
+    loading.restore_from_dump(spark, messy_dir, target)
+    restored = normalized_tables(Database.open(spark, target))
+    quarantine = published_rows(Store(spark, target).current(), "quarantine")
+    reported = [row for row in quarantine if row["outcome"] == "unstorable"]
+    rows = read_rows(messy_dir, "snapshot_rows")
+    dump, loaded_keys = [r for r in rows if (r["side"], r["step_id"]) == ("expected", 0)], {}
+    for layout in LAYOUTS:
+        loaded, _ = load_by_hand(dump, layout, loaded_keys)
+        found = tuples_of(restored[layout.name], *layout.columns)
+        found += [row["cells"] for row in reported if row["table_name"] == layout.name]
+        assert set(map(folded, found)) == {folded(row.values()) for row in loaded}, layout.name
+
+
 def test_reset_restores_rows_and_schemas_and_can_be_repeated(spark, sample_dir, target):
     db, store = Database.open(spark, sample_dir), Store(spark, target)
     damaged = db.replace(

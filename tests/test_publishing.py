@@ -12,6 +12,7 @@ from skyledger.jobs.sql import equivalent_sql
 from skyledger.operators.reports import REPORTS, drop_views
 from skyledger.plans.staging import discard, scratch_space, shared_folder, stage
 from skyledger.sources.folders import Folder
+from tests.support.airline import TABLES
 from tests.support.tables import (
     assert_same_rows,
     published_rows,
@@ -19,6 +20,7 @@ from tests.support.tables import (
     run_sql,
     text_order,
     tuples_of,
+    write_folder,
 )
 
 
@@ -136,6 +138,26 @@ def test_command_line_shows_or_saves_a_result(spark, messy_dir, tmp_path, target
     assert_same_rows(rows_of(spark.read.parquet(saved)), effects)
 
 
+def test_command_line_passes_numbers_and_lists(spark, tmp_path):
+    def result(job, *options):
+        main([job, "--data-dir", folder, "--save", str(tmp_path / job), *options])
+        return tuples_of(spark.read.parquet(str(tmp_path / job)), "flight_id")
+
+    folder = write_folder(tmp_path / "airline", TABLES)
+    assert result("next_flight_actions", "--k", "1") == [("K_1",)]
+    search = ("--route-patterns", "LO%", "north", "--min-speed", "300", "--latest", "90000")
+    assert result("search_flights", *search) == [("K_2",), ("K_3",)]
+
+
+def test_a_job_with_a_target_leaves_no_staged_table_behind(spark, messy_dir, target):
+    def staged():
+        return set(Path(shared_folder(spark).removeprefix("file:")).glob("skyledger-*"))
+
+    before = staged()
+    analytics.linked_flight_groups(spark, messy_dir, target)
+    assert staged() == before
+
+
 def test_command_line_help_describes_every_job(capsys):
     with pytest.raises(SystemExit):
         main(["--help"])

@@ -1,13 +1,16 @@
 """A day at a tiny made-up airline, with every expected value worked out by hand."""
 
+from functools import partial
+
 import pytest
 
-from skyledger import Database
-from skyledger.jobs import changes
+from skyledger import Database, Store
+from skyledger.jobs import changes, reconciliation, scenarios
 from skyledger.operators import reports, schedule
 from skyledger.operators.changes import (
     actions,
     cascades,
+    day,
     flying,
     movements,
     network,
@@ -16,8 +19,9 @@ from skyledger.operators.changes import (
     ticketing,
 )
 from skyledger.plans.staging import stage
+from skyledger.sources.literals import literal_table
 from tests.support.airline import HOUR, TABLES
-from tests.support.tables import arrow_table, tuples_of, write_folder
+from tests.support.tables import arrow_table, tuples_of, unpadded, write_folder
 
 
 @pytest.fixture(scope="module")
@@ -202,6 +206,42 @@ def test_a_refused_purchase_blocks_later_ones_only_in_bulk(db):
     assert statuses == ["rejected", "applied", "rejected", "applied"]
 
 
+def test_a_long_chain_of_purchases_is_settled_in_several_stretches(db):
+    trip = {"flight_id": "K_2", "person_id": "p31", "airport_id": "ASH"}
+    chain = [trip | {"ticket_id": str((n + 1) // 2), "seat_number": str(n // 2)} for n in range(90)]
+    operator = partial(ticketing.purchase_tickets_in_order, stretch=32)
+    _, statuses = call(operator, db, "purchase_ticket_and_seat", *chain)
+    assert statuses == ["applied", "rejected"] * 45
+
+
+def test_a_renamed_route_reaches_its_flights_unless_it_has_legs(spark, tmp_path, target):
+    flights = [*TABLES["flights"], ("K_5", "charter"), ("K_6", "charter"), ("K_7", "ferry")]
+    expected = [
+        ("airport", "ASH", "ASX", "rejected", None),
+        ("route", "charter", "Special", "applied", 2),
+        ("route", "ferry", "LOOP", "rejected", None),
+        ("route", "ferry", "SPECIAL", "rejected", None),
+        ("route", "south", "north", "rejected", None),
+        ("ticket", "T1", "t8", "rejected", None),
+        ("ticket", "t1", None, "rejected", None),
+        ("ticket", "t1", "T2", "rejected", None),
+        ("ticket", "t1", "x" * 51, "rejected", None),
+        ("ticket", "t2", "special", "applied", 2),
+        ("ticket", "t3", "a", "applied", 0),
+        ("ticket", "t3", "b", "rejected", None),
+    ]
+    wishes = [row[:3] for row in expected] * 2
+    renames = literal_table(spark, wishes, "entity string, old_id string, new_id string")
+    folder = write_folder(tmp_path / "airline", TABLES | {"flights": flights})
+    result = changes.rekey_routes_and_tickets(spark, folder, renames, target)
+    assert tuples_of(result.drop("reason")) == expected
+    db = Database.open(spark, target)
+    routes = [route for _, route in tuples_of(db.flights, "flight_id", "route_id")]
+    assert routes == ["south", "loop", "loop", "loop", "Special", "Special", "ferry"]
+    seats = dict(tuples_of(db.tickets, "ticket_id", "seats"))
+    assert seats == {"t1": ["1A"], "special": ["1B", "1C"], "a": []}
+
+
 def test_renames_reach_tickets_but_cannot_swap_ids(db):
     renames = [("K_2", "K_3"), ("K_3", "K_2"), ("K_1", "K_9")]
     calls = [{"flight_id": old, "new_id": new} for old, new in renames]
@@ -219,6 +259,102 @@ def test_the_target_of_one_job_is_the_data_folder_of_the_next(spark, folder, tmp
     assert row(Database.open(spark, second).persons, "p29", "location_id") == ("hall_c",)
 
 
+def log(tmp_path, *calls):
+    """A folder whose requests are these operations with their arguments, in this order."""
+    rows = [dict(given, request_seq=n, operation=name) for n, (name, given) in enumerate(calls)]
+    return write_folder(tmp_path / "log", {"requests": rows})
+
+
+def test_four_jobs_run_from_target_to_target(spark, folder, tmp_path, target):
+    backwards = ("passengers_disembark", "flight_landing", "flight_takeoff", "passengers_board")
+    requests = log(tmp_path, *[(operation, {"flight_id": "k_1"}) for operation in backwards])
+    result = scenarios.run_change_scenario(spark, folder, target, requests)
+    assert unpadded(result) == [
+        (600, 14, "p29#noa##cabin_1", "added"),
+        (600, 14, "p29#noa##hall_a", "removed"),
+        (600, 14, "p8#max##cabin_1", "added"),
+        (600, 14, "p8#max##hall_a", "removed"),
+        (600, 21, "k_1#south#kite#k1#0#on_ground#08:00:00", "removed"),
+        (600, 21, "k_1#south#kite#k1#1#in_flight#12:00:00", "added"),
+        (601, 14, "p29#noa##cabin_1", "added"),
+        (601, 14, "p29#noa##hall_a", "removed"),
+        (601, 14, "p8#max##hall_a", "removed"),
+        (601, 14, "p8#max##hall_b", "added"),
+        (601, 15, "p1#x1#10#kite#k1", "removed"),
+        (601, 15, "p1#x1#11#kite#k1", "added"),
+        (601, 17, "p29#0", "removed"),
+        (601, 17, "p29#800", "added"),
+        (601, 17, "p8#100", "removed"),
+        (601, 17, "p8#900", "added"),
+        (601, 21, "k_1#south#kite#k1#0#on_ground#08:00:00", "removed"),
+        (601, 21, "k_1#south#kite#k1#1#on_ground#13:00:00", "added"),
+    ]
+    aloft = Store(spark, f"{target}/2-take_off_flights").current()
+    assert tuples_of(aloft.read("outcomes"), "request_seq", "status") == [(2, "applied")]
+    assert row(aloft.read("flights"), "K_1", "airplane_status") == ("in_flight",)
+    assert tuples_of(reconciliation.snapshot_changes(spark, target)) == tuples_of(result)
+
+
+def test_comparing_a_state_with_its_landing(spark, folder, tmp_path, target):
+    landed = str(tmp_path / "landed")
+    requests = log(tmp_path, ("flight_landing", {"flight_id": "K_2"}))
+    changes.land_flights(spark, folder, landed, requests)
+    result = reconciliation.compare_databases(spark, folder, landed, target, step=7)
+    assert unpadded(result) == [
+        (15, "pilot", "p3#x3#1#kite#k2", "missing"),
+        (15, "pilot", "p3#x3#2#kite#k2", "extra"),
+        (17, "passenger", "p31#40", "missing"),
+        (17, "passenger", "p31#840", "extra"),
+        (21, "flight", "k_2#loop#kite#k2#1#in_flight#23:30:00", "missing"),
+        (21, "flight", "k_2#loop#kite#k2#1#on_ground#24:30:00", "extra"),
+        (30, "flights_in_the_air", "ash#bra#1#k_2#23:30:00#23:30:00#cabin_2", "missing"),
+        (31, "flights_on_the_ground", "bra#1#k_2#24:30:00#24:30:00#cabin_2", "extra"),
+        (32, "people_in_the_air", "ash#bra#1#cabin_2#k_2#23:30:00#23:30:00#1#1#2#p3,p31", "missing"),
+    ]
+    assert tuples_of(Store(spark, target).current().read("count_differences")) == [
+        (7, 30, 1, None),
+        (7, 31, 1, 2),
+        (7, 32, 1, None),
+    ]
+
+
+def test_a_whole_day(db):
+    effects = day.advance_until(db).effects
+    assert tuples_of(effects.drop("progress", "airplane_status")) == [
+        ("flight", "K_1", "deleted", None, None, None, None, None),
+        ("flight", "K_2", "updated", 24 * HOUR + 1800, None, None, None, None),
+        ("flight", "K_3", "deleted", None, None, None, None, None),
+        ("person", "p1", "updated", None, "hall_c", None, None, None),
+        ("person", "p2", "updated", None, "hall_c", None, None, None),
+        ("person", "p29", "updated", None, "hall_c", 1400, None, None),
+        ("person", "p31", "updated", None, "cabin_2", 840, None, None),
+        ("person", "p4", "updated", None, "hall_a", 5, None, None),
+        ("person", "p8", "updated", None, "hall_b", 900, None, None),
+        ("pilot", "p1", "updated", None, None, None, 12, None),
+        ("pilot", "p2", "updated", None, None, None, None, None),
+        ("pilot", "p3", "updated", None, None, None, 2, "k2"),
+        ("pilot", "p4", "updated", None, None, None, 7, None),
+        *[("ticket", f"t{n}", "deleted", None, None, None, None, None) for n in (1, 2, 3)],
+    ]
+
+
+def test_a_replay_names_each_rule_and_takes_no_pass_per_grant(spark, folder, tmp_path, caplog):
+    hire = ("assign_pilot", {"flight_id": "K_3", "person_id": "p29"})
+    licences = [*[f"type{n}" for n in range(199)], "Prop"]
+    grants = [("grant_pilot_license", {"person_id": "P29", "license": each}) for each in licences]
+    requests = log(tmp_path, hire, *grants, grants[0], ("flight_landing", {"flight_id": "K_1"}))
+    with caplog.at_level("INFO", "skyledger.operators.replay"):
+        result = changes.replay_requests_in_order(spark, folder, str(tmp_path / "after"), requests)
+    assert sum("recomputing" in message for message in caplog.messages) <= 6
+    assert tuples_of(result.where("status <> 'applied'"), "request_seq", "reason") == [
+        (0, "the pilot lacks the licence"),
+        (201, "the pilot holds this licence"),
+        (202, "the flight is not airborne"),
+    ]
+    pilots = Database.open(spark, str(tmp_path / "after")).pilots
+    assert row(pilots, "p29", "licenses") == (["JET", *licences],)
+
+
 def test_a_state_can_be_made_of_dataframes(spark, db):
     partial = Database.of(spark, flights=db.flights)
     assert tuples_of(reports.route_summary(partial), "route", "num_legs", "num_flights") == [
