@@ -17,8 +17,8 @@ from tests.support.tables import read_rows, run_sql, tuples_of, write_folder
 
 
 @pytest.fixture(scope="module")
-def larger_dir():
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+def larger_dir(samples):
+    return os.path.join(samples, "sf0.1")
 
 
 @pytest.fixture(params=["larger_dir", "messy_dir", "empty_dir"])
