@@ -63,7 +63,7 @@ def measure_contamination(
     where it occurs word for word or, given `min_containment` such as 0.8, wherever it is contained.
 
     Adds `n_words`, the `hits` as word ranges, their `n_hit` words, the `item_ids` as sorted
-    strings, and `contaminated`: whether there are hits and they make `min_hit_percent` of the words.
+    strings, and `contaminated`: whether there are hits, in `min_hit_percent` of the words or more.
     Texts without words hit nothing, and rows with null or repeated ids are judged like any other.
     Items with one id count as one. An item with a null id hits but is not listed.
     """

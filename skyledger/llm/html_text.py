@@ -60,5 +60,6 @@ def _inline(text: str) -> str:
 def _attribute(attributes: str, wanted: str) -> str | None:
     for name, *spellings in _ATTRIBUTE.findall(attributes):
         if name.lower() == wanted:
-            return re.sub(r"&#?\w+;", lambda entity: unescape(entity[0]), "".join(spellings).strip())
+            value = "".join(spellings).strip()
+            return re.sub(r"&#?\w+;", lambda entity: unescape(entity[0]), value)
     return None

@@ -57,7 +57,7 @@ class Encoder:
         self._models = spark.sparkContext.broadcast((tokenizer, _by_rank(json.loads(definition))))
 
     def encode(self, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of all texts in a row, each followed by `end_id`, and the bounds between texts."""
+        """The ids of all texts in a row, each followed by `end_id`, and the texts' bounds."""
         tokenizer, by_rank = self._models.value
         if by_rank is None:
             encoded, bounds = _one_by_one(tokenizer, texts), np.arange(len(texts) + 1)

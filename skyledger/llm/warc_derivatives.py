@@ -116,7 +116,7 @@ def _derived_id(source_id: str, kind: str) -> str:
 
 
 def _digests_hold(source: Message, sent: bytes, payload: bytes) -> bool:
-    """Crawlers differ in whether a payload digest covers the framing of chunks, so either will do."""
+    """Crawlers differ in whether a payload digest covers chunk framing, so either will do."""
     label = source.get("WARC-Payload-Digest")
     return digest_matches(source.get("WARC-Block-Digest"), source.body) is not False and any(
         digest_matches(label, data) is not False for data in (payload, sent)
@@ -133,7 +133,8 @@ def _envelope(source: Message, response: Message, payload: bytes, page: Page | N
     }
     if page:
         links = [
-            {"path": f"{tag.upper()}@/{LINK_ATTRIBUTES[tag]}", "url": url} for tag, url in page.links
+            {"path": f"{tag.upper()}@/{LINK_ATTRIBUTES[tag]}", "url": url}
+            for tag, url in page.links
         ]
         http["HTML-Metadata"] = {"Head": {"Title": page.title}, "Links": links}
     described = {

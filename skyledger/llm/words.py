@@ -1,4 +1,4 @@
-"""Splitting a portion of texts into words and hashing runs of them, without a Python object per word.
+"""Splitting a portion of texts into words and hashing runs of them, as whole arrays.
 
 All separators are ASCII, so the work is done on UTF-8 bytes.
 """

@@ -42,7 +42,7 @@ def sentences(rng: random.Random, count: int) -> str:
 
 
 def with_odd_rows(texts: Iterable[str]) -> list[tuple]:
-    """Number `texts`, and add odd texts, a very long one, a repeated row, a reused id and null ids."""
+    """Number `texts`; add odd texts, a very long one, a repeated row, a reused id and null ids."""
     rows = list(enumerate([*texts, *ODD_TEXTS, sentences(random.Random(99), 2500)]))
     return [*rows, rows[1], (2, rows[3][1]), (None, rows[0][1]), (None, None), (-5, rows[4][1])]
 

@@ -62,7 +62,8 @@ def test_records_are_linked_and_keep_headers_and_digests(spark):
         assert record.get("WARC-Refers-To") == "<urn:made-up:1>"
         assert record.get("WARC-Block-Digest") == digest(record.body)
         assert record.get("WARC-Source-Payload-Digest") == digest(PAGE.encode())
-        assert all(record.get(name) == source.get(name) for name in ("WARC-Date", "WARC-Target-URI"))
+        for name in ("WARC-Date", "WARC-Target-URI"):
+            assert record.get(name) == source.get(name)
 
     envelope = json.loads(metadata.body)["Envelope"]
     assert envelope["WARC-Header-Metadata"] == dict(source.fields)
@@ -95,7 +96,7 @@ def test_payloads_are_decoded(spark):
 
 def test_unusable_records_are_reported(spark):
     # Deliberately corrupted.
-    whole = response(b"text", HTML)
+    whole, zipped = response(b"text", HTML), b"Content-Encoding: gzip"
     mismatch = dict.fromkeys(["metadata", "conversion"], "digest mismatch")
     cases = {
         None: {None: "not a WARC record"},
@@ -106,7 +107,7 @@ def test_unusable_records_are_reported(spark):
         response(b"x", **{"WARC-Type": "request"}): {},
         response(b"x", b"Content-Type: image/png"): {"metadata": None},
         response(b"x", b"Content-Encoding: br"): {"metadata": "unknown content encoding br"},
-        response(b"\xff\xff", b"Content-Encoding: gzip"): {"metadata": "corrupt compressed payload"},
+        response(b"\xff\xff", zipped): {"metadata": "corrupt compressed payload"},
     }
     problems = [{kind: row.problem for kind, row in rows.items()} for rows in derived(spark, cases)]
     assert problems == list(cases.values())

@@ -1,5 +1,7 @@
 """The vectorized text helpers against regular expressions and the tokenizer itself."""
 
+from itertools import pairwise
+
 import numpy as np
 import pyarrow as pa
 import pytest
@@ -19,14 +21,14 @@ repeatable = settings(deadline=None, derandomize=True, database=None, max_exampl
 
 def encoded(encoder, texts):
     ids, bounds = encoder.encode(pa.array(texts, pa.string()), end_id=1)
-    return [ids[low:high].tolist() for low, high in zip(bounds, bounds[1:])]
+    return [ids[low:high].tolist() for low, high in pairwise(bounds)]
 
 
 @repeatable
 @given(TEXTS)
 def test_words_are_split_as_by_the_pattern(texts):
     words = Words.of(pa.array(["sliced off", *texts], pa.string())[1:], lower=True)
-    found = [words.values[low:high].to_pylist() for low, high in zip(words.bounds, words.bounds[1:])]
+    found = [words.values[low:high].to_pylist() for low, high in pairwise(words.bounds)]
     assert found == [[word.encode() for word in words_of(lower_ascii(text))] for text in texts]
 
 
