@@ -41,7 +41,7 @@ SEQUENCE_LENGTH = 2048
 SEQUENCES_PER_SHARD = 16_384
 
 _SEQUENCES = "slot long, sequence_id long, shard long, byte_offset long, n_tokens long, crc32 long"
-_UNSTABLE = "the documents changed partition between two reads; write them to a table first"
+_UNSTABLE = "the documents changed between two reads; write them to a table first"
 
 
 @dataclass(frozen=True)
@@ -85,14 +85,13 @@ def write_token_shards(
     Every row is written and followed by `end_id`, which also pads the one incomplete sequence. A
     null or empty text is just `end_id`. Null ids come first, and rows with one id are ordered by a
     hash of their text, so the files depend only on the rows and the `key`. An empty table gives a
-    manifest and no shard. `documents` must have the same partitions each time it is read, as any
-    stored table has; if not, the job fails before it writes the manifest.
+    manifest and no shard. If `documents` gives other rows the second time, as a random sample
+    may, the job fails before it writes the manifest.
     """
     spark = documents.sparkSession
     folder = unused_folder(spark, target)
-    texts = documents.select(
-        document_key().alias("document"), encodable_text(), F.spark_partition_id().alias("part")
-    ).select("document.*", "text", "part")
+    texts = _with_fixed_partitions(documents.select(document_key().alias("key"), encodable_text()))
+    texts = texts.select("key.*", "text", F.spark_partition_id().alias("part"))
     n_tokens = _write_positions(texts, f"{folder.uri}/documents", encoder, end_id)
     id_type = "<u2" if max(encoder.vocabulary_size - 1, end_id) < 1 << 16 else "<u4"
     layout = Layout(key, n_tokens, sequence_length, sequences_per_shard, id_type, end_id)
@@ -136,6 +135,16 @@ def _shard_file(folder: str, shard: int) -> str:
     return f"{folder}/shard-{shard:05d}.bin"
 
 
+def _with_fixed_partitions(rows: DataFrame) -> DataFrame:
+    """The same rows, planned once and stored nowhere.
+
+    Spark sizes the splits of a scan by the cores that it has just then, so without this a lost
+    executor could change them between the two passes.
+    """
+    spark, plan = rows.sparkSession, rows._jdf
+    return DataFrame(spark._jsparkSession.createDataFrame(plan.rdd(), plan.schema()), spark)
+
+
 def _write_positions(texts: DataFrame, location: str, encoder: Encoder, end_id: int) -> int:
     """Write each document's `position` in the stream, filed under the input `part` that holds it.
 

@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from skyledger.llm import jobs
+from skyledger.llm import jobs, token_shards
 from skyledger.llm.feistel import FeistelPermutation
 from skyledger.llm.files import new_file
 from skyledger.llm.token_shards import read_layout, read_sequences, write_token_shards
@@ -62,6 +62,20 @@ def test_round_trip_resume_and_independence_of_partitions(spark, rng, encoder, i
         write_token_shards(table, folder, encoder, 9, "key")
 
 
+def test_splits_may_be_resized_between_the_passes(spark, encoder, settings, monkeypatch, tmp_path):
+    documents(spark, enumerate("abcdef"), 6).write.parquet(f"{tmp_path}/documents")
+    write_positions = token_shards._write_positions
+
+    def then_lose_cores(*arguments):
+        total = write_positions(*arguments)
+        settings({"spark.sql.files.minPartitionNum": "1"})
+        return total
+
+    monkeypatch.setattr(token_shards, "_write_positions", then_lose_cores)
+    table = spark.read.parquet(f"{tmp_path}/documents")
+    assert write_token_shards(table, f"{tmp_path}/shards", encoder, 9, "key").first().n_tokens == 12
+
+
 def test_large_ids_take_four_bytes(spark, encoder, ids_of, target):
     write_token_shards(documents(spark, [(1, "hello")]), target, encoder, 70_000, "key")
     assert unshuffled(target) == [*ids_of("hello"), 70_000]
