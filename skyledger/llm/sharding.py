@@ -7,6 +7,7 @@ parameters alone and is broadcast; placing a row is one hash and one lookup insi
 """
 
 import hashlib
+import json
 import math
 from collections.abc import Iterable, Iterator, Sequence
 from itertools import cycle, islice
@@ -15,7 +16,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.llm.documents import spare_name
-from skyledger.sources.literals import literal_table
 
 TABLE_SIZE = 65_537
 MAX_TABLE_SIZE = 2_000_000
@@ -51,11 +51,11 @@ def assign_shards(
     like any other, so add `text` to the key where ids are often null or repeated.
     """
     slot, shard = spare_name(rows, "slot"), spare_name(rows, "shard")
-    entries = enumerate(lookup_table(shards, table_size))
-    table = literal_table(rows.sparkSession, entries, f"{slot} long, {shard} int")
+    entries = F.from_json(F.lit(json.dumps(lookup_table(shards, table_size))), "array<int>")
+    table = rows.sparkSession.tvf.posexplode(entries).toDF(slot, shard)
     hashed = F.xxhash64(*[F.col(name).cast("string") for name in key])
     return (
-        rows.withColumn(slot, F.pmod(hashed, F.lit(table_size)))
+        rows.withColumn(slot, F.pmod(hashed, F.lit(table_size)).cast("int"))
         .join(F.broadcast(table), slot)
         .withColumns({"slot": F.col(slot), "shard": F.col(shard)})
         .drop(slot, shard)
