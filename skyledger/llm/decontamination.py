@@ -43,6 +43,7 @@ from skyledger.plans.staging import discard, stage
 WINDOW_WORDS = 13
 SHINGLE_WORDS = 5
 MIN_HIT_PERCENT = 5
+CANDIDATES_PER_BATCH = 2048
 
 # Every ASCII character that is neither a letter nor a digit.
 SEPARATORS = bytes(code for code in range(128) if not chr(code).isalnum())
@@ -248,24 +249,34 @@ def _surroundings(
     for width, length in lengths.items():
         hashes = window_hashes(word_hashes, width)
         text, at = words.windows(width)
-        chosen = may_hold(prefixes, _tokens(hashes[at], None))
-        text, at = text[chosen], at[chosen]
-        first = np.maximum(at - length + 1, words.bounds[text])
-        counts = np.minimum(at + length, words.bounds[text + 1] - width + 1) - first
-        which, around = ranges(first, counts)
-        tokens = _tokens(hashes[at], rarity)
-        per_shingle = partial(pa.ListArray.from_arrays, bounds_of(counts))
-        yield pa.record_batch(
-            {
-                "document": batch["document"].take(text),
-                "n_words": words.counts()[text],
-                "token": tokens.view(np.int64),
-                "at": at - first,
-                "around_at": first - words.bounds[text],
-                "around": per_shingle(_shingle_texts(words, around, np.full(len(around), width))),
-                "follows": per_shingle(_tokens(hashes[around], rarity) >= tokens[which]),
-            }
-        )
+        chosen = np.flatnonzero(may_hold(prefixes, _tokens(hashes[at], None)))
+        for some in np.array_split(chosen, len(chosen) // CANDIDATES_PER_BATCH + 1):
+            described = _describe(words, hashes, text[some], at[some], width, length, rarity)
+            yield pa.record_batch({"document": batch["document"].take(text[some]), **described})
+
+
+def _describe(
+    words: Words,
+    hashes: np.ndarray,
+    text: np.ndarray,
+    at: np.ndarray,
+    width: int,
+    length: int,
+    rarity: Broadcast,
+) -> dict[str, np.ndarray | pa.Array]:
+    first = np.maximum(at - length + 1, words.bounds[text])
+    counts = np.minimum(at + length, words.bounds[text + 1] - width + 1) - first
+    which, around = ranges(first, counts)
+    tokens = _tokens(hashes[at], rarity)
+    per_shingle = partial(pa.ListArray.from_arrays, bounds_of(counts))
+    return {
+        "n_words": words.counts()[text],
+        "token": tokens.view(np.int64),
+        "at": at - first,
+        "around_at": first - words.bounds[text],
+        "around": per_shingle(_shingle_texts(words, around, np.full(len(around), width))),
+        "follows": per_shingle(_tokens(hashes[around], rarity) >= tokens[which]),
+    }
 
 
 def _contained(candidates: DataFrame) -> DataFrame:
