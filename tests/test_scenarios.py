@@ -296,7 +296,7 @@ def test_four_jobs_run_from_target_to_target(spark, folder, tmp_path, target):
 
 
 def test_comparing_a_state_with_its_landing(spark, folder, tmp_path, target):
-    landed = str(tmp_path / "landed")
+    landed, due = str(tmp_path / "landed"), "23:30:00"
     requests = log(tmp_path, ("flight_landing", {"flight_id": "K_2"}))
     changes.land_flights(spark, folder, landed, requests)
     result = reconciliation.compare_databases(spark, folder, landed, target, step=7)
@@ -309,7 +309,7 @@ def test_comparing_a_state_with_its_landing(spark, folder, tmp_path, target):
         (21, "flight", "k_2#loop#kite#k2#1#on_ground#24:30:00", "extra"),
         (30, "flights_in_the_air", "ash#bra#1#k_2#23:30:00#23:30:00#cabin_2", "missing"),
         (31, "flights_on_the_ground", "bra#1#k_2#24:30:00#24:30:00#cabin_2", "extra"),
-        (32, "people_in_the_air", "ash#bra#1#cabin_2#k_2#23:30:00#23:30:00#1#1#2#p3,p31", "missing"),
+        (32, "people_in_the_air", f"ash#bra#1#cabin_2#k_2#{due}#{due}#1#1#2#p3,p31", "missing"),
     ]
     assert tuples_of(Store(spark, target).current().read("count_differences")) == [
         (7, 30, 1, None),
