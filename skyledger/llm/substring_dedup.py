@@ -5,9 +5,10 @@ Searching every document in every shard would be quadratic, so shards are formed
 equal anchors. Neighbouring windows mostly share their anchor and together form a *passage*.
 
 1. A census finds the anchors that several documents have. No other passage can hold a repeat.
-2. It also finds *crowded* anchors, such as boilerplate with ever different neighbours. Their
-   windows are anchored by their own hash instead, which spreads them over all shards.
-3. Equal passages are counted together, and the text of only one is fetched.
+2. Equal passages are counted together, and the text of only one is fetched.
+3. The census also finds *crowded* anchors, such as boilerplate with ever different neighbours.
+   Their distinct passages are split into single windows, which spread over all shards by their own
+   hashes.
 4. Each shard indexes the passages of its anchors, streams them through the index on behalf of
    their documents, and reports where the matching statistics reach the threshold.
 """
@@ -42,6 +43,7 @@ PASSAGES_PER_SHARD = 4096
 
 _PASSAGE = "anchor long, content long"
 _HOLDERS = "first_doc long, last_doc long"
+_FIRST_PLACE = "min((document, start, length)) AS first"
 
 
 def remove_repeats(
@@ -74,44 +76,49 @@ def repeated_spans(
     if min_words < 1:
         raise ValueError("min_words must be positive")
     occurrences = shared_passages(documents, min_words, crowd)
+    parts = distinct_parts(occurrences, min_words)
     wanted = (
-        occurrences.groupBy("anchor", "content", "is_split")
-        .agg(
-            F.min(F.struct("document", "start", "length")).alias("first"),
-            F.max("document.doc_id").alias("last_doc"),
-        )
+        parts.groupBy("anchor", "content", "is_split")
+        .agg(F.expr(_FIRST_PLACE), F.max("last_doc").alias("last_doc"))
         .select("*", "first.*", F.col("first.document.doc_id").alias("first_doc"))
         .where("NOT is_split OR first_doc < last_doc")
         .groupBy("document")
-        .agg(F.expr("collect_list((anchor, content, first_doc, last_doc, start, length)) AS wanted"))
-    )
-    passages = map_texts(
-        with_findings(documents.select("doc_id", "text"), wanted)
-        .where("wanted IS NOT NULL")
-        .select("text", "wanted"),
-        _fetch_passages,
-        f"{_PASSAGE}, {_HOLDERS}, text binary",
+        .agg(F.expr("collect_list((anchor, content, first_doc, last_doc, start, length)) wanted"))
     )
+    holders = with_findings(documents.select("doc_id", "text"), wanted).where("wanted IS NOT NULL")
+    holders = holders.select("text", "wanted")
     matches = map_groups(
-        passages,
+        map_texts(holders, _fetch_passages, f"{_PASSAGE}, {_HOLDERS}, text binary"),
         "anchor",
         partial(_search_shard, min_words=min_words),
-        f"{_PASSAGE}, first_doc long, in_later_docs boolean, match_start long, match_end long",
+        f"{_PASSAGE}, first_doc long, in_later_docs boolean, low long, high long",
         passages_per_shard,
     )
+    match = "(first_doc, in_later_docs, shift + low AS low, shift + high AS high)"
+    per_passage = (
+        parts.join(matches, ["anchor", "content"])
+        .groupBy("passage")
+        .agg(F.expr(f"collect_list({match}) AS matches"))
+    )
+    own = F.expr("filter(matches, it -> it.in_later_docs = (document.doc_id > it.first_doc))")
     return (
-        occurrences.join(matches, ["anchor", "content"])
-        .where("in_later_docs = (document.doc_id > first_doc)")
-        .selectExpr("document", "start + match_start AS start", "start + match_end AS end")
+        occurrences.join(per_passage.select("passage.*", "matches"), ["anchor", "content"])
+        .withColumn("own", own)
+        .where("size(own) > 0")
+        .selectExpr("document", "start + array_min(own.low)", "start + array_max(own.high)")
+        .toDF("document", "start", "end")
     )
 
 
 def shared_passages(documents: DataFrame, min_words: int, crowd: int) -> DataFrame:
-    """Where the passages are whose anchor is in several documents or was split."""
+    """Where the passages are whose anchor is in several documents.
+
+    Under a crowded anchor, at least one occurrence of each passage lists its `windows`.
+    """
     texts = keyed_texts(documents.where("doc_id IS NOT NULL"))
 
     def passages(crowded: Broadcast | None) -> DataFrame:
-        schema = f"{DOCUMENT}, {_PASSAGE}, start int, length int, is_split boolean"
+        schema = f"{DOCUMENT}, {_PASSAGE}, start int, length int, windows array<struct<{_PASSAGE}>>"
         return map_texts(texts, partial(_anchor, width=min_words, crowded=crowded), schema)
 
     # A Flajolet-Martin sketch: n distinct hashes have about log2(n) different lowest set bits.
@@ -126,16 +133,35 @@ def shared_passages(documents: DataFrame, min_words: int, crowd: int) -> DataFra
         )
         .where("is_shared")
     )
-    occurrences = stage(
-        passages(bloom_filter(shared.where("is_crowded"), "anchor"))
-        .join(shared, "anchor", "left")
-        .where("is_split OR is_shared")
-        .drop("is_shared", "is_crowded")
-    )
+    crowded = bloom_filter(shared.where("is_crowded"), "anchor")
+    occurrences = stage(passages(crowded).join(shared, "anchor", "semi"))
     discard(shared)
     return occurrences
 
 
+def distinct_parts(occurrences: DataFrame, min_words: int) -> DataFrame:
+    """What is searched for each distinct `passage`: itself, or its windows at their `shift`."""
+    passages = stage(
+        occurrences.groupBy(F.struct("anchor", "content").alias("passage")).agg(
+            F.expr(_FIRST_PLACE),
+            F.max("document.doc_id").alias("last_doc"),
+            F.first("windows", ignorenulls=True).alias("windows"),
+        )
+    )
+    return passages.selectExpr(
+        "*", "posexplode(coalesce(windows, array(passage))) AS (shift, part)"
+    ).selectExpr(
+        "passage",
+        "shift",
+        "part.*",
+        "windows IS NOT NULL AS is_split",
+        "first.document",
+        "first.start + shift AS start",
+        f"if(windows IS NULL, first.length, {min_words}) AS length",
+        "last_doc",
+    )
+
+
 def _anchor(
     batch: pa.RecordBatch, width: int, crowded: Broadcast | None
 ) -> Iterator[pa.RecordBatch]:
@@ -145,30 +171,37 @@ def _anchor(
     text, first = words.windows(width)
     run = max(width // 4, 1)
     anchors = _window_minima(window_hashes(hashes, run), width - run + 1)[first]
-    is_split = np.zeros(len(first), bool) if crowded is None else may_hold(crowded, anchors)
-    if is_split.any():
-        anchors[is_split] = window_hashes(hashes, width)[first[is_split]]
 
     opens = np.ones(len(first), bool)
-    opens[1:] = (anchors[1:] != anchors[:-1]) | (text[1:] != text[:-1]) | is_split[1:]
+    opens[1:] = (anchors[1:] != anchors[:-1]) | (text[1:] != text[:-1])
     # A text that repeats itself keeps one anchor for any distance, so such runs are cut.
     runs = np.flatnonzero(opens)
     which, part = ranges(np.zeros_like(runs), -(-np.diff(runs, append=len(first)) // width))
     heads = runs[which] + part * width
     window_counts = np.diff(heads, append=len(first))
+    text, first, anchors = text[heads], first[heads], anchors[heads]
 
     # The first and the last window of a passage cover all of it.
-    contents = window_hashes(hashes, width, HASH_BASES[1])
-    head_hash, tail_hash = contents[first[heads]], contents[first[heads] + window_counts - 1]
-    content = (head_hash ^ head_hash >> 29) * HASH_BASES[0] + tail_hash
+    one, other = (window_hashes(hashes, width, base) for base in HASH_BASES)
+    contents = (one[first] ^ one[first] >> 29) + other[first + window_counts - 1]
+    contents = contents.view(np.int64) ^ window_counts
+
+    is_listed = np.zeros(len(first), bool)
+    if crowded is not None:
+        distinct = np.unique(contents, return_index=True)[1]
+        is_listed[distinct] = may_hold(crowded, anchors[distinct])
+    _, listed = ranges(first, window_counts * is_listed)
+    windows = struct_array(anchor=one[listed].view(np.int64), content=other[listed].view(np.int64))
     yield pa.record_batch(
         {
-            "document": batch["document"].take(text[heads]),
-            "anchor": anchors[heads].view(np.int64),
-            "content": content.view(np.int64) ^ window_counts,
-            "start": (first[heads] - words.bounds[text[heads]]).astype(np.int32),
+            "document": batch["document"].take(text),
+            "anchor": anchors.view(np.int64),
+            "content": contents,
+            "start": (first - words.bounds[text]).astype(np.int32),
             "length": (window_counts + width - 1).astype(np.int32),
-            "is_split": is_split[heads],
+            "windows": pa.ListArray.from_arrays(
+                bounds_of(window_counts * is_listed), windows, mask=pa.array(~is_listed)
+            ),
         }
     )
 

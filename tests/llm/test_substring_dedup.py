@@ -8,7 +8,7 @@ import pytest
 from skyledger.llm import jobs
 from skyledger.llm.fm_index import FMIndex
 from skyledger.llm.sql import REPEATED_PASSAGES
-from skyledger.llm.substring_dedup import remove_repeats, shared_passages
+from skyledger.llm.substring_dedup import distinct_parts, remove_repeats, shared_passages
 from skyledger.llm.words import bounds_of
 from tests.llm.corpus import (
     assert_extras_kept,
@@ -105,7 +105,7 @@ def test_layout_survives_and_windows_are_judged_on_the_input(spark):
 def test_boilerplate_in_every_document_is_spread_over_many_anchors(spark, rng):
     boilerplate = prose(rng, 45)
     rows = [(n, " ".join(prose(rng, 30) + boilerplate + prose(rng, 30))) for n in range(600)]
-    passages = shared_passages(documents(spark, rows), 50, crowd=8)
+    passages = distinct_parts(shared_passages(documents(spark, rows), 50, crowd=8), 50)
     per_anchor = Counter(anchor for anchor, _ in bag(passages, "anchor", "content"))
     assert max(per_anchor.values()) < 60
 
