@@ -85,8 +85,8 @@ def repeated_spans(
         .groupBy("document")
         .agg(F.expr("collect_list((anchor, content, first_doc, last_doc, start, length)) wanted"))
     )
+    # The id stays, so that a caller's join of ids and texts can share this one's shuffle.
     holders = with_findings(documents.select("doc_id", "text"), wanted).where("wanted IS NOT NULL")
-    holders = holders.select("text", "wanted")
     matches = map_groups(
         map_texts(holders, _fetch_passages, f"{_PASSAGE}, {_HOLDERS}, text binary"),
         "anchor",
