@@ -8,11 +8,12 @@ Any stage accepts an empty table, null or repeated ids, and extra columns of any
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from skyledger.jobs.targets import target_store
 from skyledger.llm import decontamination, packing, quality, simhash, substring_dedup
 from skyledger.llm.documents import read_corpus_table
 from skyledger.llm.jobs import BYTE_BPE, PACKING_END_ID
 from skyledger.llm.tokenizing import Encoder, tokenizer_file
-from skyledger.plans.staging import discard, stage
+from skyledger.plans.staging import scratch_space
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -34,16 +35,15 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
     Where a text changes, `n_chars` follows it. Null and empty texts pass unchanged.
     """
-    cleaned = substring_dedup.remove_repeats(
-        docs.select("doc_id", "text", F.struct("*").withField("text", F.lit("")).alias("row"))
-    )
-    row = F.col("row").withField("text", F.col("text"))
-    if "n_chars" in docs.columns:
+    # Other columns travel under neutral names, so that none is replaced by a result column.
+    own = ("doc_id", "text", "n_chars")
+    names = [name if name in own else f"other{at}" for at, name in enumerate(docs.columns)]
+    cleaned = substring_dedup.remove_repeats(docs.toDF(*names))
+    if "n_chars" in names:
         length = F.length("text").cast(docs.schema["n_chars"].dataType)
-        n_chars = F.when(F.col("n_removed") > 0, length).otherwise(F.col("row.n_chars"))
-        row = row.withField("n_chars", n_chars)
-    remaining = cleaned.where("n_removed = 0 OR n_removed < n_words")
-    return remaining.select(row.alias("row")).select("row.*")
+        n_chars = F.when(F.col("n_removed") > 0, length).otherwise(F.col("n_chars"))
+        cleaned = cleaned.withColumn("n_chars", n_chars)
+    return cleaned.where("n_removed = 0 OR n_removed < n_words").select(names).toDF(*docs.columns)
 
 
 def drop_benchmark_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -68,13 +68,17 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Take the `documents` of a data folder through all stages.
+def run(spark: SparkSession, sf_dir: str, target: str | None = None) -> DataFrame:
+    """Take the `documents` of a data folder through all stages, and return the last result.
 
-    Each result is written as Parquet to the shared folder and read again by the next stage.
+    Each stage's result is published as Parquet under its name, in `target` or else in a new shared
+    folder, and read again by the next. Run again with the same target, it skips finished stages.
     """
+    store = target_store(spark, sf_dir, target)
     docs = read_corpus_table(spark, sf_dir, "documents")
-    for _, apply_stage in STAGES:
-        previous, docs = docs, stage(apply_stage(spark, docs, sf_dir))
-        discard(previous)
+    for name, apply_stage in STAGES:
+        if name not in store.current():
+            with scratch_space(spark):
+                store.publish({name: apply_stage(spark, docs, sf_dir)})
+        docs = store.current().read(name)
     return docs

@@ -5,7 +5,8 @@ from itertools import count
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-DOCUMENT = "document struct<doc_id: long, text_hash: long>"
+_KEY_TYPE = "struct<doc_id: long, text_hash: long>"
+DOCUMENT = f"document {_KEY_TYPE}"
 SPANS = "array<struct<start: long, end: long>>"
 
 
@@ -17,11 +18,10 @@ def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFram
 def document_key() -> Column:
     """Tells rows apart even where ids are null or repeated; only true copies share it.
 
-    Spark compares the fields of a struct null-safely.
+    Spark compares the fields of a struct null-safely. The cast gives it the very type that it has
+    when read back from a table, so a join with such a table can keep an existing partitioning.
     """
-    return F.struct(
-        F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("text").alias("text_hash")
-    )
+    return F.struct("doc_id", F.xxhash64("text")).cast(_KEY_TYPE)
 
 
 def keyed_texts(documents: DataFrame) -> DataFrame:
@@ -36,13 +36,23 @@ def spare_name(rows: DataFrame, stem: str) -> str:
 
 
 def with_fields(rows: DataFrame, values: Column) -> DataFrame:
-    """Add the fields of a struct as columns, computing it once."""
+    """Add the fields of a struct as columns."""
     name = spare_name(rows, "fields")
     rows = rows.withColumn(name, values)
     fields = rows.schema[name].dataType.names
     return rows.withColumns({field: F.col(name)[field] for field in fields}).drop(name)
 
 
+def once(costly: Column) -> Column:
+    """Keep a later filter from moving below a column, where Spark would compute it again."""
+    return F.explode(F.array(costly))
+
+
+def other_columns(*apart_from: str) -> Column:
+    """All remaining columns as one string, whatever their names and types."""
+    return F.struct("*").dropFields(*apart_from).cast("string")
+
+
 def with_findings(documents: DataFrame, findings: DataFrame) -> DataFrame:
     """Add the columns of `findings`, which has at most one row per `document` key; else nulls."""
     key, found = spare_name(documents, "key"), spare_name(documents, "found")

@@ -84,7 +84,8 @@ def remove_repeated_passages(
     """Count the words of each document that repeat an earlier one, and digest those that stay."""
     single_spaced = F.trim(F.regexp_replace("text", r"[ \t-\r]{2,}|[\t-\r]", " "))
     digest = F.sha2(F.coalesce(single_spaced, F.lit("")), 256).alias("kept_sha256")
-    cleaned = substring_dedup.remove_repeats(_documents(spark, data_dir), min_words)
+    texts = _documents(spark, data_dir).select("doc_id", "text")
+    cleaned = substring_dedup.remove_repeats(texts, min_words)
     return cleaned.select("doc_id", "n_words", "n_removed", digest)
 
 

@@ -6,6 +6,7 @@ that nobody labelled. Judging is one pass over the texts without a shuffle.
 
 import math
 import string
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -13,9 +14,10 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from skyledger.llm.batches import struct_array, text_function
-from skyledger.llm.documents import with_fields
+from skyledger.llm.batches import map_texts, struct_array, text_function
+from skyledger.llm.documents import once, with_fields
 from skyledger.llm.isolation_forest import IsolationForest
+from skyledger.llm.sketches import bloom_filter, may_hold
 from skyledger.llm.words import WHITESPACE, Words, bytes_among, text_bytes, window_hashes
 from skyledger.plans.joins import lookup
 from skyledger.plans.staging import discard, stage
@@ -70,10 +72,17 @@ def fit_quality_model(
         .groupBy(F.col("doc_id").cast("long").alias("doc_id"))
         .agg(F.min(F.col("quality").cast("boolean")).alias("is_good"))
     )
-    measure = text_function(lambda texts: struct_array(**_statistics(texts)), _STATISTICS)
-    measured = stage(
-        documents.select(F.col("doc_id").cast("long"), measure("text").alias("statistics"))
-    )
+    wanted = bloom_filter(verdicts.select(F.xxhash64("doc_id").alias("id_hash")), "id_hash")
+
+    def measure(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+        batch = batch.filter(may_hold(wanted, batch["id_hash"].to_numpy().view(np.uint64)))
+        statistics = struct_array(**_statistics(batch["text"]))
+        yield pa.record_batch({"doc_id": batch["doc_id"], "statistics": statistics})
+
+    # Texts are measured where they are read, so that only their statistics meet the labels.
+    doc_id = F.col("doc_id").cast("long")
+    texts = documents.select(doc_id, F.xxhash64(doc_id), "text").toDF("doc_id", "id_hash", "text")
+    measured = map_texts(texts, measure, f"doc_id long, statistics struct<{_STATISTICS}>")
     passing = measured.where("NOT statistics.base_failed")
     labelled = stage(lookup(passing, verdicts, "doc_id", "inner"))
     sample = (
@@ -87,7 +96,7 @@ def fit_quality_model(
     if len(sample) > 1:
         forest = IsolationForest(_features(sample), trees, rows_per_tree, seed)
         model = QualityModel(forest, _threshold(labelled, forest, good_weight))
-    discard(measured, labelled)
+    discard(labelled)
     return model
 
 
@@ -100,7 +109,7 @@ def judge_quality(documents: DataFrame, model: QualityModel) -> DataFrame:
     words, as a null or empty one does, or with over 30 % repeated words. It is kept if it passes
     them and scores below the threshold. Only the text matters, so copies get the same verdict.
     """
-    return with_fields(documents, _verdict(model))
+    return with_fields(documents, once(_verdict(model)))
 
 
 def drop_low_quality(documents: DataFrame, model: QualityModel) -> DataFrame:

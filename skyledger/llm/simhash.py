@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from skyledger.llm.batches import map_groups, text_function
-from skyledger.llm.documents import document_key, spare_name
+from skyledger.llm.documents import document_key, other_columns, spare_name
 from skyledger.llm.golay import GolayKeys
 from skyledger.llm.words import Words, bounds_of, ranges, text_bytes
 from skyledger.plans.components import connected_components, merge_roots
@@ -70,9 +70,8 @@ def drop_near_duplicates(
     """
     keepers = _grouped(documents, shingle_words, max_distance, bucket_size)
     key, place = spare_name(documents, "key"), spare_name(documents, "place")
-    others = F.xxhash64(F.struct("*").dropFields("text").cast("string"))
     return (
-        documents.withColumns({key: document_key(), place: others})
+        documents.withColumns({key: document_key(), place: F.xxhash64(other_columns("text"))})
         .withColumn(place, F.row_number().over(Window.partitionBy(key).orderBy(place)))
         .where(F.col(place) == 1)
         .join(keepers.where("document = keeper").select(F.col("keeper").alias(key)), key, "semi")

@@ -28,6 +28,8 @@ from skyledger.llm.documents import (
     SPANS,
     keyed_texts,
     merged_spans,
+    once,
+    other_columns,
     with_fields,
     with_findings,
     words_in,
@@ -66,7 +68,7 @@ def remove_repeats(
     marked = with_findings(documents, merged_spans(spans, "removed"))
     marked = marked.withColumn("removed", F.coalesce("removed", F.array().cast(SPANS)))
     cut = text_function(_cut_out, "text string, n_words long")("text", "removed")
-    return with_fields(marked, cut).withColumn("n_removed", words_in("removed"))
+    return with_fields(marked, once(cut)).withColumn("n_removed", words_in("removed"))
 
 
 def repeated_spans(
@@ -85,8 +87,12 @@ def repeated_spans(
         .groupBy("document")
         .agg(F.expr("collect_list((anchor, content, first_doc, last_doc, start, length)) wanted"))
     )
-    # The id stays, so that a caller's join of ids and texts can share this one's shuffle.
-    holders = with_findings(documents.select("doc_id", "text"), wanted).where("wanted IS NOT NULL")
+    # The other columns come along, so that this join and the last share one shuffle of the texts.
+    holders = (
+        with_findings(documents, wanted)
+        .where("wanted IS NOT NULL")
+        .select("text", "wanted", other_columns("text", "wanted").alias("unused"))
+    )
     matches = map_groups(
         map_texts(holders, _fetch_passages, f"{_PASSAGE}, {_HOLDERS}, text binary"),
         "anchor",

@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from sentencepiece import SentencePieceProcessor
 
 from skyledger.llm.batches import struct_array, text_function
-from skyledger.llm.documents import with_fields
+from skyledger.llm.documents import once, with_fields
 from skyledger.llm.tokenizing import PORTION_BYTES, encodable_text
 from skyledger.llm.words import split_before_spaces, text_bytes
 
@@ -67,7 +67,7 @@ def count_tokens(documents: DataFrame, vocabulary: UnigramVocabulary) -> DataFra
     spans_words = any(" " in piece.lstrip(" ") for piece in vocabulary.scores)
     count = partial(_count_portion, vocabulary=vocabulary, spans_words=spans_words)
     counted = text_function(count, "n_tokens long, score double", PORTION_BYTES)
-    return with_fields(documents, counted(encodable_text()))
+    return with_fields(documents, once(counted(encodable_text())))
 
 
 def _count_portion(
