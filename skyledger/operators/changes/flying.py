@@ -1,5 +1,7 @@
 """Landings, takeoffs and ground delays."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -8,7 +10,7 @@ from skyledger.operators.changes.verdicts import (
     Change,
     applied,
     calls_of,
-    decide,
+    check,
     match,
     outcomes,
 )
@@ -25,31 +27,45 @@ from skyledger.plans.joins import lookup, stack
 from skyledger.plans.staging import stage
 from skyledger.sources.database import Database
 
-ONE_PER_FLIGHT = {"an earlier request is for this flight": ["flight_id"]}
+NOT_THE_FIRST = "an earlier request is for this flight"
 TAKEOFF_PLAN = ("delayed", "takes_off", "new_progress", "new_time")
 MORNING = (7 * HOUR, 12 * HOUR)
 GROUND_DELAY = 30 * MINUTE
 
 
-def flight_calls(
-    requests: DataFrame, operation: str, flights: DataFrame, *columns: str
-) -> DataFrame:
-    """The calls for `operation` with `columns` of the row of `flights` that each names.
+def flight_calls(requests: DataFrame, operation: str, flights: DataFrame) -> DataFrame:
+    """The calls for `operation` with the columns of the row of `flights` that each names.
 
     `flight_id` comes back in its stored spelling, or null if `flights` has no such row.
     """
     calls = calls_of(requests, operation).withColumnRenamed("flight_id", "named_flight")
-    return match(calls, flights, {"named_flight": "flight_id"}, "flight_id", *columns)
+    return match(calls, flights, {"named_flight": "flight_id"}, *flights.columns)
+
+
+def decide_per_flight(
+    requests: DataFrame, operation: str, flights: DataFrame, rules: Mapping[str, str]
+) -> DataFrame:
+    """The staged verdicts on `flight_calls` whose `rules` look at nothing but the flight.
+
+    All calls for one flight are then valid or none is, so its first call can be picked from the
+    bare requests, before any lookup.
+    """
+    earliest = (
+        requests.where(F.col("operation") == operation)
+        .groupBy(F.lower("flight_id"))
+        .agg(F.expr("min(request_seq) AS request_seq"))
+        .selectExpr("request_seq", "true AS is_first")
+    )
+    calls = flight_calls(requests, operation, flights).join(earliest, "request_seq", "left")
+    return stage(check(calls, {**rules, NOT_THE_FIRST: "is_first"}))
 
 
 def land_flights(db: Database, requests: DataFrame) -> Change:
     """Land airborne flights; see `credit_landings`."""
     airborne = located_flights(db).where("airborne")
-    calls = flight_calls(
-        requests, "flight_landing", airborne, *AIRPLANE, "airplane_location", "leg_distance"
-    )
+    flights = airborne.select("flight_id", *AIRPLANE, "airplane_location", "leg_distance")
     rules = {"the flight is not airborne": "flight_id IS NOT NULL"}
-    verdicts = decide(calls, rules, ONE_PER_FLIGHT)
+    verdicts = decide_per_flight(requests, "flight_landing", flights, rules)
     landed = credit_landings(db, applied(verdicts))
     return Change(landed.tables, outcomes(verdicts), landed.effects)
 
@@ -104,14 +120,12 @@ def take_off_flights(db: Database, requests: DataFrame) -> Change:
     request for a flight is considered.
     """
     grounded = plan_takeoffs(with_missing_crew(db, located_flights(db).where("grounded")))
-    verdicts = decide(
-        flight_calls(requests, "flight_takeoff", grounded, *TAKEOFF_PLAN),
-        rules={
-            "the flight is not on the ground": "flight_id IS NOT NULL",
-            "the flight has no next leg": "delayed OR takes_off",
-        },
-        claims=ONE_PER_FLIGHT,
-    )
+    rules = {
+        "the flight is not on the ground": "flight_id IS NOT NULL",
+        "the flight has no next leg": "delayed OR takes_off",
+    }
+    flights = grounded.select("flight_id", *TAKEOFF_PLAN)
+    verdicts = decide_per_flight(requests, "flight_takeoff", flights, rules)
     shown = {"flight_id": "flight_id", "progress": "new_progress", "next_time": "new_time"}
     results = outcomes(verdicts, delayed="delayed", **shown).selectExpr(
         "request_seq",
