@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from inspect import getmodule
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -50,7 +51,7 @@ def run_change_scenario(
     The target itself gets the `changes`, and as `snapshot_rows` the captures with the original
     state as their baseline. On the command line a capture is STEP:AFTER:DATASET,DATASET.
     """
-    if unknown := [name for name in jobs if name[0] == "_" or name not in vars(changes)]:
+    if unknown := [name for name in jobs if getmodule(vars(changes).get(name)) is not changes]:
         raise ValueError(f"no such change job: {', '.join(unknown)}")
     if not captures or not all(0 <= each.after <= len(jobs) for each in captures):
         raise ValueError(f"name at least one capture, each after 0 to {len(jobs)} jobs")
