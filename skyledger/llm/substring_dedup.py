@@ -5,7 +5,8 @@ Searching every document in every shard would be quadratic, so shards are formed
 equal anchors. Neighbouring windows mostly share their anchor and together form a *passage*.
 
 1. A census finds the anchors that several documents have. No other passage can hold a repeat.
-2. Equal passages are counted together, and the text of only one is fetched.
+2. Equal passages, known by their anchor and a 64-bit hash of their words, are counted together, and
+   the text of only one is fetched.
 3. The census also finds *crowded* anchors, such as boilerplate with ever different neighbours.
    Their distinct passages are split into single windows, which spread over all shards by their own
    hashes.
