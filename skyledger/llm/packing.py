@@ -2,7 +2,9 @@
 
 Attention stays inside a document, so a sequence of one long document costs more than one of many
 short ones. Pieces are therefore placed longest first, each in the cheapest sequence that still has
-room (Graham's rule for scheduling, with a capacity).
+room (Graham's rule for scheduling, with a capacity). A piece that fits nowhere opens another
+sequence while the padding allows it, and is otherwise split. So even many copies of a document of
+just over half a sequence pad little.
 
 The rule is sequential, so it runs on *groups* of bounded size. Pieces are dealt to the groups in
 order of length, which gives every group the same mix whatever the sources or the skew.
@@ -12,6 +14,7 @@ import heapq
 import math
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -22,12 +25,16 @@ from skyledger.llm.batches import map_texts
 from skyledger.llm.documents import spare_name, with_fields
 from skyledger.llm.tokenizing import PORTION_BYTES, Encoder, encodable_text
 from skyledger.llm.words import binary_array, ranges
+from skyledger.plans.joins import lookup
 from skyledger.plans.ordering import numbered
-from skyledger.plans.staging import stage_and_count
+from skyledger.plans.staging import discard, stage, stage_and_count
 
 CAPACITY = 2048
+MAX_PADDING = 0.01
 PIECES_PER_GROUP = 16_384
 
+_PLACED_IDS = "substring(ids, int(4 * skip + 1), int(4 * length))"
+
 
 @dataclass(frozen=True)
 class AttentionCost:
@@ -42,6 +49,18 @@ class AttentionCost:
         return (self.linear + self.quadratic * length) * length
 
 
+class Placement(NamedTuple):
+    """Where `length` tokens of a piece go, after the first `skip`. A sequence is known by the
+    piece that it starts with.
+    """
+
+    piece: int
+    skip: int
+    length: int
+    first_piece: int
+    offset: int
+
+
 def cut_pieces(
     documents: DataFrame, encoder: Encoder, end_id: int, capacity: int = CAPACITY
 ) -> DataFrame:
@@ -76,45 +95,77 @@ def pack_pieces(
     pieces: DataFrame,
     capacity: int = CAPACITY,
     cost: AttentionCost | None = None,
+    max_padding: float = MAX_PADDING,
     pieces_per_group: int = PIECES_PER_GROUP,
 ) -> DataFrame:
-    """Add a `sequence_id`, the `offset` there and the `cost` to every piece.
+    """A staged table of the pieces, each with a `sequence_id`, its `offset` there and its `cost`.
+
+    Pieces need a `doc_id`, a `start` and a `length` of 1 to `capacity`. Padding takes at most the
+    share `max_padding` of a group, or else less than one sequence. A piece that is split for that
+    gives one row per part, with the part's own `start` and `length`, and in `skip` how many of the
+    piece's tokens come before it. With a `max_padding` of 1 nothing is split.
 
-    Pieces need a `doc_id`, a `start` and a `length` of 1 to `capacity`. Equal lengths are placed
-    in order of id and start, and equal costs go to the older sequence, so the result does not
-    depend on the partitioning. Offsets leave no gaps. Sequence ids are unique, but not consecutive.
+    Equal lengths are placed in order of id and start, and equal costs go to the older sequence, so
+    the result does not depend on the partitioning. Offsets leave no gaps. Sequence ids are unique,
+    but not consecutive.
     """
+    if not 0 <= max_padding <= 1:
+        raise ValueError("max_padding must be from 0 to 1")
     cost = cost or AttentionCost()
     key, place = spare_name(pieces, "piece"), spare_name(pieces, "place")
     pieces, count = stage_and_count(pieces.withColumn(key, F.monotonically_increasing_id()))
     sizes = pieces.select(F.col(key).alias("piece"), "doc_id", "start", "length")
     ranked = numbered(sizes, [], [F.desc("length"), "doc_id", "start", "piece"], "rank")
+    fields = ["skip", "length", "sequence_id", "offset"]
 
     def pack(group: pa.Table) -> pa.Table:
         group = group.sort_by("rank")
-        first_pieces, offsets = place_descending(group["length"].to_pylist(), capacity, cost)
-        sequence_ids = group["rank"].to_numpy()[first_pieces] - 1
-        return pa.table({"piece": group["piece"], "sequence_id": sequence_ids, "offset": offsets})
+        placements = place_descending(group["length"].to_pylist(), capacity, cost, max_padding)
+        piece, skip, length, first_piece, offset = np.array(placements, np.int64).T
+        sequence_id = group["rank"].to_numpy()[first_piece] - 1
+        columns = [group["piece"].take(piece), skip, length, sequence_id, offset]
+        return pa.table(columns, ["piece", *fields])
 
     groups = max(math.ceil(count / pieces_per_group), 1)
     places = (
         ranked.selectExpr("piece", "length", "rank", f"rank % {groups} AS group")
         .groupBy("group")
-        .applyInArrow(pack, "piece long, sequence_id long, offset long")
-        .select(F.col("piece").alias(key), F.struct("sequence_id", "offset").alias(place))
+        .applyInArrow(pack, ", ".join(f"{name} long" for name in ["piece", *fields]))
+        .select(F.col("piece").alias(key), F.struct(*fields).alias(place))
     )
-    placed = with_fields(pieces.join(places, key), F.col(place)).drop(key, place)
-    return placed.withColumn("cost", cost(F.col("length")))
+    placed = stage(
+        with_fields(pieces.join(places, key), F.col(place))
+        .withColumns({"start": F.col("start") + F.col("skip"), "cost": cost(F.col("length"))})
+        .drop(key, place)
+    )
+    discard(pieces)
+    return placed
 
 
 def packing_plan(
-    documents: DataFrame, encoder: Encoder, end_id: int, capacity: int = CAPACITY
+    documents: DataFrame,
+    encoder: Encoder,
+    end_id: int,
+    capacity: int = CAPACITY,
+    max_padding: float = MAX_PADDING,
 ) -> DataFrame:
-    """The packed pieces with the CRC-32 of their ids in place of the ids, which never move."""
+    """The packed pieces with the CRC-32 of their ids in place of the ids, which are never stored.
+
+    Only the documents that packing splits are tokenized again, for the checksums of the parts.
+    """
+    source = "struct(doc_id, length, xxhash64(ids) AS ids_hash) AS source"
     pieces = cut_pieces(documents, encoder, end_id, capacity).selectExpr(
-        "doc_id", "start", "length", "crc32(ids) AS ids_crc32", "doc_tokens"
+        "doc_id", "start", "length", "crc32(ids) AS ids_crc32", "doc_tokens", source
     )
-    return pack_pieces(pieces, capacity)
+    placed = pack_pieces(pieces, capacity, max_padding=max_padding)
+    whole, parts = placed.where("length = source.length"), placed.where("length < source.length")
+
+    # Staged, so that Spark sees its size and can spare the texts a shuffle when it is small.
+    split = stage(parts.selectExpr("doc_id AS split_id").distinct())
+    texts = documents.select("doc_id", "text").join(split, F.expr("doc_id <=> split_id"), "semi")
+    sources = cut_pieces(texts, encoder, end_id, capacity).selectExpr(source, "ids").distinct()
+    parts = lookup(parts, sources, "source").withColumn("ids_crc32", F.crc32(F.expr(_PLACED_IDS)))
+    return whole.unionByName(parts.drop("ids")).drop("source", "skip")
 
 
 def packed_sequences(placed: DataFrame, pad_id: int, capacity: int = CAPACITY) -> DataFrame:
@@ -124,7 +175,8 @@ def packed_sequences(placed: DataFrame, pad_id: int, capacity: int = CAPACITY) -
     pieces = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "length", "ids")))
     ids = F.aggregate(pieces["ids"], F.lit(b""), lambda head, tail: F.concat(head, tail))
     padding = F.lit(np.full(capacity, pad_id, "<u4").tobytes())
-    return placed.groupBy("sequence_id").agg(
+    trimmed = placed.withColumn("ids", F.expr(_PLACED_IDS))
+    return trimmed.groupBy("sequence_id").agg(
         F.substring(F.concat(ids, padding), 1, 4 * capacity).alias("ids"),
         pieces["doc_id"].alias("doc_ids"),
         pieces["length"].alias("lengths"),
@@ -133,29 +185,40 @@ def packed_sequences(placed: DataFrame, pad_id: int, capacity: int = CAPACITY) -
 
 
 def place_descending(
-    lengths: Sequence[int], capacity: int, cost: AttentionCost
-) -> tuple[list[int], list[int]]:
-    """For each of the falling `lengths`, the first piece of its sequence and its offset there.
+    lengths: Sequence[int], capacity: int, cost: AttentionCost, max_padding: float
+) -> list[Placement]:
+    """Place pieces of these `lengths`, longest first, in as many sequences as their tokens need.
 
-    It starts with as many sequences as the tokens need, and opens another when none has room.
+    When none has room, another is opened if the padding stays within `max_padding`. Otherwise the
+    piece's head fills the emptiest sequence, and its tail waits its turn as a shorter piece.
     """
-    count = math.ceil(sum(lengths) / capacity)
+    tokens = sum(lengths)
+    count = math.ceil(tokens / capacity)
+    waiting = sorted((-length, piece, 0) for piece, length in enumerate(lengths))
     with_room = [(0.0, sequence, 0) for sequence in range(count)]
     too_full: list[tuple[int, int, float]] = []
     first_of: dict[int, int] = {}
-    first_pieces, offsets = [], []
-    for piece, length in enumerate(lengths):
+    placements = []
+    while waiting:
+        _, piece, skip = heapq.heappop(waiting)
+        length = lengths[piece] - skip
         while too_full and too_full[0][0] + length <= capacity:
             used, sequence, load = heapq.heappop(too_full)
             heapq.heappush(with_room, (load, sequence, used))
         while with_room and with_room[0][2] + length > capacity:
             load, sequence, used = heapq.heappop(with_room)
             heapq.heappush(too_full, (used, sequence, load))
-        if not with_room:
-            with_room.append((0.0, count, 0))
+
+        if with_room:
+            load, sequence, used = heapq.heappop(with_room)
+        elif tokens >= (1 - max_padding) * (count + 1) * capacity:
+            load, sequence, used = 0.0, count, 0
             count += 1
-        load, sequence, used = with_room[0]
-        heapq.heapreplace(with_room, (load + cost(length), sequence, used + length))
-        first_pieces.append(first_of.setdefault(sequence, piece))
-        offsets.append(used)
-    return first_pieces, offsets
+        else:
+            used, sequence, load = heapq.heappop(too_full)
+            length, tail = capacity - used, length - (capacity - used)
+            heapq.heappush(waiting, (-tail, piece, skip + length))
+        heapq.heappush(with_room, (load + cost(length), sequence, used + length))
+        first_piece = first_of.setdefault(sequence, piece)
+        placements.append(Placement(piece, skip, length, first_piece, used))
+    return placements
