@@ -23,7 +23,7 @@ from sentencepiece import SentencePieceProcessor
 from skyledger.llm.batches import struct_array, text_function
 from skyledger.llm.documents import once, with_fields
 from skyledger.llm.tokenizing import PORTION_BYTES, encodable_text
-from skyledger.llm.words import split_before_spaces, text_bytes
+from skyledger.llm.words import split_chunks, text_bytes
 
 UNKNOWN_PENALTY = 10
 SPACE_MARK = "▁"
@@ -79,7 +79,8 @@ def _count_portion(
     if spans_words:
         chunks, bounds = prepared.dictionary_encode(), np.arange(len(texts) + 1)
     else:
-        chunks, bounds = split_before_spaces(prepared)
+        before_spaces = np.tile(np.arange(256) == ord(" "), (256, 1))
+        chunks, bounds = split_chunks(prepared, before_spaces)
     automaton = _automaton(vocabulary, set(text_bytes(chunks.dictionary)[0].decode()))
     distinct = chunks.dictionary.to_numpy(zero_copy_only=False)
     paths = np.fromiter((_best_path(automaton, chunk) for chunk in distinct), (float, 2))

@@ -92,7 +92,7 @@ def write_token_shards(
     folder = unused_folder(spark, target)
     texts = _with_fixed_partitions(documents.select(document_key().alias("key"), encodable_text()))
     texts = texts.select("key.*", "text", F.spark_partition_id().alias("part"))
-    n_tokens = _write_positions(texts, f"{folder.uri}/documents", encoder, end_id)
+    n_tokens = _write_positions(texts, f"{folder.uri}/documents", encoder)
     id_type = "<u2" if max(encoder.vocabulary_size - 1, end_id) < 1 << 16 else "<u4"
     layout = Layout(key, n_tokens, sequence_length, sequences_per_shard, id_type, end_id)
 
@@ -145,15 +145,15 @@ def _with_fixed_partitions(rows: DataFrame) -> DataFrame:
     return DataFrame(spark._jsparkSession.createDataFrame(plan.rdd(), plan.schema()), spark)
 
 
-def _write_positions(texts: DataFrame, location: str, encoder: Encoder, end_id: int) -> int:
+def _write_positions(texts: DataFrame, location: str, encoder: Encoder) -> int:
     """Write each document's `position` in the stream, filed under the input `part` that holds it.
 
     Returns the length of the stream.
     """
 
     def count(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-        _, bounds = encoder.encode(batch["text"], end_id)
-        yield batch.drop_columns("text").append_column("n_tokens", pa.array(np.diff(bounds)))
+        with_end_id = pa.array(encoder.count(batch["text"]) + 1)
+        yield batch.drop_columns("text").append_column("n_tokens", with_end_id)
 
     schema = "doc_id long, text_hash long, part int, n_tokens long"
     counts, measured = stage_and_measure(

@@ -1,15 +1,18 @@
 """Turning texts into token ids inside tasks, exactly as the `tokenizers` library does.
 
-That library is slow on whole texts. For a plain byte-level BPE, each distinct chunk of a portion is
-encoded only once, and ordinary words go through `tiktoken` with the same merges. Anything on which
-the two might differ, such as added tokens and recent Unicode characters, is left to `tokenizers`.
+That library is slow on whole texts. For a plain byte-level BPE, texts are cut into chunks between
+bytes that no token has side by side, each distinct chunk of a portion is encoded only once, and
+ordinary ones go through `tiktoken` with the same merges. Anything on which the two might differ,
+such as added tokens and recent Unicode characters, is left to `tokenizers`.
 """
 
 import json
 import os
 import re
 from collections.abc import Iterable
+from itertools import pairwise
 from pathlib import Path
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -19,16 +22,27 @@ from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from skyledger.llm.words import binary_array, split_before_spaces, text_bytes
+from skyledger.llm.words import binary_array, bounds_of, split_chunks, text_bytes
 
 # Larger than the usual portion, because the share of repeated chunks grows with it.
 PORTION_BYTES = 12 << 20
 
-# How byte-level BPE tokenizers split a text before they merge.
-SPLIT_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+# How byte-level BPE tokenizers split a text before they merge. Their rule for white space needs a
+# slow look-ahead, but for runs of one or two it comes to `\s`. NUL matches nothing, so it keeps
+# chunks apart without giving a token.
+CONTRACTIONS = ("'s", "'t", "'re", "'ve", "'m", "'ll", "'d")
+_SPLIT_PATTERN = "|".join(CONTRACTIONS) + r"| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}\x00]+|\s"
 
-# Chunks that begin with a space and end visibly can be put in a row without merging.
-_ORDINARY = r"^ [\x00-\x{7FF}]{0,62}[!-~\x{C0}-\x{7FF}]$"
+# The chunks for which that pattern is exact. Merging a longer one takes quadratic time.
+_ORDINARY = r"^(?:[ \t\n\r]{0,2}[!-~\x{A1}-\x{7FF}]){1,64}$"
+
+
+class _Merges(NamedTuple):
+    """A vocabulary for `tiktoken`, each id's length in bytes, and the byte pairs to cut between."""
+
+    encoding: tiktoken.Encoding
+    token_lengths: np.ndarray
+    separable: np.ndarray
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -54,23 +68,32 @@ class Encoder:
         tokenizer.no_padding()
         self.vocabulary_size = tokenizer.get_vocab_size()
         self._added = [token.content for token in tokenizer.get_added_tokens_decoder().values()]
-        self._models = spark.sparkContext.broadcast((tokenizer, _by_rank(json.loads(definition))))
+        self._models = spark.sparkContext.broadcast((tokenizer, _merges(json.loads(definition))))
 
     def encode(self, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in a row, each followed by `end_id`, and the texts' bounds."""
-        tokenizer, by_rank = self._models.value
-        if by_rank is None:
-            encoded, bounds = _one_by_one(tokenizer, texts), np.arange(len(texts) + 1)
-        else:
-            chunks, bounds = split_before_spaces(texts)
-            encoded = self._encode_distinct(chunks.dictionary).take(chunks.indices)
-        data, offsets = text_bytes(encoded)
+        distinct, which, bounds = self._encode_chunks(texts)
+        data, offsets = text_bytes(distinct.take(which))
         bounds = offsets[bounds] // 4
         ids = np.insert(np.frombuffer(data, "<u4"), bounds[1:], end_id)
         return ids, bounds + np.arange(len(bounds))
 
+    def count(self, texts: pa.Array) -> np.ndarray:
+        """How many ids each text has, without an end id."""
+        distinct, which, bounds = self._encode_chunks(texts)
+        sizes = pc.binary_length(distinct).to_numpy() // 4
+        return np.diff(bounds_of(sizes[which])[bounds])
+
+    def _encode_chunks(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
+        """The ids of each distinct chunk, which one each chunk is, and the texts' bounds."""
+        tokenizer, merges = self._models.value
+        if merges is None:
+            return _one_by_one(tokenizer, texts), np.arange(len(texts)), np.arange(len(texts) + 1)
+        chunks, bounds = split_chunks(texts, merges.separable)
+        return self._encode_distinct(chunks.dictionary), chunks.indices.to_numpy(), bounds
+
     def _encode_distinct(self, chunks: pa.Array) -> pa.LargeBinaryArray:
-        tokenizer, (encoding, token_lengths) = self._models.value
+        tokenizer, (encoding, token_lengths, _) = self._models.value
         ordinary = pc.match_substring_regex(chunks, _ORDINARY)
         if self._added:
             added = pc.match_substring_regex(chunks, "|".join(map(re.escape, self._added)))
@@ -78,6 +101,7 @@ class Encoder:
         ordinary = ordinary.to_numpy(zero_copy_only=False)
 
         row, offsets = text_bytes(chunks.filter(ordinary))
+        row = np.insert(np.frombuffer(row, np.uint8), offsets[1:], 0).tobytes()
         ids = encoding.encode_to_numpy(row.decode(), disallowed_special=()).astype("<u4")
         bounds = np.searchsorted(np.cumsum(token_lengths[ids]), offsets, "right")
         encoded = [binary_array(ids, 4 * bounds), _one_by_one(tokenizer, chunks.filter(~ordinary))]
@@ -90,10 +114,8 @@ def _one_by_one(tokenizer: Tokenizer, texts: pa.Array) -> pa.LargeBinaryArray:
     return pa.array([np.array(each.ids, "<u4").tobytes() for each in encodings], pa.large_binary())
 
 
-def _by_rank(definition: dict) -> tuple[tiktoken.Encoding, np.ndarray] | None:
-    """The same vocabulary for `tiktoken` with the byte length of each id, if it is a plain
-    byte-level BPE whose ids follow its merges.
-    """
+def _merges(definition: dict) -> _Merges | None:
+    """The vocabulary's merges, if it is a plain byte-level BPE whose ids follow them."""
     model, splitter = definition["model"], definition.get("pre_tokenizer") or {}
     extras = ("dropout", "continuing_subword_prefix", "end_of_word_suffix")
     is_plain = (
@@ -116,9 +138,22 @@ def _by_rank(definition: dict) -> tuple[tiktoken.Encoding, np.ndarray] | None:
     tokens = sorted(model["vocab"], key=model["vocab"].get)[: 256 + len(merged)]
     ranks = {token.translate(hidden).encode("latin-1"): rank for rank, token in enumerate(tokens)}
     encoding = tiktoken.Encoding(
-        "byte_level", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={}
+        "byte_level", pat_str=_SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={}
     )
-    return encoding, np.array([len(token) for token in tokens])
+    uncut = [*CONTRACTIONS, *[token["content"] for token in definition["added_tokens"]]]
+    separable = _separable([*ranks, *map(str.encode, uncut)])
+    return _Merges(encoding, np.array([len(token) for token in tokens]), separable)
+
+
+def _separable(tokens: Iterable[bytes]) -> np.ndarray:
+    """The byte pairs that no token holds, apart from those inside a character and those before an
+    apostrophe, which would start a contraction at the head of a chunk.
+    """
+    separable = np.ones((256, 256), bool)
+    for pair in {pair for token in tokens for pair in pairwise(token)}:
+        separable[pair] = False
+    separable[:, [ord("'"), *range(0x80, 0xC0)]] = False
+    return separable
 
 
 def _any_set(entries: Iterable[dict], options: Iterable[str]) -> bool:

@@ -103,17 +103,19 @@ def window_hashes(hashes: np.ndarray, width: int, base: int = HASH_BASES[0]) ->
     return (sums[width:] - sums[:count]) * inverse_powers
 
 
-def split_before_spaces(texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
-    """Cut texts into *chunks* before each space that follows a visible character below U+0800.
+def split_chunks(texts: pa.Array, separable: np.ndarray) -> tuple[pa.DictionaryArray, np.ndarray]:
+    """Cut texts into *chunks* between bytes `x` and `y` where `separable[x, y]` holds and `x` ends
+    a visible character below U+0800.
 
-    No byte is lost, and subword tokenizers never merge across such a place, so each distinct chunk
-    needs to be tokenized only once. Also returns the bounds of each text's chunks.
+    No byte is lost. If a tokenizer never merges across such a place, each distinct chunk needs to
+    be tokenized only once. Also returns the bounds of each text's chunks.
     """
     data, offsets = text_bytes(texts)
     ends_visible = bytes_among(data, bytes(range(0x21, 0x7F))).copy()
     ends_visible[1:] |= bytes_among(data, bytes(range(0xC3, 0xE0)))[:-1]
+    pairs = np.ndarray(max(len(data) - 1, 0), "<u2", data, strides=[1])
     cut = np.zeros(len(data) + 1, bool)
-    cut[1:-1] = ends_visible[:-1] & bytes_among(data, b" ")[1:]
+    cut[1:-1] = ends_visible[:-1] & separable.T.ravel()[pairs]
     cut[offsets] = True
     edges = np.flatnonzero(cut)
     chunks = binary_array(data, edges).view(pa.large_string())
