@@ -9,6 +9,8 @@ import hashlib
 
 import numpy as np
 
+from skyledger.llm.words import scrambled
+
 ROUNDS = 8
 
 
@@ -37,14 +39,7 @@ class FeistelPermutation:
         while len(outside):
             left, right = values[outside] >> self._half, values[outside] & mask
             for round_key in round_keys:
-                left, right = right, left ^ _mix(right + round_key) & mask
+                left, right = right, left ^ scrambled(right + round_key) & mask
             values[outside] = right << self._half | left
             outside = outside[values[outside] >= self._size]
         return values.astype(np.int64)
-
-
-def _mix(values: np.ndarray) -> np.ndarray:
-    """The output function of the SplitMix64 generator."""
-    values = (values ^ values >> 30) * 0xBF58476D1CE4E5B9
-    values = (values ^ values >> 27) * 0x94D049BB133111EB
-    return values ^ values >> 31

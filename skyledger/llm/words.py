@@ -53,11 +53,20 @@ class Words:
         return self.values.dictionary_encode().indices.to_numpy()
 
     def hashes(self) -> np.ndarray:
-        """A 64-bit hash of each word that is the same in every task."""
-        encoded = self.values.dictionary_encode()
-        distinct = encoded.dictionary.to_numpy(zero_copy_only=False)
-        hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, distinct), np.uint64, len(distinct))
-        return hashes[encoded.indices.to_numpy()]
+        """A 64-bit hash of each word that is the same in every task.
+
+        A word of up to 16 bytes is known by its length and its first and last eight, which are
+        read as two numbers. Only longer words are hashed one by one.
+        """
+        packed, offsets = text_bytes(self.values)
+        eights = np.ndarray(len(packed) + 9, "<u8", bytes(8) + packed + bytes(8), strides=[1])
+        sizes = np.diff(offsets).view(np.uint64)
+        head = eights[offsets[:-1] + 8] << 64 - 8 * np.minimum(sizes, 8)
+        tail = eights[offsets[1:]] * (sizes > 8)
+        hashes = scrambled(scrambled(head + sizes * HASH_BASES[0]) ^ tail)
+        longer = self.values.filter(sizes > 16).to_numpy(zero_copy_only=False)
+        hashes[sizes > 16] = np.fromiter(map(xxhash.xxh3_64_intdigest, longer), np.uint64)
+        return hashes
 
     def windows(self, width: int) -> tuple[np.ndarray, np.ndarray]:
         """The text and the first word of every run of `width` words inside one text."""
@@ -94,6 +103,14 @@ def ranges(firsts: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndar
     return which, np.arange(len(which)) + (firsts - bounds_of(lengths)[:-1])[which]
 
 
+def scrambled(values: np.ndarray) -> np.ndarray:
+    """A bijection of unsigned 64-bit numbers in which every bit affects all others."""
+    # The shifts and multipliers are those of the SplitMix64 generator's output function.
+    values = (values ^ values >> 30) * 0xBF58476D1CE4E5B9
+    values = (values ^ values >> 27) * 0x94D049BB133111EB
+    return values ^ values >> 31
+
+
 def window_hashes(hashes: np.ndarray, width: int, base: int = HASH_BASES[0]) -> np.ndarray:
     """An order-sensitive hash of `hashes[i : i + width]` for each `i`, in time free of `width`."""
     count = max(len(hashes) - width + 1, 0)

@@ -32,6 +32,20 @@ def test_words_are_split_as_by_the_pattern(texts):
     assert found == [[word.encode() for word in words_of(lower_ascii(text))] for text in texts]
 
 
+def test_word_hashes_are_equal_exactly_where_words_are(rng):
+    words = [
+        "a" * before + odd + "a" * after
+        for before, odd, after in product(range(20), "ab\x00é", range(20))
+    ]
+    found = set()
+    for _ in range(3):
+        rng.shuffle(words)
+        hashes = Words.of(pa.array([" ".join(words), None])).hashes().tolist()
+        found.update(zip(hashes, words, strict=True))
+    assert len(found) == len(dict(found)) == len(set(words))
+    assert len(Words.of(pa.array([None, " "], pa.string())).hashes()) == 0
+
+
 def test_window_hashes_are_equal_exactly_where_windows_are(rng):
     words = rng.choices("ab", k=500)
     hashes = window_hashes(Words.of(pa.array([" ".join(words)])).hashes(), 6).tolist()
