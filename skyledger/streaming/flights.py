@@ -37,11 +37,13 @@ class FlightStatus(LiveTables):
     summary: how often the calls switch between takeoff and landing, and a few counts. Summaries of
     consecutive blocks of calls combine into one. So the stream keeps a bounded state per flight and
     block, `blocks` holds their summaries, and a batch recombines those of the flights it touches.
-    Where the `flights` start from, and the `legs` of their paths, are worked out once.
+    Where the `flights` start from, and the `legs` of their paths, are worked out once, and a batch
+    reads only the legs of its flights' routes.
     """
 
     keys = {"states": ["flight_id"], "blocks": ["named", "block"]}
     subject = ["named"]
+    other_subjects = {"legs": ["route_id"]}
 
     def __init__(self, db: Database, feed: Feed, target: str):
         super().__init__(feed, target)
@@ -100,14 +102,15 @@ class FlightStatus(LiveTables):
 
     def update(self, batch: DataFrame) -> Update:
         flights, blocks = self.concerning(batch, "flights", "blocks")
+        (legs,) = self.concerning(flights, "legs")
         unchanged = blocks.join(batch, ["named", "block"], "left_anti")
         summaries = batch.unionByName(unchanged)
         for _ in range(2 * BLOCK_BITS, 64, BLOCK_BITS):
             summaries = _combine(summaries, F.shiftright("block", BLOCK_BITS))
-        states = self._states_after(flights.join(_combine(summaries, F.lit(0)), "named"))
+        states = self._states_after(flights.join(_combine(summaries, F.lit(0)), "named"), legs)
         return Update(merge={"blocks": batch, "states": states})
 
-    def _states_after(self, summaries: DataFrame) -> DataFrame:
+    def _states_after(self, summaries: DataFrame, legs: DataFrame) -> DataFrame:
         # Repeating a call achieves nothing. The others alternate, starting with the one now due.
         called = summaries.selectExpr(
             "*",
@@ -116,7 +119,7 @@ class FlightStatus(LiveTables):
         )
         flown = F.expr("sequence - progress BETWEEN 1 AND wanted")
         return (
-            lookup(called, self.read("legs"), ["route_id", "run"], "inner")
+            lookup(called, legs, ["route_id", "run"], "inner")
             .groupBy(*called.columns)
             .agg(
                 F.count_if(flown).alias("takeoffs"),

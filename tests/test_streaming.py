@@ -213,6 +213,16 @@ def test_a_batch_asks_the_files_only_for_its_own_subjects(spark, messy_dir, tmp_
     assert rows.count() == job.read("expected").where("step_id = 0 AND dataset = 14").count() > 0
 
 
+def test_a_batch_asks_only_for_the_legs_of_its_routes(spark, tmp_path, target, capsys):
+    db = Database.open(spark, write_folder(tmp_path / "airline", TABLES))
+    job = FlightStatus(db, Feed(spark, deliver(tmp_path / "inbox", 0)), target).run()
+    flight = job.read("flights").where("flight_id = 'K_1'")
+    (legs,) = job.concerning(flight, "legs")
+    legs.explain("formatted")
+    assert "EqualTo(_bucket" in capsys.readouterr().out
+    assert 0 < legs.count() == job.read("legs").join(flight, "route_id").count()
+
+
 def test_a_running_job_picks_up_new_files(spark, messy_dir, tmp_path, target):
     inbox = Inbox(spark, tmp_path, messy_dir, parts=2)
     feed = Feed(spark, inbox.feed.path, interval="100 milliseconds")
