@@ -1,11 +1,11 @@
-"""Jobs that audit the stored tables, and snapshots against their layouts."""
+"""Jobs that audit the stored tables, the arrival of calls, and snapshots by their layouts."""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from skyledger.jobs.targets import published
-from skyledger.operators import audits
+from skyledger.operators import audits, deliveries
 from skyledger.operators.snapshots import constraints
-from skyledger.sources.database import Database, read_table
+from skyledger.sources.database import Database, read_request_batches, read_table
 
 
 def dangling_keys(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -38,6 +38,11 @@ def location_directory(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.location_directory(Database.open(spark, data_dir))
 
 
+def delivery_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count the calls in each request batch that are new, late, delivered again or altered."""
+    return deliveries.delivery_audit(read_request_batches(spark, data_dir))
+
+
 def duplicate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the primary and unique keys that repeat within a captured table."""
     return constraints.duplicate_keys(read_table(spark, data_dir, "snapshot_rows"))

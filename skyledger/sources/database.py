@@ -7,6 +7,7 @@ from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
+from skyledger.sources.folders import Folder
 from skyledger.sources.literals import literal_table
 from skyledger.sources.schemas import SCHEMAS
 from skyledger.sources.store import Store
@@ -27,6 +28,16 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(*table_paths(spark, data_dir)[name])
 
 
+def read_request_batches(spark: SparkSession, data_dir: str) -> list[DataFrame]:
+    """The tables `request_batch_1`, `request_batch_2` and so on, up to the first missing number."""
+    folder, batches = Folder(spark, data_dir), []
+    while folder.has(name := f"request_batch_{len(batches) + 1}.parquet"):
+        batches.append(spark.read.schema(SCHEMAS["requests"]).parquet(f"{folder.uri}/{name}"))
+    if not batches:
+        raise FileNotFoundError(f"{folder.uri} has no {name}")
+    return batches
+
+
 def _stored(name: str) -> property:
     return property(lambda database: database.table(name), doc=f"The `{name}` table.")
 
