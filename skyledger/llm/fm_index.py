@@ -1,13 +1,15 @@
 """An FM-index over the word sequences of one shard, searched for many queries in lockstep.
 
-The text itself is not kept. Its Burrows-Wheeler transform and the owner of each suffix are wavelet
-trees in their pointerless form (Claude, Navarro and Ordóñez, "The wavelet matrix", 2015). Matching
-statistics follow Ohlebusch, Gog and Kügel, "Computing matching statistics and maximal exact matches
-on compressed full-text indexes", 2010.
+The text itself is not kept. Its Burrows-Wheeler transform is a wavelet tree in pointerless form
+(Claude, Navarro and Ordóñez, "The wavelet matrix", 2015). Matching statistics follow Ohlebusch, Gog
+and Kügel, "Computing matching statistics and maximal exact matches on compressed full-text
+indexes", 2010.
+
+The suffixes that start with a pattern are a range of rows. Its *edge* is the end at which they
+share more with their neighbour. No other such range has the same edge on the same side, so the
+lowest owner in a range and the range around it are both filed there.
 """
 
-from collections.abc import Iterable
-
 import numpy as np
 
 from skyledger.llm.words import ranges
@@ -16,34 +18,29 @@ from skyledger.llm.words import ranges
 class WaveletTree:
     """A sequence of small integers as one bit vector per bit, with a count per 64 bits for rank."""
 
-    def __init__(self, values: np.ndarray, bit_order: Iterable[int]):
+    def __init__(self, values: np.ndarray):
         self._levels = []
-        for bit in bit_order:
-            ones = (values >> bit & 1).astype(bool)
+        for bit in range(int(values.max()).bit_length()):
+            ones = (values & 1 << bit) != 0
             padded = np.concatenate([ones, np.zeros(64 - len(ones) % 64, bool)])
             blocks = np.packbits(padded, bitorder="little").view("<u8")
             counts = np.bitwise_count(blocks)
-            before = np.cumsum(counts, dtype=np.int32) - counts
-            self._levels.append((bit, blocks, before, len(ones) - np.count_nonzero(ones)))
-            values = np.concatenate([values[~ones], values[ones]])
+            before = np.cumsum(counts, dtype=np.int64) - counts
+            self._levels.append((blocks, before, len(ones) - np.count_nonzero(ones)))
+            values = np.concatenate([values.compress(~ones), values.compress(ones)])
 
-    def descend(self, symbols: np.ndarray, places: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    def descend(self, symbols: np.ndarray, places: np.ndarray) -> np.ndarray:
         """Follow each symbol down from a range, given as a row of starts and a row of ends.
 
-        Returns the range at the leaves, and how many of its values turned to a 0 where the symbol
-        has a 1. With rising `bit_order` the leaves are sorted, so the first is a backward search
-        step. With falling order the second counts the values below the symbol.
+        The leaves are sorted, so the range that arrives there is one step of a backward search.
         """
-        below = np.zeros(len(symbols), np.int64)
-        for bit, blocks, before, zero_count in self._levels:
+        for bit, (blocks, before, zero_count) in enumerate(self._levels):
             block = places >> 6
-            lower_bits = (np.uint64(1) << (places & 63).view(np.uint64)) - np.uint64(1)
-            ones = before[block] + np.bitwise_count(blocks[block] & lower_bits)
+            lower_bits = blocks.take(block) << (64 - (places & 63)).view(np.uint64)
+            ones = before.take(block) + np.bitwise_count(lower_bits)
             zeros = places - ones
-            is_one = symbols >> bit & 1
-            below += is_one * (zeros[1] - zeros[0])
-            places = zeros + is_one * (zero_count + ones - zeros)
-        return places, below
+            places = zeros + ((zero_count + ones - zeros) & -(symbols >> bit & 1))
+        return places
 
 
 class FMIndex:
@@ -59,12 +56,10 @@ class FMIndex:
         self._shift = len(owners)
         text = np.insert(symbols.astype(np.int32) + self._shift, bounds[1:], range(self._shift))
         suffixes, self._common = _sorted_suffixes(text)
-        self._smaller = np.stack([_next_smaller(self._common, step) for step in (-1, 1)])
-        self._transform = WaveletTree(text[suffixes - 1], range(int(text.max()).bit_length()))
-        self._owners = WaveletTree(
-            np.repeat(owners.astype(np.int32), np.diff(bounds) + 1)[suffixes],
-            reversed(range(owner_count.bit_length())),
-        )
+        self._transform = WaveletTree(text[suffixes - 1])
+        owners = np.repeat(owners.astype(np.min_scalar_type(owner_count)), np.diff(bounds) + 1)
+        sides = [_look_from_edges(self._common, owners[suffixes], step) for step in (-1, 1)]
+        self._smaller, self._lowest_owner = map(np.stack, zip(*sides, strict=True))
 
     def matching_statistics(
         self, symbols: np.ndarray, bounds: np.ndarray, limits: np.ndarray
@@ -80,21 +75,22 @@ class FMIndex:
         length = np.zeros(len(query), np.int64)
         rows = np.repeat(everything, len(query), axis=1)
         while len(query):
-            extended, _ = self._transform.descend(symbols[position], rows)
-            found = self._owners.descend(limits[query], extended)[1] > 0
+            extended = self._transform.descend(symbols[position], rows)
+            is_earlier = self._lowest_owner[self._side_and_edge(extended)] < limits[query]
+            found = (extended[0] < extended[1]) & is_earlier
             rows = np.where(found, extended, rows)
             length += found
 
             # A match that cannot grow to the left gives up words on the right until it has more
             # occurrences, and then tries the same position again.
-            stuck = ~found & (length > 0)
-            low, high = rows[:, stuck]
-            edge = np.where(self._common[low] >= self._common[high], low, high)
-            length[stuck] = self._common[edge]
-            rows[:, stuck] = np.where(self._common[edge] > 0, self._smaller[:, edge], everything)
+            is_stuck = ~found & (length > 0)
+            stuck = np.flatnonzero(is_stuck)
+            _, edge = self._side_and_edge(rows.take(stuck, axis=1))
+            length[stuck] = shorter = self._common[edge]
+            rows[:, stuck] = np.where(shorter > 0, self._smaller.take(edge, axis=1), everything)
 
             statistics[position] = length
-            position -= ~stuck
+            position -= ~is_stuck
             going = position >= bounds[query]
             query, position, length = query[going], position[going], length[going]
             rows = rows.compress(going, axis=1)
@@ -109,6 +105,12 @@ class FMIndex:
         long = statistics >= threshold
         return query[long], start[long], start[long] + statistics[long]
 
+    def _side_and_edge(self, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Whether each range lies before (0) or after (1) its edge, and that edge."""
+        low, high = rows
+        is_after = self._common[low] >= self._common[high]
+        return is_after.view(np.uint8), np.where(is_after, low, high)
+
 
 def _sorted_suffixes(text: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The suffix array by prefix doubling, and the common prefix lengths between its neighbours.
@@ -116,14 +118,18 @@ def _sorted_suffixes(text: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     The lengths have a 0 at both ends.
     """
     size = len(text)
-    rounds = [np.unique(text, return_inverse=True)[1].astype(np.int32)]
-    while rounds[-1].max() < size - 1:
-        rank, width = rounds[-1], 1 << (len(rounds) - 1)
-        pairs = rank.astype(np.int64) * size
-        pairs[:-width] += rank[width:]
-        rounds.append(np.unique(pairs, return_inverse=True)[1].astype(np.int32))
-    suffixes = np.empty(size, np.int64)
-    suffixes[rounds.pop()] = np.arange(size)
+    suffixes, keys, rounds = np.arange(size), text, []
+    while True:
+        # Each round leaves the next one nearly sorted, which a stable sort makes use of.
+        suffixes = suffixes[np.argsort(keys[suffixes], kind="stable")]
+        differs = np.diff(keys[suffixes]) != 0
+        if differs.all():
+            break
+        rank, width = np.zeros(size, np.int32), 1 << len(rounds)
+        rank[suffixes[1:]] = np.cumsum(differs, dtype=np.int32)
+        rounds.append(rank)
+        keys = rank.astype(np.int64) * size
+        keys[:-width] += rank[width:]
 
     common = np.zeros(size - 1, np.int32)
     for level, rank in reversed(list(enumerate(rounds))):
@@ -131,11 +137,20 @@ def _sorted_suffixes(text: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return suffixes, np.pad(common, 1).astype(np.min_scalar_type(common.max(initial=0)))
 
 
-def _next_smaller(values: np.ndarray, step: int) -> np.ndarray:
-    """For each positive value, the nearest place in the direction of `step` with a smaller one."""
-    nearest = np.arange(len(values), dtype=np.int32) + step
-    open_places = np.flatnonzero(values)
-    while len(open_places):
-        open_places = open_places[values[nearest[open_places]] >= values[open_places]]
-        nearest[open_places] = nearest[nearest[open_places]]
-    return nearest
+def _look_from_edges(
+    common: np.ndarray, owners: np.ndarray, step: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """From each place between rows, in the direction of `step`: the nearest place with a smaller
+    `common` length, and the lowest owner up to the nearest with one that is not larger.
+    """
+    nearest = np.clip(np.arange(len(common), dtype=np.int32) + step, 0, len(owners))
+    lowest = np.pad(owners, (0, 1) if step > 0 else (1, 0))
+    places = np.arange(len(common))
+    while len(places := places[common[nearest[places]] > common[places]]):
+        beyond = nearest[places]
+        lowest[places] = np.minimum(lowest[places], lowest[beyond])
+        nearest[places] = nearest[beyond]
+    places = np.flatnonzero(common)
+    while len(places := places[common[nearest[places]] >= common[places]]):
+        nearest[places] = nearest[nearest[places]]
+    return nearest, lowest
