@@ -12,7 +12,6 @@ import re
 from collections.abc import Iterable
 from itertools import pairwise
 from pathlib import Path
-from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -37,14 +36,6 @@ _SPLIT_PATTERN = "|".join(CONTRACTIONS) + r"| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}\
 _ORDINARY = r"^(?:[ \t\n\r]{0,2}[!-~\x{A1}-\x{7FF}]){1,64}$"
 
 
-class _Merges(NamedTuple):
-    """A vocabulary for `tiktoken`, each id's length in bytes, and the byte pairs to cut between."""
-
-    encoding: tiktoken.Encoding
-    token_lengths: np.ndarray
-    separable: np.ndarray
-
-
 def tokenizer_file(name: str, folder: str | None = None) -> str:
     """The path of a vocabulary file in `folder`, by default the one that `TOKENIZER_DIR` names."""
     folder = folder or os.environ.get("TOKENIZER_DIR")
@@ -89,7 +80,8 @@ class Encoder:
         tokenizer, merges = self._models.value
         if merges is None:
             return _one_by_one(tokenizer, texts), np.arange(len(texts)), np.arange(len(texts) + 1)
-        chunks, bounds = split_chunks(texts, merges.separable)
+        *_, separable = merges
+        chunks, bounds = split_chunks(texts, separable)
         return self._encode_distinct(chunks.dictionary), chunks.indices.to_numpy(), bounds
 
     def _encode_distinct(self, chunks: pa.Array) -> pa.LargeBinaryArray:
@@ -114,8 +106,12 @@ def _one_by_one(tokenizer: Tokenizer, texts: pa.Array) -> pa.LargeBinaryArray:
     return pa.array([np.array(each.ids, "<u4").tobytes() for each in encodings], pa.large_binary())
 
 
-def _merges(definition: dict) -> _Merges | None:
-    """The vocabulary's merges, if it is a plain byte-level BPE whose ids follow them."""
+def _merges(definition: dict) -> tuple[tiktoken.Encoding, np.ndarray, np.ndarray] | None:
+    """For a plain byte-level BPE whose ids follow its merges: the vocabulary for `tiktoken`, each
+    id's length in bytes, and the byte pairs to cut between.
+
+    A plain tuple, so that executors without this package can read it from a broadcast.
+    """
     model, splitter = definition["model"], definition.get("pre_tokenizer") or {}
     extras = ("dropout", "continuing_subword_prefix", "end_of_word_suffix")
     is_plain = (
@@ -142,7 +138,7 @@ def _merges(definition: dict) -> _Merges | None:
     )
     uncut = [*CONTRACTIONS, *[token["content"] for token in definition["added_tokens"]]]
     separable = _separable([*ranks, *map(str.encode, uncut)])
-    return _Merges(encoding, np.array([len(token) for token in tokens]), separable)
+    return encoding, np.array([len(token) for token in tokens]), separable
 
 
 def _separable(tokens: Iterable[bytes]) -> np.ndarray:

@@ -1,5 +1,6 @@
 """The vectorized text helpers against regular expressions and the tokenizer itself."""
 
+import pickle
 from itertools import pairwise, product
 
 import numpy as np
@@ -84,6 +85,10 @@ def test_every_character_of_the_fast_path_is_encoded_alike(encoder, ids_of):
     assert encoded(encoder, texts) == [[*ids_of(text), 1] for text in texts]
 
 
+def test_executors_can_load_the_vocabulary_without_this_package(encoder):
+    assert b"skyledger" not in pickle.dumps(encoder._models.value)
+
+
 def test_other_kinds_of_tokenizer_get_whole_texts(spark):
     path = tokenizer_file("word_bpe_49k.json")
     tokenizer = Tokenizer.from_file(path)
