@@ -1,9 +1,9 @@
-"""Turning texts into token ids inside tasks, exactly as the `tokenizers` library does.
+"""Turning texts into token ids inside tasks, exactly as `tokenizers` and `sentencepiece` do.
 
-That library is slow on whole texts. For a plain byte-level BPE, texts are cut into chunks between
-bytes that no token has side by side, each distinct chunk of a portion is encoded only once, and
-ordinary ones go through `tiktoken` with the same merges. Anything on which the two might differ,
-such as added tokens and recent Unicode characters, is left to `tokenizers`.
+Those libraries are slow on whole texts. So texts are cut into chunks between bytes that no token
+has side by side, and each distinct chunk of a portion is encoded only once. For a plain byte-level
+BPE, ordinary chunks go through `tiktoken` with the same merges. Anything on which the two might
+differ, such as added tokens and recent Unicode characters, is left to `tokenizers`.
 """
 
 import json
@@ -19,6 +19,7 @@ import pyarrow.compute as pc
 import tiktoken
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
+from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
 from skyledger.llm.words import binary_array, bounds_of, split_chunks, text_bytes
@@ -35,6 +36,14 @@ _SPLIT_PATTERN = "|".join(CONTRACTIONS) + r"| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}\
 # The chunks for which that pattern is exact. Merging a longer one takes quadratic time.
 _ORDINARY = r"^(?:[ \t\n\r]{0,2}[!-~\x{A1}-\x{7FF}]){1,64}$"
 
+# Byte-level entries show visible bytes as themselves and the others as characters from U+0100 on.
+_VISIBLE_BYTES = {*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)}
+_HIDDEN_BYTES = dict(enumerate(sorted(set(range(256)) - _VISIBLE_BYTES), 0x100))
+
+# How SentencePiece writes a space, and a text that any of its normalization rules would change.
+SPACE_MARK = "▁"
+_UNNORMALIZED = "  Aﬁ\tＢe\u0301\x01\n "
+
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
     """The path of a vocabulary file in `folder`, by default the one that `TOKENIZER_DIR` names."""
@@ -49,25 +58,49 @@ def encodable_text() -> Column:
     return F.make_valid_utf8("text").alias("text")
 
 
+def with_leading_space(texts: pa.Array) -> pa.LargeStringArray:
+    """A space before every text, apart from null and empty ones, which come back empty."""
+    data, offsets = text_bytes(texts)
+    filled = np.diff(offsets) > 0
+    spaced = np.insert(np.frombuffer(data, np.uint8), offsets[:-1][filled], ord(" "))
+    return binary_array(spaced, offsets + bounds_of(filled)).view(pa.large_string())
+
+
 class Encoder:
-    """A `tokenizers` JSON file, read here and broadcast. Tasks may capture it and call `encode`."""
+    """A `tokenizers` JSON file, read here and broadcast. Tasks may capture it and call `encode`.
 
-    def __init__(self, spark: SparkSession, path: str):
-        definition = Path(path).read_text(encoding="utf-8")
-        tokenizer = Tokenizer.from_str(definition)
+    Without `special_tokens`, their strings inside a text are ordinary text.
+    """
+
+    adds_space = False
+
+    def __init__(self, spark: SparkSession, path: str, special_tokens: bool = True):
+        definition = json.loads(Path(path).read_text(encoding="utf-8"))
+        definition["added_tokens"] = [
+            token for token in definition["added_tokens"] if special_tokens or not token["special"]
+        ]
+        tokenizer = Tokenizer.from_str(json.dumps(definition))
         tokenizer.no_truncation()
         tokenizer.no_padding()
         self.vocabulary_size = tokenizer.get_vocab_size()
         self._added = [token.content for token in tokenizer.get_added_tokens_decoder().values()]
-        self._models = spark.sparkContext.broadcast((tokenizer, _merges(json.loads(definition))))
+        self._models = spark.sparkContext.broadcast((tokenizer, _merges(definition)))
+
+    def tokenize(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all texts in a row, and the texts' bounds."""
+        return _spelled_out(*self._encode_chunks(texts))
 
     def encode(self, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of all texts in a row, each followed by `end_id`, and the texts' bounds."""
-        distinct, which, bounds = self._encode_chunks(texts)
-        data, offsets = text_bytes(distinct.take(which))
-        bounds = offsets[bounds] // 4
-        ids = np.insert(np.frombuffer(data, "<u4"), bounds[1:], end_id)
-        return ids, bounds + np.arange(len(bounds))
+        """Like `tokenize`, with `end_id` after each text."""
+        ids, bounds = self.tokenize(texts)
+        return np.insert(ids, bounds[1:], end_id), bounds + np.arange(len(bounds))
+
+    def token_bytes(self) -> pa.LargeBinaryArray:
+        """The bytes that each id of a byte-level vocabulary stands for."""
+        tokenizer, _ = self._models.value
+        tokens = map(tokenizer.id_to_token, range(self.vocabulary_size))
+        spelled = (each.encode() if each in self._added else _entry_bytes(each) for each in tokens)
+        return pa.array(spelled, pa.large_binary())
 
     def count(self, texts: pa.Array) -> np.ndarray:
         """How many ids each text has, without an end id."""
@@ -101,6 +134,64 @@ class Encoder:
         return pa.concat_arrays(encoded).take(place)
 
 
+class PieceEncoder:
+    """A SentencePiece model file, read here and broadcast. Tasks may capture it."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        model = SentencePieceProcessor(model_file=path)
+        self.vocabulary_size = model.get_piece_size()
+        self.adds_space = model.normalize("a").startswith(SPACE_MARK)
+        pieces = [_piece_bytes(model, piece) for piece in range(self.vocabulary_size)]
+        is_plain = model.normalize(_UNNORMALIZED) == f" {_UNNORMALIZED}".replace(" ", SPACE_MARK)
+        separable = None
+        if is_plain and [piece for piece in pieces if b"\n" in piece] == [b"\n"]:
+            marked = [piece.replace(b" ", SPACE_MARK.encode()) for piece in pieces]
+            separable = _separable([*pieces, *marked])
+        spelled = pa.array(pieces, pa.large_binary())
+        self._models = spark.sparkContext.broadcast((model, spelled, separable))
+
+    def tokenize(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all texts in a row, and the texts' bounds."""
+        model, _, separable = self._models.value
+        if separable is None:
+            encoded = _packed(model.encode(texts.fill_null("").tolist(), num_threads=1))
+            return _spelled_out(encoded, np.arange(len(texts)), np.arange(len(texts) + 1))
+        chunks, bounds = split_chunks(with_leading_space(texts), separable)
+        # A line break merges with nothing, so it keeps the model's own space away from a chunk.
+        guarded = [f"\n{chunk}" for chunk in chunks.dictionary.tolist()]
+        encoded = _packed(model.encode(guarded, num_threads=1), skip=len(model.encode("\n")))
+        return _spelled_out(encoded, chunks.indices.to_numpy(), bounds)
+
+    def token_bytes(self) -> pa.LargeBinaryArray:
+        """The bytes that each id stands for; none for the unknown and the control pieces."""
+        return self._models.value[1]
+
+
+def _piece_bytes(model: SentencePieceProcessor, piece: int) -> bytes:
+    text = model.id_to_piece(piece)
+    if model.is_byte(piece):
+        return bytes.fromhex(text[3:5])
+    is_reserved = model.is_control(piece) or model.is_unknown(piece)
+    return b"" if is_reserved else text.replace(SPACE_MARK, " ").encode()
+
+
+def _packed(encodings: list[list[int]], skip: int = 0) -> pa.LargeBinaryArray:
+    lists = pc.list_slice(pa.array(encodings, pa.large_list(pa.uint32())), skip)
+    return binary_array(lists.values.to_numpy(), 4 * lists.offsets.to_numpy())
+
+
+def _spelled_out(
+    distinct: pa.Array, which: np.ndarray, bounds: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """From the packed ids of distinct chunks and the chunks of each text to its ids."""
+    data, offsets = text_bytes(distinct.take(which))
+    return np.frombuffer(data, "<u4"), offsets[bounds] // 4
+
+
+def _entry_bytes(token: str) -> bytes:
+    return token.translate(_HIDDEN_BYTES).encode("latin-1")
+
+
 def _one_by_one(tokenizer: Tokenizer, texts: pa.Array) -> pa.LargeBinaryArray:
     encodings = (tokenizer.encode(text or "", add_special_tokens=False) for text in texts.tolist())
     return pa.array([np.array(each.ids, "<u4").tobytes() for each in encodings], pa.large_binary())
@@ -128,11 +219,8 @@ def _merges(definition: dict) -> tuple[tiktoken.Encoding, np.ndarray, np.ndarray
     if [model["vocab"].get(token) for token in merged] != list(range(256, 256 + len(merged))):
         return None
 
-    # The format shows visible bytes as themselves and the others as characters from U+0100 on.
-    visible = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
-    hidden = dict(enumerate(sorted(set(range(256)) - set(visible)), 0x100))
     tokens = sorted(model["vocab"], key=model["vocab"].get)[: 256 + len(merged)]
-    ranks = {token.translate(hidden).encode("latin-1"): rank for rank, token in enumerate(tokens)}
+    ranks = {_entry_bytes(token): rank for rank, token in enumerate(tokens)}
     encoding = tiktoken.Encoding(
         "byte_level", pat_str=_SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={}
     )
