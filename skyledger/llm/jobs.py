@@ -1,17 +1,23 @@
 """The corpus operators as jobs over a data folder, each returning one table.
 
 The folder holds `<table>.parquet` for the tables that a job reads: `documents` (doc_id, text),
-`labels` (doc_id, quality), `benchmark` (item_id, text) and `pages` (page_id, url).
+`labels` (doc_id, quality), `benchmark` (item_id, text), `pages` (page_id, url, html) and
+`conversations` (conv_id, turn, role, text).
 """
 
 import logging
+from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from skyledger.jobs.targets import target_store
 from skyledger.llm import (
+    alignment,
+    conversation_repair,
     decontamination,
     packing,
+    pii,
     quality,
     sharding,
     simhash,
@@ -23,9 +29,9 @@ from skyledger.llm import (
     warc_derivatives,
 )
 from skyledger.llm.documents import read_corpus_table
-from skyledger.llm.tokenizing import Encoder, tokenizer_file
+from skyledger.llm.tokenizing import Encoder, PieceEncoder, tokenizer_file
 from skyledger.llm.url_filter import ALLOW, BLOCK, UrlRule
-from skyledger.plans.staging import new_folder
+from skyledger.plans.staging import new_folder, scratch_space
 
 log = logging.getLogger(__name__)
 
@@ -174,5 +180,99 @@ def group_near_duplicates(
     return groups.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
 
 
+def align_tokenizers(
+    spark: SparkSession, data_dir: str, target: str | None = None, tokenizer_dir: str | None = None
+) -> DataFrame:
+    """Align each document's byte-level and SentencePiece tokens, and rate its links by the corpus.
+
+    `groups_sha256` digests the ids of its groups, and is empty if it has no tokens.
+    """
+    figures = ("n_a", "n_b", "n_groups", "n_links")
+    aligned = alignment.align_tokens(
+        _documents(spark, data_dir).select("doc_id", "text"),
+        *_both_tokenizers(spark, tokenizer_dir),
+        fields=[*figures, "n_group_links", "groups", "id_pairs"],
+    )
+    digest = F.expr("if(n_groups = 0, '', sha2(groups, 256))")
+    digested = aligned.withColumn("groups_sha256", digest).drop("groups")
+    shown = ("doc_id", *figures, "n_best", "count_sum", "groups_sha256", "n_group_links")
+    return _published(
+        spark, data_dir, target, "alignment", lambda: alignment.score_links(digested).select(*shown)
+    )
+
+
+def map_vocabularies(
+    spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
+) -> DataFrame:
+    """Count the documents in which each byte-level id overlaps each SentencePiece id."""
+    texts = _documents(spark, data_dir).select("doc_id", "text")
+    aligned = alignment.align_tokens(texts, *_both_tokenizers(spark, tokenizer_dir), ["id_pairs"])
+    return alignment.count_id_pairs(aligned)
+
+
+def find_personal_data(
+    spark: SparkSession, data_dir: str, min_score: int = pii.MIN_SCORE
+) -> DataFrame:
+    """List the personal data in each document as `kind:start:end`.
+
+    The kinds that need no context are also counted, and digested as `base_sha256`.
+    """
+
+    def of_kinds(*kinds: str) -> Column:
+        return F.filter("pii", lambda span: span.kind.isin(*kinds))
+
+    def listed(spans: Column) -> Column:
+        entries = F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end))
+        return F.array_join(entries, ",")
+
+    certain = [recognizer.kind for recognizer in pii.CERTAIN]
+    return pii.find_pii(_documents(spark, data_dir), min_score=min_score).select(
+        "doc_id",
+        *[F.size(of_kinds(kind)).cast("long").alias(f"n_{kind}") for kind in certain],
+        F.sha2(listed(of_kinds(*certain)), 256).alias("base_sha256"),
+        listed(F.col("pii")).alias("spans"),
+    )
+
+
+def redact_personal_data(
+    spark: SparkSession, data_dir: str, min_score: int = pii.MIN_SCORE
+) -> DataFrame:
+    """The documents with a label such as `<EMAIL>` in place of each piece of personal data."""
+    found = pii.find_pii(_documents(spark, data_dir), min_score=min_score)
+    return pii.redact_pii(found).drop("pii")
+
+
+def audit_conversations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count each conversation's faults, and show the cheapest edits that would repair it."""
+    turns = read_corpus_table(spark, data_dir, "conversations")
+    return conversation_repair.repair_report(conversation_repair.repair_conversations(turns))
+
+
+def repair_conversations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The conversations as an optional system turn and whole exchanges, by the cheapest edits."""
+    turns = read_corpus_table(spark, data_dir, "conversations")
+    return conversation_repair.repaired_turns(conversation_repair.repair_conversations(turns))
+
+
+def _published(
+    spark: SparkSession,
+    data_dir: str,
+    target: str | None,
+    name: str,
+    result: Callable[[], DataFrame],
+) -> DataFrame:
+    """Publish a result as table `name` and read it back. What it staged on the way is removed."""
+    store = target_store(spark, data_dir, target)
+    with scratch_space(spark):
+        return store.publish({name: result()}).read(name)
+
+
+def _both_tokenizers(spark: SparkSession, folder: str | None) -> tuple[Encoder, PieceEncoder]:
+    return (
+        Encoder(spark, tokenizer_file(BYTE_BPE, folder), special_tokens=False),
+        PieceEncoder(spark, tokenizer_file(PIECE_MODEL, folder)),
+    )
+
+
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_corpus_table(spark, data_dir, "documents")
