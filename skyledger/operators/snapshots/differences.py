@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from skyledger.functions.fingerprint import CELL_SEPARATOR, fingerprint, normalize
 from skyledger.operators.snapshots.cells import CAPTURE, baseline, both_sides, with_layout
+from skyledger.plans.digests import grid_size, with_suspects
 from skyledger.plans.joins import lookup
 from skyledger.sources.layouts import LAYOUTS
 from skyledger.sources.literals import literal_table
@@ -36,12 +37,16 @@ def tally(snapshots: DataFrame) -> DataFrame:
     return _count_sides(fingerprinted(snapshots), [*CAPTURE, "fingerprint"])
 
 
-def condense(tallied: DataFrame) -> DataFrame:
-    """Shrink a tally by merging the fingerprints that both sides have. No result changes."""
-    one_sided = F.expr("if(expected_rows = 0 OR actual_rows = 0, fingerprint, NULL)")
-    return tallied.groupBy(*CAPTURE, one_sided.alias("fingerprint")).agg(
-        F.sum("expected_rows").alias("expected_rows"), F.sum("actual_rows").alias("actual_rows")
-    )
+def tally_differences(snapshots: DataFrame) -> DataFrame:
+    """A `tally` that costs what differs, and gives the same verdicts and differences.
+
+    Rows that digests show to be equally often on both sides are not shuffled. Those of a capture
+    are counted together under a null fingerprint.
+    """
+    size, sign = grid_size(both_sides(snapshots), CAPTURE), "if(side = 'actual', 1, -1)"
+    rows = with_suspects(fingerprinted(snapshots), CAPTURE, "fingerprint", sign, size)
+    suspects = rows.withColumn("fingerprint", F.expr("if(is_suspect, fingerprint, NULL)"))
+    return _count_sides(suspects, [*CAPTURE, "fingerprint"])
 
 
 def row_counts(snapshots: DataFrame) -> DataFrame:

@@ -114,7 +114,7 @@ def bucket_coverage(snapshots: DataFrame) -> DataFrame:
 
 def reconcile(snapshots: DataFrame, cases: DataFrame) -> dict[str, DataFrame]:
     """All differences and summaries by name, from a single pass over the snapshots."""
-    tallied = stage(differences.condense(differences.tally(snapshots)))
+    tallied = stage(differences.tally_differences(snapshots))
     verdicts = differences.capture_verdicts(tallied)
     pass_counts = stage(case_pass_counts(verdicts, cases))
     return {
