@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from skyledger.jobs.targets import target_store
 from skyledger.operators.routes import pin_route_stops
-from skyledger.operators.snapshots import capture, differences, scoring
+from skyledger.operators.snapshots import capture, differences, history, scoring
 from skyledger.plans.joins import stack
 from skyledger.plans.parallel import in_parallel
 from skyledger.plans.staging import scratch_space, stage
@@ -45,7 +45,7 @@ def compare_databases(
     with scratch_space(spark):
         sides = {"expected": expected_dir, "actual": actual_dir}
         snapshots = stack(in_parallel(spark, [partial(captured, *side) for side in sides.items()]))
-        contents = differences.content_differences(differences.tally(snapshots))
+        contents = differences.content_differences(differences.tally_differences(snapshots))
         tables = {
             "snapshot_rows": snapshots,
             "count_differences": differences.count_differences(differences.row_counts(snapshots)),
@@ -90,6 +90,18 @@ def snapshot_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     return differences.snapshot_changes(_snapshots(spark, data_dir))
 
 
+def build_row_history(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Publish and return the `row_history`: from which step until which each captured row held.
+
+    `history.capture_at` reads any capture back from it. The target also lists the `captured_steps`.
+    """
+    store, snapshots = target_store(spark, data_dir, target), _snapshots(spark, data_dir)
+    with scratch_space(spark):
+        steps = stage(history.captured_steps(snapshots))
+        tables = {"row_history": history.row_history(snapshots, steps), "captured_steps": steps}
+        return store.publish(tables).read("row_history")
+
+
 def approx_snapshot_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate how much of the baseline each actual capture still shares."""
     return differences.approx_snapshot_overlap(_snapshots(spark, data_dir))
@@ -130,7 +142,7 @@ def _cases(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _tally(spark: SparkSession, data_dir: str) -> DataFrame:
-    return differences.tally(_snapshots(spark, data_dir))
+    return differences.tally_differences(_snapshots(spark, data_dir))
 
 
 def _verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
