@@ -1,6 +1,6 @@
 """Small conveniences for functions that take columns or their names."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -17,3 +17,8 @@ def as_column(column: ColumnOrName) -> Column:
 def as_names(names: Names) -> list[str]:
     """Accept one column name where a list of them is meant."""
     return [names] if isinstance(names, str) else list(names)
+
+
+def as_pairs(on: Names | Mapping[str, str]) -> dict[str, str]:
+    """The columns of one side of a join mapped to the other's; plain names are the same on both."""
+    return dict(on) if isinstance(on, Mapping) else {name: name for name in as_names(on)}

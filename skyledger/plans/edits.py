@@ -30,6 +30,17 @@ def update_rows(table: DataFrame, changes: DataFrame, on: Names, **values: str)
     return lookup(table, changes.selectExpr("*", "true AS _changed"), on).selectExpr(*columns)
 
 
+def update_where(table: DataFrame, condition: Column, **values: str) -> DataFrame:
+    """Set columns to SQL expressions of the old values in the rows where `condition` is true."""
+    return table.withColumns(
+        {
+            name: F.when(condition, F.expr(values[name]).cast(kind)).otherwise(F.col(name))
+            for name, kind in table.dtypes
+            if name in values
+        }
+    )
+
+
 def delete_rows(table: DataFrame, keys: DataFrame) -> DataFrame:
     """Drop the rows that equal a row of `keys` in all of its columns."""
     return table.join(keys, keys.columns, "left_anti").selectExpr(*table.columns)

@@ -4,6 +4,7 @@ from collections.abc import Iterable
 from functools import reduce
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from skyledger.functions.columns import Names, as_names
 
@@ -25,6 +26,22 @@ def lookup(rows: DataFrame, table: DataFrame, on: Names, how: str = "left") -> D
     return left.join(right, [*keys, "_spread"], how).drop("_spread")
 
 
+def scalar_lookup(rows: DataFrame, table: DataFrame, on: Names) -> DataFrame:
+    """Add the other columns of `table` as scalar subqueries would, so that no row is multiplied.
+
+    They are null where no row matches, and the job fails where several do. Spark's own correlated
+    subquery means the same, but has no sort-merge form: it broadcasts a table of any size.
+    """
+    keys = as_names(on)
+    values = [name for name in table.columns if name not in keys]
+    found = table.groupBy(keys).agg(
+        F.expr("count(*) AS _matches"), *[F.expr(f"any_value({name}) {name}") for name in values]
+    )
+    error = f"raise_error(concat_ws(' ', 'more than one row matches', {', '.join(keys)}))"
+    fetched = [f"if(_matches > 1, {error}, {name}) AS {name}" for name in values]
+    return lookup(rows, found, keys).selectExpr(*rows.columns, *fetched)
+
+
 def join_ranges(
     points: DataFrame, point: str, ranges: DataFrame, first: str, last: str, on: Names = ()
 ) -> DataFrame:
