@@ -2,5 +2,6 @@
 
 from skyledger.sources.database import Database
 from skyledger.sources.store import Store
+from skyledger.sources.tables import Table
 
-__all__ = ["Database", "Store"]
+__all__ = ["Database", "Store", "Table"]

@@ -1,11 +1,36 @@
 """Jobs that audit the stored tables, the arrival of calls, and snapshots by their layouts."""
 
+from pathlib import Path
+
 from pyspark.sql import DataFrame, SparkSession
 
-from skyledger.jobs.targets import published
-from skyledger.operators import audits, deliveries
+from skyledger.jobs.targets import published, target_store
+from skyledger.operators import audits, deliveries, integrity
 from skyledger.operators.snapshots import constraints
-from skyledger.sources.database import Database, read_request_batches, read_table
+from skyledger.plans.staging import scratch_space
+from skyledger.sources.database import Database, read_any_table, read_request_batches, read_table
+
+
+def audit_stored_constraints(
+    spark: SparkSession,
+    data_dir: str,
+    target: str | None = None,
+    constraints: str | dict[str, integrity.Constraints] | None = None,
+) -> DataFrame:
+    """Publish and return every row of typed tables that breaks a key or a check.
+
+    `constraints` names any tables of the folder with their rules, or is the path of a JSON file
+    that does. By default the nine stored tables are held to what is demanded of new rows.
+    """
+    if isinstance(constraints, str):
+        constraints = integrity.parse_constraints(Path(constraints).read_text(encoding="utf-8"))
+    read = read_any_table if constraints else read_table
+    constraints = constraints or integrity.STORED_CONSTRAINTS
+    tables = {name: read(spark, data_dir, name) for name in constraints}
+    store = target_store(spark, data_dir, target)
+    with scratch_space(spark):
+        found = integrity.violations(tables, constraints)
+        return store.publish({"violations": found}).read("violations")
 
 
 def dangling_keys(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,8 +1,9 @@
 """Jobs that change the database.
 
-Each publishes the tables that it changes together with its `outcomes` and `effects`. The other
-stored tables and the requests are linked in, so the target can be the next job's data folder. The
-input stays as it was: after a stop, run the job again and nothing is applied twice.
+Each publishes its new rows and the files in which it changes a row, together with its `outcomes`
+and `effects`. All other files of the stored tables and the requests are linked in, so the target
+can be the next job's data folder. The input stays as it was: after a stop, run the job again and
+nothing is applied twice.
 
 Requests are the `requests` table of `requests_dir`, by default that of the data folder.
 """
@@ -31,9 +32,11 @@ from skyledger.operators.changes.verdicts import Change, Operator
 from skyledger.operators.connectivity import main_hub
 from skyledger.operators.replay.rebuild import replay_requests
 from skyledger.plans.staging import scratch_space
-from skyledger.sources.database import Database, read_table, table_paths
+from skyledger.sources.database import Database, read_request_batches, read_table, table_paths
 from skyledger.sources.schemas import STORED_TABLES
 from skyledger.sources.store import Version
+from skyledger.sources.tables import Table
+from skyledger.streaming.requests import apply_numbered_batch
 
 
 def add_airplanes(
@@ -205,6 +208,19 @@ def apply_request_batch(
     return _apply(operator, spark, data_dir, target, requests_dir)
 
 
+def apply_arrived_batches(
+    spark: SparkSession, data_dir: str, target: str | None = None
+) -> DataFrame:
+    """Apply `request_batch_1` and so on, one version each; returns the outcome of each request.
+
+    Run again with the same target, it goes on with the first batch that it has not applied.
+    """
+    store, db = target_store(spark, data_dir, target), Database.open(spark, data_dir)
+    for number, batch in enumerate(read_request_batches(spark, data_dir), start=1):
+        apply_numbered_batch(store, db, batch, number)
+    return store.current().read("outcomes")
+
+
 def replay_requests_in_order(
     spark: SparkSession, data_dir: str, target: str | None = None, requests_dir: str | None = None
 ) -> DataFrame:
@@ -290,22 +306,19 @@ def _publish(
     requests_dir: str | None = None,
 ) -> Version:
     store = target_store(spark, data_dir, target)
-    inputs = table_paths(spark, data_dir)
-    if requests_dir:
-        inputs["requests"] = table_paths(spark, requests_dir)["requests"]
+    db, log = Database.open(spark, data_dir), table_paths(spark, requests_dir or data_dir)
     with scratch_space(spark):
-        change = change_of(Database.at(spark, inputs))
+        change = change_of(db)
         reports = {"outcomes": change.outcomes, "effects": change.effects}
-        return store.publish(
-            change.tables | {name: rows for name, rows in reports.items() if rows is not None},
-            link={name: inputs[name] for name in [*STORED_TABLES, "requests"]},
-        )
+        reports = {name: rows for name, rows in reports.items() if rows is not None}
+        tables = db.all_stored() | change.tables | reports
+        return store.publish(tables, link={"requests": log["requests"]})
 
 
 def _writing_all_tables(operator: Operator) -> Operator:
     def run(db: Database, requests: DataFrame) -> Change:
         change = operator(db, requests)
         after = db.replace(**change.tables)
-        return replace(change, tables={name: after.table(name) for name in STORED_TABLES})
+        return replace(change, tables={name: Table.of(after.table(name)) for name in STORED_TABLES})
 
     return run

@@ -6,13 +6,14 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from skyledger.jobs.targets import published, row_counts, target_store
+from skyledger.operators import bucketing
 from skyledger.operators.audits import differing_rows
 from skyledger.operators.snapshots import capture
 from skyledger.operators.snapshots.cells import baseline
 from skyledger.operators.snapshots.loading import load_dump
 from skyledger.plans.joins import stack
 from skyledger.plans.staging import scratch_space
-from skyledger.sources.database import Database, read_table, table_paths
+from skyledger.sources.database import Database, read_any_table, read_table, table_paths
 from skyledger.sources.folders import Folder
 from skyledger.sources.schemas import STORED_TABLES
 
@@ -66,6 +67,23 @@ def capture_fingerprints(
     return published(spark, data_dir, target, "capture", capture.capture_fingerprints)
 
 
+def bucket_tables(
+    spark: SparkSession,
+    data_dir: str,
+    target: str | None = None,
+    rows_per_bucket: int = bucketing.ROWS_PER_BUCKET,
+) -> DataFrame:
+    """Bucket tickets with flights and persons with pilots; returns how each table was laid out.
+
+    Jobs that read the target join and group those tables on their keys without shuffling them, and
+    change jobs keep the buckets.
+    """
+    store, db = target_store(spark, data_dir, target), Database.open(spark, data_dir)
+    tables, summary = bucketing.bucket_tables(db, rows_per_bucket)
+    log = {"requests": table_paths(spark, data_dir)["requests"]}
+    return store.publish(db.all_stored() | tables | {"layout": summary}, link=log).read("layout")
+
+
 def reset_to_baseline(spark: SparkSession, data_dir: str, target: str) -> DataFrame:
     """Replace all nine tables of the working database at `target` with those of the data folder.
 
@@ -73,15 +91,15 @@ def reset_to_baseline(spark: SparkSession, data_dir: str, target: str) -> DataFr
     before and after, and the rows by which it still differs from the baseline, all read back.
     """
     store = target_store(spark, data_dir, target)
-    sources, working = table_paths(spark, data_dir), table_paths(spark, target)
-    original = {name: spark.read.parquet(*sources[name]) for name in STORED_TABLES}
+    working = Database.open(spark, target)
+    original = {name: read_any_table(spark, data_dir, name) for name in STORED_TABLES}
     version = store.publish(original)
 
     figures = []
     for name in STORED_TABLES:
         label, after = f"'{name}' AS table_name", version.read(name)
-        was_there = all(Folder(spark, path).exists() for path in working[name])
-        before = Database.at(spark, working).table(name) if was_there else after.limit(0)
+        was_there = all(Folder(spark, path).exists() for path in working.stored(name).files.paths)
+        before = working.table(name) if was_there else after.limit(0)
         differences = differing_rows(after, original[name])
         figures += [
             before.selectExpr(label, "count(*) AS rows_before"),

@@ -14,7 +14,6 @@ from skyledger.plans.joins import stack
 from skyledger.plans.staging import scratch_space, stage
 from skyledger.sources.database import Database, table_paths
 from skyledger.sources.literals import literal_table
-from skyledger.sources.schemas import STORED_TABLES
 from skyledger.sources.store import Store
 
 
@@ -77,7 +76,6 @@ def run_change_scenario(
 
 def _pinned(spark: SparkSession, data_dir: str, requests_dir: str | None, location: str) -> str:
     """A data folder that links the present state and the requests, whatever is published later."""
-    tables, log = table_paths(spark, data_dir), table_paths(spark, requests_dir or data_dir)
-    links = {**{name: tables[name] for name in STORED_TABLES}, "requests": log["requests"]}
-    Store(spark, location).publish({}, link=links)
+    db, log = Database.open(spark, data_dir), table_paths(spark, requests_dir or data_dir)
+    Store(spark, location).publish(db.all_stored(), link={"requests": log["requests"]})
     return location

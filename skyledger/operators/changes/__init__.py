@@ -7,4 +7,7 @@ Unless an operator says otherwise:
 * all checks read the state before the batch;
 * where valid requests compete for something, the lowest `request_seq` gets it;
 * a rejected request changes nothing and raises nothing.
+
+Lookups go through a state that is narrowed to what the requests can reach, and results are edits of
+the stored tables. So what a change shuffles and writes follows the size of its batch.
 """

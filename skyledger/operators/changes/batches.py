@@ -1,6 +1,5 @@
 """Applying a whole log of mixed requests, one kind after another."""
 
-from collections import Counter
 from collections.abc import Mapping, Sequence
 from functools import partial
 from typing import NamedTuple
@@ -22,8 +21,9 @@ from skyledger.operators.changes.verdicts import Change, Operator, labelled
 from skyledger.operators.routes import pin_route_stops
 from skyledger.plans.joins import stack
 from skyledger.plans.parallel import in_parallel
-from skyledger.plans.staging import stage, stage_and_measure
+from skyledger.plans.staging import stage_and_measure
 from skyledger.sources.database import Database
+from skyledger.sources.tables import Table
 
 # A phase maps operations to their operators. No operator reads or writes a table that one before
 # it in the same phase writes, so those of a phase can run side by side.
@@ -47,8 +47,8 @@ TRAFFIC_PHASES: tuple[Phase, ...] = (
     {"remove_pilot_role": removals.remove_pilot_roles},
 )
 
-# A table is staged once this many changes are piled on it, which keeps plans short.
-CHANGES_PER_STAGING = 3
+# A table is staged once this many edits are piled on it, which keeps plans short.
+EDITS_PER_STAGING = 3
 
 
 def apply_request_batch(db: Database, requests: DataFrame) -> Change:
@@ -101,24 +101,21 @@ def _called_for(phases: Sequence[Phase], counts: Mapping[str, int]) -> list[Phas
 
 
 class _Progress(NamedTuple):
-    tables: dict[str, DataFrame]
+    tables: dict[str, Table]
     outcomes: list[DataFrame]
 
 
 def _run_phases(db: Database, log: DataFrame, phases: Sequence[Phase]) -> _Progress:
     """Run phases in turn, each on the tables that those before it left."""
-    tables, results, pending = {}, [], Counter()
+    tables, results = {}, []
     for phase in phases:
-        piled_up = [name for name, changes in pending.items() if changes >= CHANGES_PER_STAGING]
-        staged = in_parallel(db.spark, [partial(stage, tables[name]) for name in piled_up])
-        for name, rows in zip(piled_up, staged):
-            tables[name], pending[name] = rows, 0
+        piled_up = [name for name in tables if len(tables[name].pending) >= EDITS_PER_STAGING]
+        tables |= zip(piled_up, in_parallel(db.spark, [tables[name].staged for name in piled_up]))
 
         state = db.replace(**tables)
         runs = [partial(_run, operator, state, log, name) for name, operator in phase.items()]
         for change in in_parallel(db.spark, runs):
             tables |= change.tables
-            pending.update(change.tables.keys())
             results.append(change.outcomes)
     return _Progress(tables, results)
 

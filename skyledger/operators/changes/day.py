@@ -25,12 +25,12 @@ from skyledger.operators.positions import (
     with_missing_crew,
 )
 from skyledger.operators.routes import last_arrivals, paths
-from skyledger.plans.edits import update_rows
 from skyledger.plans.joins import lookup, stack
 from skyledger.plans.ordering import numbered, running_maxima, running_totals
 from skyledger.plans.staging import discard, stage
 from skyledger.plans.walks import steps_taken
 from skyledger.sources.database import Database
+from skyledger.sources.tables import Table
 
 _AIRPLANE = f"to_json(array({', '.join(AIRPLANE)})) AS airplane"
 
@@ -223,7 +223,7 @@ def _first_per_airplane(finishes: DataFrame) -> DataFrame:
     return finishes.groupBy("airplane").agg(first).select("airplane", "first.*")
 
 
-def _flights_after(db: Database, plans: DataFrame, events: DataFrame) -> DataFrame:
+def _flights_after(db: Database, plans: DataFrame, events: DataFrame) -> Table:
     """Each flight in the state after its last event; only a takeoff or landing sets its status."""
     last = events.groupBy("flight_id").agg(
         F.min("phase").alias("first_phase"),
@@ -236,9 +236,8 @@ def _flights_after(db: Database, plans: DataFrame, events: DataFrame) -> DataFra
         .groupBy("flight_id", "first_phase")
         .agg(F.expr("max(struct(phase, coalesce(delayed_until, time) AS time)) AS reached"))
     )
-    return update_rows(
-        db.flights,
-        reached,
+    return db.stored("flights").update(
+        stage(reached),
         "flight_id",
         progress="(reached.phase + 1) div 2",
         airplane_status="""CASE WHEN reached.phase = first_phase THEN airplane_status
@@ -247,7 +246,7 @@ def _flights_after(db: Database, plans: DataFrame, events: DataFrame) -> DataFra
     )
 
 
-def _persons_after(db: Database, events: DataFrame, moves: DataFrame) -> DataFrame:
+def _persons_after(db: Database, events: DataFrame, moves: DataFrame) -> Table:
     """Each location has an odometer, and a stay earns the difference between two readings."""
     landings = events.where("action = 'land' AND cabin IS NOT NULL").selectExpr(
         "cabin AS location_id", "turn", "distance"
@@ -261,18 +260,20 @@ def _persons_after(db: Database, events: DataFrame, moves: DataFrame) -> DataFra
         .agg(F.zeroifnull(F.sum("distance")).alias("distance"))
     )
     readings = running_totals(ticks, "location_id", "turn", {"reading": "distance"})
-    journeys = (
+    journeys = stage(
         lookup(ends, readings, ["location_id", "turn"])
         .groupBy("person_id")
         .agg(F.expr("sum(sign * reading) AS gain"), F.expr("max_by(target, turn) AS reached"))
     )
     credited = "if(is_passenger, miles + gain, miles)"
-    moved = update_rows(db.persons, journeys, "person_id", location_id="reached", miles=credited)
+    moved = db.stored("persons").update(
+        journeys, "person_id", location_id="reached", miles=credited
+    )
     last_readings = landings.groupBy("location_id").agg(F.sum("distance").alias("gain"))
-    return update_rows(moved, last_readings, "location_id", miles=credited)
+    return moved.update(last_readings, "location_id", miles=credited)
 
 
-def _pilots_after(db: Database, events: DataFrame, released: DataFrame) -> DataFrame:
+def _pilots_after(db: Database, events: DataFrame, released: DataFrame) -> Table:
     """A crew gains the landings of its airplane up to its release."""
     duties = (
         lookup(events, released.selectExpr("airplane", "turn AS released_at"), "airplane")
@@ -282,4 +283,4 @@ def _pilots_after(db: Database, events: DataFrame, released: DataFrame) -> DataF
     )
     assignment = ["flying_airline", "flying_tail"]
     kept = {name: f"if(released_at IS NULL, {name}, NULL)" for name in assignment}
-    return update_rows(db.pilots, duties, assignment, experience="experience + gain", **kept)
+    return db.stored("pilots").update(duties, assignment, experience="experience + gain", **kept)

@@ -2,7 +2,7 @@
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.functions.clock import HOUR, MINUTE, clock_text, flying_time
@@ -14,6 +14,7 @@ from skyledger.operators.changes.verdicts import (
     match,
     outcomes,
 )
+from skyledger.operators.narrowing import around_flight_calls
 from skyledger.operators.positions import (
     AIRPLANE,
     CREW_DELAY,
@@ -22,10 +23,10 @@ from skyledger.operators.positions import (
     located_flights,
     with_missing_crew,
 )
-from skyledger.plans.edits import update_rows
 from skyledger.plans.joins import lookup, stack
 from skyledger.plans.staging import stage
 from skyledger.sources.database import Database
+from skyledger.sources.tables import Table
 
 NOT_THE_FIRST = "an earlier request is for this flight"
 TAKEOFF_PLAN = ("delayed", "takes_off", "new_progress", "new_time")
@@ -62,7 +63,8 @@ def decide_per_flight(
 
 def land_flights(db: Database, requests: DataFrame) -> Change:
     """Land airborne flights; see `credit_landings`."""
-    airborne = located_flights(db).where("airborne")
+    named = around_flight_calls(db, requests, "flight_landing")
+    airborne = located_flights(named).where("airborne")
     flights = airborne.select("flight_id", *AIRPLANE, "airplane_location", "leg_distance")
     rules = {"the flight is not airborne": "flight_id IS NOT NULL"}
     verdicts = decide_per_flight(requests, "flight_landing", flights, rules)
@@ -86,20 +88,15 @@ def credit_landings(db: Database, landings: DataFrame) -> Change:
     )
     aboard = ["location_id", "is_passenger"]
     tables = {
-        "flights": update_rows(
-            db.flights,
-            turnarounds,
-            "flight_id",
-            airplane_status="'on_ground'",
-            next_time="next_time + gain",
+        "flights": db.stored("flights").update(
+            turnarounds, "flight_id", airplane_status="'on_ground'", next_time="next_time + gain"
         ),
-        "pilots": update_rows(
-            db.pilots,
+        "pilots": db.stored("pilots").update(
             per_airplane.toDF("flying_airline", "flying_tail", "gain"),
             ["flying_airline", "flying_tail"],
             experience="experience + gain",
         ),
-        "persons": update_rows(db.persons, per_cabin, aboard, miles="miles + gain"),
+        "persons": db.stored("persons").update(per_cabin, aboard, miles="miles + gain"),
     }
     gains = {
         "flight": (db.flights.join(turnarounds, "flight_id"), "flight_id", "next_time"),
@@ -119,7 +116,8 @@ def take_off_flights(db: Database, requests: DataFrame) -> Change:
     A flight that lacks pilots is `delayed` instead, even at the end of its route. Only the first
     request for a flight is considered.
     """
-    grounded = plan_takeoffs(with_missing_crew(db, located_flights(db).where("grounded")))
+    named = around_flight_calls(db, requests, "flight_takeoff")
+    grounded = plan_takeoffs(with_missing_crew(named, located_flights(named).where("grounded")))
     rules = {
         "the flight is not on the ground": "flight_id IS NOT NULL",
         "the flight has no next leg": "delayed OR takes_off",
@@ -147,10 +145,9 @@ def plan_takeoffs(flights: DataFrame) -> DataFrame:
     )
 
 
-def send_off(db: Database, plans: DataFrame) -> DataFrame:
+def send_off(db: Database, plans: DataFrame) -> Table:
     """`flights` after the planned takeoffs and delays."""
-    return update_rows(
-        db.flights,
+    return db.stored("flights").update(
         plans.where("delayed OR takes_off").select("flight_id", *TAKEOFF_PLAN),
         "flight_id",
         progress="new_progress",
@@ -161,14 +158,14 @@ def send_off(db: Database, plans: DataFrame) -> DataFrame:
 
 def delay_departures(
     db: Database,
-    airport_id: str | None,
+    airport_id: str | Column | None,
     earliest: int = MORNING[0],
     latest: int = MORNING[1],
     delay: int = GROUND_DELAY,
 ) -> Change:
     """Hold back the flights waiting at an airport that are due from `earliest` to `latest`.
 
-    `effects` has every flight, changed or not.
+    The airport may be a scalar subquery. `effects` has every flight, changed or not.
     """
     held = stage(
         located_flights(db)
@@ -185,4 +182,5 @@ def delay_departures(
         "next_time",
         clock_text("next_time").alias("next_clock"),
     )
-    return Change({"flights": flights.drop("delay")}, effects=effects)
+    delayed = db.stored("flights").update(held, "flight_id", next_time="next_time + delay")
+    return Change({"flights": delayed}, effects=effects)

@@ -17,9 +17,9 @@ from skyledger.operators.changes.verdicts import (
     outcomes,
     required_text,
 )
+from skyledger.operators.narrowing import named_in
 from skyledger.operators.positions import AIRPLANE
 from skyledger.operators.routes import path_ends
-from skyledger.plans.edits import insert_rows, update_rows
 from skyledger.plans.joins import lookup
 from skyledger.sources.database import Database
 from skyledger.sources.schemas import (
@@ -60,9 +60,11 @@ FLIGHT_RULES = {
 def add_airplanes(db: Database, requests: DataFrame) -> Change:
     """Add airplanes of known airlines, each with a new tail number and a location of its own."""
     calls = calls_of(requests, "add_airplane")
+    named = named_in(db, requests, "add_airplane", airplanes="tail_num")
+    locations = _owned_locations(db, requests, "add_airplane")
     calls = match(calls, db.airlines, "airline_id", airline="airline_id")
-    calls = match(calls, db.airplanes, AIRPLANE, stored_tail="tail_num")
-    calls = mark(calls, _owned_locations(db), "location_id", "location_taken")
+    calls = match(calls, named.airplanes, AIRPLANE, stored_tail="tail_num")
+    calls = mark(calls, locations, "location_id", "location_taken")
     verdicts = decide(
         calls,
         rules={
@@ -77,7 +79,7 @@ def add_airplanes(db: Database, requests: DataFrame) -> Change:
         },
     )
     return Change(
-        {"airplanes": insert_rows(db.airplanes, applied(verdicts), airline_id="airline")},
+        {"airplanes": db.stored("airplanes").insert(applied(verdicts), airline_id="airline")},
         outcomes(verdicts, airline_id="airline", tail_num="tail_num", location_id="location_id"),
     )
 
@@ -85,8 +87,9 @@ def add_airplanes(db: Database, requests: DataFrame) -> Change:
 def add_airports(db: Database, requests: DataFrame) -> Change:
     """Add airports, each with a new code, a city and state, and a location of its own."""
     calls = calls_of(requests, "add_airport")
+    locations = _owned_locations(db, requests, "add_airport")
     calls = match(calls, db.airports, "airport_id", stored_airport="airport_id")
-    calls = mark(calls, _owned_locations(db), "location_id", "location_taken")
+    calls = mark(calls, locations, "location_id", "location_taken")
     verdicts = decide(
         calls,
         rules={
@@ -100,7 +103,7 @@ def add_airports(db: Database, requests: DataFrame) -> Change:
         },
     )
     return Change(
-        {"airports": insert_rows(db.airports, applied(verdicts))},
+        {"airports": db.stored("airports").insert(applied(verdicts))},
         outcomes(
             verdicts, airport_id="airport_id", city="city", state="state", location_id="location_id"
         ),
@@ -116,13 +119,17 @@ def add_persons(db: Database, requests: DataFrame) -> Change:
     calls = calls_of(requests, "add_person").selectExpr(
         "*", "tax_id IS NOT NULL AND experience IS NOT NULL AS is_pilot"
     )
-    locations = first_spellings(_owned_locations(db), "location_id")
-    calls = match(calls, db.persons, "person_id", stored_person="person_id")
-    calls = match(calls, db.pilots, "person_id", stored_pilot="person_id")
-    calls = match(calls, db.pilots, "tax_id", stored_tax_id="tax_id")
+    named = named_in(
+        db, requests, "add_person", persons="person_id", pilots="person_id", airplanes="tail_num"
+    )
+    taxed = named_in(db, requests, "add_person", pilots="tax_id")
+    locations = first_spellings(_owned_locations(db, requests, "add_person"), "location_id")
+    calls = match(calls, named.persons, "person_id", stored_person="person_id")
+    calls = match(calls, named.pilots, "person_id", stored_pilot="person_id")
+    calls = match(calls, taxed.pilots, "tax_id", stored_tax_id="tax_id")
     calls = match(calls, locations, "location_id", location="location_id")
     calls = match(
-        calls, db.airplanes, AIRPLANE, flying_airline="airline_id", flying_tail="tail_num"
+        calls, named.airplanes, AIRPLANE, flying_airline="airline_id", flying_tail="tail_num"
     )
     verdicts = decide(
         calls,
@@ -144,10 +151,10 @@ def add_persons(db: Database, requests: DataFrame) -> Change:
     added = applied(verdicts)
     return Change(
         {
-            "persons": insert_rows(
-                db.persons, added, location_id="location", is_passenger="miles IS NOT NULL"
+            "persons": db.stored("persons").insert(
+                added, location_id="location", is_passenger="miles IS NOT NULL"
             ),
-            "pilots": insert_rows(db.pilots, added.where("is_pilot"), licenses="array()"),
+            "pilots": db.stored("pilots").insert(added.where("is_pilot"), licenses="array()"),
         },
         outcomes(
             verdicts,
@@ -161,7 +168,8 @@ def add_persons(db: Database, requests: DataFrame) -> Change:
 
 def grant_pilot_licenses(db: Database, requests: DataFrame) -> Change:
     """Append licences that pilots lack to those they hold, in request order."""
-    pilots = db.pilots.withColumn("held", folded_set("licenses"))
+    named = named_in(db, requests, "grant_pilot_license", pilots="person_id")
+    pilots = named.pilots.withColumn("held", folded_set("licenses"))
     calls = match(
         calls_of(requests, "grant_pilot_license"), pilots, "person_id", "held", pilot="person_id"
     ).selectExpr(
@@ -186,8 +194,7 @@ def grant_pilot_licenses(db: Database, requests: DataFrame) -> Change:
             F.expr("count(*) AS num_granted"),
         )
     )
-    new_pilots = update_rows(
-        db.pilots,
+    new_pilots = db.stored("pilots").update(
         grants.selectExpr("pilot AS person_id", "granted"),
         "person_id",
         licenses="concat(coalesce(licenses, array()), granted)",
@@ -214,11 +221,13 @@ def offer_flights(db: Database, requests: DataFrame) -> Change:
         F.expr("airline_id IS NULL AND tail_num IS NULL AS unassigned"),
         parse_clock("next_time").alias("seconds"),
     )
-    routes = first_spellings(path_ends(db).select("route_id", "last_sequence"), "route_id")
-    calls = match(calls, db.flights, "flight_id", stored_flight="flight_id")
+    keys = {"flights": "flight_id", "route_paths": "route_id", "airplanes": "tail_num"}
+    named = named_in(db, requests, "offer_flight", **keys)
+    routes = first_spellings(path_ends(named).select("route_id", "last_sequence"), "route_id")
+    calls = match(calls, named.flights, "flight_id", stored_flight="flight_id")
     calls = match(calls, routes, "route_id", "last_sequence", route="route_id")
     calls = match(
-        calls, db.airplanes, AIRPLANE, support_airline="airline_id", support_tail="tail_num"
+        calls, named.airplanes, AIRPLANE, support_airline="airline_id", support_tail="tail_num"
     )
     verdicts = decide(
         calls,
@@ -232,8 +241,7 @@ def offer_flights(db: Database, requests: DataFrame) -> Change:
         claims={"an earlier request offers this flight": ["lower(flight_id)"]},
     )
     progress, next_time = "if(unassigned, NULL, progress)", "if(unassigned, NULL, seconds)"
-    flights = insert_rows(
-        db.flights,
+    flights = db.stored("flights").insert(
         applied(verdicts),
         route_id="route",
         progress=progress,
@@ -253,5 +261,6 @@ def offer_flights(db: Database, requests: DataFrame) -> Change:
     )
 
 
-def _owned_locations(db: Database) -> DataFrame:
-    return db.airports.select("location_id").union(db.airplanes.select("location_id"))
+def _owned_locations(db: Database, requests: DataFrame, operation: str) -> DataFrame:
+    owners = named_in(db, requests, operation, airports="location_id", airplanes="location_id")
+    return owners.airports.select("location_id").union(owners.airplanes.select("location_id"))

@@ -6,23 +6,24 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skyledger.functions.columns import Names, as_names
-from skyledger.plans.joins import lookup
+from skyledger.functions.columns import Names, as_pairs
+from skyledger.plans.joins import lookup, scalar_lookup
 from skyledger.plans.staging import discard, stage
 from skyledger.sources.database import Database
 from skyledger.sources.schemas import OPERATION_ARGUMENTS
+from skyledger.sources.tables import Table
 
 
 @dataclass(frozen=True)
 class Change:
     """The result of a bulk change.
 
-    `tables` holds the new contents of each table that it touches. `outcomes` has one row per
-    request, with a `status` and, unless applied, a `reason`. `effects`, where a request can touch
-    many rows, describes those rows.
+    `tables` holds each table that it touches, with its edits. `outcomes` has one row per request,
+    with a `status` and, unless applied, a `reason`. `effects`, where a request can touch many rows,
+    describes those rows.
     """
 
-    tables: dict[str, DataFrame]
+    tables: dict[str, Table]
     outcomes: DataFrame | None = None
     effects: DataFrame | None = None
 
@@ -41,13 +42,14 @@ def match(
 ) -> DataFrame:
     """Fetch columns of the stored row that each call names, ignoring case; null if there is none.
 
-    `on` gives the arguments, mapped to the stored columns where their names differ. These must be
-    unique in `table` ignoring case. `renamed` fetches SQL expressions under new names.
+    `on` gives the arguments, mapped to the stored columns where their names differ. A call that
+    names several rows fails the job. `renamed` fetches SQL expressions under new names. To shuffle
+    only the rows that are named, take `table` from a narrowed state.
     """
     left, right, keys = _folded(on)
     fetched = [*columns, *[f"{value} AS {name}" for name, value in renamed.items()]]
     stored = table.selectExpr(*right, *fetched)
-    return calls.selectExpr("*", *left).join(stored, keys, "left").drop(*keys)
+    return scalar_lookup(calls.selectExpr("*", *left), stored, keys).drop(*keys)
 
 
 def mark(calls: DataFrame, table: DataFrame, on: Names | Mapping[str, str], flag: str) -> DataFrame:
@@ -67,7 +69,7 @@ def first_spellings(table: DataFrame, column: str) -> DataFrame:
 
 
 def _folded(on: Names | Mapping[str, str]) -> tuple[list[str], list[str], list[str]]:
-    pairs = on if isinstance(on, Mapping) else {name: name for name in as_names(on)}
+    pairs = as_pairs(on)
     left = [f"lower({argument}) AS _{argument}" for argument in pairs]
     right = [f"lower({stored}) AS _{argument}" for argument, stored in pairs.items()]
     return left, right, [f"_{argument}" for argument in pairs]

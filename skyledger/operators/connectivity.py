@@ -1,6 +1,6 @@
 """The network that flights make: distances, reachability, separate parts and central airports."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.functions.text import first_text, text_order
@@ -21,10 +21,9 @@ def busiest_airports(legs: DataFrame, k: int) -> DataFrame:
     return counts.orderBy(F.desc("count"), *text_order("airport_id")).limit(k).drop("count")
 
 
-def main_hub(db: Database) -> str | None:
-    """The airport from which most legs depart."""
-    hub = busiest_airports(db.legs, 1).first()
-    return hub.airport_id if hub else None
+def main_hub(db: Database) -> Column:
+    """The airport from which most legs depart, as a scalar subquery; null if there are no legs."""
+    return busiest_airports(db.legs, 1).scalar()
 
 
 def shortest_distances(db: Database, num_hubs: int = 10) -> DataFrame:

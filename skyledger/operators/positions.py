@@ -51,7 +51,8 @@ def located_flights(db: Database) -> DataFrame:
     Adds the flags `airborne`, `grounded` and `ended`, and the `current_airport` of grounded
     flights. Spark prunes the joins behind columns that a caller does not use.
     """
-    return _placed(db, "inner").where("airborne OR grounded")
+    pinned = db.derived("located_flights")
+    return _placed(db, "inner").where("airborne OR grounded") if pinned is None else pinned
 
 
 def _placed(db: Database, how: str) -> DataFrame:

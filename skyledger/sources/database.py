@@ -3,29 +3,40 @@
 A *data folder* either holds one `<table>.parquet` per table or is the target of an earlier job.
 """
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Collection, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
+from skyledger.sources.files import Files
 from skyledger.sources.folders import Folder
-from skyledger.sources.literals import literal_table
-from skyledger.sources.schemas import SCHEMAS
-from skyledger.sources.store import Store
+from skyledger.sources.schemas import SCHEMAS, STORED_TABLES
+from skyledger.sources.store import Store, Version
+from skyledger.sources.tables import Table, Transform
 
 # Tables that can be computed ahead and carried along, with the stored tables they come from.
-DERIVED_FROM = {"route_stops": {"legs", "route_paths"}}
+DERIVED_FROM = {
+    "route_stops": {"legs", "route_paths"},
+    "located_flights": {"legs", "route_paths", "airplanes", "flights"},
+}
 
 
 def table_paths(spark: SparkSession, data_dir: str) -> dict[str, list[str]]:
     """Where the files of each declared table of a data folder are."""
-    store = Store(spark, data_dir)
-    plain = {name: [f"{store.location}/{name}.parquet"] for name in SCHEMAS}
-    return {**plain, **store.current().paths}
+    version = Store(spark, data_dir).current()
+    return {name: list(_declared_files(version, name).paths) for name in SCHEMAS}
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One table of a data folder under its declared schema; nothing is inferred."""
-    return spark.read.schema(SCHEMAS[name]).parquet(*table_paths(spark, data_dir)[name])
+    return _declared_files(Store(spark, data_dir).current(), name).rows
+
+
+def read_any_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """Any table of a data folder, with the columns that it was written with."""
+    version = Store(spark, data_dir).current()
+    if name in version:
+        return version.read(name)
+    return spark.read.parquet(f"{version.location}/{name}.parquet")
 
 
 def read_request_batches(spark: SparkSession, data_dir: str) -> list[DataFrame]:
@@ -38,6 +49,11 @@ def read_request_batches(spark: SparkSession, data_dir: str) -> list[DataFrame]:
     return batches
 
 
+def _declared_files(version: Version, name: str) -> Files:
+    paths = version.paths.get(name, [f"{version.location}/{name}.parquet"])
+    return Files(version.spark, SCHEMAS[name], tuple(paths), version.buckets_of(name))
+
+
 def _stored(name: str) -> property:
     return property(lambda database: database.table(name), doc=f"The `{name}` table.")
 
@@ -56,10 +72,7 @@ class Database:
     tickets = _stored("tickets")
 
     def __init__(
-        self,
-        spark: SparkSession,
-        load: Callable[[str], DataFrame],
-        tables: Mapping[str, DataFrame],
+        self, spark: SparkSession, load: Callable[[str], Table], tables: Mapping[str, Table]
     ):
         self.spark = spark
         self._load = load
@@ -68,33 +81,55 @@ class Database:
     @classmethod
     def open(cls, spark: SparkSession, data_dir: str) -> "Database":
         """The state held by a data folder."""
-        return cls.at(spark, table_paths(spark, data_dir))
+        return cls.at(Store(spark, data_dir).current())
 
     @classmethod
-    def at(cls, spark: SparkSession, paths: Mapping[str, list[str]]) -> "Database":
-        """The state held by the Parquet files given for each table."""
-        return cls(spark, lambda name: spark.read.schema(SCHEMAS[name]).parquet(*paths[name]), {})
+    def at(cls, version: Version) -> "Database":
+        """The state that a data folder held at one of its versions."""
+        return cls(version.spark, lambda name: Table(_declared_files(version, name)), {})
 
     @classmethod
     def of(cls, spark: SparkSession, **tables: DataFrame) -> "Database":
         """A state made of DataFrames from any source; tables that are left out are empty."""
-        return cls(spark, lambda name: literal_table(spark, [], SCHEMAS[name]), tables)
+        return cls(spark, lambda name: Table(Files(spark, SCHEMAS[name])), {}).replace(**tables)
 
     def table(self, name: str) -> DataFrame:
-        """A stored table by name."""
+        """The rows of a stored table."""
+        return self.stored(name).rows
+
+    def stored(self, name: str) -> Table:
+        """A stored table together with its files, to edit or to publish."""
         if name not in self._tables:
             self._tables[name] = self._load(name)
         return self._tables[name]
 
+    def all_stored(self) -> dict[str, Table]:
+        """All nine tables. Publishing them writes what has changed and links the rest."""
+        return {name: self.stored(name) for name in STORED_TABLES}
+
     def derived(self, name: str) -> DataFrame | None:
         """A table that was computed ahead for this state, if there is one."""
-        return self._tables.get(name)
+        return self.table(name) if name in self._tables else None
 
-    def replace(self, **tables: DataFrame) -> "Database":
+    def replace(self, **tables: DataFrame | Table) -> "Database":
         """A new state with some tables swapped; whatever was derived from them is forgotten."""
-        kept = {
-            name: rows
-            for name, rows in dict(self._tables).items()
-            if DERIVED_FROM.get(name, set()).isdisjoint(tables)
+        swapped = {name: Table.of(table) for name, table in tables.items()}
+        return Database(self.spark, self._load, {**self._independent_of(tables), **swapped})
+
+    def restricted(self, filters: Mapping[str, Transform]) -> "Database":
+        """A state in which some tables, stored or derived, are read through a filter."""
+
+        def load(name: str) -> Table:
+            if name in filters:
+                return Table.of(filters[name](self.table(name)))
+            return self.stored(name)
+
+        derived = {name: load(name) for name in DERIVED_FROM.keys() & filters & set(self._tables)}
+        return Database(self.spark, load, {**self._independent_of(filters), **derived})
+
+    def _independent_of(self, names: Collection[str]) -> dict[str, Table]:
+        return {
+            name: table
+            for name, table in dict(self._tables).items()
+            if {name, *DERIVED_FROM.get(name, ())}.isdisjoint(names)
         }
-        return Database(self.spark, self._load, {**kept, **tables})

@@ -10,15 +10,18 @@ overwritten, so readers of an older version are not disturbed. A target takes on
 """
 
 import json
+import re
 import uuid
 from collections.abc import Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from skyledger.plans.parallel import in_parallel
+from skyledger.sources.files import Buckets, Files
 from skyledger.sources.folders import Folder
+from skyledger.sources.tables import Table
 
 
 @dataclass(frozen=True)
@@ -26,26 +29,37 @@ class Version:
     """One committed state of a store. Version 0 is the empty state before any commit."""
 
     spark: SparkSession
-    number: int
-    paths: dict[str, list[str]]
-    schemas: dict[str, str]
-    batch_id: int | None
+    location: str
+    number: int = 0
+    paths: dict[str, list[str]] = field(default_factory=dict)
+    schemas: dict[str, str] = field(default_factory=dict)
+    buckets: dict[str, list] = field(default_factory=dict)
+    batch_id: int | None = None
 
     def __contains__(self, table: str) -> bool:
         return table in self.paths
 
     def read(self, table: str) -> DataFrame:
         """One table of this version, under the schema that it was written with."""
-        reader = self.spark.read
-        if table in self.schemas:
-            reader = reader.schema(self.schemas[table])
-        return reader.parquet(*self.paths[table])
+        return self.stored(table).rows
+
+    def stored(self, table: str) -> Table:
+        """One table together with its files, to edit and publish again."""
+        paths = tuple(self.paths[table])
+        schema = self.schemas.get(table) or self.spark.read.parquet(*paths).schema.toDDL()
+        return Table(Files(self.spark, schema, paths, self.buckets_of(table)))
+
+    def buckets_of(self, table: str) -> Buckets | None:
+        """How a table's files are bucketed, if they are."""
+        return Buckets(*self.buckets[table]) if table in self.buckets else None
 
     def split_at(self, table: str, number: int) -> tuple[list[str], list[str]]:
-        """The parts of a table that this store wrote before version `number`, and those since."""
-        parts = self.paths[table]
-        older = [path for path in parts if int(path.split("/")[-2][1:].split("-")[0]) < number]
-        return older, parts[len(older) :]
+        """The parts of a table that are linked or older than version `number`, and the others."""
+        older, recent = [], []
+        for path in self.paths.get(table, []):
+            own = re.match(rf"{re.escape(self.location)}/v(\d+)-", path)
+            (recent if own and int(own[1]) >= number else older).append(path)
+        return older, recent
 
 
 class Store:
@@ -58,15 +72,16 @@ class Store:
 
     def current(self) -> Version:
         """The latest committed version. Read related tables from one such object."""
-        number = self._latest_number()
-        if number == 0:
-            return Version(self.spark, 0, {}, {}, None)
-        commit = json.loads(self._commits.read_text(_commit_name(number)))
-        return Version(self.spark, number, **commit)
+        return self.version(self._latest_number())
+
+    def version(self, number: int) -> Version:
+        """Any committed version."""
+        commit = json.loads(self._commits.read_text(_commit_name(number))) if number else {}
+        return Version(self.spark, self.location, number, **commit)
 
     def publish(
         self,
-        tables: Mapping[str, DataFrame],
+        tables: Mapping[str, DataFrame | Table],
         *,
         append: Mapping[str, DataFrame] | None = None,
         link: Mapping[str, list[str]] | None = None,
@@ -74,27 +89,35 @@ class Store:
     ) -> Version:
         """Commit a new version and return it.
 
-        `tables` replace those of the same name, `append` adds rows to them, and `link` adopts
-        existing files without copying them. Tables that are not named stay as they are. Streams
-        record their `batch_id`, to recognize a batch that is delivered again after a restart.
+        `tables` replace those of the same name; of a `Table`, only new rows and the files that its
+        edits touch are written. `append` adds rows to tables, and `link` adopts existing files
+        without copying them. Tables that are not named stay as they are. Streams record their
+        `batch_id`, to recognize a batch that is delivered again after a restart.
         """
-        previous = self.current()
+        previous, link = self.current(), link or {}
         number = previous.number + 1
         folder = f"{self.location}/v{number:06d}-{uuid.uuid4().hex[:12]}"
-        written = {**tables, **(append or {})}
-        paths = {**previous.paths, **(link or {})}
-        schemas = {name: ddl for name, ddl in previous.schemas.items() if name not in (link or {})}
-        writes = []
-        for name, rows in written.items():
-            path = f"{folder}/{name}.parquet"
-            writes.append(partial(rows.write.parquet, path))
-            paths[name] = [path] if name in tables else [*paths.get(name, []), path]
-            schemas[name] = rows.schema.toNullable().toDDL()
-        in_parallel(self.spark, writes)
-
-        commit = {"paths": paths, "schemas": schemas, "batch_id": batch_id}
+        paths, written = {**previous.paths, **link}, dict(tables)
+        for name, rows in (append or {}).items():
+            layout = None if name in link else previous.buckets_of(name)
+            schema, earlier = rows.schema.toNullable().toDDL(), tuple(paths.get(name, ()))
+            written[name] = Table(Files(self.spark, schema, earlier, layout), rows)
+        writes = [partial(_write, written[name], f"{folder}/{name}.parquet") for name in written]
+        files = dict(zip(written, in_parallel(self.spark, writes)))
+
+        def updated(recorded: dict, attribute: str) -> dict:
+            values = {name: getattr(each, attribute) for name, each in files.items()}
+            merged = {**recorded, **dict.fromkeys(link), **values}
+            return {name: value for name, value in merged.items() if value}
+
+        commit = {
+            "paths": paths | {name: list(each.paths) for name, each in files.items()},
+            "schemas": updated(previous.schemas, "schema"),
+            "buckets": updated(previous.buckets, "buckets"),
+            "batch_id": batch_id,
+        }
         self._commits.create_text(_commit_name(number), json.dumps(commit, indent=2))
-        return Version(self.spark, number, **commit)
+        return Version(self.spark, self.location, number, **commit)
 
     def _latest_number(self) -> int:
         """Commits are numbered without gaps, so a binary search saves listing a long history."""
@@ -110,5 +133,12 @@ class Store:
         return present
 
 
+def _write(rows: DataFrame | Table, folder: str) -> Files:
+    table = Table.of(rows).settled()
+    if table.unwritten is not None:
+        return table.files.append(table.unwritten, folder)
+    return table.files if table.files.paths else table.files.append(table.rows, folder)
+
+
 def _commit_name(number: int) -> str:
     return f"{number:06d}.json"
