@@ -41,6 +41,12 @@ def messy_dir(tmp_path_factory):
     return write_folder(tmp_path_factory.mktemp("messy"), messy_tables(seed=1))
 
 
+@pytest.fixture(scope="session")
+def scattered_dir(tmp_path_factory):
+    """The messy tables in many small files, so that a change touches only some of them."""
+    return write_folder(tmp_path_factory.mktemp("scattered"), messy_tables(seed=1), files=24)
+
+
 @pytest.fixture(scope="session")
 def empty_dir(tmp_path_factory):
     return write_folder(tmp_path_factory.mktemp("empty"), {})

@@ -52,3 +52,18 @@ TABLES = {
         ("t3", None, "K_1", "p30", "ASH", []),
     ],
 }
+
+
+def with_bystanders(count: int) -> dict[str, list]:
+    """`TABLES` and so many more flights far away, each with its route, airplane and traveller."""
+    more = {
+        "airports": [("FAR", None, "Far", "WX", "hall_f"), ("OFF", None, "Off", "WX", "hall_o")],
+        "legs": [("fo", 100, "FAR", "OFF")],
+        "route_paths": [(f"r{n}", "fo", 1) for n in range(count)],
+        "airplanes": [("Kite", f"n{n}", 4, 200, f"c{n}", "jet") for n in range(count)],
+        "flights": [(f"F{n}", f"r{n}", "Kite", f"n{n}", 0, "on_ground", n) for n in range(count)],
+        "persons": [(f"q{n}", "Ray", None, "hall_f", True, n) for n in range(count)],
+        "pilots": [(f"q{n}", f"y{n}", 0, None, None, []) for n in range(count)],
+        "tickets": [(f"u{n}", 9, f"F{n}", f"q{n}", "OFF", ["1A"]) for n in range(count)],
+    }
+    return {name: rows + more.get(name, []) for name, rows in TABLES.items()}

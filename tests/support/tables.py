@@ -30,11 +30,17 @@ def arrow_table(name: str, rows: Iterable[dict | tuple]) -> pa.Table:
     return pa.Table.from_pylist(records, schema)
 
 
-def write_folder(folder: Path, tables: dict[str, Iterable[dict | tuple]]) -> str:
-    """Write a data folder; tables that are not given are empty."""
+def write_folder(folder: Path, tables: dict[str, Iterable[dict | tuple]], files: int = 1) -> str:
+    """Write a data folder, with rows dealt to so many `files`; tables not given are empty."""
     folder.mkdir(parents=True, exist_ok=True)
     for name in SCHEMAS:
-        pq.write_table(arrow_table(name, tables.get(name, [])), folder / f"{name}.parquet")
+        table, path = arrow_table(name, tables.get(name, [])), folder / f"{name}.parquet"
+        if min(files, len(table)) < 2:
+            pq.write_table(table, path)
+            continue
+        path.mkdir()
+        for number in range(min(files, len(table))):
+            pq.write_table(table[number::files], path / f"part-{number}.parquet")
     return str(folder)
 
 
@@ -48,6 +54,16 @@ def published_rows(version: Version, name: str, columns: list[str] | None = None
     return [row for path in paths for row in pq.read_table(path, columns=columns).to_pylist()]
 
 
+def rows_written(version: Version, names: Iterable[str]) -> dict[str, int]:
+    """How many rows a version wrote itself, for those of the tables in which it wrote a file."""
+    own = {name: version.split_at(name, version.number)[1] for name in names}
+    return {
+        name: sum(len(pq.read_table(path.removeprefix("file:"))) for path in paths)
+        for name, paths in own.items()
+        if paths
+    }
+
+
 def rows_of(result: DataFrame) -> list[dict]:
     return result.toArrow().to_pylist()
 

@@ -18,7 +18,6 @@ from skyledger.operators.changes import (
     removals,
     ticketing,
 )
-from skyledger.plans.staging import stage
 from skyledger.sources.literals import literal_table
 from tests.support.airline import HOUR, TABLES
 from tests.support.tables import arrow_table, tuples_of, unpadded, write_folder
@@ -38,7 +37,7 @@ def call(operator, db, operation, *arguments):
     """Apply one batch of calls; returns the new state and the status of each call."""
     rows = [dict(given, request_seq=n, operation=operation) for n, given in enumerate(arguments)]
     change = operator(db, db.spark.createDataFrame(arrow_table("requests", rows)))
-    after = db.replace(**{name: stage(table) for name, table in change.tables.items()})
+    after = db.replace(**{name: table.staged() for name, table in change.tables.items()})
     return after, [status for _, status in tuples_of(change.outcomes, "request_seq", "status")]
 
 
