@@ -16,13 +16,13 @@ LINK_ATTRIBUTES = {"a": "href", "area": "href", "link": "href", "img": "src", "i
 _ATTRIBUTES = r"""(?:[^>=]+|=\s*"[^"]*"|=\s*'[^']*'|=)*+"""
 _MARKUP = re.compile(
     rf"""<(?: !--.*?(?:-->|\Z)
-            | (script|style|template|title)(?![^\s/>]){_ATTRIBUTES}>?(.*?)(?:</\1\s*>|\Z)
+            | (script|style|template|title)(?![^\s/>]){_ATTRIBUTES}(?<!/)>?(.*?)(?:</\1\s*>|\Z)
             | (/?[a-z][^\s/>]*|[!?])({_ATTRIBUTES})>? )""",
     re.DOTALL | re.IGNORECASE | re.VERBOSE | re.ASCII,
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
-# A character number this long is out of range, and Python refuses to read a very long one.
-_HUGE_NUMBER = re.compile(r"&#[0-9]{100,}+;?")
+# Python refuses to read a very long number. After its zeros, eight digits are already out of range.
+_LONG_NUMBER = re.compile(r"&#(?=[0-9]{100})0*([0-9]{1,8})[0-9]*+")
 
 
 @dataclass(frozen=True)
@@ -35,8 +35,11 @@ class Page:
 
 
 def read_page(html: str) -> Page:
-    """Comments, scripts and styles are left out. Markup that is never closed runs to the end."""
-    first, *parts = _MARKUP.split(_HUGE_NUMBER.sub("�", html))
+    """Comments, scripts and styles are left out. Markup that is never closed runs to the end.
+
+    An element that closes itself, as `<script/>` does in XHTML, is empty.
+    """
+    first, *parts = _MARKUP.split(_LONG_NUMBER.sub(r"&#\1", html))
     title, shown, links = None, [_inline(first)], []
     for raw_element, raw_text, tag, attributes, text in zip(*[iter(parts)] * 5, strict=True):
         tag = (tag or "").lower()

@@ -9,12 +9,15 @@ import zlib
 from collections.abc import Iterator, Mapping
 from contextlib import ExitStack
 from dataclasses import dataclass
+from operator import itemgetter
 from typing import BinaryIO
 from urllib.parse import unquote
 
 import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from skyledger.llm.batches import PORTION_BYTES
 from skyledger.llm.files import locate, new_file, unused_folder
@@ -23,6 +26,10 @@ RECORD_END = b"\r\n\r\n"
 
 _BLANK_LINE = re.compile(rb"\r?\n\r?\n")
 _CONTENT_LENGTH = re.compile(rb"^content-length:[ \t]*([0-9]{1,18})\s*$", re.IGNORECASE)
+_INDEX = pa.schema(
+    (name, pa.int64() if name in ("offset", "length") else pa.string())
+    for name in "record_id file offset length refers_to target_uri problem".split()
+)
 
 
 @dataclass(frozen=True)
@@ -107,29 +114,34 @@ def write_warc(records: DataFrame, target: str) -> DataFrame:
     """Write each non-null `record` into the new folder `target`, under its `record_type`.
 
     Every record is a gzip member of its own, so it can be read from its offset alone. Returns the
-    index, which is also kept in `target/index` and whose `_SUCCESS` marks the folder as complete:
-    the `record_id`, `file`, `offset` and `length` of each record.
+    index, which is also kept in `target/index` and whose `_SUCCESS` marks the files as complete:
+    the `record_id`, `file`, `offset` and `length` of each record. `target/problems` lists each
+    `problem` with the `refers_to` and `target_uri` of its row, also where there is no record.
     """
     folder = unused_folder(records.sparkSession, target).uri
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        streams = {}
+        streams, part = {}, TaskContext.get().partitionId()
         with ExitStack() as open_files:
             for batch in batches:
-                entries = []
-                for kind, record_id, record in zip(*batch.to_pydict().values(), strict=True):
-                    name = f"{kind}/part-{TaskContext.get().partitionId():05d}.warc.gz"
+                entries = batch.to_pylist()
+                for entry in filter(itemgetter("record"), entries):
+                    name = f"{entry['record_type']}/part-{part:05d}.warc.gz"
                     if name not in streams:
                         streams[name] = open_files.enter_context(new_file(f"{folder}/{name}"))
-                    entry = {"record_id": record_id, "file": name, "offset": streams[name].tell()}
-                    length = streams[name].write(gzip.compress(record, 6, mtime=0))
-                    entries.append({**entry, "length": length})
-                yield pa.RecordBatch.from_pylist(entries)
-
-    schema = "record_id string, file string, offset long, length long"
-    wanted = records.where("record IS NOT NULL").select("record_type", "record_id", "record")
+                    member = gzip.compress(entry["record"], 6, mtime=0)
+                    entry.update(file=name, offset=streams[name].tell(), length=len(member))
+                    streams[name].write(member)
+                yield pa.RecordBatch.from_pylist(entries, _INDEX)
+
+    about = ["refers_to", "target_uri", "problem"]
+    omitted = {name: F.lit(None).cast("string") for name in about if name not in records.columns}
+    wanted = records.withColumns(omitted).select("record_type", "record_id", "record", *about)
+    schema = from_arrow_schema(_INDEX)
     wanted.mapInArrow(write, schema).write.parquet(f"{folder}/index")
-    return records.sparkSession.read.schema(schema).parquet(f"{folder}/index")
+    index = records.sparkSession.read.schema(schema).parquet(f"{folder}/index")
+    index.where("problem IS NOT NULL").write.parquet(f"{folder}/problems")
+    return index.where("file IS NOT NULL")
 
 
 def _split(stream: BinaryIO) -> Iterator[bytes]:

@@ -11,6 +11,7 @@ import re
 import uuid
 import zlib
 from collections.abc import Iterator
+from itertools import chain
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -22,14 +23,19 @@ from skyledger.llm.documents import with_fields
 from skyledger.llm.html_text import LINK_ATTRIBUTES, Page, read_page
 from skyledger.llm.warc import Message, digest, digest_matches, format_record, parse_record
 
-MAX_INFLATED_BYTES = 64 << 20
 HTML_TYPES = ("text/html", "application/xhtml+xml")
 
 _TEXT_COLUMNS = ("record_type", "record_id", "refers_to", "target_uri", "source_digest", "problem")
 _DERIVED = pa.list_(
     pa.struct([*[(name, pa.string()) for name in _TEXT_COLUMNS], ("record", pa.binary())])
 )
-_CHARSET = re.compile(rb"""charset\s*=\s*["']?([\w-]+)""", re.IGNORECASE)
+_CORRUPT = "corrupt compressed payload"
+_INFLATE_STEP = 1 << 14
+_CHARSET_VALUE = rb"""\s*+=\s*+["']?([\w-]++)"""
+_HEADER_CHARSET = re.compile(rb"charset" + _CHARSET_VALUE, re.IGNORECASE)
+_PAGE_CHARSET = re.compile(
+    rb"<(?:meta\s[^<>]*?charset|\?xml\s[^<>]*?encoding)" + _CHARSET_VALUE, re.IGNORECASE
+)
 _CHUNK_SIZE = re.compile(rb"(?:\r?\n)?([0-9a-fA-F]{1,16})[^\r\n]*\r?\n")
 _BYTE_ORDER_MARKS = {
     codecs.BOM_UTF8: "utf-8-sig",
@@ -46,10 +52,11 @@ def derive_records(records: DataFrame) -> DataFrame:
 
     * Every response gives a metadata record, with all its WARC and HTTP headers and digests.
     * One whose payload is HTML or plain text also gives a conversion record, even if it is empty.
-    * A digest that does not match is a `problem`. So is a payload that cannot be decoded or that
-      inflates beyond `MAX_INFLATED_BYTES`, which gives no conversion record.
+      A payload of any length is converted whole.
+    * A digest that does not match is a `problem`. So is a payload that is cut short, corrupt or not
+      in its charset; its conversion record has what could be recovered, if anything could.
     * A null or broken record gives one row with only a `problem`. Other record types give no row.
-    * Repeated responses give repeated rows.
+    * Repeated responses give repeated rows, and an empty table gives none.
     """
 
     def derive(raw: pa.Array) -> pa.Array:
@@ -75,10 +82,9 @@ def _derive(raw: bytes | None) -> Iterator[dict]:
     own_type = [("Content-Type", source.get("Content-Type") or "")]
     response = Message.parse(source.body) if is_http else Message("", own_type, source.body)
     payload = _without_chunks(response)
-    try:
-        page, problem = _read_payload(response, payload), None
-    except ValueError as error:
-        page, problem = None, str(error)
+    page, problem = _read_payload(response, payload)
+    if source.get("WARC-Truncated"):
+        problem = "truncated by the crawler"
     if not _digests_hold(source, response.body, payload):
         problem = "digest mismatch"
 
@@ -173,41 +179,66 @@ def _without_chunks(response: Message) -> bytes:
     return response.body
 
 
-def _read_payload(response: Message, payload: bytes) -> Page | None:
-    """The page in a payload, or `None` if it is not text. One without a type is taken for HTML."""
+def _read_payload(response: Message, payload: bytes) -> tuple[Page | None, str | None]:
+    """The page in a payload, if it is text, and what was wrong. Without a type it is HTML."""
     content_type = response.get("Content-Type") or HTML_TYPES[0]
     media_type = content_type.partition(";")[0].strip().lower()
     if media_type not in (*HTML_TYPES, "text/plain"):
-        return None
-    text = _decode(_inflate(payload, response.get("Content-Encoding")), content_type)
-    return read_page(text) if media_type in HTML_TYPES else Page(None, text, [])
+        return None, None
+    content, damage = _inflate(payload, response.get("Content-Encoding"))
+    if damage and not content:
+        return None, damage
+    is_html = media_type in HTML_TYPES
+    text, garbling = _decode(content, content_type, is_html)
+    return read_page(text) if is_html else Page(None, text, []), damage or garbling
 
 
-def _inflate(payload: bytes, encoding: str | None) -> bytes:
+def _inflate(payload: bytes, encoding: str | None) -> tuple[bytes, str | None]:
+    """As much of the content as can be recovered, and the reason if that is not all."""
     encoding = (encoding or "identity").lower()
     if encoding == "identity" or not payload:
-        return payload
+        return payload, None
     if encoding not in ("gzip", "x-gzip", "deflate"):
-        raise ValueError(f"unknown content encoding {encoding}")
-    with_header, bare = 32 + zlib.MAX_WBITS, -zlib.MAX_WBITS
-    for framing in (with_header, bare):
-        try:
-            inflated = zlib.decompressobj(framing).decompress(payload, MAX_INFLATED_BYTES + 1)
-        except zlib.error:
-            continue
-        if len(inflated) > MAX_INFLATED_BYTES:
-            raise ValueError("payload inflates too far")
-        return inflated
-    raise ValueError("corrupt compressed payload")
-
-
-def _decode(payload: bytes, content_type: str) -> str:
+        return b"", f"unknown content encoding {encoding}"
+    content, damage = _inflate_members(payload, 32 + zlib.MAX_WBITS)
+    if damage == _CORRUPT and not content:
+        # Some servers send a bare deflate stream without its header.
+        return _inflate_members(payload, -zlib.MAX_WBITS)
+    return content, damage
+
+
+def _inflate_members(payload: bytes, framing: int) -> tuple[bytes, str | None]:
+    parts, member = [], zlib.decompressobj(framing)
+    try:
+        for start in range(0, len(payload), _INFLATE_STEP):
+            rest = payload[start : start + _INFLATE_STEP]
+            while rest:
+                member = zlib.decompressobj(framing) if member.eof else member
+                parts.append(member.decompress(rest))
+                rest = member.unused_data
+    except zlib.error:
+        return b"".join(parts), _CORRUPT
+    return b"".join(parts), None if member.eof else "compressed payload ends early"
+
+
+def _decode(content: bytes, content_type: str, is_html: bool) -> tuple[str, str | None]:
     """By the byte order mark, else the header's charset, else the page's own, else as UTF-8."""
-    marked = [name for mark, name in _BYTE_ORDER_MARKS.items() if payload.startswith(mark)]
-    declared = _CHARSET.findall(content_type.encode() + b" " + payload[:1024])
-    for charset in (*marked, *map(bytes.decode, declared)):
-        try:
-            return payload.decode(charset, errors="replace")
-        except (LookupError, UnicodeError):
-            continue
-    return payload.decode(errors="replace")
+    marked = [name for mark, name in _BYTE_ORDER_MARKS.items() if content.startswith(mark)]
+    declarations = chain(
+        _HEADER_CHARSET.finditer(content_type.encode()),
+        _PAGE_CHARSET.finditer(content if is_html else b""),
+    )
+    names = chain(marked, (declared[1].decode() for declared in declarations))
+    charset = next(filter(_is_charset, names), "utf-8")
+    try:
+        return content.decode(charset), None
+    except UnicodeError:
+        return content.decode(charset, errors="replace"), f"bytes that are not {charset}"
+
+
+def _is_charset(name: str) -> bool:
+    try:
+        b"\xff".decode(name, errors="replace")
+    except (LookupError, UnicodeError):
+        return False
+    return True

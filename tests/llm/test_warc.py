@@ -1,8 +1,11 @@
 """Derived WARC records by hand, and files by round trip. All pages and headers are made up."""
 
+import base64
 import gzip
+import hashlib
 import json
 from collections import Counter
+from html.parser import HTMLParser
 from pathlib import Path
 
 import pytest
@@ -12,9 +15,11 @@ from skyledger.llm.html_text import read_page
 from skyledger.llm.warc import digest, format_record, parse_record, read_warc
 from skyledger.llm.warc_derivatives import derive_records
 from skyledger.sources.literals import literal_table
-from tests.llm.corpus import bag
+from tests.llm.corpus import bag, sentences
+from tests.support.tables import read_rows
 
 HTML = b"Content-Type: text/html"
+ZIPPED = b"Content-Encoding: gzip"
 PAGE = (
     "<!DOCTYPE html><html><head><title>Caf&eacute; <3</title><style>p{}</style>"
     "<script>var t='</p>';</script></head><body><!-- <p>hidden --><h1>Tea &amp;\ncake</h1>"
@@ -85,7 +90,13 @@ def test_payloads_are_decoded(spark):
         response(b"caf\xe9", HTML + b"; charset=ISO-8859-1"): "café",
         response(b"<meta charset='cp1251'>\xe4\xe0", HTML + b"; charset=nonsense"): "да",
         response("wide".encode("utf-16"), HTML): "wide",
-        response(b"<p> stays\n\xff", b"Content-Type: text/plain"): "<p> stays\n�",
+        response(b"<p> stays\n", b"Content-Type: text/plain"): "<p> stays\n",
+        response(b"<!--%b--><meta charset=cp1251>\xe4\xe0" % (b"x" * 5000), HTML): "да",
+        response("<p>charset=cp1251 да".encode(), HTML): "charset=cp1251 да",
+        response(gzip.compress(b"<p>one") + gzip.compress(b"<p>two"), ZIPPED): "one\ntwo",
+        response(b'<script src="a.js"/></head><p>body text'): "body text",
+        response(b"<p>before<svg><title/></svg><p>after"): "before\nafter",
+        response(b"&#%b65; &#%b;" % (b"0" * 5000, b"1" * 5000)): "A �",
         response(b"", HTML): "",
         response(b"<p>word" * 200_000): "\n".join(["word"] * 200_000),
     }
@@ -94,9 +105,66 @@ def test_payloads_are_decoded(spark):
     assert {row.problem for row in results} == {None}
 
 
+def test_damaged_payloads_give_what_is_left_and_a_problem(spark, rng):
+    # Deliberately corrupted.
+    text = sentences(rng, 500).replace("\n", " ")
+    zipped = gzip.compress(text.encode())
+    cases = {
+        response(zipped[: len(zipped) // 2], ZIPPED): "compressed payload ends early",
+        response(zipped + b"junk", ZIPPED): "corrupt compressed payload",
+        response(b"<p> stays\n\xff", b"Content-Type: text/plain"): "bytes that are not utf-8",
+    }
+    results = [rows["conversion"] for rows in derived(spark, cases)]
+    assert [row.problem for row in results] == list(cases.values())
+    half, whole, garbled = (parse_record(row.record).body.decode() for row in results)
+    assert text.startswith(half) and len(half) > len(text) / 3
+    assert (whole, garbled) == (text, "<p> stays\n�")
+
+
+def test_a_page_that_inflates_to_65_megabytes_is_converted_whole(spark):
+    text = b"x" * (65 << 20)
+    table = literal_table(spark, [(response(gzip.compress(text, 1), ZIPPED),)], "record binary")
+    heads = derive_records(table).selectExpr("problem", "substring(record, 1, 999) AS head")
+    (row,) = heads.where("record_type = 'conversion'").collect()
+    assert row.problem is None and f"Block-Digest: {digest(text)}".encode() in row.head
+
+
+class VisibleText(HTMLParser):
+    """A page's characters outside scripts and styles, by the standard library."""
+
+    def __init__(self, html):
+        super().__init__()
+        self.characters = ""
+        self.feed(html)
+        self.close()
+
+    def handle_data(self, data):
+        if self.cdata_elem not in ("script", "style"):
+            self.characters += "".join(data.split())
+
+
+def test_all_sample_pages_by_an_independent_reader(spark, sample_dir):
+    pages = [(page["url"], page["html"]) for page in read_rows(sample_dir, "pages")]
+    pages += [(None, "<p>no address"), ("http://example.com/", None), pages[0]]
+    records = [
+        response((html or "").encode(), HTML, number=number, **{"WARC-Target-URI": url})
+        for number, (url, html) in enumerate(pages)
+    ]
+    for number, ((url, html), rows) in enumerate(zip(pages, derived(spark, records), strict=True)):
+        assert rows.keys() == {"metadata", "conversion"}
+        for kind in ("metadata", "conversion"):
+            head, _, block = bytes(rows[kind].record[:-4]).partition(b"\r\n\r\n")
+            fields = dict(line.split(": ", 1) for line in head.decode().split("\r\n")[1:])
+            assert fields["WARC-Refers-To"] == f"<urn:made-up:{number}>"
+            assert fields.get("WARC-Target-URI") == url
+            assert int(fields["Content-Length"]) == len(block)
+            assert base64.b32decode(fields["WARC-Block-Digest"][5:]) == hashlib.sha1(block).digest()
+        assert "".join(block.decode().split()) == VisibleText(html or "").characters
+
+
 def test_unusable_records_are_reported(spark):
     # Deliberately corrupted.
-    whole, zipped = response(b"text", HTML), b"Content-Encoding: gzip"
+    whole = response(b"text", HTML)
     mismatch = dict.fromkeys(["metadata", "conversion"], "digest mismatch")
     cases = {
         None: {None: "not a WARC record"},
@@ -107,7 +175,7 @@ def test_unusable_records_are_reported(spark):
         response(b"x", **{"WARC-Type": "request"}): {},
         response(b"x", b"Content-Type: image/png"): {"metadata": None},
         response(b"x", b"Content-Encoding: br"): {"metadata": "unknown content encoding br"},
-        response(b"\xff\xff", zipped): {"metadata": "corrupt compressed payload"},
+        response(b"\xff\xff", ZIPPED): {"metadata": "corrupt compressed payload"},
     }
     problems = [{kind: row.problem for kind, row in rows.items()} for rows in derived(spark, cases)]
     assert problems == list(cases.values())
@@ -137,6 +205,7 @@ def test_files_round_trip(spark, tmp_path, target):
 
     index = jobs.derive_warc_files(spark, str(archives), target).collect()
     assert len(index) == 12
+    assert bag(spark.read.parquet(f"{target}/problems"), "problem") == {("not a WARC record",): 2}
     for entry in index:
         member = (Path(target) / entry.file).read_bytes()[entry.offset :][: entry.length]
         assert parse_record(gzip.decompress(member)).get("WARC-Record-ID") == entry.record_id
