@@ -16,11 +16,12 @@ from pyspark.sql import functions as F
 
 from skyledger.llm.batches import map_texts, struct_array, text_function
 from skyledger.llm.documents import once, with_fields
+from skyledger.llm.html_text import read_page
 from skyledger.llm.isolation_forest import IsolationForest
-from skyledger.llm.sketches import bloom_filter, may_hold
-from skyledger.llm.words import WHITESPACE, Words, bytes_among, text_bytes, window_hashes
+from skyledger.llm.sketches import bloom_filter, may_hold, sample_by_hash
+from skyledger.llm.words import WHITESPACE, Words, bytes_among, scrambled, text_bytes, window_hashes
 from skyledger.plans.joins import lookup
-from skyledger.plans.staging import discard, stage
+from skyledger.plans.staging import discard, stage_and_measure
 
 MIN_WORDS = 20
 MAX_REPEAT_PERCENT = 30
@@ -84,10 +85,13 @@ def fit_quality_model(
     texts = documents.select(doc_id, F.xxhash64(doc_id), "text").toDF("doc_id", "id_hash", "text")
     measured = map_texts(texts, measure, f"doc_id long, statistics struct<{_STATISTICS}>")
     passing = measured.where("NOT statistics.base_failed")
-    labelled = stage(lookup(passing, verdicts, "doc_id", "inner"))
+    labelled, counted = stage_and_measure(
+        lookup(passing, verdicts, "doc_id", "inner"), good=F.count_if("is_good")
+    )
+    hashed = F.xxhash64("doc_id", F.lit(seed))
     sample = (
-        labelled.where("is_good")
-        .orderBy(F.xxhash64("doc_id", F.lit(seed)), "statistics")
+        sample_by_hash(labelled.where("is_good"), hashed, counted["good"], sample_rows)
+        .orderBy(hashed, "statistics")
         .limit(sample_rows)
         .select("statistics.*")
         .toArrow()
@@ -117,6 +121,20 @@ def drop_low_quality(documents: DataFrame, model: QualityModel) -> DataFrame:
     return documents.where(_verdict(model)["kept"])
 
 
+def is_junk_page(html: Column) -> Column:
+    """Whether a page's visible text fails the fixed rules or has over one symbol to ten words.
+
+    It needs no labels, so it can label the URLs of a crawl. Null stays null.
+    """
+
+    def judge(pages: pa.Array) -> pa.Array:
+        texts = pa.array([read_page(page or "").text for page in pages.to_pylist()], pa.string())
+        counts = _statistics(texts)
+        return pa.array(counts["base_failed"] | (10 * counts["n_symbols"] > counts["n_words"]))
+
+    return F.when(html.isNotNull(), text_function(judge, "boolean")(F.make_valid_utf8(html)))
+
+
 def _verdict(model: QualityModel) -> Column:
     def judge(texts: pa.Array) -> pa.StructArray:
         statistics = _statistics(texts)
@@ -162,14 +180,14 @@ def _features(statistics: dict[str, np.ndarray] | pa.Table | pa.RecordBatch) ->
 
 def _statistics(texts: pa.Array) -> dict[str, np.ndarray]:
     words = Words.of(texts)
-    hashes, n_words = words.hashes(), words.counts()
+    codes, n_words = words.codes(), words.counts()
 
     def characters(members: bytes) -> np.ndarray:
         return _count_between(bytes_among(words.data, members), words.offsets)
 
     continuation_bytes = bytes(range(0x80, 0xC0))
     n_lines, n_dup_lines = _line_counts(words)
-    n_repeat_words = _count_between(_in_repeated_window(words, hashes), words.bounds)
+    n_repeat_words = _count_between(_in_repeated_window(words, codes), words.bounds)
     is_repetitive = 100 * n_repeat_words > MAX_REPEAT_PERCENT * n_words
     return {
         "n_words": n_words,
@@ -178,8 +196,8 @@ def _statistics(texts: pa.Array) -> dict[str, np.ndarray]:
         "n_lines": n_lines,
         "n_dup_lines": n_dup_lines,
         "n_repeat_words": n_repeat_words,
-        "n_top_word": _top_word_counts(words),
-        "n_doubled_words": _doubled_word_counts(words, hashes),
+        "n_top_word": _top_word_counts(words, codes),
+        "n_doubled_words": _doubled_word_counts(words, codes),
         "n_marked_words": _count_between(_ends_in_punctuation(words), words.bounds),
         "base_failed": (n_words < MIN_WORDS) | is_repetitive,
     }
@@ -198,27 +216,33 @@ def _line_counts(words: Words) -> np.ndarray:
     return counts
 
 
-def _in_repeated_window(words: Words, hashes: np.ndarray) -> np.ndarray:
+def _in_repeated_window(words: Words, codes: np.ndarray) -> np.ndarray:
+    """Hashes pick the windows that may be repeated, and their words then decide."""
     text, first = words.windows(REPEAT_WINDOW)
-    windows = window_hashes(hashes, REPEAT_WINDOW)[first] + text.view(np.uint64)
-    _, which, counts = np.unique(windows, return_inverse=True, return_counts=True)
-    covered = np.zeros(len(hashes), bool)
-    repeated = first[counts[which] > 1]
-    for offset in range(REPEAT_WINDOW):
-        covered[repeated + offset] = True
+    hashes = window_hashes(scrambled(codes.astype(np.uint64)), REPEAT_WINDOW)
+    suspect = _is_repeated(hashes[first] + text.view(np.uint64))
+    members = first[suspect, None] + np.arange(REPEAT_WINDOW)
+    spelled = np.column_stack([text[suspect], codes[members]]).astype(np.int32)
+    covered = np.zeros(len(codes), bool)
+    covered[members[_is_repeated(spelled.view(f"V{4 * spelled.shape[1]}").ravel())]] = True
     return covered
 
 
-def _top_word_counts(words: Words) -> np.ndarray:
-    pairs, counts = np.unique(words.windows(1)[0] << 32 | words.codes(), return_counts=True)
+def _is_repeated(values: np.ndarray) -> np.ndarray:
+    _, which, counts = np.unique(values, return_inverse=True, return_counts=True)
+    return counts[which] > 1
+
+
+def _top_word_counts(words: Words, codes: np.ndarray) -> np.ndarray:
+    pairs, counts = np.unique(words.windows(1)[0] << 32 | codes, return_counts=True)
     top = np.zeros(len(words.bounds) - 1, np.int64)
     np.maximum.at(top, pairs >> 32, counts)
     return top
 
 
-def _doubled_word_counts(words: Words, hashes: np.ndarray) -> np.ndarray:
+def _doubled_word_counts(words: Words, codes: np.ndarray) -> np.ndarray:
     text, first = words.windows(2)
-    return np.bincount(text[hashes[first] == hashes[first + 1]], minlength=len(words.bounds) - 1)
+    return np.bincount(text[codes[first] == codes[first + 1]], minlength=len(words.bounds) - 1)
 
 
 def _ends_in_punctuation(words: Words) -> np.ndarray:

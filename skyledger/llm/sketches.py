@@ -3,12 +3,15 @@
 They can be broadcast whatever the table's size. An overfull one costs time but changes no result.
 """
 
+from itertools import accumulate
+
 import numpy as np
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 SLOTS = 1 << 20
+_SAMPLE_STEPS = 1000
 
 # Where in a hash the four bit numbers of its Bloom filter entry lie, above its slot number.
 _BIT_FIELDS = (20, 26, 32, 38)
@@ -23,6 +26,22 @@ def slot_table(rows: DataFrame, hash_column: str, aggregate: Column) -> Broadcas
     return rows.sparkSession.sparkContext.broadcast(table.view(np.uint64))
 
 
+def sample_by_hash(rows: DataFrame, hashed: Column, count: int, limit: int) -> DataFrame:
+    """Of `count` rows, all if they are at most `limit`, else nearly `limit` with the lowest hashes.
+
+    A histogram of the 64-bit hashes gives the threshold, so the sample stays where its rows are.
+    """
+    if count <= limit:
+        return rows
+    share = hashed / 2.0**64 + 0.5
+    step = F.floor(share * (count / limit * _SAMPLE_STEPS))
+    histogram = rows.where(step < 2 * _SAMPLE_STEPS).groupBy(step).count().collect()
+    histogram.sort()
+    totals = accumulate(size for _, size in histogram)
+    beyond = (number for (number, _), total in zip(histogram, totals) if total > limit)
+    return rows.where(step < next(beyond, 2 * _SAMPLE_STEPS))
+
+
 def slot_values(table: Broadcast, hashes: np.ndarray) -> np.ndarray:
     """The entry of a `slot_table` for each unsigned hash."""
     return table.value[(hashes & (SLOTS - 1)).view(np.int64)]

@@ -28,6 +28,9 @@ ODD_TEXTS = [
     "x" * 30_000,
 ]
 
+# Two different words with the same quick hash.
+COLLIDING = ("internationalize", "vancmqtiyChdUmCl")
+
 
 def prose(rng: random.Random, count: int) -> list[str]:
     """Words of one to three syllables."""

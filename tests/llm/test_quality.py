@@ -5,13 +5,23 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from skyledger.llm import jobs
 from skyledger.llm.documents import read_corpus_table
 from skyledger.llm.isolation_forest import IsolationForest
 from skyledger.llm.quality import QualityModel, drop_low_quality, fit_quality_model, judge_quality
+from skyledger.llm.sketches import sample_by_hash
 from skyledger.sources.literals import literal_table
-from tests.llm.corpus import assert_extras_kept, bag, documents, sentences, with_odd_rows, words_of
+from tests.llm.corpus import (
+    COLLIDING,
+    assert_extras_kept,
+    bag,
+    documents,
+    sentences,
+    with_odd_rows,
+    words_of,
+)
 from tests.support.tables import read_rows
 
 BASE = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed")
@@ -42,6 +52,7 @@ def test_statistics_equal_plain_python(spark):
         return " ".join(f"w{n}" for n in range(count))
 
     texts = [distinct(19), distinct(20), "la " * 9 + distinct(21), "la " * 9 + distinct(20)]
+    texts.append(" ".join(f"{word} {distinct(7)}" for word in COLLIDING))
     rows = with_odd_rows([*texts, "a\n\n \na\na \na\r\n \n<b> & #1 | 5$ *%"])
     result = judge_quality(documents(spark, rows), QualityModel(None, math.inf))
     assert_extras_kept(result)
@@ -57,6 +68,32 @@ def test_outliers_have_shorter_paths():
     assert np.isfinite(IsolationForest(np.ones((5, 4)), 3, 8, 0).scores(usual)).all()
 
 
+def test_scores_equal_a_recursive_walk_of_each_tree():
+    rng = np.random.default_rng(2)
+    forest = IsolationForest(rng.normal(size=(200, 3)), trees=9, rows_per_tree=64, seed=0)
+
+    def path(row, tree, node):
+        if forest._feature[tree, node] < 0:
+            return forest._rest[tree, node]
+        value = row[forest._feature[tree, node]]
+        low, high = forest._low[tree, node], forest._high[tree, node]
+        child = 2 * node + (2 if value > forest._split[tree, node] else 1)
+        return 1 + (high - low) / (max(high, value) - min(low, value)) * path(row, tree, child)
+
+    rows, usual = rng.normal(scale=3, size=(40, 3)), 2 * (math.log(63) + np.euler_gamma - 63 / 64)
+    expected = [2 ** -(sum(path(row, tree, 0) for tree in range(9)) / 9 / usual) for row in rows]
+    assert forest.scores(rows) == pytest.approx(expected)
+
+
+@pytest.mark.parametrize("limit", [1, 300, 5000])
+def test_a_sample_keeps_its_bound_and_its_partitions(spark, limit):
+    rows = spark.range(5000, numPartitions=4)
+    sample = sample_by_hash(rows, F.xxhash64("id"), 5000, limit)
+    sizes = bag(sample.withColumn("task", F.spark_partition_id()), "task")
+    assert int(0.95 * limit) <= sizes.total() <= limit
+    assert max(sizes.values(), default=0) <= 1 + limit / 3
+
+
 def test_junk_of_an_unlabelled_kind_is_rejected_too(spark, rng):
     good = [sentences(rng, rng.randint(5, 30)) for _ in range(200)]
     labelled_junk = [text.replace(" ", " | ") for text in good[:20]]
