@@ -5,11 +5,11 @@ Searching every document in every shard would be quadratic, so shards are formed
 equal anchors. Neighbouring windows mostly share their anchor and together form a *passage*.
 
 1. A census finds the anchors that several documents have. No other passage can hold a repeat.
-2. Equal passages, known by their anchor and a 64-bit hash of their words, are counted together, and
-   the text of only one is fetched.
-3. The census also finds *crowded* anchors, such as boilerplate with ever different neighbours.
-   Their distinct passages are split into single windows, which spread over all shards by their own
-   hashes.
+2. Equal passages, known by a cryptographic digest of their words, are counted together, and the
+   text of only one is fetched. The quick hashes only route passages and remove no word.
+3. The census also counts each anchor's distinct passages. Those of a *crowded* one, such as
+   boilerplate with ever different neighbours, are split into single windows, which spread over all
+   shards by their own hashes.
 4. Each shard indexes the passages of its anchors, streams them through the index on behalf of
    their documents, and reports where the matching statistics reach the threshold.
 """
@@ -37,14 +37,14 @@ from skyledger.llm.documents import (
 )
 from skyledger.llm.fm_index import FMIndex
 from skyledger.llm.sketches import bloom_filter, may_hold
-from skyledger.llm.words import HASH_BASES, WHITESPACE, Words, bounds_of, ranges, window_hashes
+from skyledger.llm.words import WHITESPACE, Words, bounds_of, ranges, scrambled, window_hashes
 from skyledger.plans.staging import discard, stage
 
 MIN_WORDS = 50
-CROWD = 256
+CROWD = 128
 PASSAGES_PER_SHARD = 4096
 
-_PASSAGE = "anchor long, content long"
+_PASSAGE = "anchor long, content binary"
 _HOLDERS = "first_doc long, last_doc long"
 _FIRST_PLACE = "min((document, start, length)) AS first"
 
@@ -62,7 +62,7 @@ def remove_repeats(
     space, and a text without repeats is returned as it came, null included.
 
     Every row is returned. Repeats inside one document, or between rows with the same id, stay. A
-    row with a null id neither loses words nor causes a loss. An anchor with about `crowd` distinct
+    row with a null id neither loses words nor causes a loss. An anchor with over `crowd` distinct
     passages is split, and a shard holds about `passages_per_shard`; neither changes the result.
     """
     spans = repeated_spans(documents, min_words, crowd, passages_per_shard)
@@ -123,25 +123,21 @@ def shared_passages(documents: DataFrame, min_words: int, crowd: int) -> DataFra
     Under a crowded anchor, at least one occurrence of each passage lists its `windows`.
     """
     texts = keyed_texts(documents.where("doc_id IS NOT NULL"))
-
-    def passages(crowded: Broadcast | None) -> DataFrame:
-        schema = f"{DOCUMENT}, {_PASSAGE}, start int, length int, windows array<struct<{_PASSAGE}>>"
-        return map_texts(texts, partial(_anchor, width=min_words, crowded=crowded), schema)
-
-    # A Flajolet-Martin sketch: n distinct hashes have about log2(n) different lowest set bits.
-    mask = (1 << max(crowd - 1, 1).bit_length()) - 1
-    lowest_bit = f"(content & {mask}) & -(content & {mask})"
     shared = stage(
-        passages(None)
+        map_texts(texts, partial(_census, width=min_words), "doc_id long, anchor long, hash long")
+        .groupBy("anchor", "hash")
+        .agg(F.min("doc_id").alias("first_doc"), F.max("doc_id").alias("last_doc"))
         .groupBy("anchor")
         .agg(
-            F.expr("min(document.doc_id) < max(document.doc_id) AS is_shared"),
-            F.expr(f"bit_or({lowest_bit}) = {mask} AS is_crowded"),
+            F.expr("min(first_doc) < max(last_doc) AS is_shared"),
+            F.expr(f"count(*) > {crowd} AS is_crowded"),
         )
         .where("is_shared")
     )
     crowded = bloom_filter(shared.where("is_crowded"), "anchor")
-    occurrences = stage(passages(crowded).join(shared, "anchor", "semi"))
+    schema = f"{DOCUMENT}, {_PASSAGE}, start int, length int, windows array<struct<{_PASSAGE}>>"
+    passages = map_texts(texts, partial(_occurrences, width=min_words, crowded=crowded), schema)
+    occurrences = stage(passages.join(shared, "anchor", "semi"))
     discard(shared)
     return occurrences
 
@@ -169,12 +165,11 @@ def distinct_parts(occurrences: DataFrame, min_words: int) -> DataFrame:
     )
 
 
-def _anchor(
-    batch: pa.RecordBatch, width: int, crowded: Broadcast | None
-) -> Iterator[pa.RecordBatch]:
-    """Cover all windows of each text with passages of fewer than twice `width` words."""
-    words = Words.of(batch["text"])
-    hashes = words.hashes()
+def _passages(words: Words, hashes: np.ndarray, width: int) -> tuple[np.ndarray, ...]:
+    """Cover all windows of each text with passages of fewer than twice `width` words.
+
+    Returns the text, the first word, the number of windows and the anchor of each.
+    """
     text, first = words.windows(width)
     run = max(width // 4, 1)
     anchors = _window_minima(window_hashes(hashes, run), width - run + 1)[first]
@@ -185,20 +180,39 @@ def _anchor(
     runs = np.flatnonzero(opens)
     which, part = ranges(np.zeros_like(runs), -(-np.diff(runs, append=len(first)) // width))
     heads = runs[which] + part * width
-    window_counts = np.diff(heads, append=len(first))
-    text, first, anchors = text[heads], first[heads], anchors[heads]
+    return text[heads], first[heads], np.diff(heads, append=len(first)), anchors[heads]
+
 
+def _census(batch: pa.RecordBatch, width: int) -> Iterator[pa.RecordBatch]:
+    words = Words.of(batch["text"])
+    hashes = words.hashes()
+    text, first, window_counts, anchors = _passages(words, hashes, width)
     # The first and the last window of a passage cover all of it.
-    one, other = (window_hashes(hashes, width, base) for base in HASH_BASES)
-    contents = (one[first] ^ one[first] >> 29) + other[first + window_counts - 1]
-    contents = contents.view(np.int64) ^ window_counts
+    windows = window_hashes(hashes, width)
+    both_ends = scrambled(windows[first]) + windows[first + window_counts - 1]
+    yield pa.record_batch(
+        {
+            "doc_id": batch["document"].field("doc_id").take(text),
+            "anchor": anchors.view(np.int64),
+            "hash": both_ends.view(np.int64) ^ window_counts,
+        }
+    )
+
+
+def _occurrences(batch: pa.RecordBatch, width: int, crowded: Broadcast) -> Iterator[pa.RecordBatch]:
+    words = Words.of(batch["text"])
+    hashes = words.hashes()
+    text, first, window_counts, anchors = _passages(words, hashes, width)
+    contents = words.digests(first, window_counts + width - 1)
 
     is_listed = np.zeros(len(first), bool)
-    if crowded is not None:
-        distinct = np.unique(contents, return_index=True)[1]
-        is_listed[distinct] = may_hold(crowded, anchors[distinct])
+    distinct = np.unique(contents.dictionary_encode().indices, return_index=True)[1]
+    is_listed[distinct] = may_hold(crowded, anchors[distinct])
     _, listed = ranges(first, window_counts * is_listed)
-    windows = struct_array(anchor=one[listed].view(np.int64), content=other[listed].view(np.int64))
+    windows = struct_array(
+        anchor=window_hashes(hashes, width)[listed].view(np.int64),
+        content=words.digests(listed, width) if len(listed) else contents[:0],
+    )
     yield pa.record_batch(
         {
             "document": batch["document"].take(text),

@@ -3,6 +3,7 @@
 All separators are ASCII, so the work is done on UTF-8 bytes.
 """
 
+import hashlib
 from dataclasses import dataclass
 
 import numpy as np
@@ -11,8 +12,8 @@ import xxhash
 
 WHITESPACE = b" \t\n\v\f\r"
 
-# Arbitrary odd numbers; each gives an independent polynomial hash modulo 2^64.
-HASH_BASES = (0x9E3779B97F4A7C15, 0xD1342543DE82EF95)
+# An arbitrary odd number, the base of a polynomial hash modulo 2^64.
+HASH_BASE = 0x9E3779B97F4A7C15
 
 
 @dataclass(frozen=True)
@@ -56,18 +57,27 @@ class Words:
         """A 64-bit hash of each word that is the same in every task.
 
         A word of up to 16 bytes is known by its length and its first and last eight, which are
-        read as two numbers. Only longer words are hashed one by one.
+        read as two numbers. Only longer words are hashed one by one. Collisions are easy to craft,
+        so these hashes may route or preselect words, but must not stand in for them.
         """
         packed, offsets = text_bytes(self.values)
         eights = np.ndarray(len(packed) + 9, "<u8", bytes(8) + packed + bytes(8), strides=[1])
         sizes = np.diff(offsets).view(np.uint64)
         head = eights[offsets[:-1] + 8] << 64 - 8 * np.minimum(sizes, 8)
         tail = eights[offsets[1:]] * (sizes > 8)
-        hashes = scrambled(scrambled(head + sizes * HASH_BASES[0]) ^ tail)
+        hashes = scrambled(scrambled(head + sizes * HASH_BASE) ^ tail)
         longer = self.values.filter(sizes > 16).to_numpy(zero_copy_only=False)
         hashes[sizes > 16] = np.fromiter(map(xxhash.xxh3_64_intdigest, longer), np.uint64)
         return hashes
 
+    def digests(self, first: np.ndarray, lengths: np.ndarray | int) -> pa.BinaryArray:
+        """128 bits of the SHA-256 of each run of words, whatever white space lies between them."""
+        packed, offsets = text_bytes(self.values)
+        spaced = np.insert(np.frombuffer(packed, np.uint8), offsets[1:], ord(" ")).tobytes()
+        starts, ends = ((offsets[word] + word).tolist() for word in (first, first + lengths))
+        runs = (spaced[start:end] for start, end in zip(starts, ends, strict=True))
+        return pa.array([hashlib.sha256(run).digest()[:16] for run in runs], pa.binary())
+
     def windows(self, width: int) -> tuple[np.ndarray, np.ndarray]:
         """The text and the first word of every run of `width` words inside one text."""
         return ranges(self.bounds[:-1], np.maximum(self.counts() - width + 1, 0))
@@ -111,7 +121,7 @@ def scrambled(values: np.ndarray) -> np.ndarray:
     return values ^ values >> 31
 
 
-def window_hashes(hashes: np.ndarray, width: int, base: int = HASH_BASES[0]) -> np.ndarray:
+def window_hashes(hashes: np.ndarray, width: int, base: int = HASH_BASE) -> np.ndarray:
     """An order-sensitive hash of `hashes[i : i + width]` for each `i`, in time free of `width`."""
     count = max(len(hashes) - width + 1, 0)
     sums = np.zeros(len(hashes) + 1, np.uint64)

@@ -11,6 +11,7 @@ from skyledger.llm.sql import REPEATED_PASSAGES
 from skyledger.llm.substring_dedup import distinct_parts, remove_repeats, shared_passages
 from skyledger.llm.words import bounds_of
 from tests.llm.corpus import (
+    COLLIDING,
     assert_extras_kept,
     bag,
     documents,
@@ -107,7 +108,16 @@ def test_boilerplate_in_every_document_is_spread_over_many_anchors(spark, rng):
     rows = [(n, " ".join(prose(rng, 30) + boilerplate + prose(rng, 30))) for n in range(600)]
     passages = distinct_parts(shared_passages(documents(spark, rows), 50, crowd=8), 50)
     per_anchor = Counter(anchor for anchor, _ in bag(passages, "anchor", "content"))
-    assert max(per_anchor.values()) < 60
+    assert max(per_anchor.values()) <= 8
+
+
+def test_words_with_equal_hashes_are_told_apart(spark, rng):
+    rest = " ".join(prose(rng, 49))
+    rows = enumerate(f"{word} {rest}" for word in [*COLLIDING, COLLIDING[1]])
+    table = documents(spark, rows, partitions=1)
+    for crowd in (1, 100):
+        removed = bag(remove_repeats(table, crowd=crowd), "doc_id", "n_removed")
+        assert sorted(removed) == [(0, 0), (1, 0), (2, 50)]
 
 
 def test_an_empty_table(spark):
