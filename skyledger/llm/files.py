@@ -11,10 +11,20 @@ from pyspark.sql import SparkSession
 
 from skyledger.sources.folders import Folder
 
+# How locations begin in Hadoop's connectors, and how the same ones begin in PyArrow's.
+_ARROW_SCHEMES = {"s3a:": "s3:", "s3n:": "s3:", "wasb:": "abfs:", "wasbs:": "abfss:"}
+
 
 def unused_folder(spark: SparkSession, location: str) -> Folder:
-    """The folder at `location`, which must not exist, so that two runs never mix their files."""
+    """The folder at `location`, which must not exist, so that two runs never mix their files.
+
+    A location that tasks could not write to is refused here, before any work is done.
+    """
     folder = Folder(spark, location)
+    try:
+        locate(folder.uri)
+    except pa.ArrowInvalid as error:
+        raise ValueError(f"tasks cannot write raw files to {folder.uri}: {error}") from None
     if folder.exists():
         raise FileExistsError(f"{folder.uri} exists; choose a new folder")
     return folder
@@ -22,9 +32,16 @@ def unused_folder(spark: SparkSession, location: str) -> Folder:
 
 def locate(location: str) -> tuple[FileSystem, str]:
     """The file system and path of an absolute path, or of a URI as Spark writes them."""
+    location = arrow_location(location)
     return FileSystem.from_uri(location if location.startswith("/") else quote(location, ":/@="))
 
 
+def arrow_location(location: str) -> str:
+    """A location under the name that PyArrow has for its store."""
+    scheme, colon, rest = location.partition(":")
+    return _ARROW_SCHEMES.get(scheme + colon, scheme + colon) + rest
+
+
 @contextmanager
 def new_file(location: str) -> Iterator[pa.NativeFile]:
     """A stream whose file appears only once it is complete.

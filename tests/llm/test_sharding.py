@@ -1,5 +1,6 @@
 """The lookup table is even and stable, and rows follow it."""
 
+import hashlib
 from collections import Counter
 
 import pytest
@@ -17,6 +18,19 @@ def test_shards_get_equally_many_slots():
     assert lookup_table([5, 3, 9, 3], 13) == lookup_table([3, 5, 9], 13)
 
 
+def test_the_table_equals_taking_turns_by_hand():
+    def wishes(shard):
+        digest = hashlib.sha256(str(shard).encode()).hexdigest()
+        first, step = int(digest[:16], 16), int(digest[16:32], 16) % 100 + 1
+        return [(first + turn * step) % 101 for turn in range(101)]
+
+    expected = [None] * 101
+    for turn in range(101):
+        shard = [2, 7, 30][turn % 3]
+        expected[next(slot for slot in wishes(shard) if expected[slot] is None)] = shard
+    assert lookup_table([30, 2, 7], 101) == expected
+
+
 def test_losing_a_shard_moves_few_other_slots():
     before, after = lookup_table(range(50)), lookup_table(set(range(50)) - {17})
     assert sum(17 != old != new for old, new in zip(before, after)) < 0.01 * len(before)

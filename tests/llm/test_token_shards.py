@@ -1,5 +1,6 @@
 """Shards read back in slot order and unshuffled give exactly the tokenized corpus."""
 
+import hashlib
 import zlib
 from pathlib import Path
 
@@ -9,7 +10,7 @@ from pyspark.sql import functions as F
 
 from skyledger.llm import jobs, token_shards
 from skyledger.llm.feistel import FeistelPermutation
-from skyledger.llm.files import new_file
+from skyledger.llm.files import arrow_location, new_file
 from skyledger.llm.token_shards import read_layout, read_sequences, write_token_shards
 from tests.llm.corpus import documents, sentences, with_odd_rows
 from tests.support.tables import read_rows
@@ -36,6 +37,31 @@ def test_the_permutation_is_a_bijection(size):
         permutation.forward([size])
 
 
+def test_the_permutation_equals_a_network_on_plain_integers():
+    keys = hashlib.shake_128(b"key").digest(64)
+
+    def mixed(value):
+        for shift, factor in ((30, 0xBF58476D1CE4E5B9), (27, 0x94D049BB133111EB), (31, 1)):
+            value = (value ^ value >> shift) * factor % 2**64
+        return value
+
+    def slot(number):
+        left, right = divmod(number, 32)
+        for at in range(0, 64, 8):
+            key = int.from_bytes(keys[at : at + 8], "little")
+            left, right = right, left ^ mixed((right + key) % 2**64) % 32
+        return slot(32 * right + left) if 32 * right + left >= 300 else 32 * right + left
+
+    assert FeistelPermutation(300, "key").forward(range(300)).tolist() == [*map(slot, range(300))]
+
+
+def test_hadoop_locations_are_mapped_or_refused_at_once(spark, encoder):
+    assert arrow_location("s3a://bucket/a:b") == "s3://bucket/a:b"
+    assert arrow_location("/data/s3a:") == "/data/s3a:"
+    with pytest.raises(ValueError, match="cannot write raw files"):
+        write_token_shards(documents(spark, []), "http://example.invalid/x", encoder, 9, "key")
+
+
 def test_keys_give_unrelated_orders():
     numbers = np.arange(10_000)
     one, other = (FeistelPermutation(10_000, key).forward(numbers) for key in ("a", "b"))
