@@ -28,7 +28,7 @@ from skyledger.llm import (
     warc,
     warc_derivatives,
 )
-from skyledger.llm.documents import read_corpus_table
+from skyledger.llm.documents import once, read_corpus_table
 from skyledger.llm.tokenizing import Encoder, PieceEncoder, tokenizer_file
 from skyledger.llm.url_filter import ALLOW, BLOCK, UrlRule
 from skyledger.plans.staging import new_folder, scratch_space
@@ -53,15 +53,15 @@ def filter_urls(spark: SparkSession, data_dir: str, labelled: str | None = None)
     """Allow or block the URL of every page, by rule or else by gradient-boosted trees.
 
     The trees learn from `labelled`, a Parquet table of `url` and `blocked`. Without one they learn
-    from the pages that the rules decide, and so extend the rules to URLs that look alike.
+    which URLs lead to junk, from the text of each page.
     """
-    pages = read_corpus_table(spark, data_dir, "pages").select("page_id", "url")
+    pages = read_corpus_table(spark, data_dir, "pages")
     if labelled:
         examples = spark.read.parquet(labelled)
     else:
-        ruled = url_filter.apply_rules(pages, URL_RULES)
-        examples = ruled.select("url", (F.col("verdict") == BLOCK).alias("blocked"))
-    judged = url_filter.judge_urls(pages, url_filter.fit_url_model(examples), URL_RULES)
+        examples = pages.select("url", once(quality.is_junk_page(pages.html)).alias("blocked"))
+    model = url_filter.fit_url_model(examples)
+    judged = url_filter.judge_urls(pages.select("page_id", "url"), model, URL_RULES)
     return judged.select("page_id", "host", "path", "rule", "verdict", "block_probability")
 
 
@@ -72,13 +72,16 @@ def write_training_order(
     key: str = "epoch-0",
     tokenizer_dir: str | None = None,
 ) -> DataFrame:
-    """Write all documents as shuffled binary shards of token ids, and list every sequence."""
+    """Write all documents as shuffled binary shards of token ids, and list every sequence.
+
+    The separator's own string inside a document is plain text, so it cannot end the document.
+    """
     target = target or new_folder(spark, "token-shards")
     log.info("writing shards to %s", target)
     return token_shards.write_token_shards(
         _documents(spark, data_dir),
         target,
-        Encoder(spark, tokenizer_file(BYTE_BPE, tokenizer_dir)),
+        Encoder(spark, tokenizer_file(BYTE_BPE, tokenizer_dir), special_tokens=False),
         END_OF_TEXT_ID,
         key,
     )
@@ -132,7 +135,10 @@ def rate_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def derive_warc_files(spark: SparkSession, archives: str, target: str) -> DataFrame:
-    """Write metadata and plain-text WARC files for the responses in `archives`, with an index."""
+    """Write metadata and plain-text WARC files for the responses in `archives`, with an index.
+
+    Whatever was broken or could not be converted whole is listed in `target`/problems.
+    """
     return warc.write_warc(warc_derivatives.derive_records(warc.read_warc(spark, archives)), target)
 
 

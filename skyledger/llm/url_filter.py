@@ -14,10 +14,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.llm.documents import spare_name, with_fields
-from skyledger.plans.staging import discard, stage, stage_and_measure
+from skyledger.llm.sketches import sample_by_hash
+from skyledger.plans.staging import checkpoint, discard, stage, stage_and_measure
 
 ALLOW, BLOCK = "allow", "block"
 SAMPLE_ROWS = 200_000
+ROWS_PER_TRAINING_TASK = 12_500
 
 # A suffix is the last label of a host, or the last two.
 SUFFIX_LABELS = (1, 2)
@@ -89,6 +91,7 @@ def fit_url_model(
         .groupBy("url")
         .agg(F.max("blocked").cast("double").alias("label")),
         block_rate=F.avg("label"),
+        count=F.count("*"),
     )
     counts = (
         labels.select(F.inline(F.array(*map(_suffix_key, SUFFIX_LABELS))), "label")
@@ -100,15 +103,17 @@ def fit_url_model(
     )
     model = UrlModel(None, stage(counts), measured["block_rate"] or 0.0)
     if 0 < model.block_rate < 1:
-        sample = stage(
-            _with_features(labels, model, "features")
-            .orderBy(F.xxhash64("url", F.lit(seed)))
-            .limit(sample_rows)
+        hashed = F.xxhash64("url", F.lit(seed))
+        chosen = sample_by_hash(labels, hashed, measured["count"], sample_rows)
+        tasks = -(-min(measured["count"], sample_rows) // ROWS_PER_TRAINING_TASK)
+        sample = checkpoint(
+            _with_features(chosen, model, "features")
+            .repartition(tasks, "url")
+            .sortWithinPartitions("url")
             .select("label", "features")
         )
         learner = GBTClassifier(maxIter=trees, maxDepth=depth, minInstancesPerNode=3, seed=seed)
         model = UrlModel(learner.fit(sample), model.suffixes, model.block_rate)
-        discard(sample)
     discard(labels)
     return model
 
@@ -132,6 +137,22 @@ def judge_urls(urls: DataFrame, model: UrlModel, rules: Sequence[UrlRule] = ())
     return apply_rules(scored, rules).withColumn("verdict", F.coalesce("verdict", guess))
 
 
+def measure_model(labelled: DataFrame, model: UrlModel) -> DataFrame:
+    """One row that says how the model fares on labelled URLs, which it should not have seen.
+
+    It has the `accuracy`, the `baseline` accuracy of always guessing the commoner label, and the
+    `precision` and `recall` of its blocks. A model that does not beat the baseline knows nothing.
+    """
+    judged = judge_urls(labelled.select("url", "blocked").dropna(), model)
+    return judged.selectExpr("blocked", f"verdict = '{BLOCK}' AS blocks").selectExpr(
+        "count(*) AS urls",
+        "avg(int(blocks = blocked)) AS accuracy",
+        "greatest(avg(int(blocked)), avg(int(NOT blocked))) AS baseline",
+        "avg(int(blocked)) FILTER (WHERE blocks) AS precision",
+        "avg(int(blocks)) FILTER (WHERE blocked) AS recall",
+    )
+
+
 def _url() -> Column:
     return F.coalesce("url", F.lit(""))
 

@@ -1,14 +1,22 @@
 """URL rules by hand, and the trees on held-out URLs. All addresses are made up."""
 
+import re
 from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
 
 from skyledger.llm import jobs
-from skyledger.llm.url_filter import apply_rules, fit_url_model, judge_urls, lexical_features
+from skyledger.llm.url_filter import (
+    UrlRule,
+    apply_rules,
+    fit_url_model,
+    judge_urls,
+    lexical_features,
+    measure_model,
+)
 from skyledger.sources.literals import literal_table
-from tests.llm.corpus import assert_extras_kept, bag, documents, prose
+from tests.llm.corpus import assert_extras_kept, bag, documents, lower_ascii, prose, sentences
 from tests.support.tables import read_rows
 
 RULED = [
@@ -54,6 +62,12 @@ def test_the_longest_fitting_rule_wins(spark):
     assert bag(result, "url", "host", "path", "rule", "verdict") == Counter(RULED)
 
 
+def test_of_equally_long_rules_the_longer_host_wins_and_then_block(spark):
+    rules = [UrlRule("block", "c", "/xy"), UrlRule("allow", "b.c"), UrlRule("allow", "c", "/xy")]
+    result = apply_rules(urls(spark, ["x://b.c/xy", "x://c/xy"]), rules)
+    assert sorted(bag(result, "rule", "verdict")) == [("b.c/", "allow"), ("c/xy", "block")]
+
+
 def test_lexical_features(spark):
     table = urls(spark, ["x://a-1.bc/d//e?f=2&g#h", "aabc", None]).orderBy("doc_id")
     full, plain, null = table.withColumns(lexical_features()).collect()
@@ -74,6 +88,21 @@ def test_held_out_accuracy_and_odd_rows(spark, rng):
     verdicts = [verdict for _, verdict in sorted(bag(result, "doc_id", "verdict").elements())]
     assert len(verdicts) == 305 and set(verdicts) == {"allow", "block"} and verdicts[-1] == "allow"
     assert sum((verdict == "block") == row[1] for verdict, row in zip(verdicts, held_out)) >= 294
+    figures = measure_model(labelled(spark, held_out), model).first()
+    assert figures.baseline < 0.7
+    assert min(figures.accuracy, figures.precision, figures.recall) > 0.94
+
+
+def test_the_job_learns_from_the_pages_which_urls_lead_to_junk(spark, rng, tmp_path):
+    examples = [example(rng) for _ in range(400)]
+    pages = [
+        (number, url, None if number < 80 else "<p>" + ("buy " * 50 if junk else sentences(rng, 6)))
+        for number, (url, junk) in enumerate(examples)
+    ]
+    table = literal_table(spark, pages, "page_id long, url string, html string")
+    table.write.parquet(f"{tmp_path}/pages.parquet")
+    unseen = jobs.filter_urls(spark, str(tmp_path)).where("page_id < 80").collect()
+    assert sum((row.verdict == "block") == examples[row.page_id][1] for row in unseen) >= 76
 
 
 @pytest.mark.parametrize("rows, verdict", [([], "allow"), ([("x://a", True)], "block")])
@@ -88,6 +117,14 @@ def test_job_judges_every_page(spark, sample_dir):
     pages = read_rows(sample_dir, "pages")
     assert sorted(row.page_id for row in judged) == sorted(page["page_id"] for page in pages)
     verdicts = {str(rule): rule.verdict for rule in jobs.URL_RULES}
+    addresses = {page["page_id"]: page["url"] for page in pages}
     for row in judged:
+        host, path = re.search("://([^/?#]*)([^?#]*)", addresses[row.page_id]).groups()
+        fitting = [
+            str(rule)
+            for rule in jobs.URL_RULES
+            if f".{lower_ascii(host)}".endswith(f".{rule.host}") and path.startswith(rule.path)
+        ]
+        assert row[1:4] == (lower_ascii(host), path, max(fitting, key=len, default=None))
         guess = "block" if row.block_probability > 0.5 else "allow"
         assert row.verdict == verdicts.get(row.rule, guess)
