@@ -5,6 +5,10 @@ Each stage takes the session, the documents that the stage before it kept, and t
 Any stage accepts an empty table, null or repeated ids, and extra columns of any name.
 """
 
+import hashlib
+import inspect
+from pathlib import Path
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,10 +18,15 @@ from skyledger.llm.documents import read_corpus_table
 from skyledger.llm.jobs import BYTE_BPE, PACKING_END_ID
 from skyledger.llm.tokenizing import Encoder, tokenizer_file
 from skyledger.plans.staging import scratch_space
+from skyledger.sources.literals import literal_table
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what the quality rules reject, null and empty texts among it. Copies fare alike."""
+    """Drop what the quality rules reject, null and empty texts among it.
+
+    A very long text is measured whole. Only the text counts, so repeated rows and rows with one id
+    are judged each on their own, and a score that ties with the threshold is rejected.
+    """
     model = quality.fit_quality_model(docs, read_corpus_table(spark, sf_dir, "labels"))
     return quality.drop_low_quality(docs, model)
 
@@ -25,7 +34,8 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one row, that with the lowest id, of each group of copies and near copies.
 
-    Null and empty texts are one group.
+    Null and empty texts are one group, and a very long text is fingerprinted whole. Of repeated
+    rows one stays. A null id comes last, and a tie in id is broken by a hash of the row.
     """
     return simhash.drop_near_duplicates(docs, shingle_words=3, max_distance=2)
 
@@ -33,12 +43,14 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut out runs of 50 words that a lower id has, and drop documents that lose every word.
 
-    Where a text changes, `n_chars` follows it. Null and empty texts pass unchanged.
+    Where a text changes, `n_chars` follows it. Null and empty texts pass unchanged, and a very long
+    one is searched whole. Rows that tie in id, as repeated ones do, take nothing from each other.
+    A row with a null id neither loses words nor causes a loss.
     """
     # Other columns travel under neutral names, so that none is replaced by a result column.
     own = ("doc_id", "text", "n_chars")
     names = [name if name in own else f"other{at}" for at, name in enumerate(docs.columns)]
-    cleaned = substring_dedup.remove_repeats(docs.toDF(*names))
+    cleaned = substring_dedup.remove_repeats(docs.toDF(*names), min_words=50)
     if "n_chars" in names:
         length = F.length("text").cast(docs.schema["n_chars"].dataType)
         n_chars = F.when(F.col("n_removed") > 0, length).otherwise(F.col("n_chars"))
@@ -47,14 +59,19 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def drop_benchmark_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents of which a twentieth or more is benchmark text. Null and empty texts pass."""
+    """Drop documents of which a twentieth or more is benchmark text. Null and empty texts pass.
+
+    A very long text is searched whole, and exactly a twentieth is enough. Repeated rows and rows
+    with one id are judged each on their own.
+    """
     return decontamination.drop_contaminated(docs, read_corpus_table(spark, sf_dir, "benchmark"))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One row per piece of a document, with its place in a sequence of 2,048 tokens.
 
-    A null or empty text is one piece of one token.
+    A null or empty text is one piece of one token, and a very long one is cut into several. Every
+    row is packed, repeated ones too. Of sequences that tie in cost, the first takes a piece.
     """
     return packing.packing_plan(docs, Encoder(spark, tokenizer_file(BYTE_BPE)), PACKING_END_ID)
 
@@ -68,17 +85,39 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str, target: str | None = None) -> DataFrame:
+def run(
+    spark: SparkSession, sf_dir: str, target: str | None = None, with_sequences: bool = False
+) -> DataFrame:
     """Take the `documents` of a data folder through all stages, and return the last result.
 
     Each stage's result is published as Parquet under its name, in `target` or else in a new shared
-    folder, and read again by the next. Run again with the same target, it skips finished stages.
+    folder, and read again by the next. `with_sequences` also publishes the padded token ids as
+    `sequences`, and returns those. Run again with the same target, it skips a stage only if the
+    input files, and the settings of that stage and all before it, are still the same.
     """
     store = target_store(spark, sf_dir, target)
-    docs = read_corpus_table(spark, sf_dir, "documents")
-    for name, apply_stage in STAGES:
-        if name not in store.current():
+    docs, origin = read_corpus_table(spark, sf_dir, "documents"), _input_digest(spark, sf_dir)
+    for name, apply_stage in STAGES + [("sequences", fill_sequences)] * with_sequences:
+        origin = hashlib.sha256(f"{origin}{inspect.getsource(apply_stage)}".encode()).hexdigest()
+        version, record = store.current(), f"{name}_origin"
+        if record not in version or version.read(record).first().origin != origin:
             with scratch_space(spark):
-                store.publish({name: apply_stage(spark, docs, sf_dir)})
-        docs = store.current().read(name)
-    return docs
+                noted = literal_table(spark, [(origin,)], "origin string")
+                version = store.publish({name: apply_stage(spark, docs, sf_dir), record: noted})
+        if apply_stage is not pack_sequences:
+            docs = version.read(name)
+    return version.read(name)
+
+
+def fill_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """The sequences that `pack_sequences` plans for the same documents, padded with id 0."""
+    pieces = packing.cut_pieces(docs, Encoder(spark, tokenizer_file(BYTE_BPE)), PACKING_END_ID)
+    return packing.packed_sequences(packing.pack_pieces(pieces), pad_id=0)
+
+
+def _input_digest(spark: SparkSession, sf_dir: str) -> str:
+    """Changes with the vocabulary, and with the name, size or time of any input file."""
+    tables = [f"{sf_dir}/{name}.parquet" for name in ("documents", "labels", "benchmark")]
+    files = spark.read.load(tables, "binaryFile", recursiveFileLookup=True)
+    (listing,) = files.selectExpr("bit_xor(xxhash64(path, length, modificationTime))").first()
+    return f"{listing} {hashlib.sha256(Path(tokenizer_file(BYTE_BPE)).read_bytes()).hexdigest()}"
