@@ -63,7 +63,7 @@ def apply_request_batch(db: Database, requests: DataFrame) -> Change:
 def apply_all_requests(db: Database, requests: DataFrame) -> Change:
     """`apply_request_batch`, followed by the log's flight actions, airplane deletes and renames."""
     maintenance = (
-        {"flight_action": actions.apply_flight_actions},
+        {"flight_action": partial(actions.apply_flight_actions, with_effects=False)},
         {"delete_airplane": cascades.cascade_delete_airplanes},
         *[{name: partial(cascades.cascade_rekey, operations=[name])} for name in cascades.RENAMES],
     )
