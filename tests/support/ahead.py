@@ -12,6 +12,7 @@ def started_ahead(request, run: Callable[[str], object]) -> Iterator[dict[str, F
     jobs = dict.fromkeys(test.callspec.params["job"] for test in tests)
     pool = ThreadPoolExecutor(4)
     try:
-        yield {job: pool.submit(run, job) for job in jobs}
+        # Modules put their longest jobs last, and those should start first.
+        yield {job: pool.submit(run, job) for job in reversed(jobs)}
     finally:
         pool.shutdown(cancel_futures=True)

@@ -19,7 +19,7 @@ _FIGURES = {
 
 @contextmanager
 def measured(spark: SparkSession, scratch: Path) -> Iterator[Counter]:
-    """A counter that, after the block, holds the `_FIGURES` of all tasks that ran inside it."""
+    """A counter that, after the block, holds the `_FIGURES` of the tasks that it started."""
     context, folder = spark.sparkContext, Path(mkdtemp(dir=scratch))
     jvm, scala_context = context._jvm, context._jsc.sc()
     settings = scala_context.getConf().set("spark.eventLog.compress", "false")
@@ -31,16 +31,22 @@ def measured(spark: SparkSession, scratch: Path) -> Iterator[Counter]:
         scala_context.hadoopConfiguration(),
     )
     listener.start()
-    scala_context.listenerBus().waitUntilEmpty()
     scala_context.addSparkListener(listener)
-    costs = Counter()
+    costs, own_stages = Counter(), set()
+    context.setLocalProperty("measured.by", folder.name)
     try:
         yield costs
     finally:
+        context.setLocalProperty("measured.by", None)
         scala_context.listenerBus().waitUntilEmpty(120_000)
         scala_context.removeSparkListener(listener)
         listener.stop()
     for line in (folder / "events").read_text().splitlines():
-        if line.startswith('{"Event":"SparkListenerTaskEnd"'):
-            task = json.loads(line).get("Task Metrics")
+        if not line.startswith('{"Event":"SparkListener'):
+            continue
+        event = json.loads(line)
+        if event.get("Properties", {}).get("measured.by") == folder.name:
+            own_stages.update(event.get("Stage IDs", []))
+        if event.get("Stage ID") in own_stages:
+            task = event.get("Task Metrics")
             costs.update({name: task[part][key] for name, (part, key) in _FIGURES.items() if task})

@@ -15,6 +15,7 @@ from skyledger.sources.schemas import STORED_TABLES
 from skyledger.streaming import live
 from skyledger.streaming.feeds import Feed
 from skyledger.streaming.requests import LiveDatabase
+from tests.support.ahead import started_ahead
 from tests.support.airline import TABLES, with_bystanders
 from tests.support.costs import measured
 from tests.support.model import Model, distinct_calls
@@ -69,16 +70,30 @@ def large_dir(tmp_path_factory):
     return write_folder(folder, with_bystanders(BYSTANDERS), FILES)
 
 
-@pytest.mark.parametrize("job", INSERTS | REWRITES)
-def test_one_call_costs_a_row_or_a_file(spark, large_dir, tmp_path, target, settings, job):
-    operation, arguments, tables = (INSERTS | REWRITES)[job]
-    calls = [dict(arguments, request_seq=1, operation=operation)]
-    log = write_folder(tmp_path / "log", {"requests": calls})
+@pytest.fixture(scope="module")
+def single_calls(request, spark, large_dir, tmp_path_factory):
+    """For each job: the folder of its one call, its target, and what it cost."""
+    session, folder = spark.newSession(), tmp_path_factory.mktemp("calls")
     # A batch of one call may be broadcast, but no column of a stored table.
-    settings({"spark.sql.autoBroadcastJoinThreshold": "8k"})
-    with measured(spark, tmp_path) as costs:
-        getattr(changes, job)(spark, large_dir, target, log)
-    assert costs["rows_shuffled"] < BYSTANDERS / 10
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "8k")
+
+    def run(job):
+        operation, arguments, _ = (INSERTS | REWRITES)[job]
+        calls = [dict(arguments, request_seq=1, operation=operation)]
+        log, target = write_folder(folder / job, {"requests": calls}), f"{folder}/{job}-target"
+        with measured(session, folder) as costs:
+            getattr(changes, job)(session, large_dir, target, log)
+        return log, target, costs
+
+    with started_ahead(request, run) as runs:
+        yield runs
+
+
+@pytest.mark.parametrize("job", INSERTS | REWRITES)
+def test_one_call_costs_a_row_or_a_file(spark, large_dir, single_calls, job):
+    operation, _, tables = (INSERTS | REWRITES)[job]
+    log, target, costs = single_calls[job].result()
+    assert 0 < costs["rows_shuffled"] < BYSTANDERS / 10
 
     version = Store(spark, target).current()
     written = rows_written(version, STORED_TABLES)
