@@ -9,6 +9,7 @@ from skyledger import Store
 from skyledger.jobs import reconciliation
 from skyledger.operators.snapshots import differences, history
 from skyledger.plans.digests import with_suspects
+from skyledger.sources.database import read_table
 from tests.support.costs import measured
 from tests.support.tables import tuples_of, unpadded, write_folder
 
@@ -68,3 +69,11 @@ def test_what_a_comparison_shuffles_follows_the_differences(spark, tmp_path):
     expected, everything = compared(differences.tally, 200)
     assert verdicts == expected
     assert none < few < everything / 25 and few < many < everything / 3
+
+
+def test_the_digests_are_computed_once_for_both_directions(spark, messy_dir, capsys):
+    tallied = differences.tally_differences(read_table(spark, messy_dir, "snapshot_rows"))
+    tallied.collect()
+    tallied.explain()
+    final_plan = capsys.readouterr().out.partition("== Initial Plan ==")[0]
+    assert final_plan.count("FileScan") == 2 and final_plan.count("sha2(") == 1, final_plan
