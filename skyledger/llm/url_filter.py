@@ -106,12 +106,8 @@ def fit_url_model(
         hashed = F.xxhash64("url", F.lit(seed))
         chosen = sample_by_hash(labels, hashed, measured["count"], sample_rows)
         tasks = -(-min(measured["count"], sample_rows) // ROWS_PER_TRAINING_TASK)
-        sample = checkpoint(
-            _with_features(chosen, model, "features")
-            .repartition(tasks, "url")
-            .sortWithinPartitions("url")
-            .select("label", "features")
-        )
+        examples = _with_features(chosen, model, "features").select("label", "features")
+        sample = checkpoint(examples.repartition(tasks))
         learner = GBTClassifier(maxIter=trees, maxDepth=depth, minInstancesPerNode=3, seed=seed)
         model = UrlModel(learner.fit(sample), model.suffixes, model.block_rate)
     discard(labels)
