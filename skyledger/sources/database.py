@@ -51,7 +51,7 @@ def read_request_batches(spark: SparkSession, data_dir: str) -> list[DataFrame]:
 
 def _declared_files(version: Version, name: str) -> Files:
     paths = version.paths.get(name, [f"{version.location}/{name}.parquet"])
-    return Files(version.spark, SCHEMAS[name], tuple(paths), version.buckets_of(name))
+    return version.files(name, SCHEMAS[name], paths)
 
 
 def _stored(name: str) -> property:

@@ -1,4 +1,4 @@
-"""The Parquet files of one table, which may be bucketed by a join key.
+"""The Parquet files of one table, which may be bucketed by a join key or partitioned into folders.
 
 Spark takes a table's bucketing from its catalog. So bucketed files are entered in the session's
 catalog, as an external table, just long enough to write them or to plan their scan.
@@ -10,11 +10,14 @@ import uuid
 from collections.abc import Collection, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass, replace
-from functools import cached_property
+from functools import cache, cached_property, reduce
+from itertools import groupby
 from typing import NamedTuple
 from urllib.parse import unquote, urlsplit
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from skyledger.sources.literals import literal_table
 
@@ -28,39 +31,39 @@ class Buckets(NamedTuple):
 
 @dataclass(frozen=True)
 class Files:
-    """Folders of Parquet files, or single files, under one schema. They are opened on first use."""
+    """Folders of Parquet files, or single files, under one schema. They are opened on first use.
+
+    `partitions` are the columns whose values are in the names of folders. If they are not given,
+    those of a table that is one whole folder are found from its files.
+    """
 
     spark: SparkSession
     schema: str
     paths: tuple[str, ...] = ()
     buckets: Buckets | None = None
+    partitions: tuple[str, ...] | None = None
 
     @cached_property
     def rows(self) -> DataFrame:
-        """All rows. If they are bucketed, joins and groups on the key need no shuffle of them."""
+        """All rows. Buckets spare joins on their key a shuffle, and filters skip partitions."""
         if not self.paths:
             return literal_table(self.spark, [], self.schema)
-        location = self.buckets and self._location()
-        if not location:
-            return self.spark.read.schema(self.schema).parquet(*self.paths)
-        key, count = self.buckets
-        with _catalog_entry(self.spark) as name:
-            self.spark.sql(
-                f"CREATE TABLE {name} ({self.schema}) USING parquet CLUSTERED BY ({key}) "
-                f"SORTED BY ({key}) INTO {count} BUCKETS LOCATION '{location}'"
-            )
-            return self.spark.table(name)
+        return self._select()
+
+    def rows_with_file(self, name: str) -> DataFrame:
+        """The `rows` of at least one path, with the URI of each one's file as column `name`."""
+        return self._select(F.col("_metadata.file_path").alias(name))
 
     @cached_property
     def listing(self) -> dict[str, list[str]] | None:
-        """The files at each path. None if some lie deeper, as in a table partitioned into folders.
+        """The files at or below each path, or None if they cannot be read apart from each other.
 
-        Such files cannot be read on their own, since the names of their folders hold columns.
+        That is so where the table is partitioned by a column that its schema lacks.
         """
         listing = {path: [] for path in self.paths}
         for file in sorted(map(plain_path, self.rows.inputFiles())):
-            path = file if file in listing else _folder_of(file)
-            if path not in listing:
+            path = next((path for path in _with_parents(file) if path in listing), None)
+            if path is None or not set(_folder_columns(path, file)) <= set(_names(self.schema)):
                 return None
             listing[path].append(file)
         return listing
@@ -70,26 +73,81 @@ class Files:
         return {file for files in (self.listing or {}).values() for file in files}
 
     def split(self, chosen: Collection[str]) -> tuple["Files", "Files"]:
-        """The `chosen` files and folders of the `listing`, and the others."""
-        sides = {True: [], False: []}
+        """The `chosen` files and folders of the `listing`, and the others.
+
+        A folder whose files all fall on one side stays one path.
+        """
+        chosen, sides = set(chosen), {True: [], False: []}
+
+        def deal(path: str, files: list[str]) -> None:
+            verdicts = {not chosen.isdisjoint(_with_parents(file)) for file in files}
+            if len(verdicts) == 1:
+                sides[verdicts.pop()].append(path)
+                return
+            for entry, below in groupby(files, lambda file: file[len(path) :].split("/")[1]):
+                deal(f"{path}/{entry}", list(below))
+
         for path, files in self.listing.items():
-            verdicts = {file: file in chosen or _folder_of(file) in chosen for file in files}
-            if len(set(verdicts.values())) == 1:
-                verdicts = {path: verdicts[files[0]]}
-            for name, is_chosen in verdicts.items():
-                sides[is_chosen].append(name)
-        return replace(self, paths=tuple(sides[True])), replace(self, paths=tuple(sides[False]))
+            deal(path, files)
+        return self._at(sides[True]), self._at(sides[False])
 
     def append(self, rows: DataFrame, folder: str) -> "Files":
-        """Write `rows` to a new folder, bucketed like the others, and return all files together."""
+        """Write `rows` to a new folder, laid out like the others, and return all files together.
+
+        The name of a folder cannot tell empty text from null. So if `rows` have empty text in a
+        partition column, the whole table is written again without partitions.
+        """
+        together = self._at([*self.paths, folder])
         if self.buckets:
             key, count = self.buckets
-            writer = rows.repartition(count, key).write.bucketBy(count, key).sortBy(key)
-            with _catalog_entry(self.spark) as name:
-                writer.saveAsTable(name, format="parquet", path=folder)
-        else:
+            _write_buckets(rows.repartition(count, key), self.buckets, folder)
+        elif not together.partitions:
             rows.write.parquet(folder)
-        return replace(self, paths=(*self.paths, folder))
+        elif _has_empty_text(rows, together.partitions):
+            return Files(self.spark, self.schema).append(self.rows.unionByName(rows), folder)
+        else:
+            # One file to a partition rather than one from each task; a hot partition is split.
+            columns = list(together.partitions)
+            rows.hint("rebalance", *columns).write.parquet(folder, partitionBy=columns)
+        return together
+
+    def _at(self, paths: list[str]) -> "Files":
+        """Other files of the same table, with its partitions stated."""
+        partitions = () if self.buckets else self.partitions
+        if partitions is None and len(self.paths) == 1 and self.names():
+            partitions = _folder_columns(self.paths[0], min(self.names()))
+        return replace(self, paths=tuple(paths), partitions=partitions or ())
+
+    def _select(self, *extra: Column) -> DataFrame:
+        """The columns in the order of the schema, since a scan has those of folders last."""
+        names = _names(self.schema)
+        columns = [*[f"`{name.replace('`', '``')}`" for name in names], *extra]
+        scans = [s.select(columns) if extra or s.columns != names else s for s in self._scans]
+        return reduce(lambda upper, lower: upper.union(lower), scans)
+
+    @cached_property
+    def _scans(self) -> list[DataFrame]:
+        """One scan of all paths; for a partitioned table, one on each file system."""
+        if self.partitions:
+            stores = groupby(sorted(self.paths), lambda path: urlsplit(path)[:2])
+            return [self._scan_partitions(list(paths)) for _, paths in stores]
+        location = self.buckets and self._location()
+        if not location:
+            return [self.spark.read.schema(self.schema).parquet(*self.paths)]
+        key, count = self.buckets
+        with _catalog_entry(self.spark) as name:
+            self.spark.sql(
+                f"CREATE TABLE {name} ({self.schema}) USING parquet CLUSTERED BY ({key}) "
+                f"SORTED BY ({key}) INTO {count} BUCKETS LOCATION '{location}'"
+            )
+            return [self.spark.table(name)]
+
+    def _scan_partitions(self, paths: list[str]) -> DataFrame:
+        """Without these options, Spark takes only the partition folders inside one whole table."""
+        reader = self.spark.read.schema(self.schema).options(
+            basePath=_common_folder(paths), ignoreInvalidPartitionPaths=True
+        )
+        return reader.parquet(*[re.sub(r"[][{}*?\\]", r"\\\g<0>", path) for path in paths])
 
     def _location(self) -> str | None:
         """All paths as the single location of a catalog table, where that is possible.
@@ -108,15 +166,56 @@ class Files:
         return root + "{" + ",".join(path.removeprefix(root) for path in self.paths) + "}"
 
 
+def bucket_in_place(rows: DataFrame, buckets: Buckets, folder: str, **options: str) -> DataFrame:
+    """Write `rows` as buckets without shuffling them, and read them back.
+
+    Each task writes a file for every bucket that it has rows of, so it should hold few keys.
+    """
+    _write_buckets(rows, buckets, folder, **options)
+    return Files(rows.sparkSession, rows.schema.toNullable().toDDL(), (folder,), buckets).rows
+
+
 def plain_path(uri: str) -> str:
     """A file's URI, as Spark reports it, in the form that readers take."""
     return re.sub(r"^([\w+.-]+):///", r"\1:/", unquote(uri))
 
 
+def _write_buckets(rows: DataFrame, buckets: Buckets, folder: str, **options: str) -> None:
+    writer = rows.write.bucketBy(buckets.count, buckets.key).sortBy(buckets.key)
+    with _catalog_entry(rows.sparkSession) as name:
+        writer.saveAsTable(name, format="parquet", path=folder, **options)
+
+
 def _folder_of(path: str) -> str:
     return path.rpartition("/")[0]
 
 
+def _with_parents(path: str) -> Iterator[str]:
+    while path:
+        yield path
+        path = _folder_of(path)
+
+
+def _common_folder(paths: list[str]) -> str:
+    """The deepest folder above all paths that is not that of a partition."""
+    return re.sub(r"(/[^/]*=[^/]*)*$", "", _folder_of(os.path.commonprefix(paths))) + "/"
+
+
+def _folder_columns(path: str, file: str) -> tuple[str, ...]:
+    """The columns that the folders between a path and one of its files are named for."""
+    return tuple(unquote(name.partition("=")[0]) for name in file[len(path) :].split("/")[1:-1])
+
+
+@cache
+def _names(schema: str) -> list[str]:
+    return StructType.fromDDL(schema).names
+
+
+def _has_empty_text(rows: DataFrame, columns: Collection[str]) -> bool:
+    texts = [rows[name] for name, kind in rows.dtypes if name in columns and kind == "string"]
+    return bool(texts) and not rows.where(F.lit("").isin(*texts)).isEmpty()
+
+
 @contextmanager
 def _catalog_entry(spark: SparkSession) -> Iterator[str]:
     """An unused name for an external table. Dropping such a table leaves its files alone."""

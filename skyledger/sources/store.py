@@ -12,7 +12,7 @@ overwritten, so readers of an older version are not disturbed. A target takes on
 import json
 import re
 import uuid
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 from dataclasses import dataclass, field
 from functools import partial
 
@@ -34,6 +34,7 @@ class Version:
     paths: dict[str, list[str]] = field(default_factory=dict)
     schemas: dict[str, str] = field(default_factory=dict)
     buckets: dict[str, list] = field(default_factory=dict)
+    partitions: dict[str, list[str]] = field(default_factory=dict)
     batch_id: int | None = None
 
     def __contains__(self, table: str) -> bool:
@@ -47,7 +48,12 @@ class Version:
         """One table together with its files, to edit and publish again."""
         paths = tuple(self.paths[table])
         schema = self.schemas.get(table) or self.spark.read.parquet(*paths).schema.toDDL()
-        return Table(Files(self.spark, schema, paths, self.buckets_of(table)))
+        return Table(self.files(table, schema, paths))
+
+    def files(self, table: str, schema: str, paths: Iterable[str]) -> Files:
+        """Files with the buckets or partitions that this version records for a table."""
+        partitions = tuple(self.partitions.get(table, ())) or None
+        return Files(self.spark, schema, tuple(paths), self.buckets_of(table), partitions)
 
     def buckets_of(self, table: str) -> Buckets | None:
         """How a table's files are bucketed, if they are."""
@@ -99,9 +105,9 @@ class Store:
         folder = f"{self.location}/v{number:06d}-{uuid.uuid4().hex[:12]}"
         paths, written = {**previous.paths, **link}, dict(tables)
         for name, rows in (append or {}).items():
-            layout = None if name in link else previous.buckets_of(name)
-            schema, earlier = rows.schema.toNullable().toDDL(), tuple(paths.get(name, ()))
-            written[name] = Table(Files(self.spark, schema, earlier, layout), rows)
+            recorded = self.version(0) if name in link else previous
+            schema = rows.schema.toNullable().toDDL()
+            written[name] = Table(recorded.files(name, schema, paths.get(name, ())), rows)
         writes = [partial(_write, written[name], f"{folder}/{name}.parquet") for name in written]
         files = dict(zip(written, in_parallel(self.spark, writes)))
 
@@ -114,6 +120,7 @@ class Store:
             "paths": paths | {name: list(each.paths) for name, each in files.items()},
             "schemas": updated(previous.schemas, "schema"),
             "buckets": updated(previous.buckets, "buckets"),
+            "partitions": updated(previous.partitions, "partitions"),
             "batch_id": batch_id,
         }
         self._commits.create_text(_commit_name(number), json.dumps(commit, indent=2))

@@ -10,7 +10,6 @@ from dataclasses import dataclass, replace
 from functools import cached_property, partial, reduce
 
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
 
 from skyledger.functions.columns import Names, as_names
 from skyledger.plans import edits
@@ -144,7 +143,7 @@ class Table:
             return set()
         if len(names) < 2:
             return names
-        stored = self.files.rows.withColumn("_file", F.col("_metadata.file_path"))
+        stored = self.files.rows_with_file("_file")
         reached = stack(reach(stored).select("_file") for reach in reaches)
         touched = {plain_path(file) for (file,) in reached.distinct().collect()}
         if not touched <= names:

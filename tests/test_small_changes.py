@@ -136,7 +136,7 @@ def test_any_series_of_edits_equals_editing_a_list(spark, target):
     assert sum("v000001" in path for path in table.files.paths) >= 5
 
 
-def test_a_table_partitioned_into_folders_is_rewritten_whole(spark, tmp_path, target):
+def test_a_table_partitioned_into_folders_is_edited_twice(spark, tmp_path, target):
     tickets = spark.createDataFrame(arrow_table("tickets", TABLES["tickets"]))
     tickets.write.partitionBy("deplane_at").parquet(str(tmp_path / "data" / "tickets.parquet"))
     stored = Database.open(spark, str(tmp_path / "data")).stored("tickets")
