@@ -4,7 +4,7 @@ A join of a small batch with a large table shuffles the whole table, unless the
 that Spark may broadcast; in a lookup that keeps unmatched calls, it is not.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.functions.columns import Names, as_names
@@ -35,10 +35,16 @@ class Sieve:
 
     def sift(self, table: DataFrame, key: Names) -> DataFrame:
         """All rows of `table` whose `key` is in the sieve, and few others. Nothing is shuffled."""
+        return table.join(self._words, self._passes(key), "left_semi")
+
+    def remainder(self, table: DataFrame, key: Names) -> DataFrame:
+        """The rows that `sift` drops, whose `key` is certainly not in the sieve."""
+        return table.join(self._words, self._passes(key), "left_anti")
+
+    def _passes(self, key: Names) -> Column:
         hashed = _hash(key)
         bits = " & ".join(f"shiftright(_word, {_bit(hashed, field)})" for field in _BIT_FIELDS)
-        passes = f"pmod({hashed}, {self._max_words}) = _word_number AND ({bits} & 1) = 1"
-        return table.join(self._words, F.expr(passes), "left_semi")
+        return F.expr(f"pmod({hashed}, {self._max_words}) = _word_number AND ({bits} & 1) = 1")
 
 
 def _hash(key: Names) -> str:

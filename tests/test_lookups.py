@@ -41,6 +41,13 @@ def test_one_sieve_serves_several_keys(spark, stored):
     assert [tuples_of(sieve.sift(stored, key), "id") for key in ("name", "id")] == [[(3,)], [(8,)]]
 
 
+def test_a_sieve_and_its_remainder_split_a_table(stored):
+    table = stored.selectExpr("id", "nullif(team, 0) AS team").where("id < 70")
+    sieve = Sieve(table.where("id < 2"), "team")
+    assert tuples_of(sieve.sift(table, "team"), "id") == [(n,) for n in range(70) if n % 7 < 2]
+    assert tuples_of(sieve.remainder(table, "team"), "id") == [(n,) for n in range(70) if n % 7 > 1]
+
+
 def test_a_lookup_gives_null_for_no_match_and_fails_for_two(spark):
     calls = spark.sql("VALUES ('A'), ('c'), (NULL) t (name)")
     table = spark.sql("VALUES ('a', 1), ('b', 2), ('B', 3), (NULL, 4), (NULL, 5) t (name, value)")
