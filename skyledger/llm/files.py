@@ -23,7 +23,7 @@ def unused_folder(spark: SparkSession, location: str) -> Folder:
     folder = Folder(spark, location)
     try:
         locate(folder.uri)
-    except pa.ArrowInvalid as error:
+    except (pa.ArrowInvalid, OSError) as error:
         raise ValueError(f"tasks cannot write raw files to {folder.uri}: {error}") from None
     if folder.exists():
         raise FileExistsError(f"{folder.uri} exists; choose a new folder")

@@ -9,14 +9,16 @@ permutation gives each sequence its *slot*, and each range of slots is one parti
         documents/         Parquet: where each document lies in the unshuffled stream
         manifest.json      the `Layout`, written last; without it the folder is incomplete
 
-A trainer reads the files front to back, and resumes at any slot with one seek. The corpus is
-tokenized twice, first to count and then to cut, so that its bulk is shuffled only once.
+A trainer reads the files front to back, and resumes at any slot with one seek.
+
+The corpus is tokenized once and its ids are shuffled once. In between they wait in the shared
+folder, bucketed by the block of input rows that they came from, so that Spark brings the small
+positions to them rather than them to the positions.
 """
 
 import json
 import math
 import zlib
-from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import asdict, dataclass
 from functools import partial
@@ -24,24 +26,27 @@ from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from skyledger.llm.batches import in_portions, map_texts
+from skyledger.llm.batches import map_texts, portions
 from skyledger.llm.documents import document_key
 from skyledger.llm.feistel import FeistelPermutation
 from skyledger.llm.files import locate, new_file, unused_folder
 from skyledger.llm.tokenizing import PORTION_BYTES, Encoder, encodable_text
-from skyledger.llm.words import binary_array, ranges
+from skyledger.llm.words import binary_array, bounds_of, ranges
 from skyledger.plans.ordering import SLICE, sorted_slices
-from skyledger.plans.staging import discard, stage_and_measure
+from skyledger.plans.staging import scratch_space
+from skyledger.sources.files import Buckets, bucket_in_place
 
 SEQUENCE_LENGTH = 2048
 SEQUENCES_PER_SHARD = 16_384
 
+_PIECES = "slot long, position long, ids binary"
 _SEQUENCES = "slot long, sequence_id long, shard long, byte_offset long, n_tokens long, crc32 long"
-_UNSTABLE = "the documents changed between two reads; write them to a table first"
+
+# A block is at most this many consecutive rows of one input partition.
+_BLOCK_ROWS = 1 << 16
 
 
 @dataclass(frozen=True)
@@ -85,31 +90,28 @@ def write_token_shards(
     Every row is written and followed by `end_id`, which also pads the one incomplete sequence. A
     null or empty text is just `end_id`. Null ids come first, and rows with one id are ordered by a
     hash of their text, so the files depend only on the rows and the `key`. An empty table gives a
-    manifest and no shard. If `documents` gives other rows the second time, as a random sample
-    may, the job fails before it writes the manifest.
+    manifest and no shard. `documents` is read once, and only the target must be a store that
+    PyArrow reaches; any other is refused before the work begins.
     """
     spark = documents.sparkSession
     folder = unused_folder(spark, target)
-    texts = _with_fixed_partitions(documents.select(document_key().alias("key"), encodable_text()))
-    texts = texts.select("key.*", "text", F.spark_partition_id().alias("part"))
-    n_tokens = _write_positions(texts, f"{folder.uri}/documents", encoder)
     id_type = "<u2" if max(encoder.vocabulary_size - 1, end_id) < 1 << 16 else "<u4"
-    layout = Layout(key, n_tokens, sequence_length, sequences_per_shard, id_type, end_id)
-
-    cut = partial(_cut_at_sequences, folder=folder.uri, encoder=encoder, layout=layout)
-    shards = max(math.ceil(layout.n_sequences / sequences_per_shard), 1)
-    (
-        texts.mapInArrow(cut, "slot long, position long, ids binary")
-        .repartitionById(shards, F.expr(f"int(slot div {sequences_per_shard})"))
-        .sortWithinPartitions("slot", "position")
-        .mapInArrow(partial(_write_shards, folder=folder.uri, layout=layout), _SEQUENCES)
-        .write.parquet(f"{folder.uri}/sequences")
-    )
-    sequences = spark.read.schema(_SEQUENCES).parquet(f"{folder.uri}/sequences")
-    if sequences.count() != layout.n_sequences:
-        raise RuntimeError(_UNSTABLE)
+    with scratch_space(spark) as scratch:
+        tokenized = _tokenized(documents, encoder, end_id, id_type, f"{scratch}/ids")
+        positions = _write_positions(tokenized, f"{folder.uri}/documents")
+        (n_tokens,) = positions.agg(F.zeroifnull(F.sum("n_tokens"))).first()
+        layout = Layout(key, n_tokens, sequence_length, sequences_per_shard, id_type, end_id)
+        shards = max(math.ceil(layout.n_sequences / sequences_per_shard), 1)
+        (
+            _with_positions(tokenized, positions)
+            .mapInArrow(partial(_cut_at_sequences, layout=layout), _PIECES)
+            .repartitionById(shards, F.expr(f"int(slot div {sequences_per_shard})"))
+            .sortWithinPartitions("slot", "position")
+            .mapInArrow(partial(_write_shards, folder=folder.uri, layout=layout), _SEQUENCES)
+            .write.parquet(f"{folder.uri}/sequences")
+        )
     folder.create_text("manifest.json", json.dumps(asdict(layout), indent=2))
-    return sequences
+    return spark.read.schema(_SEQUENCES).parquet(f"{folder.uri}/sequences")
 
 
 def read_layout(folder: str) -> Layout:
@@ -135,62 +137,69 @@ def _shard_file(folder: str, shard: int) -> str:
     return f"{folder}/shard-{shard:05d}.bin"
 
 
-def _with_fixed_partitions(rows: DataFrame) -> DataFrame:
-    """The same rows, planned once and stored nowhere.
-
-    Spark sizes the splits of a scan by the cores that it has just then, so without this a lost
-    executor could change them between the two passes.
-    """
-    spark, plan = rows.sparkSession, rows._jdf
-    return DataFrame(spark._jsparkSession.createDataFrame(plan.rdd(), plan.schema()), spark)
-
-
-def _write_positions(texts: DataFrame, location: str, encoder: Encoder) -> int:
-    """Write each document's `position` in the stream, filed under the input `part` that holds it.
-
-    Returns the length of the stream.
-    """
+def _tokenized(
+    documents: DataFrame, encoder: Encoder, end_id: int, id_type: str, location: str
+) -> DataFrame:
+    """Each document's key, `n_tokens` and packed `ids`, and its `row` in its `block`."""
+
+    def tokenize(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+        ids, bounds = encoder.encode(batch["text"], end_id)
+        ids = ids.astype(id_type)
+        packed = binary_array(ids, ids.itemsize * bounds).cast(pa.binary())
+        counted = batch.drop_columns("text").append_column("n_tokens", pa.array(np.diff(bounds)))
+        yield counted.append_column("ids", packed)
+
+    texts = documents.select(document_key().alias("key"), encodable_text()).select("key.*", "text")
+    schema = "doc_id long, text_hash long, n_tokens long, ids binary"
+    rows = (
+        map_texts(texts, tokenize, schema, PORTION_BYTES)
+        .withColumn("row", F.monotonically_increasing_id())
+        .withColumns({"block": F.expr(f"row div {_BLOCK_ROWS}"), "row": F.col("row") % _BLOCK_ROWS})
+    )
+    limits = ("spark.sql.shuffle.partitions", "spark.sql.sources.bucketing.maxBuckets")
+    count = min(int(documents.sparkSession.conf.get(limit)) for limit in limits)
+    return bucket_in_place(rows, Buckets("block", count), location, compression="zstd")
 
-    def count(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-        with_end_id = pa.array(encoder.count(batch["text"]) + 1)
-        yield batch.drop_columns("text").append_column("n_tokens", with_end_id)
 
-    schema = "doc_id long, text_hash long, part int, n_tokens long"
-    counts, measured = stage_and_measure(
-        map_texts(texts, count, schema, PORTION_BYTES), total=F.sum("n_tokens")
-    )
-    sliced = sorted_slices(counts, ["doc_id", "text_hash", "part"])
+def _write_positions(tokenized: DataFrame, location: str) -> DataFrame:
+    """Write and read back all but the `ids`, with each document's `position` in the stream."""
+    counts = tokenized.drop("ids")
+    sliced = sorted_slices(counts, ["doc_id", "text_hash", "block", "row"])
     # One row per partition, whatever the data.
     slice_starts = sliced.groupBy(SLICE).agg(F.sum("n_tokens").alias("size"))
     slice_starts = slice_starts.select(
         SLICE, (F.sum("size").over(Window.orderBy(SLICE)) - F.col("size")).alias("slice_start")
     )
     in_slice = F.sum("n_tokens").over(Window.partitionBy(SLICE).orderBy("_row"))
-    (
+    positions = (
         sliced.join(F.broadcast(slice_starts), SLICE)
         .withColumn("position", F.col("slice_start") + in_slice - F.col("n_tokens"))
         .select(*counts.columns, "position")
-        .hint("rebalance", "part")
-        .write.parquet(location, partitionBy="part")
     )
-    discard(counts)
-    return measured["total"] or 0
+    positions.write.parquet(location)
+    return tokenized.sparkSession.read.schema(positions.schema).parquet(location)
+
+
+def _with_positions(tokenized: DataFrame, positions: DataFrame) -> DataFrame:
+    """The `position`, `n_tokens` and `ids` of each document.
+
+    A join on `row` as well would shuffle the ids, so a block's positions travel as one array.
+    """
+    in_row_order = F.sort_array(F.collect_list(F.struct("row", "position")))["position"]
+    per_block = positions.groupBy("block").agg(in_row_order.alias("positions"))
+    return tokenized.join(per_block, "block").selectExpr(
+        "positions[int(row)] AS position", "n_tokens", "ids"
+    )
 
 
 def _cut_at_sequences(
-    batches: Iterator[pa.RecordBatch], folder: str, encoder: Encoder, layout: Layout
+    batches: Iterator[pa.RecordBatch], layout: Layout
 ) -> Iterator[pa.RecordBatch]:
-    """Cut one input partition's documents where sequences end, and give each piece its slot."""
-    length, positions = layout.sequence_length, None
-    for batch in in_portions(batches, PORTION_BYTES):
-        if positions is None:
-            positions = _read_positions(f"{folder}/documents/part={batch['part'][0].as_py()}")
-        try:
-            first = np.array([positions[key].pop() for key in _rows(batch, "doc_id", "text_hash")])
-        except IndexError:
-            raise RuntimeError(_UNSTABLE) from None
-        ids, bounds = encoder.encode(batch["text"], layout.end_id)
-        ids = ids.astype(layout.id_type)
+    """Cut documents where sequences end, and give each piece its slot."""
+    length = layout.sequence_length
+    for batch in (whole[part] for whole in batches for part in portions(whole["ids"])):
+        first, bounds = batch["position"].to_numpy(), bounds_of(batch["n_tokens"].to_numpy())
+        ids = np.frombuffer(b"".join(batch["ids"].to_pylist()), layout.id_type)
         last = first + np.diff(bounds) - 1
         document, sequence = ranges(first // length, last // length - first // length + 1)
         position = np.maximum(sequence * length, first[document])
@@ -204,16 +213,7 @@ def _cut_at_sequences(
         )
 
 
-def _read_positions(location: str) -> dict[tuple, list[int]]:
-    file_system, path = locate(location)
-    table = pq.read_table(path, filesystem=file_system, partitioning=None, use_threads=False)
-    positions = defaultdict(list)
-    for doc_id, text_hash, position in _rows(table, "doc_id", "text_hash", "position"):
-        positions[doc_id, text_hash].append(position)
-    return positions
-
-
-def _rows(table: pa.Table | pa.RecordBatch, *names: str) -> Iterator[tuple]:
+def _rows(table: pa.RecordBatch, *names: str) -> Iterator[tuple]:
     return zip(*[table[name].to_pylist() for name in names], strict=True)
 
 
@@ -232,7 +232,7 @@ def _write_shards(
                 ids = b"".join(parts)
                 n_tokens = len(ids) // padding.itemsize
                 if n_tokens != min(length, layout.n_tokens - positions[0] // length * length):
-                    raise RuntimeError(_UNSTABLE)
+                    raise RuntimeError(f"the pieces of slot {slot} do not fill it")
                 ids += padding[n_tokens:].tobytes()
                 stream.write(ids)
                 described.append(

@@ -12,7 +12,9 @@ from skyledger.llm import jobs, token_shards
 from skyledger.llm.feistel import FeistelPermutation
 from skyledger.llm.files import arrow_location, new_file
 from skyledger.llm.token_shards import read_layout, read_sequences, write_token_shards
+from skyledger.plans import staging
 from tests.llm.corpus import documents, sentences, with_odd_rows
+from tests.support.costs import measured
 from tests.support.tables import read_rows
 
 
@@ -102,6 +104,31 @@ def test_splits_may_be_resized_between_the_passes(spark, encoder, settings, monk
     assert write_token_shards(table, f"{tmp_path}/shards", encoder, 9, "key").first().n_tokens == 12
 
 
+def test_only_the_target_needs_a_store_that_tasks_reach(spark, encoder, monkeypatch, tmp_path):
+    (tmp_path / "mounted").mkdir()
+    hadoop, mount = spark.sparkContext._jsc.hadoopConfiguration(), "viewfs://shards/mounted"
+    hadoop.set("fs.viewfs.mounttable.shards.link./mounted", (tmp_path / "mounted").as_uri())
+    monkeypatch.setattr(staging, "shared_folder", lambda _: mount)
+    documents(spark, enumerate("ab")).write.parquet(f"{mount}/documents")
+    table = spark.read.parquet(f"{mount}/documents")
+    with pytest.raises(ValueError, match="cannot write raw files"):
+        write_token_shards(table, f"{mount}/shards", encoder, 9, "key")
+    write_token_shards(table, f"{tmp_path}/shards", encoder, 9, "key")
+    assert unshuffled(f"{tmp_path}/shards") == [64, 9, 65, 9]
+    assert [path.name for path in (tmp_path / "mounted").iterdir()] == ["documents"]
+
+
+def test_ids_are_shuffled_once(spark, rng, encoder, ids_of, settings, monkeypatch, tmp_path):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    monkeypatch.setattr(token_shards, "_BLOCK_ROWS", 8)
+    texts, folder = [sentences(rng, 200) for _ in range(50)], f"{tmp_path}/shards"
+    documents(spark, enumerate(texts)).write.parquet(f"{tmp_path}/documents")
+    with measured(spark, tmp_path) as costs:
+        write_token_shards(spark.read.parquet(f"{tmp_path}/documents"), folder, encoder, 9, "key")
+    assert unshuffled(folder) == [token for text in texts for token in [*ids_of(text), 9]]
+    assert 0 < costs["bytes_shuffled"] < 1.1 * sum(map(len, shard_bytes(folder)))
+
+
 def test_large_ids_take_four_bytes(spark, encoder, ids_of, target):
     write_token_shards(documents(spark, [(1, "hello")]), target, encoder, 70_000, "key")
     assert unshuffled(target) == [*ids_of("hello"), 70_000]
