@@ -11,7 +11,7 @@ of Xiao, Wang, Lin and Yu, "Efficient similarity joins for near duplicate detect
   the stretch must have `r` shingles from there on.
 
 What passes is verified on the shingles' text. Both sides stay distributed: tasks get only sketches
-of fixed size, and only the surroundings of prefix shingles leave the scan of the corpus.
+of bounded size, and only the surroundings of prefix shingles leave the scan of the corpus.
 """
 
 from collections.abc import Iterator, Mapping
@@ -172,7 +172,7 @@ def _corpus_rarity(
         .agg(F.sum("count").alias("count"))
         .join(wanted, "token", "semi")
     )
-    return slot_table(counts, "token", F.floor(F.log2(F.max("count"))) + 1), lengths
+    return slot_table(counts, "token", F.floor(F.log2(F.max("count"))) + 1, np.maximum), lengths
 
 
 def _tokens(hashes: np.ndarray, rarity: Broadcast | None) -> np.ndarray:

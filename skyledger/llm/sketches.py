@@ -1,6 +1,7 @@
-"""Summaries of fixed size that Spark builds from a table of hashes and tasks consult.
+"""Summaries of bounded size that Spark builds from a table of hashes and tasks consult.
 
-They can be broadcast whatever the table's size. An overfull one costs time but changes no result.
+They grow with the number of keys from 8 MB to 64 MB, and so can be broadcast whatever the table's
+size. An overfull one costs time but changes no result.
 """
 
 from itertools import accumulate
@@ -10,19 +11,23 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-SLOTS = 1 << 20
+MIN_SLOTS, MAX_SLOTS = 1 << 20, 1 << 23
 _SAMPLE_STEPS = 1000
 
 # Where in a hash the four bit numbers of its Bloom filter entry lie, above its slot number.
-_BIT_FIELDS = (20, 26, 32, 38)
+_BIT_FIELDS = (23, 29, 35, 41)
 
 
-def slot_table(rows: DataFrame, hash_column: str, aggregate: Column) -> Broadcast:
-    """An 8 MB array of an integer `aggregate` over the rows whose hash falls in each slot, or 0."""
-    slot = F.col(hash_column).bitwiseAND(SLOTS - 1).alias("slot")
+def slot_table(rows: DataFrame, hash_column: str, aggregate: Column, merge: np.ufunc) -> Broadcast:
+    """An array of an integer `aggregate` over the rows whose hash falls in each slot, or 0.
+
+    Spark aggregates into `MAX_SLOTS`. They are then folded with `merge`, which must combine two
+    aggregates and ignore 0, until there is about one key to a slot. So no pass has to count first.
+    """
+    slot = F.col(hash_column).bitwiseAND(MAX_SLOTS - 1).cast("int").alias("slot")
     filled = rows.groupBy(slot).agg(aggregate.cast("long").alias("value")).toArrow()
-    table = np.zeros(SLOTS, np.int64)
-    table[filled["slot"].to_numpy()] = filled["value"].to_numpy()
+    table = np.zeros(1 << (max(len(filled), MIN_SLOTS) - 1).bit_length(), np.int64)
+    merge.at(table, filled["slot"].to_numpy() % len(table), filled["value"].to_numpy())
     return rows.sparkSession.sparkContext.broadcast(table.view(np.uint64))
 
 
@@ -44,13 +49,13 @@ def sample_by_hash(rows: DataFrame, hashed: Column, count: int, limit: int) -> D
 
 def slot_values(table: Broadcast, hashes: np.ndarray) -> np.ndarray:
     """The entry of a `slot_table` for each unsigned hash."""
-    return table.value[(hashes & (SLOTS - 1)).view(np.int64)]
+    return table.value[(hashes & (len(table.value) - 1)).view(np.int64)]
 
 
 def bloom_filter(rows: DataFrame, hash_column: str) -> Broadcast:
     """A blocked Bloom filter of a column of 64-bit hashes."""
     bits = [f"shiftleft(1L, int(shiftright({hash_column}, {at}) & 63))" for at in _BIT_FIELDS]
-    return slot_table(rows, hash_column, F.bit_or(F.expr(" | ".join(bits))))
+    return slot_table(rows, hash_column, F.bit_or(F.expr(" | ".join(bits))), np.bitwise_or)
 
 
 def may_hold(bloom: Broadcast, hashes: np.ndarray) -> np.ndarray:
