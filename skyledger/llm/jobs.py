@@ -2,11 +2,13 @@
 
 The folder holds `<table>.parquet` for the tables that a job reads: `documents` (doc_id, text),
 `labels` (doc_id, quality), `benchmark` (item_id, text), `pages` (page_id, url, html) and
-`conversations` (conv_id, turn, role, text).
+`conversations` (conv_id, turn, role, text). A job that publishes its result, in `target` or else in
+a new shared folder, removes the tables that it staged on the way.
 """
 
 import logging
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -88,22 +90,30 @@ def write_training_order(
 
 
 def remove_repeated_passages(
-    spark: SparkSession, data_dir: str, min_words: int = substring_dedup.MIN_WORDS
+    spark: SparkSession,
+    data_dir: str,
+    min_words: int = substring_dedup.MIN_WORDS,
+    target: str | None = None,
 ) -> DataFrame:
     """Count the words of each document that repeat an earlier one, and digest those that stay."""
     single_spaced = F.trim(F.regexp_replace("text", r"[ \t-\r]{2,}|[\t-\r]", " "))
     digest = F.sha2(F.coalesce(single_spaced, F.lit("")), 256).alias("kept_sha256")
     texts = _documents(spark, data_dir).select("doc_id", "text")
-    cleaned = substring_dedup.remove_repeats(texts, min_words)
-    return cleaned.select("doc_id", "n_words", "n_removed", digest)
+
+    def report() -> DataFrame:
+        cleaned = substring_dedup.remove_repeats(texts, min_words)
+        return cleaned.select("doc_id", "n_words", "n_removed", digest)
+
+    return _published(spark, data_dir, target, "repeated_passages", report)
 
 
 def pack_documents(
-    spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
+    spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None, target: str | None = None
 ) -> DataFrame:
     """Place every piece of every document in a cost-balanced sequence of 2,048 tokens."""
     encoder = Encoder(spark, tokenizer_file(BYTE_BPE, tokenizer_dir))
-    return packing.packing_plan(_documents(spark, data_dir), encoder, PACKING_END_ID)
+    plan = partial(packing.packing_plan, _documents(spark, data_dir), encoder, PACKING_END_ID)
+    return _published(spark, data_dir, target, "packing", plan)
 
 
 def build_packed_sequences(
@@ -147,22 +157,27 @@ def find_contamination(
     data_dir: str,
     window_words: int = decontamination.WINDOW_WORDS,
     min_containment: float | None = None,
+    target: str | None = None,
 ) -> DataFrame:
     """Show how much of each document is benchmark text, and digest the items that it is from."""
-    measured = decontamination.measure_contamination(
-        _documents(spark, data_dir),
-        read_corpus_table(spark, data_dir, "benchmark"),
-        window_words,
-        min_containment=min_containment,
-    )
-    return measured.select(
-        "doc_id",
-        "n_words",
-        "n_hit",
-        F.size("item_ids").cast("long").alias("n_items"),
-        F.sha2(F.array_join("item_ids", ","), 256).alias("items_sha256"),
-        "contaminated",
-    )
+
+    def report() -> DataFrame:
+        measured = decontamination.measure_contamination(
+            _documents(spark, data_dir),
+            read_corpus_table(spark, data_dir, "benchmark"),
+            window_words,
+            min_containment=min_containment,
+        )
+        return measured.select(
+            "doc_id",
+            "n_words",
+            "n_hit",
+            F.size("item_ids").cast("long").alias("n_items"),
+            F.sha2(F.array_join("item_ids", ","), 256).alias("items_sha256"),
+            "contaminated",
+        )
+
+    return _published(spark, data_dir, target, "contamination", report)
 
 
 def count_document_tokens(
@@ -180,10 +195,16 @@ def group_near_duplicates(
     data_dir: str,
     shingle_words: int = simhash.SHINGLE_WORDS,
     max_distance: int = simhash.MAX_DISTANCE,
+    target: str | None = None,
 ) -> DataFrame:
     """Show each document's SimHash fingerprint and the lowest id among its near duplicates."""
-    groups = simhash.near_duplicate_groups(_documents(spark, data_dir), shingle_words, max_distance)
-    return groups.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
+    documents = _documents(spark, data_dir)
+
+    def report() -> DataFrame:
+        groups = simhash.near_duplicate_groups(documents, shingle_words, max_distance)
+        return groups.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
+
+    return _published(spark, data_dir, target, "near_duplicates", report)
 
 
 def align_tokenizers(

@@ -16,11 +16,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from skyledger.llm.batches import map_groups, text_function
-from skyledger.llm.documents import document_key, other_columns, spare_name
+from skyledger.llm.documents import document_key, other_columns
 from skyledger.llm.golay import GolayKeys
 from skyledger.llm.words import Words, bounds_of, ranges, text_bytes
 from skyledger.plans.components import connected_components, merge_roots
 from skyledger.plans.joins import lookup, stack
+from skyledger.plans.sieves import Sieve
 from skyledger.plans.staging import discard, stage, stage_and_count
 
 SHINGLE_WORDS = 3
@@ -66,17 +67,30 @@ def drop_near_duplicates(
     """Exactly one row of each of the `near_duplicate_groups`, with all its columns.
 
     The lowest id stays and null ids come last. Ties are broken by a hash of the text, then of the
-    other columns.
+    other columns. The rows that lose or are repeated are found on their keys alone, and a sieve of
+    their ids lets the texts of all others stay where they are.
     """
-    keepers = _grouped(documents, shingle_words, max_distance, bucket_size)
-    key, place = spare_name(documents, "key"), spare_name(documents, "place")
-    return (
-        documents.withColumns({key: document_key(), place: F.xxhash64(other_columns("text"))})
-        .withColumn(place, F.row_number().over(Window.partitionBy(key).orderBy(place)))
-        .where(F.col(place) == 1)
-        .join(keepers.where("document = keeper").select(F.col("keeper").alias(key)), key, "semi")
-        .drop(key, place)
+    contested = stage(
+        _grouped(documents, shingle_words, max_distance, bucket_size)
+        .groupBy("document")
+        .agg(F.expr("any(document <> keeper) AS loses"), F.expr("count(*) AS copies"))
+        .where("loses OR copies > 1")
     )
+    sieve = Sieve(contested.select("document.doc_id"), "doc_id")
+    # Other columns travel under neutral names, so that none clashes with those used here.
+    own = ("doc_id", "text")
+    rows = documents.toDF(
+        *[name if name.lower() in own else f"_{at}" for at, name in enumerate(documents.columns)]
+    )
+    settled = (
+        sieve.sift(rows, "doc_id")
+        .withColumns({"document": document_key(), "place": F.xxhash64(other_columns("text"))})
+        .withColumn("place", F.row_number().over(Window.partitionBy("document").orderBy("place")))
+        .where("place = 1")
+        .join(contested.where("loses"), "document", "anti")
+    )
+    kept = sieve.remainder(rows, "doc_id").union(settled.select(rows.columns))
+    return kept.toDF(*documents.columns)
 
 
 def linked_fingerprints(

@@ -131,3 +131,10 @@ def test_job_statistics_equal_plain_python(spark, sample_dir):
     rows = read_rows(sample_dir, "documents")
     expected = Counter((row["doc_id"], *base_statistics(row["text"])) for row in rows)
     assert bag(jobs.rate_quality(spark, sample_dir), "doc_id", *BASE) == expected
+
+
+def test_a_score_that_ties_with_the_threshold_is_rejected(spark, rng):
+    table = documents(spark, [(1, sentences(rng, 9))], 1)
+    for threshold, is_kept in ((0.0, False), (math.nextafter(0.0, 1), True)):
+        judged = judge_quality(table, QualityModel(None, threshold))
+        assert bag(judged, "anomaly_score", "kept") == {(0.0, is_kept): 1}
