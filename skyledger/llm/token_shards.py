@@ -183,11 +183,12 @@ def _write_positions(tokenized: DataFrame, location: str) -> DataFrame:
 def _with_positions(tokenized: DataFrame, positions: DataFrame) -> DataFrame:
     """The `position`, `n_tokens` and `ids` of each document.
 
-    A join on `row` as well would shuffle the ids, so a block's positions travel as one array.
+    A join on `row` as well would shuffle the ids, so a block's positions travel as one array. A
+    task holds those of its bucket, eight bytes to a document, which spares the ids a sort.
     """
     in_row_order = F.sort_array(F.collect_list(F.struct("row", "position")))["position"]
     per_block = positions.groupBy("block").agg(in_row_order.alias("positions"))
-    return tokenized.join(per_block, "block").selectExpr(
+    return tokenized.join(per_block.hint("shuffle_hash"), "block").selectExpr(
         "positions[int(row)] AS position", "n_tokens", "ids"
     )
 
