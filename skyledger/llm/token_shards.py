@@ -22,10 +22,11 @@ import zlib
 from collections.abc import Iterator
 from dataclasses import asdict, dataclass
 from functools import partial
-from itertools import groupby
+from itertools import groupby, pairwise
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -48,6 +49,10 @@ _SEQUENCES = "slot long, sequence_id long, shard long, byte_offset long, n_token
 # A block is at most this many consecutive rows of one input partition.
 _BLOCK_ROWS = 1 << 16
 
+_COMPRESSION_LEVEL = 6
+_DICTIONARY_BYTES = 1 << 18
+_EXAMPLES, _EXAMPLE_BYTES = 2000, 2048
+
 
 @dataclass(frozen=True)
 class Layout:
@@ -102,12 +107,13 @@ def write_token_shards(
         (n_tokens,) = positions.agg(F.zeroifnull(F.sum("n_tokens"))).first()
         layout = Layout(key, n_tokens, sequence_length, sequences_per_shard, id_type, end_id)
         shards = max(math.ceil(layout.n_sequences / sequences_per_shard), 1)
+        shared = {"layout": layout, "dictionary": _compression_dictionary(tokenized)}
         (
             _with_positions(tokenized, positions)
-            .mapInArrow(partial(_cut_at_sequences, layout=layout), _PIECES)
+            .mapInArrow(partial(_cut_at_sequences, **shared), _PIECES)
             .repartitionById(shards, F.expr(f"int(slot div {sequences_per_shard})"))
             .sortWithinPartitions("slot", "position")
-            .mapInArrow(partial(_write_shards, folder=folder.uri, layout=layout), _SEQUENCES)
+            .mapInArrow(partial(_write_shards, folder=folder.uri, **shared), _SEQUENCES)
             .write.parquet(f"{folder.uri}/sequences")
         )
     folder.create_text("manifest.json", json.dumps(asdict(layout), indent=2))
@@ -158,7 +164,8 @@ def _tokenized(
     )
     limits = ("spark.sql.shuffle.partitions", "spark.sql.sources.bucketing.maxBuckets")
     count = min(int(documents.sparkSession.conf.get(limit)) for limit in limits)
-    return bucket_in_place(rows, Buckets("block", count), location, compression="zstd")
+    options = {"compression": "zstd", "parquet.compression.codec.zstd.level": _COMPRESSION_LEVEL}
+    return bucket_in_place(rows, Buckets("block", count), location, **options)
 
 
 def _write_positions(tokenized: DataFrame, location: str) -> DataFrame:
@@ -193,11 +200,25 @@ def _with_positions(tokenized: DataFrame, positions: DataFrame) -> DataFrame:
     )
 
 
+def _compression_dictionary(tokenized: DataFrame) -> bytes:
+    """Common runs of ids, since a piece is too short to compress well on its own in the shuffle.
+
+    They are learnt from at most 4 MB and change no result. A tiny corpus has none.
+    """
+    examples = tokenized.select(F.substring("ids", 1, _EXAMPLE_BYTES)).head(_EXAMPLES)
+    try:
+        samples = [bytes(ids) for (ids,) in examples]
+        return zstandard.train_dictionary(_DICTIONARY_BYTES, samples, k=64, d=6).as_bytes()
+    except zstandard.ZstdError:
+        return b""
+
+
 def _cut_at_sequences(
-    batches: Iterator[pa.RecordBatch], layout: Layout
+    batches: Iterator[pa.RecordBatch], layout: Layout, dictionary: bytes
 ) -> Iterator[pa.RecordBatch]:
-    """Cut documents where sequences end, and give each piece its slot."""
-    length = layout.sequence_length
+    """Cut documents where sequences end, and give each compressed piece its slot."""
+    length, runs = layout.sequence_length, zstandard.ZstdCompressionDict(dictionary)
+    compress = zstandard.ZstdCompressor(_COMPRESSION_LEVEL, runs).compress
     for batch in (whole[part] for whole in batches for part in portions(whole["ids"])):
         first, bounds = batch["position"].to_numpy(), bounds_of(batch["n_tokens"].to_numpy())
         ids = np.frombuffer(b"".join(batch["ids"].to_pylist()), layout.id_type)
@@ -209,7 +230,7 @@ def _cut_at_sequences(
             {
                 "slot": layout.permutation.forward(sequence),
                 "position": position,
-                "ids": binary_array(ids, ids.itemsize * edges).cast(pa.binary()),
+                "ids": pa.array([compress(ids[a:b].tobytes()) for a, b in pairwise(edges)]),
             }
         )
 
@@ -219,10 +240,11 @@ def _rows(table: pa.RecordBatch, *names: str) -> Iterator[tuple]:
 
 
 def _write_shards(
-    batches: Iterator[pa.RecordBatch], folder: str, layout: Layout
+    batches: Iterator[pa.RecordBatch], folder: str, layout: Layout, dictionary: bytes
 ) -> Iterator[pa.RecordBatch]:
     """Stream sorted pieces into their file, and describe each sequence."""
     length, per_shard = layout.sequence_length, layout.sequences_per_shard
+    decompress = zstandard.ZstdDecompressor(zstandard.ZstdCompressionDict(dictionary)).decompress
     padding = np.full(length, layout.end_id, layout.id_type)
     pieces = (row for batch in batches for row in _rows(batch, "slot", "position", "ids"))
     for shard, shard_pieces in groupby(pieces, lambda piece: piece[0] // per_shard):
@@ -230,7 +252,7 @@ def _write_shards(
         with new_file(_shard_file(folder, shard)) as stream:
             for slot, slot_pieces in groupby(shard_pieces, lambda piece: piece[0]):
                 _, positions, parts = zip(*slot_pieces, strict=True)
-                ids = b"".join(parts)
+                ids = b"".join(map(decompress, parts))
                 n_tokens = len(ids) // padding.itemsize
                 if n_tokens != min(length, layout.n_tokens - positions[0] // length * length):
                     raise RuntimeError(f"the pieces of slot {slot} do not fill it")
