@@ -19,7 +19,10 @@ _FIGURES = {
 
 @contextmanager
 def measured(spark: SparkSession, scratch: Path) -> Iterator[Counter]:
-    """A counter that, after the block, holds the `_FIGURES` of the tasks that it started."""
+    """A counter that, after the block, holds the `_FIGURES` of the tasks that it started.
+
+    `largest_task` is the most rows that one of them fetched from shuffles.
+    """
     context, folder = spark.sparkContext, Path(mkdtemp(dir=scratch))
     jvm, scala_context = context._jvm, context._jsc.sc()
     settings = scala_context.getConf().set("spark.eventLog.compress", "false")
@@ -47,6 +50,6 @@ def measured(spark: SparkSession, scratch: Path) -> Iterator[Counter]:
         event = json.loads(line)
         if event.get("Properties", {}).get("measured.by") == folder.name:
             own_stages.update(event.get("Stage IDs", []))
-        if event.get("Stage ID") in own_stages:
-            task = event.get("Task Metrics")
-            costs.update({name: task[part][key] for name, (part, key) in _FIGURES.items() if task})
+        if event.get("Stage ID") in own_stages and (task := event.get("Task Metrics")):
+            costs.update({name: task[part][key] for name, (part, key) in _FIGURES.items()})
+            costs |= {"largest_task": task["Shuffle Read Metrics"]["Total Records Read"]}
