@@ -53,7 +53,11 @@ def near_duplicate_groups(
     any other, and a group of only such rows has a null `component_id`. `bucket_size` bounds the
     fingerprints that are compared under one key and does not change the result.
     """
-    return _grouped(documents, shingle_words, max_distance, bucket_size).select(
+    marks = _marks(documents, shingle_words)
+    members, staged = _members(marks, max_distance, bucket_size)
+    groups = stage(lookup(members, _keepers(members), "component").select("fingerprint", "keeper"))
+    discard(*staged)
+    return marks.join(groups, "fingerprint").select(
         "document.doc_id", "fingerprint", F.col("keeper.doc_id").alias("component_id")
     )
 
@@ -68,14 +72,19 @@ def drop_near_duplicates(
 
     The lowest id stays and null ids come last. Ties are broken by a hash of the text, then of the
     other columns. The rows that lose or are repeated are found on their keys alone, and a sieve of
-    their ids lets the texts of all others stay where they are.
+    their ids lets the texts of all others stay where they are. A row loses unless it is some
+    group's keeper, so it is never joined to its own group, and a large group stays spread out.
     """
+    marks = _marks(documents, shingle_words)
+    members, staged = _members(marks, max_distance, bucket_size)
+    keepers = _keepers(members).selectExpr("keeper AS document", "true AS is_keeper")
     contested = stage(
-        _grouped(documents, shingle_words, max_distance, bucket_size)
+        stack([marks.selectExpr("document", "false AS is_keeper"), keepers])
         .groupBy("document")
-        .agg(F.expr("any(document <> keeper) AS loses"), F.expr("count(*) AS copies"))
+        .agg(F.expr("NOT any(is_keeper) AS loses"), F.expr("count_if(NOT is_keeper) AS copies"))
         .where("loses OR copies > 1")
     )
+    discard(marks, *staged)
     sieve = Sieve(contested.select("document.doc_id"), "doc_id")
     # Other columns travel under neutral names, so that none clashes with those used here.
     own = ("doc_id", "text")
@@ -115,24 +124,27 @@ def linked_fingerprints(
     return components
 
 
-def _grouped(
-    documents: DataFrame, shingle_words: int, max_distance: int, bucket_size: int
-) -> DataFrame:
-    """Each row's `document` key and `fingerprint`, and the key of its group's `keeper`."""
-    marks = stage(
-        documents.select(
-            document_key().alias("document"), simhash("text", shingle_words).alias("fingerprint")
-        )
-    )
+def _marks(documents: DataFrame, shingle_words: int) -> DataFrame:
+    """Each row's `document` key and `fingerprint`, staged."""
+    fingerprint = simhash("text", shingle_words).alias("fingerprint")
+    return stage(documents.select(document_key().alias("document"), fingerprint))
+
+
+def _members(
+    marks: DataFrame, max_distance: int, bucket_size: int
+) -> tuple[DataFrame, list[DataFrame]]:
+    """Each distinct `fingerprint` with its `first` row and `component`; also what was staged."""
     precedence = F.struct(F.isnull("document.doc_id").alias("is_unnamed"), "document")
     distinct = stage(marks.groupBy("fingerprint").agg(F.min(precedence).alias("first")))
     links = linked_fingerprints(distinct, max_distance, bucket_size)
     members = distinct.join(links.toDF("fingerprint", "component"), "fingerprint", "left")
     members = members.withColumn("component", F.coalesce("component", "fingerprint"))
-    keepers = members.groupBy("component").agg(F.min("first")["document"].alias("keeper"))
-    groups = stage(lookup(members, keepers, "component").select("fingerprint", "keeper"))
-    discard(distinct, links)
-    return marks.join(groups, "fingerprint")
+    return members, [distinct, links]
+
+
+def _keepers(members: DataFrame) -> DataFrame:
+    """Each `component` with the key of the row that stays, its `keeper`."""
+    return members.groupBy("component").agg(F.min("first")["document"].alias("keeper"))
 
 
 def _fingerprints(texts: pa.Array, width: int) -> pa.Array:
