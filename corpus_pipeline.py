@@ -7,11 +7,13 @@ Any stage accepts an empty table, null or repeated ids, and extra columns of any
 
 import hashlib
 import inspect
+from importlib import resources
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from skyledger import llm
 from skyledger.jobs.targets import target_store
 from skyledger.llm import decontamination, packing, quality, simhash, substring_dedup
 from skyledger.llm.documents import read_corpus_table
@@ -93,10 +95,12 @@ def run(
     Each stage's result is published as Parquet under its name, in `target` or else in a new shared
     folder, and read again by the next. `with_sequences` also publishes the padded token ids as
     `sequences`, and returns those. Run again with the same target, it skips a stage only if the
-    input files, and the settings of that stage and all before it, are still the same.
+    input files, the code of the corpus operators with their defaults, and the settings of that
+    stage and all before it are still the same.
     """
     store = target_store(spark, sf_dir, target)
-    docs, origin = read_corpus_table(spark, sf_dir, "documents"), _input_digest(spark, sf_dir)
+    docs = read_corpus_table(spark, sf_dir, "documents")
+    origin = f"{_input_digest(spark, sf_dir)} {_code_digest()}"
     for name, apply_stage in STAGES + [("sequences", fill_sequences)] * with_sequences:
         origin = hashlib.sha256(f"{origin}{inspect.getsource(apply_stage)}".encode()).hexdigest()
         version, record = store.current(), f"{name}_origin"
@@ -121,3 +125,9 @@ def _input_digest(spark: SparkSession, sf_dir: str) -> str:
     files = spark.read.load(tables, "binaryFile", recursiveFileLookup=True)
     (listing,) = files.selectExpr("bit_xor(xxhash64(path, length, modificationTime))").first()
     return f"{listing} {hashlib.sha256(Path(tokenizer_file(BYTE_BPE)).read_bytes()).hexdigest()}"
+
+
+def _code_digest() -> str:
+    """Changes with any module of the corpus operators, and so with any of their defaults."""
+    modules = [file for file in resources.files(llm).iterdir() if file.name.endswith(".py")]
+    return hashlib.sha256(b"".join(sorted(module.read_bytes() for module in modules))).hexdigest()
