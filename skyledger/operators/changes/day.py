@@ -5,6 +5,7 @@ crew. A traveller's moves follow from those events, as a walk between locations.
 finishing flight releases its crew follows from who is then aboard. So the *releases* are guessed,
 everything is worked out from them in bulk, and that is repeated until they reproduce themselves.
 An event depends only on earlier ones, so each pass puts at least the earliest wrong release right.
+The events are sorted only once, and a later pass walks only the people that a revision reaches.
 """
 
 from pyspark.sql import DataFrame
@@ -37,6 +38,9 @@ _AIRPLANE = f"to_json(array({', '.join(AIRPLANE)})) AS airplane"
 # Sorts all events in the order in which they happen.
 _ORDER = "struct(urgency, lower(flight_id) AS folded, flight_id, phase, time)"
 
+# Whether a flight gets no further than an event, if its airplane's crew is `released_at` an order.
+_STALLS = "action = 'depart' AND (lacks_crew OR needs_crew AND released_at < order)"
+
 
 def advance_until(db: Database, until: int = DAY) -> Change:
     """Land, depart and finish flights for as long as any is due before `until`.
@@ -52,21 +56,28 @@ def advance_until(db: Database, until: int = DAY) -> Change:
         )
     )
     releases = _first_per_airplane(plans.limit(0))
+    possible = stage(_possible_events(plans, until))
+    events = stage(_events(possible, releases))
+    moves = stage(_moves(people, bookings, events, releases))
     while True:
-        events = stage(_events(plans, releases, until))
-        released = events.join(releases.drop("gate"), ["airplane", "order"], "left_semi")
-        moves = stage(_moves(people, bookings, events, released))
         guess, releases = releases, stage(_releases(people, events, moves))
-        if guess.union(releases).groupBy(releases.columns).count().where("count = 1").isEmpty():
+        revised = _unshared(guess, releases, *releases.columns)
+        if revised.isEmpty():
             break
-        discard(events, moves, guess)
+        old_events, old_moves, events = events, moves, stage(_events(possible, releases))
+        reached = stage(_reached(people, bookings, revised, old_events, events))
+        walkers = [rows.join(reached, "person_id", "left_semi") for rows in (people, bookings)]
+        unaffected = old_moves.join(reached, "person_id", "left_anti")
+        moves = stage(unaffected.unionByName(_moves(*walkers, events, releases)))
+        discard(guess, old_events, old_moves, reached)
+    discard(possible)
 
     finished = events.where("action = 'finish'")
     after = db.replace(flights=_flights_after(db, plans, events))
     tables = {
         **without_flights(after, finished),
         "persons": _persons_after(db, events, moves),
-        "pilots": _pilots_after(db, events, released),
+        "pilots": _pilots_after(db, events, _released(events, releases)),
     }
     return Change(tables, effects=net_changes(db, db.replace(**tables), finished))
 
@@ -127,30 +138,66 @@ def _bookings(db: Database, plans: DataFrame) -> DataFrame:
     return lookup(booked, last_arrivals(db), ["route_id", "deplane_at"], "inner").drop("route_id")
 
 
-def _events(plans: DataFrame, releases: DataFrame, until: int) -> DataFrame:
-    """All events with their `turn`. A departure without a crew is `delayed` again and again."""
-    lost_crews = releases.selectExpr("airplane", "order AS released_at")
-    due = plans.where(F.col("urgency.time") < until)
+def _possible_events(plans: DataFrame, until: int) -> DataFrame:
+    """The events that any releases can lead to, each with a `turn` that holds in every pass.
+
+    A departure that may find no crew has a row for each `attempt`, counted from 0.
+    """
+    due = plans.where(F.col("urgency.time") < until).withColumn("attempt", F.lit(0))
+    due = _events(due, _first_per_airplane(plans.limit(0))).drop("attempt", "delayed")
+    earliest = _first_per_airplane(plans.where("action = 'finish'"))
+    retries = f"sequence(time, if({_STALLS}, {until - 1}L, time), {CREW_DELAY}L)"
+    events = (
+        _with_release(due, earliest)
+        .selectExpr("* EXCEPT (time, released_at)", f"posexplode({retries}) AS (attempt, time)")
+        .withColumn("urgency", F.expr("greatest(urgency, struct(time, phase % 2 = 0 AS grounded))"))
+        .withColumn("order", F.expr(_ORDER))
+    )
+    return numbered(events.drop("urgency"), [], ["order"], "turn")
+
+
+def _events(possible: DataFrame, releases: DataFrame) -> DataFrame:
+    """The events that `releases` lead to. A departure without a crew is `delayed` at each try."""
     standstills = (
-        due.join(lost_crews, "airplane", "left")
-        .where("action = 'depart' AND (lacks_crew OR needs_crew AND released_at < order)")
+        _with_release(possible.where("attempt = 0"), releases)
+        .where(_STALLS)
         .groupBy("flight_id")
         .agg(F.min("phase").alias("standstill"))
     )
-    retries = f"sequence(time, if(delayed, {until - 1}L, time), {CREW_DELAY}L)"
-    events = (
-        lookup(due, standstills, "flight_id")
-        .where("standstill IS NULL OR phase <= standstill")
+    return (
+        lookup(possible, standstills, "flight_id")
         .withColumn("delayed", F.expr("phase <=> standstill"))
-        .withColumn("time", F.explode(F.expr(retries)))
-        .withColumn("urgency", F.expr("greatest(urgency, struct(time, phase % 2 = 0 AS grounded))"))
-        .withColumn("order", F.expr(_ORDER))
+        .where("delayed OR attempt = 0 AND (phase > standstill) IS NOT TRUE")
+        .drop("standstill")
     )
-    return numbered(events.drop("urgency", "standstill"), [], ["order"], "turn")
+
+
+def _with_release(events: DataFrame, releases: DataFrame) -> DataFrame:
+    return lookup(events, releases.selectExpr("airplane", "order AS released_at"), "airplane")
+
+
+def _released(events: DataFrame, releases: DataFrame) -> DataFrame:
+    """The finishes at which a crew is released."""
+    return events.join(releases.drop("gate"), ["airplane", "order"], "left_semi")
+
+
+def _reached(
+    people: DataFrame, bookings: DataFrame, revised: DataFrame, old: DataFrame, new: DataFrame
+) -> DataFrame:
+    """The crews of `revised` releases, and those booked on flights that lose or gain an event."""
+    flights = _unshared(old, new, "flight_id", "turn").select("flight_id").distinct()
+    pilots = people.join(revised, "airplane", "left_semi")
+    holders = lookup(bookings, flights, "flight_id", "left_semi")
+    return pilots.select("person_id").union(holders.select("person_id")).distinct()
+
+
+def _unshared(one: DataFrame, other: DataFrame, *key: str) -> DataFrame:
+    """The values of a unique `key` that only one of two tables has."""
+    return one.unionByName(other).groupBy(*key).count().where("count = 1").drop("count")
 
 
 def _moves(
-    people: DataFrame, bookings: DataFrame, events: DataFrame, released: DataFrame
+    people: DataFrame, bookings: DataFrame, events: DataFrame, releases: DataFrame
 ) -> DataFrame:
     """Every change of a person's location: its `turn`, `origin` and `target`.
 
@@ -167,7 +214,7 @@ def _moves(
     exits = bookings.join(landings, ["flight_id", "deplane_at"]).selectExpr(
         "person_id", "turn", "cabin AS origin", "gate AS target"
     )
-    fetched = released.selectExpr("airplane", "turn AS released_at", "gate")
+    fetched = _released(events, releases).selectExpr("airplane", "turn AS released_at", "gate")
     people = people.join(fetched, "airplane", "left")
     offers = stage(
         boardings.union(exits)
