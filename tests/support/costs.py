@@ -9,6 +9,8 @@ from tempfile import mkdtemp
 
 from pyspark.sql import SparkSession
 
+_SQL_EVENT = '{"Event":"org.apache.spark.sql.execution.ui.'
+
 _FIGURES = {
     "rows_read": ("Input Metrics", "Records Read"),
     "rows_shuffled": ("Shuffle Write Metrics", "Shuffle Records Written"),
@@ -21,7 +23,8 @@ _FIGURES = {
 def measured(spark: SparkSession, scratch: Path) -> Iterator[Counter]:
     """A counter that, after the block, holds the `_FIGURES` of the tasks that it started.
 
-    `largest_task` is the most rows that one of them fetched from shuffles.
+    `largest_task` is the most rows that one of them fetched from shuffles, and `broadcast_ids` the
+    most rows of a table that was broadcast by a text key.
     """
     context, folder = spark.sparkContext, Path(mkdtemp(dir=scratch))
     jvm, scala_context = context._jvm, context._jsc.sc()
@@ -44,8 +47,9 @@ def measured(spark: SparkSession, scratch: Path) -> Iterator[Counter]:
         scala_context.listenerBus().waitUntilEmpty(120_000)
         scala_context.removeSparkListener(listener)
         listener.stop()
+    broadcasts, driver_metrics = set(), {}
     for line in (folder / "events").read_text().splitlines():
-        if not line.startswith('{"Event":"SparkListener'):
+        if not line.startswith(('{"Event":"SparkListener', _SQL_EVENT)):
             continue
         event = json.loads(line)
         if event.get("Properties", {}).get("measured.by") == folder.name:
@@ -53,3 +57,15 @@ def measured(spark: SparkSession, scratch: Path) -> Iterator[Counter]:
         if event.get("Stage ID") in own_stages and (task := event.get("Task Metrics")):
             costs.update({name: task[part][key] for name, (part, key) in _FIGURES.items()})
             costs |= {"largest_task": task["Shuffle Read Metrics"]["Total Records Read"]}
+        if "sparkPlanInfo" in event:
+            broadcasts.update(_broadcast_row_metrics(event["sparkPlanInfo"]))
+        driver_metrics.update(event.get("accumUpdates", []))
+    costs["broadcast_ids"] = max((driver_metrics.get(each, 0) for each in broadcasts), default=0)
+
+
+def _broadcast_row_metrics(plan: dict) -> Iterator[int]:
+    if plan["nodeName"] == "BroadcastExchange" and "string" in plan["simpleString"]:
+        metrics = {metric["name"]: metric["accumulatorId"] for metric in plan["metrics"]}
+        yield metrics["number of output rows"]
+    for child in plan["children"]:
+        yield from _broadcast_row_metrics(child)
