@@ -19,3 +19,9 @@ def test_comparing_databases_broadcasts_no_large_table(spark, airline, tmp_path)
     with measured(spark, tmp_path) as costs:
         assert reconciliation.compare_databases(spark, airline, airline).isEmpty()
     assert 0 < costs["broadcast_ids"] < BYSTANDERS / 2
+
+
+def test_publishing_reports_broadcasts_no_large_table(spark, airline, tmp_path):
+    with measured(spark, tmp_path) as costs:
+        assert reports.publish_reports(spark, airline).count() == 6
+    assert 0 < costs["broadcast_ids"] < BYSTANDERS / 2
