@@ -1,11 +1,12 @@
 """The driver never holds a table that grows with the database. The airline is made up."""
 
+import pyarrow.parquet as pq
 import pytest
 
 from skyledger.jobs import reconciliation, reports
 from tests.support.airline import with_bystanders
 from tests.support.costs import measured
-from tests.support.tables import write_folder
+from tests.support.tables import arrow_table, write_folder
 
 BYSTANDERS = 1000
 
@@ -25,3 +26,11 @@ def test_publishing_reports_broadcasts_no_large_table(spark, airline, tmp_path):
     with measured(spark, tmp_path) as costs:
         assert reports.publish_reports(spark, airline).count() == 6
     assert 0 < costs["broadcast_ids"] < BYSTANDERS / 2
+
+
+def test_refreshing_reports_broadcasts_no_large_table(spark, airline, tmp_path):
+    call = {"request_seq": 1, "operation": "flight_landing", "flight_id": "K_2"}
+    pq.write_table(arrow_table("requests", [call]), f"{airline}/request_batch_1.parquet")
+    with measured(spark, tmp_path) as costs:
+        assert reports.refresh_reports(spark, airline).count() == 3
+    assert 0 < costs["broadcast_ids"] < BYSTANDERS / 2
