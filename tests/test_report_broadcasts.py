@@ -4,6 +4,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from skyledger.jobs import reconciliation, reports
+from skyledger.operators import refresh
 from tests.support.airline import with_bystanders
 from tests.support.costs import measured
 from tests.support.tables import arrow_table, write_folder
@@ -34,3 +35,12 @@ def test_refreshing_reports_broadcasts_no_large_table(spark, airline, tmp_path):
     with measured(spark, tmp_path) as costs:
         assert reports.refresh_reports(spark, airline).count() == 3
     assert 0 < costs["broadcast_ids"] < BYSTANDERS / 2
+
+
+def test_updating_reports_broadcasts_no_large_change(spark, airline, tmp_path, target, monkeypatch):
+    monkeypatch.setattr(refresh, "MAX_BROADCAST_ROWS", BYSTANDERS // 10, raising=False)
+    before = write_folder(tmp_path / "before", with_bystanders(0))
+    reports.publish_reports(spark, before, target)
+    with measured(spark, tmp_path) as costs:
+        assert not reports.update_reports(spark, target, before, airline).isEmpty()
+    assert 0 < costs["broadcast_ids"] < BYSTANDERS / 2
