@@ -8,9 +8,11 @@ from skyledger.cli import all_jobs
 from skyledger.operators.changes.verdicts import first_come
 from skyledger.operators.routes import route_stops
 from skyledger.operators.schedule import connection_counts
+from skyledger.plans.history import next_calls
 from skyledger.plans.joins import lookup
 from skyledger.plans.ordering import numbered
 from skyledger.plans.walks import steps_taken
+from tests.support.costs import measured
 
 ROWS = 120_000
 
@@ -103,3 +105,12 @@ def test_unused_parts_of_a_position_are_not_computed(spark, sample_dir, plan_of)
 def test_top_rows_are_chosen_before_the_shuffle(spark, sample_dir, plan_of):
     assert "10, Partial" in plan_of(all_jobs()["departure_boards"](spark, sample_dir))
     assert "TakeOrderedAndProject" in plan_of(all_jobs()["next_flight_actions"](spark, sample_dir))
+
+
+def test_versions_that_no_call_names_stay_out_of_the_range_join(spark, settings, tmp_path):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    versions = spark.range(5000).selectExpr("id AS key", "0L AS since", "9L AS until")
+    calls = spark.range(1, 3).selectExpr("id AS key", "5 * id AS request_seq")
+    with measured(spark, tmp_path) as costs:
+        assert next_calls(versions, calls, "key").select("key", "request_seq").collect() == [(1, 5)]
+    assert costs["rows_shuffled"] < 6000
