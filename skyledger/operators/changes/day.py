@@ -5,13 +5,17 @@ crew. A traveller's moves follow from those events, as a walk between locations.
 finishing flight releases its crew follows from who is then aboard. So the *releases* are guessed,
 everything is worked out from them in bulk, and that is repeated until they reproduce themselves.
 An event depends only on earlier ones, so each pass puts at least the earliest wrong release right.
-The events are sorted only once, and a later pass walks only the people that a revision reaches.
+The events are sorted only once, and a later pass shuffles and writes only the flights, people and
+cabins that a revision reaches.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.functions.clock import DAY, flying_time
+from skyledger.operators.audits import differing_rows
 from skyledger.operators.changes.actions import net_changes
 from skyledger.operators.changes.removals import without_flights
 from skyledger.operators.changes.verdicts import Change
@@ -28,10 +32,12 @@ from skyledger.operators.positions import (
 from skyledger.operators.routes import last_arrivals, paths
 from skyledger.plans.joins import lookup, stack
 from skyledger.plans.ordering import numbered, running_maxima, running_totals
-from skyledger.plans.staging import discard, stage
+from skyledger.plans.revisions import Revisable
+from skyledger.plans.sieves import Sieve
+from skyledger.plans.staging import discard, stage, stage_and_count
 from skyledger.plans.walks import steps_taken
 from skyledger.sources.database import Database
-from skyledger.sources.tables import Table
+from skyledger.sources.tables import Table, Transform
 
 _AIRPLANE = f"to_json(array({', '.join(AIRPLANE)})) AS airplane"
 
@@ -55,29 +61,30 @@ def advance_until(db: Database, until: int = DAY) -> Change:
             crews(db).selectExpr("person_id", _AIRPLANE), "person_id", "left"
         )
     )
-    releases = _first_per_airplane(plans.limit(0))
+    guess = _first_per_airplane(plans.limit(0))
     possible = stage(_possible_events(plans, until))
-    events = stage(_events(possible, releases))
-    moves = stage(_moves(people, bookings, events, releases))
+    events = Revisable(possible.where("delayed OR attempt = 0"), "flight_id")
+    moves = Revisable(stage(_moves(people, bookings, events.rows(), guess)), "person_id")
+    emptied = Revisable(stage(_emptied(people, _finishes(events.rows()), moves)), "cabin")
+    releases = stage(_first_per_airplane(emptied.rows()))
     while True:
-        guess, releases = releases, stage(_releases(people, events, moves))
-        revised = _unshared(guess, releases, *releases.columns)
-        if revised.isEmpty():
+        revised, count = stage_and_count(_unshared(guess, releases, *releases.columns))
+        if not count:
             break
-        old_events, old_moves, events = events, moves, stage(_events(possible, releases))
-        reached = stage(_reached(people, bookings, revised, old_events, events))
-        walkers = [rows.join(reached, "person_id", "left_semi") for rows in (people, bookings)]
-        unaffected = old_moves.join(reached, "person_id", "left_anti")
-        moves = stage(unaffected.unionByName(_moves(*walkers, events, releases)))
-        discard(guess, old_events, old_moves, reached)
-    discard(possible)
-
-    finished = events.where("action = 'finish'")
-    after = db.replace(flights=_flights_after(db, plans, events))
+        changed = _revise_events(events, possible, releases, revised)
+        cabins = _revise_moves(moves, people, bookings, events, releases, revised, changed)
+        finishes = stage(_finishes(events.rows(_among(cabins, "cabin"))))
+        emptied.revise(cabins, _emptied(people, finishes, moves))
+        discard(guess, revised, changed, cabins, finishes)
+        guess, releases = releases, stage(_first_per_airplane(emptied.rows()))
+
+    arrivals = stage(events.rows().where("action <> 'depart'"))
+    finished = arrivals.where("action = 'finish'")
+    after = db.replace(flights=_flights_after(db, plans, events.rows()))
     tables = {
         **without_flights(after, finished),
-        "persons": _persons_after(db, events, moves),
-        "pilots": _pilots_after(db, events, _released(events, releases)),
+        "persons": _persons_after(db, arrivals, stage(moves.rows())),
+        "pilots": _pilots_after(db, arrivals, _released(arrivals, releases)),
     }
     return Change(tables, effects=net_changes(db, db.replace(**tables), finished))
 
@@ -141,10 +148,11 @@ def _bookings(db: Database, plans: DataFrame) -> DataFrame:
 def _possible_events(plans: DataFrame, until: int) -> DataFrame:
     """The events that any releases can lead to, each with a `turn` that holds in every pass.
 
-    A departure that may find no crew has a row for each `attempt`, counted from 0.
+    A departure that may find no crew has a row for each `attempt`, counted from 0. It is marked
+    as `delayed` if it finds none even without any release.
     """
     due = plans.where(F.col("urgency.time") < until).withColumn("attempt", F.lit(0))
-    due = _events(due, _first_per_airplane(plans.limit(0))).drop("attempt", "delayed")
+    due = _events(due, _first_per_airplane(plans.limit(0))).drop("attempt")
     earliest = _first_per_airplane(plans.where("action = 'finish'"))
     retries = f"sequence(time, if({_STALLS}, {until - 1}L, time), {CREW_DELAY}L)"
     events = (
@@ -153,7 +161,7 @@ def _possible_events(plans: DataFrame, until: int) -> DataFrame:
         .withColumn("urgency", F.expr("greatest(urgency, struct(time, phase % 2 = 0 AS grounded))"))
         .withColumn("order", F.expr(_ORDER))
     )
-    return numbered(events.drop("urgency"), [], ["order"], "turn")
+    return numbered(events.drop("urgency"), [], ["order"], "turn", pin=stage)
 
 
 def _events(possible: DataFrame, releases: DataFrame) -> DataFrame:
@@ -181,14 +189,51 @@ def _released(events: DataFrame, releases: DataFrame) -> DataFrame:
     return events.join(releases.drop("gate"), ["airplane", "order"], "left_semi")
 
 
-def _reached(
-    people: DataFrame, bookings: DataFrame, revised: DataFrame, old: DataFrame, new: DataFrame
+def _revise_events(
+    events: Revisable, possible: DataFrame, releases: DataFrame, revised: DataFrame
+) -> DataFrame:
+    """Redo the flights of airplanes with `revised` releases; returns the events lost or gained."""
+    flights = stage(_among(revised, "airplane")(possible).select("flight_id").distinct())
+    own = _among(flights, "flight_id")
+    new = stage(_events(own(possible), releases))
+    changed = stage(_unshared(events.rows(own), new, "flight_id", "turn", "cabin"))
+    events.revise(flights, new)
+    discard(flights, new)
+    return changed
+
+
+def _revise_moves(
+    moves: Revisable,
+    people: DataFrame,
+    bookings: DataFrame,
+    events: Revisable,
+    releases: DataFrame,
+    revised: DataFrame,
+    changed: DataFrame,
 ) -> DataFrame:
-    """The crews of `revised` releases, and those booked on flights that lose or gain an event."""
-    flights = _unshared(old, new, "flight_id", "turn").select("flight_id").distinct()
-    pilots = people.join(revised, "airplane", "left_semi")
-    holders = lookup(bookings, flights, "flight_id", "left_semi")
-    return pilots.select("person_id").union(holders.select("person_id")).distinct()
+    """Walk again the crews of `revised` releases and those booked on flights with `changed` events.
+
+    Returns each `cabin` that loses or gains an event or a move.
+    """
+    pilots = _among(revised, "airplane")(people).select("person_id")
+    holders = _among(changed, "flight_id")(bookings).select("person_id")
+    reached = stage(pilots.union(holders).distinct())
+    own = _among(reached, "person_id")
+    walkers, trips = stage(own(people)), stage(own(bookings))
+    stops = events.rows(_among(trips, "flight_id")).where("action <> 'finish'")
+    met = stage(stops.unionByName(_finishes(events.rows(_among(walkers, "airplane")))))
+    new = stage(_moves(walkers, trips, met, releases))
+    ends = differing_rows(moves.rows(own), new).selectExpr("explode(array(origin, target)) cabin")
+    cabins = stage(ends.union(changed.select("cabin")).distinct())
+    moves.revise(reached, new)
+    discard(reached, walkers, trips, met, new)
+    return cabins
+
+
+def _among(keys: DataFrame, column: str) -> Transform:
+    """Picks the rows whose `column` has a value of `keys`, and shuffles few others."""
+    sieve, values = Sieve(keys, column), keys.select(column).distinct()
+    return lambda rows: lookup(sieve.sift(rows, column), values, column, "left_semi")
 
 
 def _unshared(one: DataFrame, other: DataFrame, *key: str) -> DataFrame:
@@ -204,50 +249,57 @@ def _moves(
     A release fetches a pilot from wherever they are, so it ends one walk and starts another.
     """
     stops = events.where("cabin <> gate")
-    furthest = bookings.groupBy("flight_id", "person_id").agg(F.max("last_arrival").alias("last"))
+    fetched = _released(events, releases).selectExpr("airplane", "turn released_at", "gate home")
+    crew = people.where("airplane IS NOT NULL").join(fetched, "airplane", "left")
+    people = stack([crew, people.where("airplane IS NULL")])
+    # People meet their bookings before these are multiplied by the tries of a delayed departure.
+    trips = stage(bookings.join(people.drop("airplane", "is_passenger"), "person_id"))
+    traveller = ["person_id", "location_id", "released_at", "home"]
+    furthest = trips.groupBy("flight_id", *traveller).agg(F.max("last_arrival").alias("last"))
     boardings = (
         lookup(furthest, stops.where("action = 'depart'"), "flight_id", "inner")
         .where("2L * last > phase")
-        .selectExpr("person_id", "turn", "gate AS origin", "cabin AS target")
+        .selectExpr(*traveller, "turn", "gate AS origin", "cabin AS target")
     )
     landings = stops.where("action = 'land'").withColumnRenamed("current_airport", "deplane_at")
-    exits = bookings.join(landings, ["flight_id", "deplane_at"]).selectExpr(
-        "person_id", "turn", "cabin AS origin", "gate AS target"
+    exits = trips.join(landings, ["flight_id", "deplane_at"]).selectExpr(
+        *traveller, "turn", "cabin AS origin", "gate AS target"
     )
-    fetched = _released(events, releases).selectExpr("airplane", "turn AS released_at", "gate")
-    people = people.join(fetched, "airplane", "left")
     offers = stage(
-        boardings.union(exits)
-        .join(people, "person_id")
-        .selectExpr(
+        boardings.union(exits).selectExpr(
             "struct(person_id, (turn > released_at) IS TRUE AS is_released) AS walker",
-            "if(turn > released_at, gate, location_id) AS start",
-            *boardings.columns[1:],
+            "if(turn > released_at, home, location_id) AS start",
+            *boardings.columns[len(traveller) :],
         )
     )
     taken = stage(steps_taken(offers).select("walker.*", "turn", "origin", "target"))
-    discard(offers)
+    discard(trips, offers)
     reached = F.max_by("target", "turn").alias("reached")
     before_release = taken.where("NOT is_released").groupBy("person_id").agg(reached)
     fetches = (
         people.where("released_at IS NOT NULL")
         .join(before_release, "person_id", "left")
-        .selectExpr("person_id", "released_at", "coalesce(reached, location_id)", "gate")
+        .selectExpr("person_id", "released_at", "coalesce(reached, location_id)", "home")
     )
     return taken.drop("is_released").union(fetches)
 
 
-def _releases(people: DataFrame, events: DataFrame, moves: DataFrame) -> DataFrame:
-    """Each airplane's first finish at which no passenger but its own crew is aboard.
+def _finishes(events: DataFrame) -> DataFrame:
+    return events.where("action = 'finish' AND cabin IS NOT NULL AND gate IS NOT NULL")
+
+
+def _emptied(people: DataFrame, finishes: DataFrame, moves: Revisable) -> DataFrame:
+    """The `finishes` at which no passenger but the airplane's own crew is aboard.
 
     Head counts are kept per cabin, once for all passengers and once for those of each crew.
     """
-    finishes = events.where("action = 'finish' AND cabin IS NOT NULL AND gate IS NOT NULL")
+    near = partial(Sieve(finishes, "cabin").sift, key="cabin")
+    both_ends = "stack(2, origin, -1, target, 1) AS (cabin, change)"
+    ends = stage(moves.rows(lambda rows: near(rows.selectExpr("person_id", "turn", both_ends))))
     passengers = people.where("is_passenger")
-    flows = moves.join(passengers, "person_id").selectExpr(
-        "airplane", "turn", "stack(2, origin, -1, target, 1) AS (cabin, change)"
-    )
-    present = passengers.selectExpr("airplane", "0L AS turn", "location_id AS cabin", "1 AS change")
+    movers = Sieve(ends, "person_id").sift(passengers, "person_id")
+    flows = ends.join(movers, "person_id").select("airplane", "turn", "cabin", "change")
+    present = near(passengers.selectExpr("airplane", "0L turn", "location_id cabin", "1 change"))
     questions = finishes.selectExpr("airplane", "turn", "cabin", "0 AS change", "true AS is_asked")
     changes = stage(
         stack([stack([flows, present]).join(finishes, "cabin", "left_semi"), questions])
@@ -255,6 +307,7 @@ def _releases(people: DataFrame, events: DataFrame, moves: DataFrame) -> DataFra
         .groupBy("cabin", "crew", "turn")
         .agg(F.sum("change").alias("change"), F.bool_or("is_asked").alias("is_asked"))
     )
+    discard(ends)
     emptied = (
         running_totals(changes, ["cabin", "crew"], "turn", {"heads": "change"})
         .where("is_asked")
@@ -262,7 +315,7 @@ def _releases(people: DataFrame, events: DataFrame, moves: DataFrame) -> DataFra
         .agg(F.expr("sum(if(crew = 'anyone', 1, -1) * (heads - change)) AS others"))
         .where("others = 0")
     )
-    return _first_per_airplane(finishes.join(emptied, "turn"))
+    return finishes.join(emptied, "turn").select("cabin", "airplane", "order", "gate")
 
 
 def _first_per_airplane(finishes: DataFrame) -> DataFrame:

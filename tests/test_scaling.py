@@ -114,3 +114,12 @@ def test_versions_that_no_call_names_stay_out_of_the_range_join(spark, settings,
     with measured(spark, tmp_path) as costs:
         assert next_calls(versions, calls, "key").select("key", "request_seq").collect() == [(1, 5)]
     assert costs["rows_shuffled"] < 6000
+
+
+def test_short_walks_shuffle_their_steps_at_most_once(spark, settings, tmp_path):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    places = ("'0' AS start", "string(id % 2) AS origin", "string(1 - id % 2) AS target")
+    steps = spark.range(10_000).selectExpr("id div 100 AS walker", "id AS turn", *places)
+    with measured(spark, tmp_path) as costs:
+        assert steps_taken(steps).where("step = turn % 100 + 1").count() == 10_000
+    assert costs["rows_shuffled"] < 10_000
