@@ -4,7 +4,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from skyledger import Store
-from skyledger.jobs import changes
+from skyledger.jobs import changes, streams
 from skyledger.sources.tables import Table
 from tests.support.airline import with_bystanders
 from tests.support.model import FULL_ORDER, Model, distinct_calls
@@ -40,3 +40,7 @@ def assert_writes_tables_once(spark, tmp_path, target, monkeypatch):
 
 def test_an_arrived_batch_copies_no_table_that_it_only_edits(assert_writes_tables_once):
     assert_writes_tables_once(changes.apply_arrived_batches)
+
+
+def test_a_streamed_batch_copies_no_table_that_it_only_edits(assert_writes_tables_once):
+    assert_writes_tables_once(streams.stream_apply_requests)
