@@ -6,7 +6,8 @@ import pytest
 from skyledger import Store
 from skyledger.jobs import changes, streams
 from skyledger.sources.tables import Table
-from tests.support.airline import with_bystanders
+from tests.support.airline import TABLES, with_bystanders
+from tests.support.costs import measured
 from tests.support.model import FULL_ORDER, Model, distinct_calls
 from tests.support.tables import arrow_table, assert_same_state, read_rows, tuples_of, write_folder
 
@@ -44,3 +45,16 @@ def test_an_arrived_batch_copies_no_table_that_it_only_edits(assert_writes_table
 
 def test_a_streamed_batch_copies_no_table_that_it_only_edits(assert_writes_tables_once):
     assert_writes_tables_once(streams.stream_apply_requests)
+
+
+def test_a_batch_shuffles_only_the_sold_seats_that_it_asks_for(spark, tmp_path):
+    tickets = [("t1", 5, "K_1", "p8", "BRA", [f"{row}A" for row in range(5000)])]
+    calls = [
+        dict(PURCHASE, request_seq=at, flight_id="k_1", ticket_id=f"new{at}", seat_number=seat)
+        for at, seat in enumerate(["7a", "7B"])
+    ]
+    folder = write_folder(tmp_path / "airline", TABLES | {"tickets": tickets, "requests": calls})
+    with measured(spark, tmp_path) as costs:
+        outcomes = changes.apply_request_batch(spark, folder)
+    assert tuples_of(outcomes, "request_seq", "reason") == [(0, "the seat is sold"), (1, None)]
+    assert costs["rows_shuffled"] < 500
