@@ -8,6 +8,7 @@ from skyledger.operators.routes import measured_paths
 from skyledger.plans.joins import lookup, stack
 from skyledger.plans.ordering import ordered_lists
 from skyledger.plans.staging import stage
+from skyledger.plans.totals import key_totals
 from skyledger.sources.database import Database
 from skyledger.sources.schemas import FOREIGN_KEYS
 
@@ -134,25 +135,35 @@ def dangling_keys(db: Database) -> DataFrame:
 
     Ids match exactly, and a key with a null part is exempt.
     """
-    findings = []
-    for key in FOREIGN_KEYS:
-        parts = [f"key_{number}" for number in range(1, len(key.columns) + 1)]
-        used = db.table(key.child).select(*key.columns).toDF(*parts).dropna()
-        stored = db.table(key.parent).select(*key.parent_columns).toDF(*parts)
-        findings.append(
-            used.groupBy(*parts)
-            .count()
-            .join(stored.distinct(), parts, "left_anti")
-            .selectExpr(
-                f"'{key.child}' AS table_name",
-                f"'{key.columns[0]}' AS column_name",
-                f"'{key.parent}' AS parent_table",
-                "key_1",
-                "key_2" if len(parts) > 1 else "string(NULL) AS key_2",
-                "count AS row_count",
-            )
+
+    def values(number: int, table: str, columns: tuple[str, ...], is_child: bool) -> DataFrame:
+        rows = db.table(table).select(*columns).dropna()
+        return rows.selectExpr(
+            f"{number} AS number",
+            *[f"string({value}) AS key_{at}" for at, value in zip((1, 2), [*columns, "NULL"])],
+            f"{int(is_child)} AS row_count",
+            f"{int(not is_child)} AS parents",
+        )
+
+    sides, tables, labels = [], [], []
+    for number, key in enumerate(FOREIGN_KEYS):
+        sides.append(values(number, key.child, key.columns, is_child=True))
+        sides.append(values(number, key.parent, key.parent_columns, is_child=False))
+        tables += [db.table(name).select(F.lit(1)) for name in (key.child, key.parent)]
+        labels.append(f"array('{key.child}', '{key.columns[0]}', '{key.parent}')")
+    return (
+        key_totals(stack(sides), ["number", "key_1", "key_2"], stack(tables).count())
+        .where("parents = 0")
+        .withColumn("label", F.expr(f"array({', '.join(labels)})[number]"))
+        .selectExpr(
+            "label[0] AS table_name",
+            "label[1] AS column_name",
+            "label[2] AS parent_table",
+            "key_1",
+            "key_2",
+            "row_count",
         )
-    return stack(findings)
+    )
 
 
 def differing_rows(one: DataFrame, other: DataFrame) -> DataFrame:
