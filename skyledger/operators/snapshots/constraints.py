@@ -13,6 +13,8 @@ from skyledger.operators.snapshots.cells import (
     folded_cell,
     with_layout,
 )
+from skyledger.plans.sieves import Sieve
+from skyledger.plans.totals import key_totals
 from skyledger.sources.layouts import LAYOUTS, LAYOUTS_BY_NAME
 from skyledger.sources.literals import literal_table
 
@@ -23,7 +25,8 @@ def duplicate_keys(snapshots: DataFrame) -> DataFrame:
     """The primary and unique key values that several rows of one captured table hold.
 
     Keys compare ignoring case; one with a null or omitted cell is exempt. `versions` counts the
-    different rows among the `row_count`.
+    different rows among the `row_count`. Only rows whose key has a repeated hash are compared, so
+    the cells of the others are neither shuffled nor held.
     """
     keyed = _with_rules(
         snapshots,
@@ -36,8 +39,11 @@ def duplicate_keys(snapshots: DataFrame) -> DataFrame:
     )
     parts = ["key_1", "key_2", "key_3"]
     key = [*_TABLE, "constraint_name", *parts]
+    hashed = _with_key_parts(keyed, parts).withColumn("key_hash", F.xxhash64(*key))
+    uses = key_totals(hashed.selectExpr("key_hash", "1 AS uses"), "key_hash", snapshots.count())
     return (
-        _with_key_parts(keyed, parts)
+        Sieve(uses.where("uses > 1"), "key_hash")
+        .sift(hashed, "key_hash")
         .groupBy(*key, "cells")
         .count()
         .groupBy(*key)
