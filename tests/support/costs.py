@@ -60,7 +60,8 @@ def measured(spark: SparkSession, scratch: Path) -> Iterator[Counter]:
         if "sparkPlanInfo" in event:
             broadcasts.update(_broadcast_row_metrics(event["sparkPlanInfo"]))
         driver_metrics.update(event.get("accumUpdates", []))
-    costs["broadcast_ids"] = max((driver_metrics.get(each, 0) for each in broadcasts), default=0)
+    for metric in broadcasts:
+        costs |= {"broadcast_ids": driver_metrics.get(metric, 0)}
 
 
 def _broadcast_row_metrics(plan: dict) -> Iterator[int]:
