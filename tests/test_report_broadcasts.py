@@ -5,9 +5,10 @@ import pytest
 
 from skyledger.jobs import reconciliation, reports
 from skyledger.operators import refresh
+from skyledger.plans import joins
 from tests.support.airline import with_bystanders
 from tests.support.costs import measured
-from tests.support.tables import arrow_table, write_folder
+from tests.support.tables import arrow_table, tuples_of, write_folder
 
 BYSTANDERS = 1000
 
@@ -29,6 +30,21 @@ def test_publishing_reports_broadcasts_no_large_table(spark, airline, tmp_path):
     assert 0 < costs["broadcast_ids"] < BYSTANDERS / 2
 
 
+@pytest.mark.parametrize("table", ["airports", "legs"])
+def test_publishing_reports_broadcasts_no_large_network(spark, tmp_path, monkeypatch, table):
+    tables = with_bystanders(BYSTANDERS)
+    unused = {
+        "airports": [(f"{n:03}", "Strip", f"Town {n}", "ZZ", f"strip_{n}") for n in range(1000)],
+        "legs": [(f"spare_{n}", 100, "BRA", "BRA") for n in range(1000)],
+    }
+    folder = write_folder(tmp_path / "airline", tables | {table: [*tables[table], *unused[table]]})
+    expected = tuples_of(reports.publish_reports(spark, folder))
+    monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", BYSTANDERS // 10, raising=False)
+    with measured(spark, tmp_path) as costs:
+        assert tuples_of(reports.publish_reports(spark, folder)) == expected
+    assert 0 < costs["broadcast_ids"] < BYSTANDERS / 2
+
+
 def test_refreshing_reports_broadcasts_no_large_table(spark, airline, tmp_path):
     call = {"request_seq": 1, "operation": "flight_landing", "flight_id": "K_2"}
     pq.write_table(arrow_table("requests", [call]), f"{airline}/request_batch_1.parquet")

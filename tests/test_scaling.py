@@ -10,7 +10,7 @@ from skyledger.operators.routes import route_stops
 from skyledger.operators.schedule import connection_counts
 from skyledger.plans.history import next_calls
 from skyledger.plans.joins import lookup
-from skyledger.plans.ordering import numbered
+from skyledger.plans.ordering import numbered, ordered_lists
 from skyledger.plans.walks import steps_taken
 from tests.support.costs import measured
 
@@ -67,6 +67,17 @@ def test_a_hot_group_is_numbered_in_many_tasks(skewed):
     assert largest_share(numbered(skewed, "key", ["id"], "place")) < 0.2
 
 
+def test_a_long_list_is_collected_in_small_slices_however_few_the_partitions(spark, settings):
+    settings({"spark.sql.shuffle.partitions": "2"})
+    rows = spark.range(ROWS).selectExpr("0 AS key", "string(id) AS name")
+    # Summed in each slice, and then the greatest of those sums.
+    steps = iter([F.sum, F.max])
+    totals = {"largest_slice": (lambda column: next(steps)(column), F.lit(1))}
+    result = ordered_lists(rows, "key", ["name"], {"names": "name"}, totals).first()
+    assert result.names == ",".join(sorted(map(str, range(ROWS))))
+    assert result.largest_slice < 20_000
+
+
 def test_a_long_walk_is_folded_in_many_tasks_inside_the_jvm(skewed, plan_of):
     places = ("'a' AS start", "'a' AS origin", "'a' AS target")
     taken = steps_taken(skewed.selectExpr("key AS walker", "id AS turn", *places))
