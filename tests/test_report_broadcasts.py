@@ -3,9 +3,12 @@
 import pyarrow.parquet as pq
 import pytest
 
+from skyledger import Database, Store
 from skyledger.jobs import reconciliation, reports
 from skyledger.operators import refresh
+from skyledger.operators.changes.flying import land_flights
 from skyledger.plans import joins
+from skyledger.sources.database import read_table
 from tests.support.airline import with_bystanders
 from tests.support.costs import measured
 from tests.support.tables import arrow_table, tuples_of, write_folder
@@ -60,3 +63,33 @@ def test_updating_reports_broadcasts_no_large_change(spark, airline, tmp_path, t
     with measured(spark, tmp_path) as costs:
         assert not reports.update_reports(spark, target, before, airline).isEmpty()
     assert 0 < costs["broadcast_ids"] < BYSTANDERS / 2
+
+
+def test_many_landings_and_their_reports_stay_out_of_the_driver(spark, tmp_path, monkeypatch):
+    tables = with_bystanders(BYSTANDERS)
+    tables["flights"] = [
+        (f"F{n}", f"r{n}", "Kite", f"n{n}", 1, "in_flight", n) for n in range(BYSTANDERS)
+    ]
+    tables["persons"] += [(f"a{n}", "Ann", None, f"c{n}", True, 0) for n in range(BYSTANDERS)]
+    tables["requests"] = [
+        {"request_seq": n, "operation": "flight_landing", "flight_id": f"F{n}"}
+        for n in range(1, BYSTANDERS)
+    ]
+    before = write_folder(tmp_path / "before", tables)
+    after, published = str(tmp_path / "after"), str(tmp_path / "reports")
+    reports.publish_reports(spark, before, published)
+
+    monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", BYSTANDERS // 10, raising=False)
+    db = Database.open(spark, before)
+    landed = land_flights(db, read_table(spark, before, "requests"))
+    with measured(spark, tmp_path) as costs:
+        Store(spark, after).publish(db.all_stored() | landed.tables | {"effects": landed.effects})
+    assert costs["rows_written"] > BYSTANDERS
+    assert costs["broadcast_rows"] == 0
+
+    sifted = tuples_of(reports.update_reports(spark, published, before, after))
+    monkeypatch.setattr(refresh, "MAX_BROADCAST_ROWS", BYSTANDERS // 10)
+    with measured(spark, tmp_path) as costs:
+        assert tuples_of(reports.update_reports(spark, published, before, after)) == sifted
+    assert len(sifted) == 3
+    assert 0 < costs["broadcast_rows"] < BYSTANDERS / 2
