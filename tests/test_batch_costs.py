@@ -3,8 +3,9 @@
 import pyarrow.parquet as pq
 import pytest
 
-from skyledger import Store
+from skyledger import Database, Store
 from skyledger.jobs import changes, streams
+from skyledger.operators.changes.movements import move_persons
 from skyledger.sources.tables import Table
 from tests.support.airline import TABLES, with_bystanders
 from tests.support.costs import measured
@@ -58,3 +59,21 @@ def test_a_batch_shuffles_only_the_sold_seats_that_it_asks_for(spark, tmp_path):
         outcomes = changes.apply_request_batch(spark, folder)
     assert tuples_of(outcomes, "request_seq", "reason") == [(0, "the seat is sold"), (1, None)]
     assert costs["rows_shuffled"] < 500
+
+
+def test_a_series_of_large_edits_shuffles_the_table_once(spark, settings, tmp_path, target):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    people = [(f"q{n}", "Ray", None, "hall", True, n) for n in range(5000)]
+    db = Database.open(spark, write_folder(tmp_path / "airline", {"persons": people}, files=4))
+    for step in range(3):
+        moves = spark.range(step, 5000, 25).selectExpr(
+            "concat('q', id) AS person_id", f"'gate_{step}' AS to_location"
+        )
+        db = db.replace(persons=move_persons(db, moves))
+    with measured(spark, tmp_path) as costs:
+        version = Store(spark, target).publish({"persons": db.stored("persons")})
+    expected = [(n, f"gate_{n % 25}" if n % 25 < 3 else "hall") for n in range(5000)]
+    assert tuples_of(version.read("persons"), "miles", "location_id") == expected
+    # The ids to find the files, and then the rows to edit them.
+    assert costs["rows_shuffled"] < 2.5 * len(people)
+    assert costs["rows_read"] < 2.5 * len(people)
